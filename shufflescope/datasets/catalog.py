@@ -1,0 +1,18 @@
+"""Which datasets there are."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MAX_DATASETS = 10_000
+
+
+def dataset_sizes(lines: DataFrame) -> list[tuple[int, str]]:
+    """``(line count, tag)`` of every dataset, smallest first and then by tag.
+
+    Each dataset becomes a job or a folder of its own, so more than ``MAX_DATASETS`` is an error.
+    """
+    sizes = lines.groupBy("dataset").count().take(MAX_DATASETS + 1)
+    if len(sizes) > MAX_DATASETS:
+        raise ValueError(f"More than {MAX_DATASETS} datasets; is `dataset` really a size tag?")
+    return sorted((count, tag) for tag, count in sizes)
