@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shufflescope.operators.hot_groups import GROUP, group_of, split_hot_groups
+from shufflescope.operators.hot_groups import group_of, split_hot_groups
 from shufflescope.operators.ordered import with_running_sum
 from shufflescope.workspace import materialize
 
+_KEYS = "_keys"
+
 
 def aggregate_with_medians(
     frame: DataFrame, keys: Sequence[str], medians: Mapping[str, str], *aggregates: Column
@@ -27,9 +29,9 @@ def aggregate_with_medians(
     if hot is None:
         return result
 
-    grouped = hot.withColumn(GROUP, group_of(keys))
-    others = grouped.groupBy(GROUP, *keys).agg(F.count("*").alias("_rows"), *aggregates)
-    return result.unionByName(others.join(_medians_by_rank(grouped, medians), GROUP, "left").select(result.columns))
+    grouped = hot.withColumn(_KEYS, group_of(keys))
+    others = grouped.groupBy(_KEYS, *keys).agg(F.count("*").alias("_rows"), *aggregates)
+    return result.unionByName(others.join(_medians_by_rank(grouped, medians), _KEYS, "left").select(result.columns))
 
 
 def array_median(values: Column | str) -> Column:
@@ -40,8 +42,8 @@ def array_median(values: Column | str) -> Column:
 
 def _medians_by_rank(grouped: DataFrame, medians: Mapping[str, str]) -> DataFrame:
     measures = [F.col(column).cast("double").alias(name) for name, column in medians.items()]
-    values = grouped.select(GROUP, *measures).unpivot(GROUP, list(medians), "measure", "value").dropna(subset="value")
-    series = [GROUP, "measure"]
+    values = grouped.select(_KEYS, *measures).unpivot(_KEYS, list(medians), "measure", "value").dropna(subset="value")
+    series = [_KEYS, "measure"]
     histogram = materialize(values.groupBy(*series, "value").agg(F.count("*").alias("n")))
     totals = materialize(histogram.groupBy(*series).agg(F.sum("n").alias("total")))
     ranked = with_running_sum(histogram, series, ["value"], F.col("n"), "through").join(totals, series)
@@ -49,4 +51,4 @@ def _medians_by_rank(grouped: DataFrame, medians: Mapping[str, str]) -> DataFram
     # One value, or the middle two, has at most half of the rows on either side.
     below, above = F.col("through") - F.col("n"), F.col("total") - F.col("through")
     middle = ranked.where(2 * F.greatest(below, above) <= F.col("total"))
-    return middle.groupBy(GROUP).pivot("measure", list(medians)).agg(F.avg("value"))
+    return middle.groupBy(_KEYS).pivot("measure", list(medians)).agg(F.avg("value"))

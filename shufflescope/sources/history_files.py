@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from shufflescope.functions.documents import json_array
 from shufflescope.sources.schemas import APPLICATION_JSON, TABLE_SCHEMAS
+from shufflescope.sources.text import read_partitioned_text
 
 
 def read_stage_lists(spark: SparkSession, path: str) -> DataFrame:
     """The table ``stage_lists``: each application's list of stage attempts."""
-    return _read_documents(spark, path, TABLE_SCHEMAS["stage_lists"]).select("app_id", "body")
+    return read_partitioned_text(spark, path, TABLE_SCHEMAS["stage_lists"], whole_files=True).select("app_id", "body")
 
 
 def read_stage_details(spark: SparkSession, path: str) -> DataFrame:
     """The table ``stage_details``: each stage attempt's map of tasks."""
-    documents = _read_documents(spark, path, TABLE_SCHEMAS["stage_details"])
+    documents = read_partitioned_text(spark, path, TABLE_SCHEMAS["stage_details"], whole_files=True)
     return documents.select("app_id", "stage_id", "attempt_id", "body")
 
 
@@ -36,7 +37,8 @@ def read_app_polls(spark: SparkSession, path: str) -> DataFrame:
     fetch time is the file's modification time.
     """
     number = F.regexp_extract(F.col("_metadata.file_name"), r"([0-9]+)[^0-9]*\z", 1).try_cast("long")
-    return _read_documents(spark, path, "body STRING").select(
+    pages = spark.read.schema("body STRING").text(path, wholetext=True)
+    return pages.select(
         F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("poll_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         "body",
@@ -63,7 +65,3 @@ def _stored_attempt(attempt: Column) -> Column:
         attempt["sparkUser"].alias("spark_user"),
         attempt["completed"].alias("completed"),
     )
-
-
-def _read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).text(path, wholetext=True)

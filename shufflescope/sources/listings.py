@@ -15,25 +15,25 @@ from pyspark.sql import DataFrame
 from shufflescope.sources.schemas import TABLE_SCHEMAS
 
 
-def list_result_files(folders: DataFrame) -> DataFrame:
-    """The table ``result_files`` for rows of ``campaign_id`` and ``folder``, an absolute path or a URI.
+def list_result_files(campaigns: DataFrame, results: str) -> DataFrame:
+    """The table ``result_files`` from ``<results>/<campaign_id>/``; a campaign without a folder gives no rows.
 
-    A folder that does not exist gives no rows.
+    ``results`` is an absolute path or a URI.
     """
 
-    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for campaign_id, folder in zip(batch["campaign_id"], batch["folder"]):
-                file_system, root = fs.FileSystem.from_uri(folder.rstrip("/"))
-                entries = file_system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-                files = [
-                    (campaign_id, entry.path[len(root) + 1 :], entry.size, entry.mtime)
-                    for entry in entries
-                    if entry.is_file
-                ]
-                if files:
-                    yield pd.DataFrame(files, columns=["campaign_id", "file_path", "bytes", "modified_at"])
-
-    tasks = folders.sparkSession.sparkContext.defaultParallelism
-    spread = folders.select("campaign_id", "folder").repartition(tasks, "campaign_id")
-    return spread.mapInPandas(list_folders, TABLE_SCHEMAS["result_files"])
+    def list_campaigns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        file_system, root = fs.FileSystem.from_uri(results.rstrip("/"))
+        for campaign_id in (campaign_id for batch in batches for campaign_id in batch["campaign_id"]):
+            folder = f"{root}/{campaign_id}"
+            entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+            files = [
+                (campaign_id, entry.path.removeprefix(f"{folder}/"), entry.size, entry.mtime)
+                for entry in entries
+                if entry.is_file
+            ]
+            if files:
+                yield pd.DataFrame(files, columns=["campaign_id", "file_path", "bytes", "modified_at"])
+
+    tasks = campaigns.sparkSession.sparkContext.defaultParallelism
+    spread = campaigns.select("campaign_id").repartition(tasks, "campaign_id")
+    return spread.mapInPandas(list_campaigns, TABLE_SCHEMAS["result_files"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shufflescope.functions.fields import RECORD_FIELDS, format_pair, formatted_key, formatted_value
 from shufflescope.sources.output import folder_writer
 from shufflescope.sources.positions import part_number, with_file_position
+from shufflescope.workspace import has_partition_folders
 
 RECORD_SCHEMA = "id BIGINT, value INT, skew_key INT"
 
@@ -23,9 +24,19 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     return with_file_position(lines, "position", file_order=F.col("partition_id"))
 
 
+def read_partitioned_text(spark: SparkSession, path: str, schema: str, whole_files: bool = False) -> DataFrame:
+    """Text below ``<column>=<value>`` folders. ``schema`` has those columns and one more, for the text."""
+    scan = spark.read.schema(schema).text(path, wholetext=whole_files)
+    if has_partition_folders(spark, path):
+        return scan
+    if scan.inputFiles():
+        raise ValueError(f"The files in {path} must lie in <column>=<value> folders for: {schema}")
+    return scan.limit(0)
+
+
 def read_datasets(spark: SparkSession, path: str) -> DataFrame:
     """``dataset`` and ``line`` from ``<path>/dataset=<tag>/``. A filter on the tag reads only its folder."""
-    lines = spark.read.schema("line STRING, dataset STRING").text(path)
+    lines = read_partitioned_text(spark, path, "line STRING, dataset STRING")
     return lines.select(restored_tag().alias("dataset"), "line")
 
 

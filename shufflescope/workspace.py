@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def has_partition_folders(spark: SparkSession, parent: str) -> bool:
+    """Whether there is any ``<column>=<value>`` folder directly below ``parent``."""
+    file_system, pattern = _resolve(spark, f"{parent}/*=*")
+    return bool(file_system.globStatus(pattern))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders directly below ``parent`` that hold a success marker."""
     file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
