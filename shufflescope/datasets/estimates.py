@@ -63,12 +63,14 @@ def hot_keys(frame: DataFrame, key: str, share: float = 0.005) -> DataFrame:
     sketches = (
         frame.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(F.call_function("approx_top_k_accumulate", key, tracked).alias("sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n")
+    # Grouping by a constant gives no row for an empty input, where there would be no sketch to read.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("n").alias("n")
     )
-    leaders = merged.select("n", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_hot_keys))))
-    return leaders.where(F.col("count") >= cut * F.col("n")).select(
-        F.col("item").alias(key), F.col("count").alias("estimated_rows")
+    return (
+        merged.select("n", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(most_hot_keys))))
+        .where(F.col("count") >= cut * F.col("n"))
+        .select(F.col("item").alias(key), F.col("count").alias("estimated_rows"))
     )
