@@ -84,5 +84,8 @@ def volume_lines(shuffle_runs: DataFrame, measure: str = "shuffle_read_mb") -> D
     }
     return points.groupBy(*SERIES).agg(
         F.count("*").alias("n_points"),
-        *(F.when(one_size, None).when(is_flat, flat).otherwise(fitted).alias(name) for name, (flat, fitted) in fits.items()),
+        *(
+            F.when(one_size, None).when(is_flat, flat).otherwise(fitted).alias(name)
+            for name, (flat, fitted) in fits.items()
+        ),
     )

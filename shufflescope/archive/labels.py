@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shufflescope.functions.labels import MANAGERS, WORKLOADS, size_number
+from shufflescope.sources.csv_tables import write_csv
+from shufflescope.workspace import materialize
 
 # A benchmark cell is what a run did, wherever and whenever it ran.
 CELL = ["manager", "workload", "size_num"]
@@ -32,6 +34,13 @@ def repair_labels(runs: DataFrame) -> DataFrame:
     )
 
 
+def write_repaired(runs: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Write a run table as CSV, each run once and with true labels; return its rows with ``repaired``."""
+    fixed = materialize(repair_labels(runs.distinct()))
+    write_csv(fixed.drop("repaired"), output, overwrite)
+    return fixed
+
+
 def sized_runs(runs: DataFrame, *measures: str) -> DataFrame:
     """Each run with a readable size once: its ids, manager, workload, ``size_num`` and the named measures."""
     size_num = size_number("size_tag").alias("size_num")

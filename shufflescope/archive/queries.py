@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shufflescope.archive import campaigns, comparisons, curves, labels
 from shufflescope.archive.run_table import RunTable
 from shufflescope.functions.labels import LABELS, run_name, size_label, size_number
-from shufflescope.sources.csv_tables import publish_csv, write_csv
+from shufflescope.sources.csv_tables import publish_csv
 from shufflescope.sources.schemas import RUN_MEASURES
 from shufflescope.sources.tables import load_run_csv, load_table, load_tables
 from shufflescope.workspace import scratch_folder
@@ -19,8 +19,7 @@ def repair_run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "repaired")
 
     def rewrite(source: str) -> DataFrame:
-        runs = labels.repair_labels(load_table(spark, data_dir, f"{source}_runs").distinct())
-        write_csv(runs.drop("repaired"), f"{folder}/{source}_runs")
+        runs = labels.write_repaired(load_table(spark, data_dir, f"{source}_runs"), f"{folder}/{source}_runs")
         size_num = size_number("size_tag").alias("size_num")
         return runs.select(F.lit(source).alias("source"), "app_id", "campaign_id", *LABELS, size_num, "repaired")
 

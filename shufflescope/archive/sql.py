@@ -25,7 +25,8 @@ _TIMED = f"timed AS (SELECT * FROM {repaired('runtime_runs')} WHERE {_LABELLED}
 _CONTESTS = f"""{_TIMED},
 contests AS (
     SELECT campaign_id, workload, size_num,
-           avg(runtime_sec) FILTER (manager = 'hash') AS hash_sec, avg(runtime_sec) FILTER (manager = 'sort') AS sort_sec,
+           avg(runtime_sec) FILTER (manager = 'hash') AS hash_sec,
+           avg(runtime_sec) FILTER (manager = 'sort') AS sort_sec,
            sort_sec / hash_sec AS ratio
     FROM timed WHERE manager IN ('hash', 'sort') GROUP BY campaign_id, workload, size_num
 )"""
@@ -74,7 +75,8 @@ FROM {repaired("runtime_runs")} WHERE run_name IS NOT NULL
 """
 
 SIZE_TAG_TO_NUM_SQL = f"""
-SELECT size_tag, size_num, size_num || 'm' AS size_label, count(*) AS n_runs FROM {repaired("runtime_runs")} GROUP BY ALL
+SELECT size_tag, size_num, size_num || 'm' AS size_label, count(*) AS n_runs
+FROM {repaired("runtime_runs")} GROUP BY ALL
 """
 
 EXCLUDE_SIZES_SQL = f"""
@@ -85,7 +87,8 @@ FROM {repaired("spill_runs")} WHERE size_num <> 64
 MERGE_RUN_TABLES_SQL = f"""
 SELECT app_id, coalesce(r.campaign_id, s.campaign_id, p.campaign_id) AS campaign_id,
        coalesce(r.name, s.name, p.name) AS name, coalesce(r.manager, s.manager, p.manager) AS manager,
-       coalesce(r.workload, s.workload, p.workload) AS workload, coalesce(r.size_tag, s.size_tag, p.size_tag) AS size_tag,
+       coalesce(r.workload, s.workload, p.workload) AS workload,
+       coalesce(r.size_tag, s.size_tag, p.size_tag) AS size_tag,
        runtime_sec, shuffle_read_mb, shuffle_write_mb, spill_memory_mb, spill_disk_mb,
        list_count([r.app_id, s.app_id, p.app_id])::INT AS n_sources
 FROM {repaired("runtime_runs")} r
@@ -187,7 +190,8 @@ WHERE plain.workload = 'sort' AND skewed.workload = 'sort-skew'
 
 SHUFFLE_IO_BALANCE_SQL = """
 SELECT DISTINCT app_id, campaign_id, shuffle_read_mb, shuffle_write_mb,
-       CASE WHEN shuffle_read_mb > 0 AND shuffle_write_mb > 0 THEN shuffle_read_mb - shuffle_write_mb END AS difference_mb,
+       CASE WHEN shuffle_read_mb > 0 AND shuffle_write_mb > 0 THEN shuffle_read_mb - shuffle_write_mb END
+           AS difference_mb,
        CASE WHEN shuffle_read_mb > 0 AND shuffle_write_mb > 0 THEN shuffle_read_mb / shuffle_write_mb END AS ratio
 FROM shuffle_runs
 """
@@ -218,7 +222,8 @@ sums AS (
            sum(by_workload ** 2) AS workload, sum(by_manager ** 2) AS manager, sum(by_size ** 2) AS size
     FROM explained GROUP BY campaign_id
 )
-SELECT campaign_id, n_runs, workload / total AS workload_share, manager / total AS manager_share, size / total AS size_share
+SELECT campaign_id, n_runs,
+       workload / total AS workload_share, manager / total AS manager_share, size / total AS size_share
 FROM sums
 """
 

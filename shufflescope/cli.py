@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from shufflescope import catalog
 from shufflescope.archive.run_table import RunTable
 from shufflescope.datasets import generate, ingest
-from shufflescope.datasets.catalog import dataset_sizes
 from shufflescope.eventlog.runs import publish_run_tables
 from shufflescope.eventlog.tables import load_tasks
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS
@@ -60,7 +59,7 @@ def application_name(args: argparse.Namespace) -> str:
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The parsed command; ``handler(spark, args)`` runs it."""
     parser = argparse.ArgumentParser(prog="shufflescope", description="Run shuffle workloads and analyze their cost.")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as key=value")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the queries.")
 
@@ -166,7 +165,7 @@ def _pairs(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the workloads on a whole ladder, and write what each run cost to OUTPUT/measurements."""
     datasets = text.read_datasets(spark, args.datasets)
-    runs = sweep.plan_runs([tag for _, tag in dataset_sizes(datasets)], args.manager, args.workloads)
+    runs = sweep.plan_runs(spark, args.datasets, args.manager, args.workloads)
     costs = measure.measure_sweep(datasets, runs, _destination(args), not args.untreated_skew)
     write_csv(costs, f"{args.output}/measurements", args.overwrite)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shufflescope.datasets.generate import HOT_KEY, MAX_SKEW_KEY, MAX_VALUE, MAX_WARM_KEY
@@ -48,7 +48,7 @@ def ladder_differences(lines: DataFrame) -> DataFrame:
         .select("dataset", F.lead("dataset").over(Window.orderBy("count", "dataset")).alias("next_dataset"))
         .where(F.col("next_dataset").isNotNull())
     )
-    members = steps.select(F.col("dataset").alias("step"), F.explode(F.array("dataset", "next_dataset")).alias("dataset"))
+    members = steps.selectExpr("dataset AS step", "explode(array(dataset, next_dataset)) AS dataset")
     is_own = F.col("dataset") == F.col("step")
     by_record = (
         valid_records(lines)
@@ -80,24 +80,14 @@ def key_order(lines: DataFrame, fields: Sequence[str] = SORT_FIELDS, block_bits:
     first and last key of each block are then compared across blocks.
     """
     series = ["dataset", "sort_field"]
-    keys = (
+    in_block = Window.partitionBy("dataset", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
         with_record_fields(lines, *fields)
-        .unpivot(["dataset", "line_no"], list(fields), "sort_field", "key")
         .withColumn("block", F.shiftright("line_no", block_bits))
-    )
-    in_block = Window.partitionBy(*series, "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    keyed_line_no = F.when(F.col("key").isNotNull(), F.col("line_no"))
-    blocks = (
-        keys.withColumn("descends", F.col("key") < F.last("key", ignorenulls=True).over(in_block))
-        .groupBy(*series, "block")
-        .agg(
-            F.count("key").alias("n_keys"),
-            F.count_if("descends").alias("descents"),
-            F.min(F.when(F.col("descends"), F.col("line_no"))).alias("first_descent_line"),
-            F.min(keyed_line_no).alias("first_line"),
-            F.min_by("key", keyed_line_no).alias("first_key"),
-            F.max_by("key", keyed_line_no).alias("last_key"),
-        )
+        .withColumns({f"previous_{field}": F.last(field, ignorenulls=True).over(in_block) for field in fields})
+        .groupBy("dataset", "block")
+        .agg(F.array(*map(_order_in_block, fields)).alias("fields"))
+        .select("dataset", "block", F.inline("fields"))
     )
     earlier_blocks = Window.partitionBy(*series).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts_lower = F.col("first_key") < F.last("last_key", ignorenulls=True).over(earlier_blocks)
@@ -112,3 +102,17 @@ def key_order(lines: DataFrame, fields: Sequence[str] = SORT_FIELDS, block_bits:
         )
         .withColumn("is_sorted", F.col("descents") == 0)
     )
+
+
+def _order_in_block(field: str) -> Column:
+    descends = F.col(field) < F.col(f"previous_{field}")
+    keyed_line_no = F.when(F.col(field).isNotNull(), F.col("line_no"))
+    return F.struct(
+        F.lit(field).alias("sort_field"),
+        F.count(field).alias("n_keys"),
+        F.count_if(descends).alias("descents"),
+        F.min(F.when(descends, F.col("line_no"))).alias("first_descent_line"),
+        F.min(keyed_line_no).alias("first_line"),
+        F.min_by(field, keyed_line_no).alias("first_key"),
+        F.max_by(field, keyed_line_no).alias("last_key"),
+    )

@@ -27,6 +27,7 @@ MAX_SKEW_KEY = 1_000_000
 
 _MAX_RECORDS_PER_TASK = 8_000_000
 _MIN_RECORDS_PER_TASK = 50_000
+_MAX_STEPS = 10_000
 
 
 def records(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -53,7 +54,9 @@ def records(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFr
     return ids.select("id", draw(0, MAX_VALUE + 1).alias("value"), skew_key.alias("skew_key"))
 
 
-def ladder(spark: SparkSession, steps: Sequence[tuple[int, str]] = DEFAULT_LADDER, seed: int = DEFAULT_SEED) -> DataFrame:
+def ladder(
+    spark: SparkSession, steps: Sequence[tuple[int, str]] = DEFAULT_LADDER, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The records of every ``(count, tag)`` step, with the tag in the column ``dataset``."""
     tags = [tag for _, tag in steps]
     if len(set(tags)) < len(tags):
@@ -62,7 +65,17 @@ def ladder(spark: SparkSession, steps: Sequence[tuple[int, str]] = DEFAULT_LADDE
     return reduce(lambda smaller, larger: smaller.unionByName(larger), datasets)
 
 
-def write_dataset(spark: SparkSession, count: int, output: str, seed: int = DEFAULT_SEED, overwrite: bool = False) -> None:
+def ladder_like(lines: DataFrame) -> list[tuple[int, str]]:
+    """The steps of a ladder with the same tags and line counts as the datasets in ``lines``."""
+    sizes = lines.groupBy("dataset").count().take(_MAX_STEPS + 1)
+    if len(sizes) > _MAX_STEPS:
+        raise ValueError(f"More than {_MAX_STEPS} datasets; is `dataset` really a size tag?")
+    return sorted((count, tag) for tag, count in sizes)
+
+
+def write_dataset(
+    spark: SparkSession, count: int, output: str, seed: int = DEFAULT_SEED, overwrite: bool = False
+) -> None:
     """Generate ``count`` records into a folder of headerless ``id,value,skew_key`` files."""
     write_records(records(spark, count, seed), output, overwrite)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shufflescope.datasets import checks, estimates, generate, ingest, skew
-from shufflescope.datasets.catalog import dataset_sizes
 from shufflescope.functions.fields import RECORD_FIELDS
 from shufflescope.operators import parsing
 from shufflescope.sources import text
@@ -23,7 +22,7 @@ def generate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_scale_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate a clean ladder with the stored datasets' tags and sizes, each a prefix of the larger ones."""
     output = f"{scratch_folder(spark, 'generate')}/ladder"
-    generate.write_ladder(spark, output, dataset_sizes(load_table(spark, data_dir, "record_lines")))
+    generate.write_ladder(spark, output, generate.ladder_like(load_table(spark, data_dir, "record_lines")))
     return text.read_ladder(spark, output).withColumnRenamed("dataset", "size_tag")
 
 

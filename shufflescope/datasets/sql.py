@@ -72,7 +72,9 @@ GROUP BY ALL
 
 SORT_ORDER_CHECK_SQL = f"""
 WITH {RECORD_KEYS},
-keys AS (SELECT dataset, line_no, unnest(['id', 'skew_key']) AS sort_field, unnest([id, skew_key]) AS k FROM record_keys),
+keys AS (
+    SELECT dataset, line_no, unnest(['id', 'skew_key']) AS sort_field, unnest([id, skew_key]) AS k FROM record_keys
+),
 steps AS (
     SELECT *, k < lag(k) OVER (PARTITION BY dataset, sort_field, k IS NULL ORDER BY line_no) AS descends FROM keys
 )

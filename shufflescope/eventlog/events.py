@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shufflescope.functions.columns import evaluated_once, or_zero
+from shufflescope.functions.columns import evaluated_once
 from shufflescope.functions.documents import json_object
 
 APPLICATION_START = "SparkListenerApplicationStart"
@@ -41,9 +41,11 @@ class _Field:
     paths: tuple[str, ...]
     is_counter: bool
 
-    def column(self, event: Column) -> Column:
-        values = [reduce(operator.getitem, path.split("/"), event) for path in self.paths]
-        return reduce(operator.add, map(or_zero, values)) if self.is_counter else F.coalesce(*values)
+    def sql(self) -> str:
+        values = [f"event.`{path.replace('/', '`.`')}`" for path in self.paths]
+        if self.is_counter:
+            return " + ".join(f"coalesce({value}, 0)" for value in values)
+        return f"coalesce({', '.join(values)})"
 
 
 def _value(data_type: str, *paths: str) -> _Field:
@@ -94,14 +96,9 @@ VOLUME_COUNTERS = ["read_bytes", "write_bytes", "memory_spill_bytes", "disk_spil
 def decode_lines(log: DataFrame, *fields: str) -> DataFrame:
     """Every line with its ``kind``, the named fields, and ``damaged`` if it is not a well-formed JSON object."""
     wanted = {name: FIELDS[name] for name in ("kind", *fields)}
-    decoded = log.withColumn("event", evaluated_once(json_object(F.col("line"), _json_type(list(wanted.values())))))
-    event = F.col("event")
-    return decoded.select(
-        *LINE_KEY,
-        "line",
-        event.isNull().alias("damaged"),
-        *(field.column(event).alias(name) for name, field in wanted.items()),
-    )
+    decoded = log.withColumn("event", evaluated_once(json_object("line", _json_type(list(wanted.values())))))
+    columns = [f"{field.sql()} AS {name}" for name, field in wanted.items()]
+    return decoded.selectExpr(*LINE_KEY, "line", "event IS NULL AS damaged", *columns)
 
 
 def shipped_events(log: DataFrame, kinds: Sequence[str], *fields: str) -> DataFrame:

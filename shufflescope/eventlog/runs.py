@@ -61,10 +61,12 @@ def tagged_run_report(log: DataFrame) -> DataFrame:
     fields = ["run_name", "job_id", "job_time_ms", "stage_id", "attempt_id", "run_ms", *VOLUME_COUNTERS]
     logged = materialize(events.read_events(log, [events.TASK_END, events.STAGE_SUBMITTED, *job_kinds], *fields))
     run_key, is_job = ["app_id", "run_name"], F.col("kind").isin(job_kinds)
+    # Only a job's start and a stage's submission carry the name; grouping hands it to their other events.
+    run_name = F.max("run_name").alias("run_name")
 
     jobs = logged.where(is_job).groupBy("app_id", "job_id")
     spans = (
-        jobs.agg(F.max("run_name").alias("run_name"), F.min("job_time_ms").alias("start"), F.max("job_time_ms").alias("end"))
+        jobs.agg(run_name, F.min("job_time_ms").alias("start"), F.max("job_time_ms").alias("end"))
         .groupBy(*run_key)
         .agg(((F.max("end") - F.min("start")) / 1000).alias("runtime_sec"))
     )
@@ -73,7 +75,7 @@ def tagged_run_report(log: DataFrame) -> DataFrame:
         logged.where(~is_job)
         .groupBy(*ATTEMPT_KEY)
         .agg(
-            F.max("run_name").alias("run_name"),
+            run_name,
             F.count_if(is_kind(events.TASK_END)).alias("task_ends"),
             F.max("run_ms").alias("longest_ms"),
             *sums,

@@ -38,7 +38,8 @@ app_ends AS (
     QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY line_no) = 1
 ),
 run_totals AS (
-    SELECT app_id, name, coalesce(ended, false) AS finished, end_ms - start_ms AS runtime_ms, count(line_no) AS task_ends,
+    SELECT app_id, name, coalesce(ended, false) AS finished, end_ms - start_ms AS runtime_ms,
+           count(line_no) AS task_ends,
            coalesce(sum(read_bytes), 0)::BIGINT AS read_bytes, coalesce(sum(write_bytes), 0)::BIGINT AS write_bytes,
            coalesce(sum(memory_spill_bytes), 0)::BIGINT AS memory_spill_bytes,
            coalesce(sum(disk_spill_bytes), 0)::BIGINT AS disk_spill_bytes
@@ -154,10 +155,13 @@ periods AS (
     GROUP BY app_id, at_ms
     WINDOW in_time AS (PARTITION BY app_id ORDER BY at_ms)
 ),
-totals AS (SELECT app_id, count(*) AS n_intervals, sum(finish_ms - launch_ms)::BIGINT AS task_ms FROM intervals GROUP BY ALL)
+totals AS (
+    SELECT app_id, count(*) AS n_intervals, sum(finish_ms - launch_ms)::BIGINT AS task_ms FROM intervals GROUP BY ALL
+)
 SELECT app_id, n_intervals, task_ms, max(level)::BIGINT AS peak_tasks,
        first(at_ms ORDER BY level DESC, at_ms) AS peak_at_ms,
-       (sum(length) FILTER (level > 0))::BIGINT AS busy_ms, coalesce(sum(length) FILTER (level = 1), 0)::BIGINT AS solo_ms
+       (sum(length) FILTER (level > 0))::BIGINT AS busy_ms,
+       coalesce(sum(length) FILTER (level = 1), 0)::BIGINT AS solo_ms
 FROM totals JOIN periods USING (app_id) GROUP BY ALL
 """
 
@@ -170,14 +174,16 @@ days AS (
     FROM ends GROUP BY ALL
 )
 SELECT *, remote_bytes / nullif(remote_bytes + local_bytes, 0) AS remote_share,
-       (remote_bytes + local_bytes) / nullif(avg(remote_bytes + local_bytes) OVER (PARTITION BY utc_day), 0) AS load_ratio
+       (remote_bytes + local_bytes)
+           / nullif(avg(remote_bytes + local_bytes) OVER (PARTITION BY utc_day), 0) AS load_ratio
 FROM days
 """
 
 SHUFFLE_FILE_COUNTS_SQL = f"""
 WITH {EVENTS},
 stages AS (
-    SELECT app_id, stage_id, (e ->> '/Stage Info/Number of Tasks')::BIGINT AS n, (e -> '/Stage Info/Parent IDs')::INT[] AS parents
+    SELECT app_id, stage_id, (e ->> '/Stage Info/Number of Tasks')::BIGINT AS n,
+           (e -> '/Stage Info/Parent IDs')::INT[] AS parents
     FROM events WHERE kind = 'SparkListenerStageSubmitted'
     QUALIFY row_number() OVER (PARTITION BY app_id, stage_id ORDER BY attempt_id, line_no) = 1
 )

@@ -27,7 +27,10 @@ def shuffle_files(log: DataFrame) -> DataFrame:
     tasks = F.col("planned_tasks")
     mappers = stages.select("app_id", F.col("stage_id").alias("parent_stage_id"), tasks.alias("map_tasks"))
     reducers = stages.select(
-        "app_id", "stage_id", tasks.alias("reduce_tasks"), F.explode(F.array_distinct("parent_ids")).alias("parent_stage_id")
+        "app_id",
+        "stage_id",
+        tasks.alias("reduce_tasks"),
+        F.explode(F.array_distinct("parent_ids")).alias("parent_stage_id"),
     )
     return reducers.join(mappers, ["app_id", "parent_stage_id"]).select(
         "app_id",

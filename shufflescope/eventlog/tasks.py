@@ -18,7 +18,7 @@ _NS_PER_MS = 1_000_000
 
 def stage_skew(log: DataFrame) -> DataFrame:
     """Per stage attempt, how far its largest shuffle read and longest task stand out among the successful tasks."""
-    tasks = materialize(events.successful_tasks(log, "stage_id", "attempt_id", "read_bytes", "run_ms").drop("line_no"))
+    tasks = events.successful_tasks(log, "stage_id", "attempt_id", "read_bytes", "run_ms").drop("line_no")
     stages = aggregate_with_medians(
         tasks,
         ATTEMPT_KEY,
@@ -45,7 +45,8 @@ def stragglers(log: DataFrame, factor: float = 1.5, min_peers: int = 3) -> DataF
 
     The ``cause`` is 'data_skew' if the task also read that much more than the median, else 'other'.
     """
-    ends = events.successful_tasks(log, "stage_id", "attempt_id", "task_id", "host", "run_ms", "read_bytes", "input_bytes")
+    fields = ["stage_id", "attempt_id", "task_id", "host", "run_ms", "read_bytes", "input_bytes"]
+    ends = events.successful_tasks(log, *fields)
     data_bytes = F.col("read_bytes") + F.col("input_bytes")
     tasks = materialize(ends.withColumn("data_bytes", data_bytes).drop("read_bytes", "input_bytes"))
     medians = {"median_run_ms": "run_ms", "median_data_bytes": "data_bytes"}
@@ -126,7 +127,7 @@ def concurrency(log: DataFrame) -> DataFrame:
         F.count_if(F.col("change") > 0).alias("launches"),
         F.sum("task_ms").alias("task_ms"),
     )
-    levels = with_running_sum(materialize(instants), ["app_id"], ["at_ms"], F.col("change"), "level")
+    levels = with_running_sum(instants, ["app_id"], ["at_ms"], F.col("change"), "level")
     after, before = F.col("level"), F.col("level") - F.col("change")
 
     def time_spent(held_before: Column, holds_after: Column) -> Column:

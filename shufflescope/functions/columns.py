@@ -35,9 +35,9 @@ def mean_where(condition: Column, measure: str) -> Column:
     return F.avg(F.when(condition, F.col(measure)))
 
 
-def array_total(counters: Column | str) -> Column:
-    """The sum of an array of counters, absent ones being 0; null for a null array."""
-    return F.aggregate(counters, F.lit(0).cast("long"), lambda total, counter: total + or_zero(counter))
+def array_total(counters: str) -> Column:
+    """The sum of an array of counters, given in SQL. Absent counters are 0, and so is the sum of a null array."""
+    return F.expr(f"coalesce(aggregate({counters}, 0L, (total, counter) -> total + coalesce(counter, 0)), 0)")
 
 
 def floor_div(dividend: Column, divisor: int) -> Column:

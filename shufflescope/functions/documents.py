@@ -9,34 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 
-def json_object(text: Column, struct_type: str) -> Column:
+def json_object(column: str, struct_type: str) -> Column:
     """Decode a well-formed JSON object; null for any other text. A field of the wrong type is null."""
-    is_object = _whole_value(text, "STRUCT<>").isNotNull()
-    return F.coalesce(_whole_value(text, struct_type), F.when(is_object, F.from_json(text, struct_type, _STRICT)))
+    is_object = f"{_whole_value(column, 'STRUCT<>')} IS NOT NULL"
+    field_by_field = f"from_json({column}, '{struct_type}', {_STRICT})"
+    return F.expr(f"coalesce({_whole_value(column, struct_type)}, IF({is_object}, {field_by_field}, NULL))")
 
 
-def json_array(text: Column, element_type: str) -> Column:
+def json_array(column: str, element_type: str) -> Column:
     """Decode a well-formed JSON array of objects; null for any other text. Odd elements have null fields."""
-    one_by_one = F.transform(
-        _whole_value(text, "ARRAY<STRING>"), lambda element: F.from_json(element, element_type, _STRICT)
-    )
-    return F.coalesce(_whole_value(text, f"ARRAY<{element_type}>"), one_by_one)
+    elements = _whole_value(column, "ARRAY<STRING>")
+    one_by_one = f"transform({elements}, element -> from_json(element, '{element_type}', {_STRICT}))"
+    return F.expr(f"coalesce({_whole_value(column, f'ARRAY<{element_type}>')}, {one_by_one})")
 
 
-def _whole_value(text: Column, data_type: str) -> Column:
+def _whole_value(column: str, data_type: str) -> str:
     """Parse the text inside an envelope, whose last field is reached only if the text is exactly one value."""
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content ARRAY<{data_type}>, closed BOOLEAN, damage STRING",
-        _STRICT,
-    )
-
-    def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["damage"].isNull() & parsed["closed"] & (F.array_size(parsed["content"]) == 1)
-        return F.when(is_whole, F.get(parsed["content"], 0))
-
+    envelope = f"""from_json(
+        concat('{{"content":[', {column}, '],"closed":true}}'),
+        'content ARRAY<{data_type}>, closed BOOLEAN, damage STRING',
+        {_STRICT}
+    )"""
+    is_whole = "parsed.damage IS NULL AND parsed.closed AND array_size(parsed.content) = 1"
     # Going through a one-element array lets all checks share a single parse.
-    return F.get(F.transform(F.array(envelope), unwrap), 0)
+    return f"get(transform(array({envelope}), parsed -> IF({is_whole}, get(parsed.content, 0), NULL)), 0)"

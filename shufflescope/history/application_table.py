@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shufflescope.history import documents
 from shufflescope.history.applications import first_attempt
@@ -24,6 +25,7 @@ class ApplicationTable:
         self._spark = spark
         self._rows = KeyedTable(spark, f"{folder}/rows", _SCHEMA, ["app_id"])
         self._unreadable = f"{folder}/unreadable_polls"
+        self._checkpoint = f"{folder}/checkpoint"
 
     def start_from(self, applications: DataFrame) -> None:
         """Fill a new table from a full listing. A table that has already been started is left alone."""
@@ -48,6 +50,11 @@ class ApplicationTable:
         is_newer = F.col("recency").isNull() | (F.col("change.recency") > F.col("recency"))
         self._rows.upsert(changes.join(stored, "app_id", "left").where(is_newer).select("app_id", "change.*"))
 
+    def follow(self, arriving_polls: DataFrame, **trigger) -> StreamingQuery:
+        """Merge each batch of a stream of polls, with a trigger such as ``processingTime="1 minute"``."""
+        writer = arriving_polls.writeStream.foreachBatch(lambda polls, _batch_id: self.merge(polls))
+        return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
+
     def read(self) -> DataFrame:
         """The current rows; ``poll_id`` is null where no poll has touched the first listing."""
         return self._rows.read().select("app_id", "name", *_ATTEMPT_FIELDS, "recency.poll_id")

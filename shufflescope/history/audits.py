@@ -12,9 +12,7 @@ from shufflescope.workspace import materialize
 
 def documents_to_refetch(applications: DataFrame, stage_lists: DataFrame, stage_details: DataFrame) -> DataFrame:
     """The stage lists and listed stage details that are 'missing' or 'unreadable', by their path on the server."""
-    details = documents.decode_stage_details(stage_details).select(
-        *ATTEMPT_KEY, F.col("content").isNotNull().alias("detail_readable")
-    )
+    details = stage_details.select(*ATTEMPT_KEY, F.col("content").isNotNull().alias("detail_readable"))
     needed = applications.select("app_id").join(documents.stage_rows(stage_lists), "app_id", "left")
     is_stage = F.col("position") > 0
     readable = F.when(is_stage, F.col("detail_readable")).otherwise(F.col("readable"))
@@ -33,10 +31,11 @@ def unreadable_documents(polls: DataFrame, stage_lists: DataFrame, stage_details
     def report(source: str, decoded: DataFrame, path: Column) -> DataFrame:
         return documents.unreadable(decoded).select(F.lit(source).alias("source"), path.alias("document"))
 
-    pages = report("app_polls", documents.decode_polls(polls), F.concat(F.lit("polls/"), "poll_id"))
-    lists = report("stage_lists", documents.decode_stage_lists(stage_lists), F.concat("app_id", F.lit("/stages")))
-    detail_path = F.concat_ws("/", "app_id", _stage_path())
-    return pages.union(lists).union(report("stage_details", documents.decode_stage_details(stage_details), detail_path))
+    return (
+        report("app_polls", polls, F.concat(F.lit("polls/"), "poll_id"))
+        .union(report("stage_lists", stage_lists, F.concat("app_id", F.lit("/stages"))))
+        .union(report("stage_details", stage_details, F.concat_ws("/", "app_id", _stage_path())))
+    )
 
 
 def reconcile_stages(stage_lists: DataFrame, stage_details: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Decode saved history-server documents. An unreadable body decodes to null and never fails a job."""
+"""Decode saved history-server documents, and flatten the decoded ones.
+
+An unreadable body decodes to null and never fails a job. The reports and audits take decoded
+documents, so that a job which needs several of them can decode once.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +12,26 @@ from pyspark.sql import functions as F
 from shufflescope.functions.columns import array_total, evaluated_once, or_zero
 from shufflescope.functions.documents import json_array, json_object
 from shufflescope.functions.times import gmt_timestamp
+from shufflescope.sources.csv_tables import write_csv
 from shufflescope.sources.schemas import APPLICATION_JSON, STAGE_DETAIL_JSON, STAGE_JSON
+from shufflescope.workspace import materialize
 
 ATTEMPT_KEY = ["app_id", "stage_id", "attempt_id"]
 
 
 def decode_polls(polls: DataFrame) -> DataFrame:
     """Replace ``body`` with ``content``: the page's array of applications."""
-    return _decode(polls, json_array(F.col("body"), APPLICATION_JSON))
+    return _decode(polls, json_array("body", APPLICATION_JSON))
 
 
 def decode_stage_lists(stage_lists: DataFrame) -> DataFrame:
     """Replace ``body`` with ``content``: the application's array of stage attempts."""
-    return _decode(stage_lists, json_array(F.col("body"), STAGE_JSON))
+    return _decode(stage_lists, json_array("body", STAGE_JSON))
 
 
 def decode_stage_details(stage_details: DataFrame) -> DataFrame:
     """Replace ``body`` with ``content``: a struct with the stage attempt's map of tasks."""
-    return _decode(stage_details, json_object(F.col("body"), STAGE_DETAIL_JSON))
+    return _decode(stage_details, json_object("body", STAGE_DETAIL_JSON))
 
 
 def unreadable(decoded: DataFrame) -> DataFrame:
@@ -33,9 +39,16 @@ def unreadable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("content").isNull()).drop("content").distinct()
 
 
-def poll_entries(decoded_polls: DataFrame) -> DataFrame:
+def report_unreadable(decoded: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Write the keys of the unreadable documents as CSV, and return all documents without decoding them again."""
+    stored = materialize(decoded)
+    write_csv(unreadable(stored), output, overwrite)
+    return stored
+
+
+def poll_entries(polls: DataFrame) -> DataFrame:
     """One row per application on each readable page, with its first attempt's times as raw text."""
-    listed = decoded_polls.select("poll_id", "fetched_at", F.posexplode("content").alias("place", "entry"))
+    listed = polls.select("poll_id", "fetched_at", F.posexplode("content").alias("place", "entry"))
     attempt = F.get("entry.attempts", 0)
     return listed.select(
         "poll_id",
@@ -53,7 +66,7 @@ def poll_entries(decoded_polls: DataFrame) -> DataFrame:
 def application_rows(polls: DataFrame) -> DataFrame:
     """One typed row per application on each readable page; a page that was sent twice counts once."""
     return (
-        poll_entries(decode_polls(polls))
+        poll_entries(polls)
         .select(
             "poll_id",
             "position",
@@ -70,30 +83,31 @@ def application_rows(polls: DataFrame) -> DataFrame:
 
 def stage_rows(stage_lists: DataFrame) -> DataFrame:
     """One row per listed stage attempt. An empty or unreadable list gives one row, at ``position`` 0."""
-    listed = decode_stage_lists(stage_lists).withColumn("readable", F.col("content").isNotNull())
-    is_stage = F.col("place").isNotNull()
-    return listed.select("app_id", "readable", F.posexplode_outer("content").alias("place", "stage")).select(
+    listed = stage_lists.selectExpr(
+        "app_id", "content IS NOT NULL AS readable", "posexplode_outer(content) AS (place, stage)"
+    )
+    return listed.selectExpr(
         "app_id",
-        or_zero(F.col("place") + 1).alias("position"),
+        "coalesce(place + 1, 0) AS position",
         "readable",
-        F.col("stage.stageId").alias("stage_id"),
-        F.col("stage.attemptId").alias("attempt_id"),
-        F.col("stage.status").alias("status"),
-        F.when(is_stage, or_zero("stage.shuffleReadBytes")).alias("read_bytes"),
-        F.when(is_stage, or_zero("stage.shuffleWriteBytes")).alias("write_bytes"),
+        "stage.stageId AS stage_id",
+        "stage.attemptId AS attempt_id",
+        "stage.status",
+        "IF(place IS NULL, NULL, coalesce(stage.shuffleReadBytes, 0)) AS read_bytes",
+        "IF(place IS NULL, NULL, coalesce(stage.shuffleWriteBytes, 0)) AS write_bytes",
     )
 
 
 def task_rows(stage_details: DataFrame) -> DataFrame:
     """One row per task of each readable stage detail; absent counters are 0."""
-    tasks = decode_stage_details(stage_details).select(*ATTEMPT_KEY, F.explode("content.tasks").alias("id", "task"))
-    return tasks.select(
+    tasks = stage_details.selectExpr(*ATTEMPT_KEY, "explode(content.tasks) AS (id, task)")
+    return tasks.selectExpr(
         *ATTEMPT_KEY,
-        F.col("id").try_cast("long").alias("task_id"),
-        F.col("task.host").alias("host"),
-        or_zero("task.taskMetrics.executorRunTime").alias("run_ms"),
-        or_zero("task.taskMetrics.memoryBytesSpilled").alias("memory_spill_bytes"),
-        or_zero("task.taskMetrics.diskBytesSpilled").alias("disk_spill_bytes"),
+        "try_cast(id AS BIGINT) AS task_id",
+        "task.host",
+        "coalesce(task.taskMetrics.executorRunTime, 0) AS run_ms",
+        "coalesce(task.taskMetrics.memoryBytesSpilled, 0) AS memory_spill_bytes",
+        "coalesce(task.taskMetrics.diskBytesSpilled, 0) AS disk_spill_bytes",
     )
 
 
@@ -102,26 +116,18 @@ def task_totals(stage_details: DataFrame) -> DataFrame:
 
     The sums are taken inside each document, so no task row is ever produced or shuffled.
     """
-    tasks = F.map_values("content.tasks")
 
-    def total(*path: str) -> Column:
-        counters = tasks["taskMetrics"]
-        for field in path:
-            counters = counters[field]
-        return or_zero(array_total(counters))
+    def total(metric: str) -> Column:
+        return array_total(f"map_values(content.tasks).taskMetrics.{metric}")
 
-    read_bytes = total("shuffleReadMetrics", "remoteBytesRead") + total("shuffleReadMetrics", "localBytesRead")
-    return (
-        decode_stage_details(stage_details)
-        .where(F.col("content").isNotNull())
-        .select(
-            *ATTEMPT_KEY,
-            or_zero(F.array_size(tasks)).cast("long").alias("n_tasks"),
-            read_bytes.alias("task_read_bytes"),
-            total("shuffleWriteMetrics", "bytesWritten").alias("task_write_bytes"),
-            total("memoryBytesSpilled").alias("memory_spill_bytes"),
-            total("diskBytesSpilled").alias("disk_spill_bytes"),
-        )
+    read_bytes = total("shuffleReadMetrics.remoteBytesRead") + total("shuffleReadMetrics.localBytesRead")
+    return stage_details.where("content IS NOT NULL").select(
+        *ATTEMPT_KEY,
+        or_zero(F.array_size(F.map_keys("content.tasks"))).cast("long").alias("n_tasks"),
+        read_bytes.alias("task_read_bytes"),
+        total("shuffleWriteMetrics.bytesWritten").alias("task_write_bytes"),
+        total("memoryBytesSpilled").alias("memory_spill_bytes"),
+        total("diskBytesSpilled").alias("disk_spill_bytes"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shufflescope.functions.labels import RUN_PREFIX
 from shufflescope.history import reports
 from shufflescope.history.applications import benchmark_runs, newest
+from shufflescope.history.documents import decode_stage_details, decode_stage_lists
 from shufflescope.sources.csv_tables import publish_csv
 
 
@@ -28,14 +29,16 @@ class Report:
     def write_shuffle(self, applications: DataFrame, stage_lists: DataFrame) -> DataFrame:
         """Write ``shuffle/``, for benchmark runs."""
         runs = self._limited(benchmark_runs(applications, self.prefix))
-        return self._write("shuffle", reports.shuffle_table(runs, self._documents_of(runs, stage_lists)))
+        lists = decode_stage_lists(self._documents_of(runs, stage_lists))
+        return self._write("shuffle", reports.shuffle_table(runs, lists))
 
     def write_spill(self, applications: DataFrame, stage_lists: DataFrame, stage_details: DataFrame) -> DataFrame:
         """Write ``spill/``, for benchmark runs, and the runs it had to leave out to ``spill_dropped/``."""
         runs = self._limited(benchmark_runs(applications, self.prefix))
-        stage_lists = self._documents_of(runs, stage_lists)
-        self._write("spill_dropped", reports.runs_without_stages(runs, stage_lists))
-        return self._write("spill", reports.spill_table(runs, stage_lists, self._documents_of(runs, stage_details)))
+        lists = decode_stage_lists(self._documents_of(runs, stage_lists))
+        details = decode_stage_details(self._documents_of(runs, stage_details))
+        self._write("spill_dropped", reports.runs_without_stages(runs, lists))
+        return self._write("spill", reports.spill_table(runs, lists, details))
 
     def _limited(self, applications: DataFrame) -> DataFrame:
         return applications if self.latest is None else newest(applications, self.latest)

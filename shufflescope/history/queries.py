@@ -12,6 +12,7 @@ from shufflescope.history import applications, audits, documents, reports
 from shufflescope.history.application_table import ApplicationTable
 from shufflescope.history.publish import Report
 from shufflescope.sources.tables import load_table, load_tables
+from shufflescope.streaming.arrivals import backfill
 from shufflescope.workspace import scratch_folder
 
 _SELECTED_RUN = ["position", "app_id", "name", "started_at"]
@@ -35,23 +36,25 @@ def spill_report(spark: SparkSession, data_dir: str, latest: int | None = None)
 
 
 def scan_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the saved pages of the application list into typed rows."""
-    return documents.application_rows(load_table(spark, data_dir, "app_polls"))
+    """Read the saved pages of the application list into typed rows, and report unreadable pages."""
+    report = f"{scratch_folder(spark, 'scan')}/unreadable"
+    return documents.application_rows(documents.report_unreadable(_polls(spark, data_dir), report))
 
 
 def scan_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stage lists into one row per stage attempt, telling empty lists from unreadable ones."""
-    return documents.stage_rows(load_table(spark, data_dir, "stage_lists"))
+    return documents.stage_rows(_lists(spark, data_dir))
 
 
 def scan_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stage details into one row per task, with run time and spill."""
-    return documents.task_rows(load_table(spark, data_dir, "stage_details"))
+    """Read the stage details into one row per task, with run time and spill, and report unreadable details."""
+    report = f"{scratch_folder(spark, 'scan')}/unreadable"
+    return documents.task_rows(documents.report_unreadable(_details(spark, data_dir), report))
 
 
 def unreadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the saved pages, stage lists and stage details that the scans could not read."""
-    return audits.unreadable_documents(*load_tables(spark, data_dir, "app_polls", "stage_lists", "stage_details"))
+    return audits.unreadable_documents(_polls(spark, data_dir), _lists(spark, data_dir), _details(spark, data_dir))
 
 
 def filter_name_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,28 +100,28 @@ def detect_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_app_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its stage attempts to every benchmark run, keeping runs without readable stages."""
-    return reports.application_stages(_benchmark_runs(spark, data_dir), load_table(spark, data_dir, "stage_lists"))
+    return reports.application_stages(_benchmark_runs(spark, data_dir), _lists(spark, data_dir))
 
 
 def join_stage_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk from every benchmark run with a readable stage list through its stage attempts to their tasks."""
-    stage_tables = load_tables(spark, data_dir, "stage_lists", "stage_details")
-    return reports.application_tasks(_benchmark_runs(spark, data_dir), *stage_tables)
+    runs = _benchmark_runs(spark, data_dir)
+    return reports.application_tasks(runs, _lists(spark, data_dir), _details(spark, data_dir))
 
 
 def shuffle_io_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the shuffle bytes of every readable stage list, benchmark run or not."""
-    return reports.shuffle_totals(load_table(spark, data_dir, "stage_lists"))
+    return reports.shuffle_totals(_lists(spark, data_dir))
 
 
 def spill_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the spilled bytes behind every readable stage list, benchmark run or not."""
-    return reports.spill_totals(*load_tables(spark, data_dir, "stage_lists", "stage_details"))
+    return reports.spill_totals(_lists(spark, data_dir), _details(spark, data_dir))
 
 
 def bytes_to_mib(spark: SparkSession, data_dir: str) -> DataFrame:
     """State every stage attempt's shuffle volume in MiB, to the decimals of the run tables."""
-    stages = documents.stage_rows(load_table(spark, data_dir, "stage_lists")).where(F.col("position") > 0)
+    stages = documents.stage_rows(_lists(spark, data_dir)).where(F.col("position") > 0)
     return stages.select(
         *documents.ATTEMPT_KEY,
         to_mib(F.col("read_bytes"), SHUFFLE_DECIMALS).alias("shuffle_read_mb"),
@@ -128,28 +131,39 @@ def bytes_to_mib(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing and unreadable documents that silently lower the run totals, to fetch them again."""
-    return audits.documents_to_refetch(*load_tables(spark, data_dir, "applications", "stage_lists", "stage_details"))
+    listed = load_table(spark, data_dir, "applications")
+    return audits.documents_to_refetch(listed, _lists(spark, data_dir), _details(spark, data_dir))
 
 
 def stage_task_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stage attempt's shuffle counters against its tasks, to find lost tasks and counters."""
-    return audits.reconcile_stages(*load_tables(spark, data_dir, "stage_lists", "stage_details"))
+    return audits.reconcile_stages(_lists(spark, data_dir), _details(spark, data_dir))
 
 
 def top_spilling_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three tasks of each application that spilled most to disk."""
-    return audits.top_spillers(load_table(spark, data_dir, "stage_details"))
+    return audits.top_spillers(_details(spark, data_dir))
 
 
-def upsert_applications(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the application list, merge all later polls into it batch by batch, and return the current table."""
     table = ApplicationTable(spark, scratch_folder(spark, "applications"))
     table.start_from(load_table(spark, data_dir, "applications"))
-    polls = load_table(spark, data_dir, "app_polls")
-    for batch in range(batches):
-        table.merge(polls.where(F.pmod(F.xxhash64("poll_id"), F.lit(batches)) == batch))
+    table.follow(backfill(spark, data_dir, "app_polls"), availableNow=True).awaitTermination()
     return table.read()
 
 
 def _benchmark_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.benchmark_runs(load_table(spark, data_dir, "applications"))
+
+
+def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.decode_polls(load_table(spark, data_dir, "app_polls"))
+
+
+def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.decode_stage_lists(load_table(spark, data_dir, "stage_lists"))
+
+
+def _details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.decode_stage_details(load_table(spark, data_dir, "stage_details"))

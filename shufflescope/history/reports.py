@@ -1,6 +1,7 @@
 """The three run tables: runtime, shuffle volume and spill, with one row per application.
 
-Select the applications first, for example with ``benchmark_runs`` and ``newest``.
+Select the applications first, for example with ``benchmark_runs`` and ``newest``. Stage lists and
+details are decoded documents.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from shufflescope.functions.labels import run_labels
 from shufflescope.functions.times import elapsed_seconds, gmt_timestamp
 from shufflescope.functions.units import SHUFFLE_DECIMALS, to_mib
 from shufflescope.history.applications import first_attempt
-from shufflescope.history.documents import ATTEMPT_KEY, decode_stage_lists, stage_rows, task_rows, task_totals
+from shufflescope.history.documents import ATTEMPT_KEY, stage_rows, task_rows, task_totals
 
 
 def runtime_table(applications: DataFrame) -> DataFrame:
@@ -31,14 +32,10 @@ def runtime_table(applications: DataFrame) -> DataFrame:
 
 def shuffle_totals(stage_lists: DataFrame) -> DataFrame:
     """Bytes read and written over all stage attempts of each readable list, whatever their status."""
-    return (
-        decode_stage_lists(stage_lists)
-        .where(F.col("content").isNotNull())
-        .select(
-            "app_id",
-            array_total("content.shuffleReadBytes").alias("read_bytes"),
-            array_total("content.shuffleWriteBytes").alias("write_bytes"),
-        )
+    return stage_lists.where("content IS NOT NULL").select(
+        "app_id",
+        array_total("content.shuffleReadBytes").alias("read_bytes"),
+        array_total("content.shuffleWriteBytes").alias("write_bytes"),
     )
 
 
@@ -84,7 +81,7 @@ def spill_table(applications: DataFrame, stage_lists: DataFrame, stage_details:
 
 def runs_without_stages(applications: DataFrame, stage_lists: DataFrame) -> DataFrame:
     """The runs that :func:`spill_table` leaves out; ``problem`` is 'missing' or 'unreadable'."""
-    lists = decode_stage_lists(stage_lists).select("app_id", F.col("content").isNotNull().alias("readable"))
+    lists = stage_lists.select("app_id", F.col("content").isNotNull().alias("readable"))
     problem = F.when(F.col("readable").isNull(), "missing").when(~F.col("readable"), "unreadable")
     runs = applications.join(lists, "app_id", "left").select("app_id", "name", problem.alias("problem"))
     return runs.dropna(subset="problem")
@@ -104,4 +101,5 @@ def application_tasks(applications: DataFrame, stage_lists: DataFrame, stage_det
     spill = ["memory_spill_bytes", "disk_spill_bytes"]
     stages = stage_rows(stage_lists).where("readable").select(*ATTEMPT_KEY)
     tasks = task_rows(stage_details).select(*ATTEMPT_KEY, "task_id", *spill)
-    return applications.select("app_id", "name").join(stages, "app_id").join(tasks, ATTEMPT_KEY, "left").fillna(0, spill)
+    attempts = applications.select("app_id", "name").join(stages, "app_id")
+    return attempts.join(tasks, ATTEMPT_KEY, "left").fillna(0, spill)

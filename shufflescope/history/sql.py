@@ -29,11 +29,13 @@ stages AS (
     SELECT app_id, position::INT AS position,
            (stage ->> '/stageId')::INT AS stage_id, (stage ->> '/attemptId')::INT AS attempt_id,
            stage ->> '/status' AS status,
-           {counter("stage", "/shuffleReadBytes")} AS read_bytes, {counter("stage", "/shuffleWriteBytes")} AS write_bytes
+           {counter("stage", "/shuffleReadBytes")} AS read_bytes,
+           {counter("stage", "/shuffleWriteBytes")} AS write_bytes
     FROM (SELECT app_id, unnest(list::JSON[]) AS stage, generate_subscripts(list::JSON[], 1) AS position FROM lists)
 ),
 shuffle_totals AS (
-    SELECT app_id, coalesce(sum(read_bytes), 0)::BIGINT AS read_bytes, coalesce(sum(write_bytes), 0)::BIGINT AS write_bytes
+    SELECT app_id, coalesce(sum(read_bytes), 0)::BIGINT AS read_bytes,
+           coalesce(sum(write_bytes), 0)::BIGINT AS write_bytes
     FROM lists LEFT JOIN stages USING (app_id) WHERE list IS NOT NULL GROUP BY app_id
 )"""
 
@@ -107,7 +109,8 @@ UNREADABLE_DOCUMENTS_SQL = f"""
 WITH {_POLLS}, {_STAGES}, {_TASKS}
 SELECT 'app_polls' AS source, 'polls/' || poll_id AS document FROM pages WHERE page IS NULL
 UNION ALL SELECT 'stage_lists', app_id || '/stages' FROM lists WHERE list IS NULL
-UNION ALL SELECT 'stage_details', concat(app_id, '/stages/', stage_id, '/', attempt_id) FROM details WHERE detail IS NULL
+UNION ALL SELECT 'stage_details', concat(app_id, '/stages/', stage_id, '/', attempt_id)
+          FROM details WHERE detail IS NULL
 """
 
 FILTER_NAME_PREFIX_SQL = f"WITH {_APPS} SELECT app_id, name FROM runs"

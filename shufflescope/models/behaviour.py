@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +15,15 @@ from shufflescope.eventlog.events import ATTEMPT_KEY, first_event, is_kind, succ
 from shufflescope.functions.columns import or_zero, sum_where
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS, run_labels
 from shufflescope.models.training import SEED, log_mib, repeatable_layout, with_features
+from shufflescope.session import run_concurrently
 from shufflescope.workspace import materialize
 
 PROFILE_COUNTERS = ["input_bytes", "read_bytes", "write_bytes", "disk_spill_bytes"]
 
 _TRAITS = ["shuffled_per_input", "unshuffled_input", "read_imbalance", "top_read_share", "spilled_per_read"]
 
+_CELLS_PER_DEVIATION = 30
+
 
 def application_traits(log: DataFrame, prefix: str = RUN_PREFIX) -> DataFrame:
     """Per application with task ends: ratios that do not depend on its size, and the ``workload`` its name states.
@@ -50,7 +54,8 @@ def application_traits(log: DataFrame, prefix: str = RUN_PREFIX) -> DataFrame:
         .select("*", *run_labels("name"))
     )
     is_labelled = F.col("name").startswith(f"{prefix}-") & F.col("workload").isin(*WORKLOADS)
-    return materialize(applications.select("app_id", F.when(is_labelled, F.col("workload")).alias("workload"), *_TRAITS))
+    workload = F.when(is_labelled, F.col("workload")).alias("workload")
+    return materialize(applications.select("app_id", workload, *_TRAITS))
 
 
 @dataclass(frozen=True)
@@ -63,11 +68,10 @@ class WorkloadClassifier:
     def fit(cls, traits: DataFrame) -> WorkloadClassifier:
         """Learn from the applications that have a ``workload``."""
         labelled = traits.dropna(subset="workload")
-        n_labelled = labelled.count()
-        if not n_labelled:
+        if labelled.isEmpty():
             return cls(None)
         label = F.array_position(F.lit(list(WORKLOADS)), F.col("workload")) - 1
-        examples = _with_trait_vector(repeatable_layout(labelled, ["app_id"], n_labelled)).withColumn("label", label)
+        examples = with_features(repeatable_layout(labelled.withColumn("label", label), ["app_id"]), _TRAITS)
         return cls(RandomForestClassifier(numTrees=25, maxDepth=5, seed=SEED).fit(examples))
 
     def predict(self, traits: DataFrame) -> DataFrame:
@@ -75,10 +79,11 @@ class WorkloadClassifier:
         if self.forest is None:
             return traits.withColumn("predicted_workload", F.lit(WORKLOADS[0]))
         workload = F.get(F.lit(list(WORKLOADS)), F.col("prediction").cast("int"))
-        return self.forest.transform(_with_trait_vector(traits)).select(*traits.columns, workload.alias("predicted_workload"))
+        classified = self.forest.transform(with_features(traits, _TRAITS))
+        return classified.select(*traits.columns, workload.alias("predicted_workload"))
 
 
-def stage_profiles(log: DataFrame, profiles: int = 5, starts: int = 3) -> DataFrame:
+def stage_profiles(log: DataFrame, profiles: int = 5, starts: int = 8) -> DataFrame:
     """Each stage attempt's successful volumes and its ``profile_id``, by k-means on their logarithms.
 
     The best of several ``starts`` is kept. Profiles are numbered from the lightest to the heaviest.
@@ -88,22 +93,30 @@ def stage_profiles(log: DataFrame, profiles: int = 5, starts: int = 3) -> DataFr
         .groupBy(*ATTEMPT_KEY)
         .agg(*(F.sum(counter).alias(counter) for counter in PROFILE_COUNTERS))
     )
-    n_stages = stages.count()
-    if not n_stages:
+    if stages.isEmpty():
         return stages.withColumn("profile_id", F.lit(0))
 
-    coordinates = [log_mib(counter) for counter in PROFILE_COUNTERS]
-    points = with_features(repeatable_layout(stages, ATTEMPT_KEY, n_stages), coordinates).select("features").persist()
-    try:
-        fits = [KMeans(k=profiles, seed=SEED + start, maxIter=100, tol=0.005).fit(points) for start in range(starts)]
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-    finally:
-        points.unpersist()
-
-    weights = [(centre.sum(), *centre) for centre in best.clusterCenters()]
+    model = _best_clustering(stages, profiles, starts)
+    weights = [(centre.sum(), *centre) for centre in model.clusterCenters()]
     profile_id = F.get(F.lit([sorted(weights).index(weight) for weight in weights]), "prediction")
-    return best.transform(with_features(stages, coordinates)).select(*stages.columns, profile_id.alias("profile_id"))
+    points = with_features(stages, [log_mib(counter) for counter in PROFILE_COUNTERS])
+    return model.transform(points).select(*stages.columns, profile_id.alias("profile_id"))
 
 
-def _with_trait_vector(traits: DataFrame) -> DataFrame:
-    return with_features(traits, [F.col(trait) for trait in _TRAITS])
+def _best_clustering(stages: DataFrame, profiles: int, starts: int) -> KMeansModel:
+    # Every stage counts, but the iterations pass over weighted cells of a fine grid instead of all stages.
+    spreads = stages.selectExpr(*(f"stddev_pop({log_mib(counter)})" for counter in PROFILE_COUNTERS)).first()
+    # As a power of two, the step is not disturbed by the order in which the spread was summed.
+    step = 2.0 ** math.floor(math.log2((max(spreads) or 1) / _CELLS_PER_DEVIATION))
+    snapped = [f"rint({log_mib(counter)} / {step}D) * {step}D AS {counter}" for counter in PROFILE_COUNTERS]
+    cells = stages.selectExpr(*snapped).groupBy(*PROFILE_COUNTERS).count()
+    points = with_features(repeatable_layout(cells, PROFILE_COUNTERS), PROFILE_COUNTERS).persist()
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=profiles, weightCol="count", maxIter=100, tol=step / 10, seed=SEED + start).fit(points)
+
+    try:
+        fits = run_concurrently(stages.sparkSession, fit, range(starts), at_once=starts)
+        return min(fits, key=lambda model: model.summary.trainingCost)
+    finally:
+        points.unpersist()

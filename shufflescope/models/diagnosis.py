@@ -35,13 +35,14 @@ def slow_runs(log: DataFrame, min_score: float = 1.5) -> DataFrame:
     ``delay_sec`` is divided into one column per cause and ``unexplained_sec``. A cause is charged
     with the time it cost beyond its usual share, and never with more than the delay.
     """
-    logged = materialize(events.read_events(log, RUN_KINDS, "name", "timestamp_ms", "launch_ms", "finish_ms", *TASK_FIELDS))
+    fields = ["name", "timestamp_ms", "launch_ms", "finish_ms", *TASK_FIELDS]
+    logged = materialize(events.read_events(log, RUN_KINDS, *fields))
     lost_columns = [f"{cause}_sec" for cause in CAUSES]
     lost = time_lost(logged.where(is_kind(events.TASK_END)))
     runs = materialize(_finished_runs(logged).join(lost, "app_id", "left").fillna(0, lost_columns))
 
-    work = [log_mib("input_bytes"), log_mib("read_bytes"), F.log1p("n_tasks"), F.log1p("n_stages")]
-    examples = with_features(runs, work + [amount**2 for amount in work])
+    work = [log_mib("input_bytes"), log_mib("read_bytes"), "log1p(n_tasks)", "log1p(n_stages)"]
+    examples = with_features(runs, work + [f"pow({amount}, 2)" for amount in work])
     runtime, expected = F.col("runtime_sec"), F.col("expected_sec")
     scored = DurationFit.fit(examples, "runtime_sec").predict(examples, "expected_sec")
     spread, *usual_shares = scored.agg(
@@ -56,7 +57,8 @@ def slow_runs(log: DataFrame, min_score: float = 1.5) -> DataFrame:
     }
     ranked = with_row_number(slow.withColumn("order", -F.col("score")), [], ["order", "app_id"], "position")
     return _divide_delay(ranked.withColumns(excess)).select(
-        "position", "app_id", "name", runtime, expected, "score", "delay_sec", *lost_columns, "unexplained_sec", "main_cause"
+        *("position", "app_id", "name", "runtime_sec", "expected_sec", "score"),
+        *("delay_sec", *lost_columns, "unexplained_sec", "main_cause"),
     )
 
 
@@ -95,7 +97,8 @@ def time_lost(tasks: DataFrame) -> DataFrame:
 
 def _finished_runs(logged: DataFrame) -> DataFrame:
     useful = is_kind(events.TASK_END) & succeeded()
-    start, end = first_event(events.APPLICATION_START, "name", "timestamp_ms"), first_event(events.APPLICATION_END, "timestamp_ms")
+    start = first_event(events.APPLICATION_START, "name", "timestamp_ms")
+    end = first_event(events.APPLICATION_END, "timestamp_ms")
     runs = logged.groupBy("app_id").agg(
         start["name"].alias("name"),
         ((end["timestamp_ms"] - start["timestamp_ms"]) / 1000).alias("runtime_sec"),
@@ -111,7 +114,7 @@ def _paced_tasks(tasks: DataFrame) -> DataFrame:
     """Successful tasks with ``relative_pace``: log time per byte, less that of the stage's tasks that did not spill."""
     measured = (
         tasks.where(succeeded())
-        .withColumns({"data_bytes": F.col("input_bytes") + F.col("read_bytes"), "spilled": F.col("disk_spill_bytes") > 0})
+        .selectExpr("*", "input_bytes + read_bytes AS data_bytes", "disk_spill_bytes > 0 AS spilled")
         .where((F.col("data_bytes") > 0) & (F.col("run_ms") > 0))
         .withColumn("pace", F.ln(F.col("run_ms") / F.col("data_bytes")))
     )
@@ -121,7 +124,8 @@ def _paced_tasks(tasks: DataFrame) -> DataFrame:
         F.avg(F.when(in_memory, F.col("pace"))).alias("usual_pace"),
         F.count_if(in_memory).alias("peers"),
     )
-    return measured.join(materialize(stages), ATTEMPT_KEY).withColumn("relative_pace", F.col("pace") - F.col("usual_pace"))
+    relative_pace = F.col("pace") - F.col("usual_pace")
+    return measured.join(materialize(stages), ATTEMPT_KEY).withColumn("relative_pace", relative_pace)
 
 
 def _host_slowness(paced: DataFrame) -> DataFrame:
@@ -139,6 +143,6 @@ def _divide_delay(runs: DataFrame) -> DataFrame:
     parts = {f"{cause}_sec": F.col(f"{cause}_sec") * scale for cause in CAUSES}
     divided = runs.withColumns({**parts, "unexplained_sec": F.greatest(delay - claimed, F.lit(0.0))})
 
-    largest = F.greatest(*(F.struct(F.col(f"{cause}_sec").alias("sec"), F.lit(cause).alias("cause")) for cause in CAUSES))
+    largest = F.greatest(*(F.expr(f"struct({cause}_sec AS sec, '{cause}' AS cause)") for cause in CAUSES))
     is_notable = largest["sec"] >= delay / 10
     return divided.withColumn("main_cause", F.when(is_notable, largest["cause"]).otherwise("unexplained"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shufflescope.archive.labels import CELL, cell_runs, repair_labels, timed_runs
-from shufflescope.functions.columns import if_positive, or_zero, sum_where
+from shufflescope.functions.columns import or_zero, sum_where
 from shufflescope.functions.labels import size_number
 from shufflescope.models.training import DurationFit, with_features
 from shufflescope.plans.grid import open_cells
@@ -54,21 +54,26 @@ class RunEncoder:
             counts = runs.groupBy(label).count().orderBy(F.desc("count"), label)
             return [row[label] for row in counts.take(_LABELS_WITH_OWN_TERMS)]
 
-        typical = runs.agg(*(F.avg(F.ln(if_positive(column))) for column in CLUSTER_SHAPE)).first()
+        typical = runs.agg(*(F.avg(F.ln(column)) for column in CLUSTER_SHAPE)).first()
         return cls(common("manager"), common("workload"), [mean or 0.0 for mean in typical])
 
     def encode(self, runs: DataFrame) -> DataFrame:
         """Add ``features``. Each workload gets its own curve in the records per core, and its own manager effects."""
-        size = F.log1p("size_num")
-        workers, cores, memory = (
-            F.coalesce(F.ln(if_positive(column)), F.lit(typical))
+        inputs = {
+            f"log_{column}": F.coalesce(F.ln(column), F.lit(typical))
             for column, typical in zip(CLUSTER_SHAPE, self.typical_log_shape)
-        )
-        per_core = size - workers - cores
-        managers = [_indicator("manager", manager) for manager in self.managers]
-        general = [size, size**2, workers, cores, memory, per_core**2, *managers]
-        specific = [_indicator("workload", workload) * term for workload in self.workloads for term in [1, *general]]
-        return with_features(runs, general + specific)
+        }
+        inputs["log_size"] = F.log1p("size_num")
+        general = [*inputs, "pow(log_size, 2)", "pow(log_size - log_workers - log_worker_cores, 2)"]
+        general += _indicators("manager_no", len(self.managers))
+        workloads = _indicators("workload_no", len(self.workloads))
+        specific = [f"{workload} * {term}" for workload in workloads for term in general]
+
+        numbers = {
+            "manager_no": _number_in("manager", self.managers),
+            "workload_no": _number_in("workload", self.workloads),
+        }
+        return with_features(runs.withColumns(inputs | numbers), general + workloads + specific).drop(*inputs, *numbers)
 
 
 @dataclass(frozen=True)
@@ -119,7 +124,7 @@ class SpillModel:
 
 
 def remaining_work(campaigns: DataFrame, runtime_runs: DataFrame, spill_runs: DataFrame) -> DataFrame:
-    """Per unfinished campaign: its open cells, and the time and spilling runs expected from those with a readable size."""
+    """Per unfinished campaign: its open cells, and the time and spills expected from those with a readable size."""
     runtime = RuntimeModel.fit(runtime_examples(runtime_runs, campaigns))
     spill = SpillModel.fit(spill_examples(spill_runs, campaigns))
     cells = on_clusters(open_cells(campaigns, runtime_runs), campaigns)
@@ -138,5 +143,9 @@ def remaining_work(campaigns: DataFrame, runtime_runs: DataFrame, spill_runs: Da
     )
 
 
-def _indicator(column: str, label: str) -> Column:
-    return F.col(column).eqNullSafe(label).cast("double")
+def _number_in(column: str, labels: list[str]) -> Column:
+    return F.array_position(F.lit(labels).cast("array<string>"), F.col(column))
+
+
+def _indicators(column: str, count: int) -> list[str]:
+    return [f"IF({column} = {number}, 1, 0)" for number in range(1, count + 1)]

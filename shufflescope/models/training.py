@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shufflescope.functions.units import to_mib
+from shufflescope.functions.units import BYTES_PER_MIB
 
 SEED = 42
 
-_ROWS_PER_TRAINING_TASK = 200_000
+_ROWS_PER_TRAINING_TASK = 25_000
 
 # Just enough of a penalty to settle features that are constant or repeat each other.
 _RIDGE = 1e-4
 
 
-def with_features(frame: DataFrame, features: Sequence[Column]) -> DataFrame:
-    """Add the vector column ``features``."""
-    return frame.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
+def with_features(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector column ``features``, from numeric SQL expressions."""
+    return frame.withColumn("features", array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")))
 
 
-def log_mib(n_bytes: str) -> Column:
+def log_mib(n_bytes: str) -> str:
     """A volume on a scale where ratios matter and 0 stays 0: ln(1 + MiB)."""
-    return F.log1p(to_mib(F.col(n_bytes)))
+    return f"log1p({n_bytes} / {BYTES_PER_MIB})"
 
 
-def repeatable_layout(frame: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-    """Partition and order rows by their content alone.
+def repeatable_layout(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition and order rows by their content alone. The ``keys`` must identify a row.
 
     Spark ML draws random numbers per partition, so a seed repeats a model only on a repeated layout.
     """
-    return frame.repartition(math.ceil(n_rows / _ROWS_PER_TRAINING_TASK), *keys).sortWithinPartitions(*keys)
+    return frame.repartition(1 + frame.count() // _ROWS_PER_TRAINING_TASK, *keys).sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,9 @@ def group_then_sum(frame: DataFrame, key: str, value: str) -> DataFrame:
     The shuffle is a rebalance by key, so adaptive execution lets several tasks share the partition
     of a hot key. No group is ever held in memory.
     """
-    return sum_by_key(frame.select(key, value).hint("rebalance", key), key, value)
+    pairs = frame.select(key, value)
+    is_adaptive = frame.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return sum_by_key(pairs.hint("rebalance", key) if is_adaptive else pairs.repartition(key), key, value)
 
 
 def salted_totals(frame: DataFrame, key: str, value: str, row_id: Sequence[str], buckets: int = 64) -> DataFrame:

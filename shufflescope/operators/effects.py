@@ -88,7 +88,8 @@ def _item_system(links: DataFrame, size: int) -> np.ndarray:
 
     # A group has at most `size` links.
     groups = links.groupBy("group").agg(F.collect_list(F.struct("place", "n", "mean")).alias("links"))
-    parts = groups.select("links.place", "links.n", "links.mean").mapInPandas(partial_system, "entry BIGINT, part DOUBLE")
+    columns = groups.select("links.place", "links.n", "links.mean")
+    parts = columns.mapInPandas(partial_system, "entry BIGINT, part DOUBLE")
     entries = parts.groupBy("entry").agg(F.sum("part").alias("total")).toArrow()
     total = np.zeros((size, size + 1))
     total.flat[entries["entry"].to_numpy()] = entries["total"].to_numpy()

@@ -21,9 +21,10 @@ def group_of(keys: Sequence[str]) -> Column:
 def split_hot_groups(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Split into the rows of ordinary groups and those of hot groups, ``None`` if there are none.
 
-    A group is hot above ``spark.shufflescope.maxGroupRows`` rows. The sizes are measured right away
-    by a combining count, so materialize a ``frame`` that is costly to compute.
+    A group is hot above ``spark.shufflescope.maxGroupRows`` rows. The frame is computed once,
+    right away, and its groups are measured by a combining count.
     """
+    frame = materialize(frame)
     sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = sizes.where(F.col("_rows") > max_group_rows(frame.sparkSession)).select(group_of(keys).alias(GROUP))
     if hot.isEmpty():

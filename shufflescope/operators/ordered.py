@@ -20,7 +20,9 @@ _SLICE = "_slice"
 _CARRY = "_carry"
 
 
-def with_running_sum(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def with_running_sum(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
     """Add ``name``: the sum of the non-null ``value`` over the row's group, up to and including the row."""
     ordinary, hot = split_hot_groups(frame, keys)
     result = ordinary.withColumn(name, F.sum(value).over(_rows_before(keys, order, through=Window.currentRow)))
@@ -81,4 +83,5 @@ def _cut_into_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[str]
 def _finish_slices(sliced: DataFrame, carries: DataFrame, name: str, result: Column) -> DataFrame:
     # Only a slice's first group can have begun earlier, so there is at most one carry per shuffle partition.
     needed = carries.where(F.col(_CARRY).isNotNull()).select(GROUP, _SLICE, _CARRY)
-    return sliced.join(F.broadcast(needed), [GROUP, _SLICE], "left").withColumn(name, result).drop(GROUP, _SLICE, _CARRY)
+    carried = sliced.join(F.broadcast(needed), [GROUP, _SLICE], "left")
+    return carried.withColumn(name, result).drop(GROUP, _SLICE, _CARRY)

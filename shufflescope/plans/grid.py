@@ -47,7 +47,8 @@ def open_cells(campaigns: DataFrame, runtime_runs: DataFrame) -> DataFrame:
         .agg(F.bool_or("finished").alias("finished"), F.count("*").alias("n_runs"))
     )
     cells = planned_runs(campaigns).join(tried, GRID_CELL, "left")
-    return cells.where(~F.col("finished").eqNullSafe(True)).select(*GRID_CELL, or_zero("n_runs").alias("unfinished_runs"))
+    still_open = cells.where("finished IS NOT TRUE")
+    return still_open.select(*GRID_CELL, or_zero("n_runs").alias("unfinished_runs"))
 
 
 def output_folders(result_files: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def balanced_assignment(frame: DataFrame, key: str, partitions: int = 32, slack_
     n, end = F.col("n"), F.col("end")
     start = end - n
     stays_whole = n * 100 <= share * slack_percent
-    shares_touched = F.sequence(floor_div(start, share), floor_div(F.when(stays_whole, start).otherwise(end - 1), share))
+    last_row = F.when(stays_whole, start).otherwise(end - 1)
+    shares_touched = F.sequence(floor_div(start, share), floor_div(last_row, share))
     share_start = F.col("partition_id") * share
     overlap = F.least(end, share_start + share) - F.greatest(start, share_start)
     return (

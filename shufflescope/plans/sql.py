@@ -8,7 +8,8 @@ grid AS (
     SELECT campaign_id,
            (row_number() OVER (
                PARTITION BY campaign_id
-               ORDER BY list_position(sizes, size_tag), list_position(managers, manager), list_position(workloads, workload)
+               ORDER BY list_position(sizes, size_tag), list_position(managers, manager),
+                        list_position(workloads, workload)
            ))::INT AS run_no,
            size_tag, manager, workload,
            concat('Bench-', manager, '-', workload, '-', size_tag) AS run_name,
@@ -31,7 +32,8 @@ GROUP BY ALL HAVING count(runtime_sec) = 0
 
 OUTPUT_COMPLETION_CHECK_SQL = """
 WITH files AS (
-    SELECT DISTINCT *, string_split(file_path, '/') AS parts, len(parts) = 2 AND starts_with(parts[2], 'part-') AS is_data
+    SELECT DISTINCT *, string_split(file_path, '/') AS parts,
+           len(parts) = 2 AND starts_with(parts[2], 'part-') AS is_data
     FROM result_files
 )
 SELECT campaign_id, parts[1] AS folder, bool_or(parts[2:] = ['_SUCCESS']) AS succeeded,
@@ -44,7 +46,9 @@ PARTITION_LOAD_PROFILE_SQL = f"""
 WITH {PAIRS},
 counts AS (SELECT k, count(*) AS n, unnest([4, 32, 200]) AS n_partitions FROM pairs GROUP BY k),
 placed AS (SELECT *, (k % n_partitions + n_partitions) % n_partitions AS partition_id FROM counts),
-reducers AS (SELECT n_partitions, unnest(range(n_partitions))::INT AS partition_id FROM unnest([4, 32, 200]) t(n_partitions))
+reducers AS (
+    SELECT n_partitions, unnest(range(n_partitions))::INT AS partition_id FROM unnest([4, 32, 200]) t(n_partitions)
+)
 SELECT n_partitions, partition_id, coalesce(sum(n), 0)::BIGINT AS n_rows, count(k) AS n_keys,
        first(k ORDER BY n DESC, k) AS top_key, coalesce(max(n), 0) AS top_key_rows,
        n_rows * n_partitions / (SELECT nullif(count(*), 0) FROM pairs) AS load_ratio

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.shufflescope.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column operation takes longer than the operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master and resources come from ``settings`` or from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -36,3 +44,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int) -> list:
+    """Call ``action`` on each item, letting the Spark jobs of ``at_once`` calls share the cluster.
+
+    Results come in the order of the items. After a failure, calls that have not begun are dropped.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        # Each call gets its own copy of the caller's job properties.
+        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [call.result() for call in calls]
+    finally:
+        pool.shutdown(cancel_futures=True)

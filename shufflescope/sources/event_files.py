@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shufflescope.sources.positions import with_file_position
+from shufflescope.sources.positions import file_name, with_file_position
 from shufflescope.sources.text import read_lines
 
 _LOG_FILE = r"\A(?:events_([0-9]+)_)?(.+?)(?:\.(?:zstd|zst|gz|json|compact|inprogress))*\z"
@@ -17,8 +17,13 @@ _LOG_FILE = r"\A(?:events_([0-9]+)_)?(.+?)(?:\.(?:zstd|zst|gz|json|compact|inpro
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """The table ``event_log``. A line keeps its ``line_no`` when its log grows or rolls over to a new file."""
-    file_name = F.col("_metadata.file_name")
-    lines = read_lines(spark, path).withColumn("app_id", F.regexp_extract(file_name, _LOG_FILE, 2))
-    roll = F.regexp_extract(file_name, _LOG_FILE, 1).try_cast("long")
-    numbered = with_file_position(lines, "line_no", within=["app_id"], file_order=roll, first=0)
+    roll, app_id = (F.regexp_extract(file_name(), _LOG_FILE, group) for group in (1, 2))
+    numbered = with_file_position(
+        read_lines(spark, path),
+        "line_no",
+        within=["app_id"],
+        first=0,
+        file_order=[roll.try_cast("long")],
+        file_columns={"app_id": app_id},
+    )
     return numbered.select("app_id", "line_no", "line")

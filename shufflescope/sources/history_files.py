@@ -48,7 +48,7 @@ def read_app_polls(spark: SparkSession, path: str) -> DataFrame:
 def read_applications(spark: SparkSession, path: str) -> DataFrame:
     """The table ``applications`` from the pages of one listing. Where pages overlap, the latest one stands."""
     pages = read_app_polls(spark, path)
-    listed = pages.select("fetched_at", "poll_id", F.inline(json_array(F.col("body"), APPLICATION_JSON)))
+    listed = pages.select("fetched_at", "poll_id", F.inline(json_array("body", APPLICATION_JSON)))
     row = F.struct("name", F.transform("attempts", _stored_attempt).alias("attempts"))
     return (
         listed.where(F.col("id").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
-    """A table of the given rows. Passed through Arrow, its size is known to the optimizer and it starts no Python worker."""
+    """A table of the given rows. Passed through Arrow, it has a known size and needs no Python worker."""
     declared = StructType.fromDDL(schema)
     named_rows = [dict(zip(declared.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named_rows, to_arrow_schema(declared)), declared)

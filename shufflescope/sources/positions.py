@@ -1,8 +1,8 @@
-"""The places of rows in a sequence of files, found without shuffling the rows."""
+"""The places of rows in a sequence of files, found without sorting the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,35 +10,50 @@ from pyspark.sql import functions as F
 from shufflescope.workspace import materialize
 
 
+def file_name() -> Column:
+    """The file's name, for the ``file_columns`` and ``file_order`` of :func:`with_file_position`."""
+    # A path is escaped like a URL, except that a plus sign stands for itself.
+    return F.expr("url_decode(replace(substring_index(_file, '/', -1), '+', '%2B'))")
+
+
 def part_number() -> Column:
-    """In a scan of files written by Spark, the number of the partition that each file came from."""
-    return F.regexp_extract(F.col("_metadata.file_name"), r"\Apart-([0-9]+)", 1).try_cast("int")
+    """Like :func:`file_name`, the number of the partition from which Spark wrote the file."""
+    return F.regexp_extract(file_name(), r"\Apart-([0-9]+)", 1).try_cast("int")
 
 
 def with_file_position(
-    scan: DataFrame, name: str, within: Sequence[str] = (), file_order: Column | None = None, first: int = 1
+    scan: DataFrame,
+    name: str,
+    within: Sequence[str] = (),
+    first: int = 1,
+    file_order: Sequence[Column] = (),
+    file_columns: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``name``, which counts a file scan's rows from ``first`` in stored order.
+    """Add ``name``, which counts a file scan's rows from ``first`` in stored order, and any ``file_columns``.
 
-    Files are taken in path order unless ``file_order`` is given. Counting starts again for each
-    value of the ``within`` columns, which must be constant in a file. Each split of a file numbers
-    its own rows; only one summary row per split is brought together to find the offsets.
+    Files are taken in ``file_order`` and then by path. Counting starts again for each value of the
+    ``within`` columns, which must be constant in a file. Each split of a file numbers its own rows;
+    only one summary row per split is brought together to find the offsets.
     """
-    path = F.col("_metadata.file_path")
+    file_columns = file_columns or {}
     # How files are split depends on the cluster's size at the time, so the row ids are stored once.
     rows = materialize(
-        scan.select(
+        scan.selectExpr(
             "*",
-            (F.lit(0) if file_order is None else file_order).alias("_file_order"),
-            path.alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _split",
+            "spark_partition_id() AS _task",
+            "monotonically_increasing_id() AS _row",
         )
     )
-    splits = rows.groupBy(*within, "_file_order", "_file", "_split").agg(
-        F.count("*").alias("_rows"), F.min("_row").alias("_first_row")
+    splits = (
+        rows.groupBy("_file", "_split", "_task", *(column for column in within if column not in file_columns))
+        .agg(F.min("_row").alias("_first_row"), F.max("_row").alias("_last_row"))
+        .withColumns(file_columns)
     )
-    stored_order = Window.partitionBy(*within).orderBy("_file_order", "_file", "_split")
-    rows_before = F.sum("_rows").over(stored_order) - F.col("_rows")
-    shifts = materialize(splits.select("_file", "_split", (rows_before - F.col("_first_row") + first).alias("_shift")))
-    return rows.join(shifts, ["_file", "_split"]).select(*scan.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    stored_order = Window.partitionBy(*within).orderBy(*file_order, "_file", "_split")
+    rows_through = F.expr("sum(_last_row - _first_row + 1)").over(stored_order).alias("_rows_through")
+    offsets = materialize(splits.select("_task", "_first_row", "_last_row", *file_columns, rows_through))
+    position = F.expr(f"_rows_through - (_last_row - _row) - 1 + {first}").alias(name)
+    placed = rows.join(offsets, "_task").where("_row BETWEEN _first_row AND _last_row")
+    return placed.select(*scan.columns, *file_columns, position)

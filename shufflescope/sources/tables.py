@@ -31,12 +31,15 @@ _RAW_READERS = {
     "spill_runs": partial(read_csv, schema=TABLE_SCHEMAS["spill_runs"]),
 }
 
+_JSON_TABLE_KEYS = {"event_log": ["app_id", "line_no"], "stage_details": ["app_id", "stage_id", "attempt_id"]}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its declared schema."""
     if _only_raw(spark, data_dir, name):
         return _RAW_READERS[name](spark, f"{data_dir}/{name}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _use_all_cores(scan, _JSON_TABLE_KEYS[name]) if name in _JSON_TABLE_KEYS else scan
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -71,5 +74,11 @@ def load_run_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return publish_csv(table, f"{scratch_folder(spark, 'export')}/{name}")
 
 
+def _use_all_cores(scan: DataFrame, keys: list[str]) -> DataFrame:
+    # JSON compresses so well that a table of a few splits can hold far more parsing than a few cores should do.
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def _only_raw(spark: SparkSession, data_dir: str, name: str) -> bool:
     return name in _RAW_READERS and not path_exists(spark, f"{data_dir}/{name}.parquet")

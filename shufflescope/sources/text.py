@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shufflescope.functions.fields import RECORD_FIELDS, format_pair, formatted_key, formatted_value
 from shufflescope.sources.output import folder_writer
-from shufflescope.sources.positions import part_number, with_file_position
+from shufflescope.sources.positions import file_name, part_number, with_file_position
 from shufflescope.workspace import has_partition_folders
 
 RECORD_SCHEMA = "id BIGINT, value INT, skew_key INT"
@@ -20,8 +20,9 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an output folder with their ``position``, from 1, and the ``partition_id`` that wrote them."""
-    lines = read_lines(spark, path).withColumn("partition_id", part_number())
-    return with_file_position(lines, "position", file_order=F.col("partition_id"))
+    part = part_number()
+    lines = read_lines(spark, path)
+    return with_file_position(lines, "position", file_order=[part], file_columns={"partition_id": part})
 
 
 def read_partitioned_text(spark: SparkSession, path: str, schema: str, whole_files: bool = False) -> DataFrame:
@@ -47,13 +48,15 @@ def restored_tag() -> Column:
 
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     """The table ``record_lines`` from one folder per dataset."""
-    return with_file_position(read_datasets(spark, path), "line_no", within=["dataset"], first=0)
+    lines = with_file_position(read_datasets(spark, path), "line_no", ["dataset"], first=0)
+    return lines.select("dataset", "line_no", "line")
 
 
 def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
     """The table ``pair_lines`` from a folder of pair files."""
-    lines = read_lines(spark, path).withColumn("file_name", F.col("_metadata.file_name"))
-    return with_file_position(lines, "line_no", within=["file_name"], first=0)
+    named = {"file_name": file_name()}
+    lines = with_file_position(read_lines(spark, path), "line_no", ["file_name"], first=0, file_columns=named)
+    return lines.select("file_name", "line_no", "line")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shufflescope.session import session_settings
 from shufflescope.sources.keyed_table import KeyedTable
+from shufflescope.workspace import is_mounted
 
 STATE_PARTITIONS = "spark.shufflescope.statePartitions"
 
@@ -27,6 +28,13 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted file system Spark's default manager starts several processes for each rename.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -49,7 +57,8 @@ class LiveTable:
         or else the cluster's number of cores.
         """
         spark = self.aggregate.sparkSession
-        settings = {key: spark.conf.get(key, default) for key, default in _STATE_STORE_DEFAULTS.items()}
+        defaults = _STATE_STORE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted(spark, self.folder) else {})
+        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
         cores = str(spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS, cores)
 

@@ -10,9 +10,8 @@ writes such lines there and goes on.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,6 @@ KEY_FIELDS = {"reduce": "value", "sort": "id", "sort-skew": "skew_key"}
 
 PAIR_OPERATIONS = {"reduce": sum_by_key, "group": group_then_sum}
 
-_Choice = TypeVar("_Choice")
-
 
 @dataclass(frozen=True)
 class Destination:
@@ -43,7 +40,8 @@ class Destination:
 
 def run_record_workload(lines: DataFrame, workload: str, to: Destination, spread_hot_keys: bool = True) -> None:
     """Run 'reduce', 'sort' or 'sort-skew' on the lines of a text scan."""
-    key = _choose("workload", workload, KEY_FIELDS)
+    _require_known("workload", workload, KEY_FIELDS)
+    key = KEY_FIELDS[workload]
     if workload == "reduce":
         accepted = _screen(with_record_fields(lines, key), [key], to)
         write_totals(count_by_key(accepted, key), to.output, key, "n", to.overwrite)
@@ -53,13 +51,17 @@ def run_record_workload(lines: DataFrame, workload: str, to: Destination, spread
 
 def run_pair_workload(lines: DataFrame, operation: str, to: Destination) -> None:
     """Run 'reduce' or 'group' on the lines of a text scan."""
-    aggregate = _choose("operation", operation, PAIR_OPERATIONS)
+    _require_known("operation", operation, PAIR_OPERATIONS)
     accepted = _screen(with_pair(lines), PAIR_FIELDS, to)
-    write_totals(aggregate(accepted, "k", "v"), to.output, "k", "total", to.overwrite)
+    write_totals(PAIR_OPERATIONS[operation](accepted, "k", "v"), to.output, "k", "total", to.overwrite)
 
 
 def sort_records(
-    lines: DataFrame, fields: Sequence[str], to: Destination, partitions: int | None = None, spread_hot_keys: bool = True
+    lines: DataFrame,
+    fields: Sequence[str],
+    to: Destination,
+    partitions: int | None = None,
+    spread_hot_keys: bool = True,
 ) -> None:
     """Write the lines of a text scan unchanged, in numeric order of ``fields``.
 
@@ -68,7 +70,14 @@ def sort_records(
     """
     accepted = _screen(with_record_fields(lines, *fields), fields, to)
     placed = accepted.select("line", *fields, F.monotonically_increasing_id().alias("place"))
-    write_lines(range_sort(placed, fields, ["place"] if spread_hot_keys else [], partitions), to.output, to.overwrite)
+    ordered = range_sort(placed, fields, ["place"] if spread_hot_keys else [], partitions or _partitions_for(lines))
+    write_lines(ordered, to.output, to.overwrite)
+
+
+def _partitions_for(lines: DataFrame) -> int | None:
+    # A sort shuffles all it reads, so an input that outgrows the session's setting keeps its own number of splits.
+    splits = lines.rdd.getNumPartitions()
+    return splits if splits > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def _screen(parsed: DataFrame, fields: Sequence[str], to: Destination) -> DataFrame:
@@ -81,7 +90,6 @@ def _screen(parsed: DataFrame, fields: Sequence[str], to: Destination) -> DataFr
     return parsed.where(all_present(*fields))
 
 
-def _choose(kind: str, name: str, choices: Mapping[str, _Choice]) -> _Choice:
+def _require_known(kind: str, name: str, choices: Collection[str]) -> None:
     if name not in choices:
         raise ValueError(f"Unknown {kind} {name!r}; choose from {', '.join(choices)}.")
-    return choices[name]

@@ -25,7 +25,7 @@ def write_sorted_layout(
 ) -> DataFrame:
     """Also order each partition by key; return the stored rows with their ``position`` in it, from 1."""
     stored = _store(sorted_layout(frame, key, partitions, row_id), output, overwrite)
-    return with_file_position(stored, "position", within=[PARTITION_ID], file_order=part_number())
+    return with_file_position(stored, "position", within=[PARTITION_ID], file_order=[part_number()])
 
 
 def _store(layout: DataFrame, output: str, overwrite: bool) -> DataFrame:

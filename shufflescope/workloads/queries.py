@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shufflescope.datasets.catalog import dataset_sizes
 from shufflescope.operators import aggregation, parsing
 from shufflescope.operators.layout import range_sort
 from shufflescope.sources import text
@@ -42,16 +41,16 @@ def group_then_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workload_sweep(spark: SparkSession, data_dir: str, at_once: int = 6) -> DataFrame:
     """Run the three record workloads on every dataset, and account for each run's files."""
-    datasets = text.read_datasets(spark, dataset_files(spark, data_dir))
-    runs, to = _runs_for(datasets), _scratch_destination(spark)
-    sweep.run_sweep(datasets, runs, to, at_once)
+    datasets, to = dataset_files(spark, data_dir), _scratch_destination(spark)
+    runs = sweep.plan_runs(spark, datasets)
+    sweep.run_sweep(text.read_datasets(spark, datasets), runs, to, at_once)
     return sweep.account_for_outputs(spark, runs, to)
 
 
 def measure_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each workload on each dataset, and report runtime, shuffle volume and spill from their own event log."""
-    datasets = text.read_datasets(spark, dataset_files(spark, data_dir))
-    return measure.measure_sweep(datasets, _runs_for(datasets), _scratch_destination(spark))
+    datasets, to = dataset_files(spark, data_dir), _scratch_destination(spark)
+    return measure.measure_sweep(text.read_datasets(spark, datasets), sweep.plan_runs(spark, datasets), to)
 
 
 def balanced_range_sort(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
@@ -114,10 +113,6 @@ def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return text.read_lines(spark, line_files(spark, data_dir, table))
 
 
-def _runs_for(datasets: DataFrame) -> list[sweep.Run]:
-    return sweep.plan_runs([tag for _, tag in dataset_sizes(datasets)])
-
-
 def _scratch_destination(spark: SparkSession) -> jobs.Destination:
     folder = scratch_folder(spark, "workload")
     return jobs.Destination(f"{folder}/output", f"{folder}/quarantine")

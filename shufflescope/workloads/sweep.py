@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shufflescope.eventlog.events import RUN_PROPERTY
 from shufflescope.functions.fields import RECORD_FIELDS, formatted_key, int_field, stored_bytes
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS
+from shufflescope.session import run_concurrently
 from shufflescope.sources.literals import literal_table
 from shufflescope.sources.text import read_lines
 from shufflescope.workloads.jobs import KEY_FIELDS, Destination, run_record_workload
+from shufflescope.workspace import partition_values
 
 # Spark has had only the sort shuffle manager since version 2.0, so that is the label of new runs.
 DEFAULT_MANAGER = "sort"
@@ -44,8 +44,11 @@ class Run:
         return quote(self.output_label, safe="")
 
 
-def plan_runs(tags: Sequence[str], manager: str = DEFAULT_MANAGER, workloads: Sequence[str] = WORKLOADS) -> list[Run]:
-    """The runs of a sweep in running order: by dataset, then by workload."""
+def plan_runs(
+    spark: SparkSession, datasets: str, manager: str = DEFAULT_MANAGER, workloads: Sequence[str] = WORKLOADS
+) -> list[Run]:
+    """The runs for the folders ``<datasets>/dataset=<tag>/``, by tag (8m before 16m) and then by workload."""
+    tags = sorted(partition_values(spark, datasets, "dataset"), key=lambda tag: (len(tag), tag))
     return [Run(manager, workload, tag) for tag in tags for workload in workloads]
 
 
@@ -73,11 +76,7 @@ def run_sweep(
     def run_cell(run: Run) -> None:
         run_benchmark(datasets.where(F.col("dataset") == run.size_tag), run, to, spread_hot_keys)
 
-    with ThreadPoolExecutor(at_once) as pool:
-        # Each cell gets its own copy of the caller's job properties.
-        cells = [pool.submit(inheritable_thread_target(datasets.sparkSession)(run_cell), run) for run in runs]
-        for cell in cells:
-            cell.result()
+    run_concurrently(datasets.sparkSession, run_cell, runs, at_once)
 
 
 def runs_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:

@@ -8,11 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# How Spark names the partition folder of an empty or null value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_scratch_tables: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session falls back to a temporary one."""
@@ -36,15 +43,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and return that table.
+    """Compute ``frame`` once into a scratch table and return that table; a scratch table is returned as it is.
 
     This cuts lineage, and it gives the optimizer the true size of the result, so that a later join
     broadcasts it only if it really is small.
     """
+    if frame in _scratch_tables:
+        return frame
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
     frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _scratch_tables.add(table)
+    return table
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
@@ -53,12 +64,25 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether a location is reached through the operating system's own file system."""
+    file_system, _ = _resolve(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def has_partition_folders(spark: SparkSession, parent: str) -> bool:
     """Whether there is any ``<column>=<value>`` folder directly below ``parent``."""
     file_system, pattern = _resolve(spark, f"{parent}/*=*")
     return bool(file_system.globStatus(pattern))
 
 
+def partition_values(spark: SparkSession, parent: str, column: str) -> list[str]:
+    """The values of the ``<column>=<value>`` folders directly below ``parent``, without reading any file."""
+    file_system, pattern = _resolve(spark, f"{parent}/{column}=*")
+    names = [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
+    return [unquote(name.split("=", 1)[1]).replace(_EMPTY_PARTITION, "") for name in names]
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders directly below ``parent`` that hold a success marker."""
     file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
@@ -66,5 +90,5 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -14,8 +14,10 @@ ODD_NUMBERS = [
 ]
 
 ODD_NAMES = [
-    *("Bench-hash-sort-skew-64m", "Bench-sort-reduce-2m", "Bench-sort-sort-4m", "Benchmark-hash-sort-8m", "Bench-group"),
-    *("Bench", "Bench--sort-2m", "Bench-hash-sort-2M", "Bench-hash-sort-2m ", "Bench-hash-sort-2m\n", "Bench-a-b\nc-2m"),
+    *("Bench-hash-sort-skew-64m", "Bench-sort-reduce-2m", "Bench-sort-sort-4m"),
+    *("Benchmark-hash-sort-8m", "Bench-group"),
+    *("Bench", "Bench--sort-2m", "Bench-hash-sort-2M"),
+    *("Bench-hash-sort-2m ", "Bench-hash-sort-2m\n", "Bench-a-b\nc-2m"),
     *("Bench-a\nb-c\rd-2m", "Bench-hash-2m-4m", " Bench-hash-sort-2m", "bench-hash-sort-2m", "Trial-hash-sort-2m"),
     *('Bench, "quoted" \\ \r\n', "Bench-ß-日志-1m", "Bench" + "x" * 5000, "", None),
 ]

@@ -22,13 +22,16 @@ def test_list_describes_every_query(capsys):
 
 
 @pytest.mark.parametrize(
-    ("words", "name"), [("run in out hash sort-skew 64m", "Bench-hash-sort-skew-64m"), ("pairs in out group", "Bench-group")]
+    ("words", "name"),
+    [("run in out hash sort-skew 64m", "Bench-hash-sort-skew-64m"), ("pairs in out group", "Bench-group")],
 )
 def test_runs_are_named_for_the_reports(words, name):
     assert cli.application_name(cli.parse_arguments(words.split())) == name
 
 
-@pytest.mark.parametrize("words", ["run in out hash join 2m", "pairs in out sort", "query nothing lab", "follow campaign-progress in out"])
+@pytest.mark.parametrize(
+    "words", ["run in out hash join 2m", "pairs in out sort", "query nothing lab", "follow campaign-progress in out"]
+)
 def test_usage_errors(words):
     with pytest.raises(SystemExit):
         cli.parse_arguments(words.split())

@@ -51,7 +51,8 @@ def test_reach_totals(spark, block_size):
     nodes = random_graphs()
     solved = solve_in_python(nodes)
     result = reach_totals(literal_table(spark, nodes, SCHEMA), F.col("node") % 3 == 0, block_size).collect()
-    assert sorted(((row.graph, row.node), row.ancestors, row.ancestor_weight, row.descendants) for row in result) == sorted(
+    found = [((row.graph, row.node), row.ancestors, row.ancestor_weight, row.descendants) for row in result]
+    assert sorted(found) == sorted(
         (
             key,
             len(node["above"]),
@@ -66,7 +67,7 @@ def test_reach_totals(spark, block_size):
 def test_a_chain_longer_than_a_block_is_followed_to_its_end(spark):
     length, node = 2 * BLOCK_SIZE + 5, F.col("id").cast("int")
     chain = spark.range(length).select(
-        F.lit("chain").alias("graph"), node.alias("node"), F.array(node - 1).alias("parents"), F.lit(2).cast("long").alias("weight")
+        F.lit("chain").alias("graph"), node.alias("node"), F.array(node - 1).alias("parents"), F.lit(2).alias("weight")
     )
     assert longest_paths(chain).where("depth = node + 1 AND path = 2 * depth").count() == length
     reach = reach_totals(chain, F.col("node") % 1000 == 0).collect()

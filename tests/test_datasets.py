@@ -81,7 +81,8 @@ def test_reloading_a_dataset_replaces_it_and_its_quarantine_only(spark, tmp_path
     ingest.load_records(table(spark, "record_lines", first), folder)
     ingest.load_records(table(spark, "record_lines", numbered("2m", ["7,8,9"]) + numbered("8m", [""])), folder)
     assert rows_of(ingest.read_accepted(spark, folder)) == [("048", 0, 4, 5, 6), ("2m", 0, 7, 8, 9)]
-    assert rows_of(ingest.read_quarantine(spark, folder)) == [("048", 1, "bad_integer", "a,b,c"), ("8m", 0, "field_count", "")]
+    quarantined = rows_of(ingest.read_quarantine(spark, folder))
+    assert quarantined == [("048", 1, "bad_integer", "a,b,c"), ("8m", 0, "field_count", "")]
     assert "PartitionFilters: []" not in physical_plan(ingest.read_accepted(spark, folder).where("dataset = '2m'"))
 
 

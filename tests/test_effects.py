@@ -32,7 +32,8 @@ def test_effects_of_chained_separate_and_lone_groups(spark, max_direct_items):
     chance = random.Random(5)
     chain = [(group, f"link-{group + step}") for group in range(5) for step in (0, 1, 1)]
     separate = [(chance.randint(10, 14), chance.choice("abc")) for _ in range(25)]
-    observations = [(group, item, chance.gauss(3, 1)) for group, item in [*chain, *separate, (99, "own"), (99, "other")]]
+    lone = [(99, "own"), (99, "other")]
+    observations = [(group, item, chance.gauss(3, 1)) for group, item in chain + separate + lone]
     frame = literal_table(spark, observations, "campaign INT, cell STRING, y DOUBLE")
     result = group_effects(frame, "campaign", ["cell"], "y", max_direct_items).collect()
     assert {row.campaign: row.effect for row in result} == pytest.approx(dense_effects(observations), abs=1e-9)

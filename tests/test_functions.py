@@ -90,12 +90,12 @@ def test_only_whole_json_documents_are_read(spark):
     texts = [sound[start:end] for start in range(len(sound)) for end in range(start, len(sound) + 1)]
     texts += [sound[:place] + sound[place + 1 :] for place in range(len(sound))]
     texts += [*UNREADABLE, "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "[{},]", ' \n{"a": 1}\r\n', "/**/{}"]
-    decoded = F.array(json_object(F.col("x"), "STRUCT<a: INT>").isNotNull(), json_array(F.col("x"), "STRUCT<a: INT>").isNotNull())
+    decoded = F.array(json_object("x", "STRUCT<a: INT>").isNotNull(), json_array("x", "STRUCT<a: INT>").isNotNull())
     for text, kinds in zip(texts, evaluate(spark, texts, decoded)):
         assert kinds == [json_kind(text) is dict, json_kind(text) is list], text
 
 
 def test_fields_of_the_wrong_type_do_not_make_a_document_unreadable(spark):
-    objects = evaluate(spark, ['{"a": "x", "b": 2}', '{"A": 1}'], json_object(F.col("x"), "STRUCT<a: INT, b: INT>"))
+    objects = evaluate(spark, ['{"a": "x", "b": 2}', '{"A": 1}'], json_object("x", "STRUCT<a: INT, b: INT>"))
     assert [tuple(row) for row in objects] == [(None, 2), (None, None)]
-    assert evaluate(spark, ['[1, {"a": 2}, null]'], json_array(F.col("x"), "STRUCT<a: INT>")["a"]) == [[None, 2, None]]
+    assert evaluate(spark, ['[1, {"a": 2}, null]'], json_array("x", "STRUCT<a: INT>")["a"]) == [[None, 2, None]]

@@ -14,7 +14,7 @@ from shufflescope.eventlog.sql import EVENTS
 from shufflescope.models import behaviour, diagnosis, forecasts, queries
 from shufflescope.plans.sql import MISSING_RUNS_SQL
 from shufflescope.sources.literals import literal_table
-from shufflescope.sources.tables import load_table, load_tables
+from shufflescope.sources.tables import load_tables
 from tests.support.labs import numbered, stored_rows, table, write_lab
 from tests.support.listener_events import app_end, app_start, task_end
 from tests.support.results import assert_matches_sql, rows_of, sql_rows
@@ -42,14 +42,21 @@ def test_runtime_model_halves_the_error_of_the_mean(spark, large_lab):
 
 
 def test_held_out_runs_do_not_shape_the_runtime_model(spark, awkward_lab, tmp_path):
-    runs = [(*run[:-1], run[-1] and run[-1] * (9 if run[1] % 5 == 0 else 1)) for run in stored_rows(awkward_lab, "runtime_runs")]
+    runs = [
+        (*run[:-1], run[-1] and run[-1] * (9 if run[1] % 5 == 0 else 1))
+        for run in stored_rows(awkward_lab, "runtime_runs")
+    ]
     changed = write_lab(tmp_path, runtime_runs=runs, campaigns=stored_rows(awkward_lab, "campaigns"))
-    before, after = (dict(queries.runtime_model(spark, lab).select("app_id", "predicted_sec").collect()) for lab in (awkward_lab, changed))
+    before, after = (
+        dict(queries.runtime_model(spark, lab).select("app_id", "predicted_sec").collect())
+        for lab in (awkward_lab, changed)
+    )
     assert after == pytest.approx(before)
 
 
 def test_unseen_labels_and_absurd_clusters_get_usable_predictions(spark, stored_lab):
-    model = forecasts.RuntimeModel.fit(forecasts.runtime_examples(*load_tables(spark, stored_lab, "runtime_runs", "campaigns")))
+    examples = forecasts.runtime_examples(*load_tables(spark, stored_lab, "runtime_runs", "campaigns"))
+    model = forecasts.RuntimeModel.fit(examples)
     planned = literal_table(
         spark,
         [("new", "join", 999_999_999, 1, 1, 1), ("hash", "sort", 0, 2**31 - 1, None, -1)],
@@ -67,7 +74,8 @@ def test_spill_model_covers_every_run(spark, lab):
 
 def test_spill_model_ranks_spilling_runs_higher(spark, large_lab):
     runs = queries.spill_risk_model(spark, large_lab).where("held_out").toPandas()
-    margins = np.subtract.outer(runs.spill_probability[runs.spilled].to_numpy(), runs.spill_probability[~runs.spilled].to_numpy())
+    probability = runs.spill_probability.to_numpy()
+    margins = np.subtract.outer(probability[runs.spilled], probability[~runs.spilled])
     assert np.mean(np.sign(margins) + 1) / 2 >= 0.9
 
 
@@ -77,7 +85,8 @@ def test_spill_model_without_any_spill(spark, awkward_lab):
 
 
 def test_remaining_work_counts_the_missing_runs(spark, lab):
-    result = queries.remaining_work_forecast(spark, lab).where("expected_spills <= forecast_cells AND forecast_cells <= open_cells")
+    is_consistent = "expected_spills <= forecast_cells AND forecast_cells <= open_cells"
+    result = queries.remaining_work_forecast(spark, lab).where(is_consistent)
     expected = f"SELECT campaign_id, count(*) AS open_cells FROM ({MISSING_RUNS_SQL}) GROUP BY ALL"
     assert_matches_sql(result.select("campaign_id", "open_cells"), lab, expected)
 
@@ -116,7 +125,8 @@ def test_classifier_recognizes_held_out_applications(spark, large_lab):
 def test_profiles_cover_every_stage_attempt(spark, lab):
     sums = ", ".join(f"sum({counter})::BIGINT AS {counter}" for counter in behaviour.PROFILE_COUNTERS)
     expected = f"WITH {EVENTS} SELECT app_id, stage_id, attempt_id, {sums} FROM ends WHERE ok GROUP BY ALL"
-    assert_matches_sql(queries.stage_profile_clusters(spark, lab).where("profile_id BETWEEN 0 AND 4").drop("profile_id"), lab, expected)
+    result = queries.stage_profile_clusters(spark, lab).where("profile_id BETWEEN 0 AND 4")
+    assert_matches_sql(result.drop("profile_id"), lab, expected)
 
 
 def test_profiles_are_tight_clusters(spark, large_lab):
@@ -143,7 +153,8 @@ def made_up_run(app_id, chance, fault=None):
         for task in range(8):
             hit = fault if task == 0 else None
             share = 1 if fault != "skew" else 4.5 if hit else 0.5
-            run = int(10 * megabytes * share * chance.uniform(0.95, 1.05) * (3 if hit in ("spill", "slow_hosts") else 1))
+            slowdown = 3 if hit in ("spill", "slow_hosts") else 1
+            run = int(10 * megabytes * share * chance.uniform(0.95, 1.05) * slowdown)
             start = now + (2 * run if hit == "retries" else 0)
             if hit == "retries":
                 lines.append(task_end(100 + stage, now, start, stage, reason="ExecutorLostFailure"))

@@ -102,7 +102,8 @@ def test_all_ways_of_summing_agree(spark, skewed_rows):
     frame = frame_of(spark, skewed_rows)
     expected = {key: sum(amount for _, amount in group) for key, group in groups_of(skewed_rows).items()}
     salted = [aggregation.salted_totals(frame, "key", "amount", ["place"], buckets) for buckets in (1, 7)]
-    for totals in [aggregation.sum_by_key(frame, "key", "amount"), aggregation.group_then_sum(frame, "key", "amount"), *salted]:
+    plain = [add(frame, "key", "amount") for add in (aggregation.sum_by_key, aggregation.group_then_sum)]
+    for totals in plain + salted:
         assert {row.key: row.total for row in totals.collect()} == expected
 
 

@@ -26,7 +26,8 @@ from tests.support.results import rows_of
 
 def test_csv_keeps_every_kind_of_name(spark, tmp_path):
     pieces = ["a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "é", "\u2028", "\x00", "\ufeff"]
-    names = [None, "", "null", "x" * 100_000, *("".join(parts) for n in (1, 2, 3) for parts in product(pieces, repeat=n))]
+    names = [None, "", "null", "x" * 100_000]
+    names += ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)]
     rows = [(name, number / 7, name) for number, name in enumerate(names)]
     frame = literal_table(spark, rows, "first STRING, mb DOUBLE, last STRING")
     assert sorted(csv_tables.publish_csv(frame, str(tmp_path / "csv")).collect(), key=lambda row: row.mb) == rows
@@ -87,7 +88,9 @@ def test_reports_run_on_exported_json_documents(spark, tmp_path):
         "applications/list.json": listing,
         "app_polls/poll-0012.json": listing[:1],
         "stage_lists/app_id=007/stages.json": [{"stageId": 3, "attemptId": 1, "shuffleReadBytes": 2**20}],
-        "stage_details/app_id=007/stage_id=3/attempt_id=1/detail.json": {"tasks": {"1": {"taskMetrics": {"diskBytesSpilled": 2**19}}}},
+        "stage_details/app_id=007/stage_id=3/attempt_id=1/detail.json": {
+            "tasks": {"1": {"taskMetrics": {"diskBytesSpilled": 2**19}}}
+        },
     }
     for path, document in documents.items():
         write_text(tmp_path / path, [json.dumps(document, indent=2)])

@@ -74,7 +74,8 @@ def test_every_benchmark_run_is_in_the_spill_table_or_reported_as_dropped(spark,
     Report(str(tmp_path)).write_spill(*load_tables(spark, awkward_lab, "applications", "stage_lists", "stage_details"))
     kept = [row["app_id"] for row in csv_rows(tmp_path / "spill")]
     dropped = {row["app_id"]: row["problem"] for row in csv_rows(tmp_path / "spill_dropped")}
-    assert sorted([*kept, *dropped]) == sorted(row.app_id for row in history.filter_name_prefix(spark, awkward_lab).collect())
+    runs = history.filter_name_prefix(spark, awkward_lab).collect()
+    assert sorted([*kept, *dropped]) == sorted(row.app_id for row in runs)
     assert (dropped["name-1"], dropped["no-user"]) == ("unreadable", "missing")
 
 
@@ -86,7 +87,8 @@ def test_a_limited_report_covers_the_newest_runs(spark, stored_lab, report):
 
 
 def test_a_limited_runtime_report_covers_applications_of_any_name(spark, awkward_lab):
-    assert [row[:2] for row in rows_of(history.runtime_report(spark, awkward_lab, latest=2))] == [("name-19", ""), ("name-20", None)]
+    report = history.runtime_report(spark, awkward_lab, latest=2)
+    assert [row[:2] for row in rows_of(report)] == [("name-19", ""), ("name-20", None)]
 
 
 def test_run_tables_from_logs_are_csv_with_a_header(spark, awkward_lab, tmp_path):

@@ -38,7 +38,7 @@ def forget_commit(folder, batch):
         commit.unlink()
 
 
-@pytest.mark.parametrize(("source", "build", "statement"), LIVE_TABLES, ids=[entry[1].__name__ for entry in LIVE_TABLES])
+@pytest.mark.parametrize(("source", "build", "statement"), LIVE_TABLES, ids=[case[1].__name__ for case in LIVE_TABLES])
 def test_shuffled_arrivals_with_restarts_and_a_replayed_batch(spark, awkward_lab, tmp_path, source, build, statement):
     rows = stored_rows(awkward_lab, source)
     random.Random(1).shuffle(rows)
@@ -50,7 +50,8 @@ def test_shuffled_arrivals_with_restarts_and_a_replayed_batch(spark, awkward_lab
         deliver(inbox / f"file-{batch}", source, rows[batch::3])
         arrived += rows[batch::3]
         live = build(arriving(spark, str(inbox), source), str(folder), *static_inputs)
-        so_far = write_lab(tmp_path / f"lab-{batch}", campaigns=stored_rows(awkward_lab, "campaigns"), **{source: arrived})
+        tables = {"campaigns": stored_rows(awkward_lab, "campaigns"), source: arrived}
+        so_far = write_lab(tmp_path / f"lab-{batch}", **tables)
         assert_matches_sql(live.catch_up(), so_far, statement)
         if batch == 1:
             forget_commit(folder, batch)

@@ -152,7 +152,8 @@ def test_several_tasks_write_the_partition_of_a_hot_key(spark, tmp_path, many_fi
     stored = layouts.write_sorted_layout(records, "skew_key", 2, ["id"], str(tmp_path / "sort"))
     hot = hashed.where("skew_key = 1").first().partition_id
     for layout in ("hash", "sort"):
-        files = [pq.ParquetFile(path).read() for path in sorted((tmp_path / layout / f"partition_id={hot}").glob("part-*"))]
+        paths = sorted((tmp_path / layout / f"partition_id={hot}").glob("part-*"))
+        files = [pq.ParquetFile(path).read() for path in paths]
         assert max(map(len, files)) < 200_000 / 4
 
     in_files = [(row["skew_key"], row["id"]) for file in files for row in file.to_pylist()]
@@ -162,7 +163,8 @@ def test_several_tasks_write_the_partition_of_a_hot_key(spark, tmp_path, many_fi
 
 def test_a_sweep_run_again_replaces_half_written_folders(spark, tmp_path):
     write_text(tmp_path / "ladder" / "dataset=2m" / "data.csv", [*RECORDS, "1,2"])
-    datasets, runs = read_datasets(spark, str(tmp_path / "ladder")), sweep.plan_runs(["2m"], "hash")
+    datasets = read_datasets(spark, str(tmp_path / "ladder"))
+    runs = sweep.plan_runs(spark, str(tmp_path / "ladder"), "hash")
     to = Destination(str(tmp_path / "out"), str(tmp_path / "bad"), overwrite=True)
     sweep.run_sweep(datasets, runs, to)
     first = rows_of(sweep.account_for_outputs(spark, runs, to))
@@ -190,9 +192,10 @@ def test_measure_workloads_reports_every_run(spark, data_root):
 
 def test_measurements_show_spill(spark, tmp_path):
     generate.write_ladder(spark, str(tmp_path / "ladder"), [(100, "1m"), (20_000, "2m")])
-    runs = sweep.plan_runs(["1m", "2m"], workloads=["sort-skew"])
+    runs = sweep.plan_runs(spark, str(tmp_path / "ladder"), workloads=["sort-skew"])
     datasets = read_datasets(spark, str(tmp_path / "ladder"))
-    executor_settings, threshold = spark._jvm.org.apache.spark.SparkEnv.get().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    executor_settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
     executor_settings.set(threshold, "5000")
     try:
         costs = measure.measure_sweep(datasets, runs, Destination(str(tmp_path / "out")), spread_hot_keys=False)
