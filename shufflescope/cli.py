@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shufflescope import catalog
+from shufflescope.archive.intake import archive_report
+from shufflescope.archive.labels import write_repaired
 from shufflescope.archive.run_table import RunTable
 from shufflescope.datasets import generate, ingest
-from shufflescope.eventlog.runs import publish_run_tables
+from shufflescope.eventlog.runs import run_report, write_run_tables
 from shufflescope.eventlog.tables import load_tasks
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS
 from shufflescope.history.application_table import ApplicationTable
@@ -104,6 +106,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     report.add_argument("--latest", type=int, help="cover only the newest so many runs; a sweep has 36")
     for options in (report, command("log-report", _log_report, "data_dir", "output")):
         options.add_argument("--prefix", default=RUN_PREFIX, help="what the names of benchmark runs start with")
+    command("archive", _archive, "report", "data_dir", overwrites=False).add_argument("campaign_id", type=int)
+    command("repair", _repair, "data_dir", "output")
     command("load-tasks", _load_tasks, "data_dir", "table", "quarantine", overwrites=False)
     command("merge-polls", _merge_polls, "data_dir", "table", overwrites=False)
     command("merge-runs", _merge_runs, "data_dir", "table", overwrites=False)
@@ -163,11 +167,12 @@ def _pairs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the workloads on a whole ladder, and write what each run cost to OUTPUT/measurements."""
+    """Run the workloads on a whole ladder, and write their run tables to OUTPUT/report."""
     datasets = text.read_datasets(spark, args.datasets)
     runs = sweep.plan_runs(spark, args.datasets, args.manager, args.workloads)
     costs = measure.measure_sweep(datasets, runs, _destination(args), not args.untreated_skew)
-    write_csv(costs, f"{args.output}/measurements", args.overwrite)
+    report = write_run_tables(costs, f"{args.output}/report", args.overwrite)
+    report.orderBy("start_time").drop("app_id", "name", "start_time", "end_time").show(len(runs))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -186,7 +191,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _log_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the runtime, shuffle and spill tables from event logs."""
-    publish_run_tables(load_table(spark, args.data_dir, "event_log"), args.output, args.prefix, args.overwrite)
+    report = run_report(load_table(spark, args.data_dir, "event_log"), args.prefix)
+    write_run_tables(report, args.output, args.overwrite)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a report's three run tables to a data folder, as one campaign."""
+    archive_report(spark, args.report, args.campaign_id, args.data_dir)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the archived run tables as CSV, each run once and with true labels."""
+    for name in (f"{source}_runs" for source in RUN_MEASURES):
+        write_repaired(load_table(spark, args.data_dir, name), f"{args.output}/{name}", args.overwrite)
 
 
 def _load_tasks(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -32,7 +32,8 @@ def event_log_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the runtime, shuffle and spill tables of all benchmark runs, and return them side by side."""
-    return runs.publish_run_tables(_log(spark, data_dir), scratch_folder(spark, "report"))
+    report = runs.write_run_tables(runs.run_report(_log(spark, data_dir)), scratch_folder(spark, "report"))
+    return report.drop("start_time", "end_time")
 
 
 def stage_task_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from shufflescope.eventlog import events
 from shufflescope.eventlog.events import ATTEMPT_KEY, VOLUME_COUNTERS, first_event, is_kind
 from shufflescope.functions.columns import sum_where
-from shufflescope.functions.labels import LABELS, RUN_PREFIX, run_labels
+from shufflescope.functions.labels import RUN_PREFIX, run_labels
+from shufflescope.functions.times import gmt_text
 from shufflescope.functions.units import SHUFFLE_DECIMALS, to_mib
 from shufflescope.sources.csv_tables import write_csv
-from shufflescope.sources.schemas import RUN_MEASURES
+from shufflescope.sources.schemas import REPORT_COLUMNS
 from shufflescope.workspace import materialize
 
 RUN_KINDS = [events.TASK_END, events.APPLICATION_START, events.APPLICATION_END]
@@ -27,48 +28,50 @@ def run_totals(run_events: DataFrame) -> DataFrame:
         F.count_if(is_task).alias("task_ends"),
         *(sum_where(is_task, counter).alias(counter) for counter in VOLUME_COUNTERS),
     )
-    return totals.select(
+    return totals.selectExpr(
         "app_id",
         "start.name",
-        F.col("end").isNotNull().alias("finished"),
-        (F.col("end.timestamp_ms") - F.col("start.timestamp_ms")).alias("runtime_ms"),
+        "start.timestamp_ms AS start_ms",
+        "end.timestamp_ms AS end_ms",
+        "end IS NOT NULL AS finished",
+        "end.timestamp_ms - start.timestamp_ms AS runtime_ms",
         "task_ends",
         *VOLUME_COUNTERS,
     )
 
 
 def run_report(log: DataFrame, prefix: str = RUN_PREFIX) -> DataFrame:
-    """Labels, seconds and MiB of every application whose name starts with ``prefix``."""
+    """Labels, times and MiB of every application whose name starts with ``prefix``."""
     runs = run_totals(events.read_events(log, RUN_KINDS, *RUN_FIELDS)).where(F.col("name").startswith(prefix))
-    runtime_sec = (F.col("runtime_ms") / 1000).alias("runtime_sec")
-    return runs.select("app_id", "name", *run_labels("name"), runtime_sec, *_volumes_in_mib())
+    return runs.select(_report_columns())
 
 
-def publish_run_tables(log: DataFrame, folder: str, prefix: str = RUN_PREFIX, overwrite: bool = False) -> DataFrame:
-    """Write ``runtime/``, ``shuffle/`` and ``spill/`` as CSV from one pass over the logs; return the whole report."""
-    report = materialize(run_report(log, prefix))
-    for table, measures in RUN_MEASURES.items():
-        write_csv(report.select("app_id", "name", *LABELS, *measures), f"{folder}/{table}", overwrite)
-    return report
+def write_run_tables(report: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
+    """Write a report as the CSV tables ``runtime/``, ``shuffle/`` and ``spill/``; it is computed once and returned."""
+    stored = materialize(report)
+    for table, columns in REPORT_COLUMNS.items():
+        write_csv(stored.select(columns), f"{folder}/{table}", overwrite)
+    return stored
 
 
 def tagged_run_report(log: DataFrame) -> DataFrame:
-    """The cost of runs that share an application and are told apart by the run property on their jobs.
+    """The same report for runs that share an application and are told apart by the run property on their jobs.
 
-    A run lasts from the submission of its first job to the end of its last. Other jobs are ignored.
+    A run lasts from the submission of its first job to the end of its last, and other jobs are
+    ignored. Its ``app_id`` is extended to one of its own, which sorts by start like any other.
     """
     job_kinds = [events.JOB_START, events.JOB_END]
     fields = ["run_name", "job_id", "job_time_ms", "stage_id", "attempt_id", "run_ms", *VOLUME_COUNTERS]
     logged = materialize(events.read_events(log, [events.TASK_END, events.STAGE_SUBMITTED, *job_kinds], *fields))
-    run_key, is_job = ["app_id", "run_name"], F.col("kind").isin(job_kinds)
+    run_key, is_job = ["app_id", "name"], F.col("kind").isin(job_kinds)
     # Only a job's start and a stage's submission carry the name; grouping hands it to their other events.
-    run_name = F.max("run_name").alias("run_name")
+    run_name = F.max("run_name").alias("name")
 
     jobs = logged.where(is_job).groupBy("app_id", "job_id")
     spans = (
         jobs.agg(run_name, F.min("job_time_ms").alias("start"), F.max("job_time_ms").alias("end"))
         .groupBy(*run_key)
-        .agg(((F.max("end") - F.min("start")) / 1000).alias("runtime_sec"))
+        .agg(F.min("start").alias("start_ms"), F.max("end").alias("end_ms"))
     )
     sums = [F.sum(counter).alias(counter) for counter in ["run_ms", *VOLUME_COUNTERS]]
     work = (
@@ -83,18 +86,20 @@ def tagged_run_report(log: DataFrame) -> DataFrame:
         .groupBy(*run_key)
         .agg(F.sum("task_ends").alias("task_ends"), F.max("longest_ms").alias("longest_ms"), *sums)
     )
-    return spans.join(work, run_key).select(
-        *run_key,
-        "runtime_sec",
-        "task_ends",
-        (F.col("run_ms") / 1000).alias("task_sec"),
-        (F.col("longest_ms") / 1000).alias("longest_task_sec"),
-        *_volumes_in_mib(),
-    )
+    runs = spans.join(work, run_key).withColumn("app_id", F.concat_ws("-", "app_id", "start_ms", "name"))
+    task_times = [(F.col("run_ms") / 1000).alias("task_sec"), (F.col("longest_ms") / 1000).alias("longest_task_sec")]
+    return runs.select(*_report_columns(), "task_ends", *task_times)
 
 
-def _volumes_in_mib() -> list[Column]:
+def _report_columns() -> list[Column | str]:
+    start, end = F.col("start_ms"), F.col("end_ms")
     return [
+        "app_id",
+        "name",
+        *run_labels("name"),
+        gmt_text(start).alias("start_time"),
+        gmt_text(end).alias("end_time"),
+        ((end - start) / 1000).alias("runtime_sec"),
         to_mib(F.col("read_bytes"), SHUFFLE_DECIMALS).alias("shuffle_read_mb"),
         to_mib(F.col("write_bytes"), SHUFFLE_DECIMALS).alias("shuffle_write_mb"),
         to_mib(F.col("memory_spill_bytes")).alias("spill_memory_mb"),

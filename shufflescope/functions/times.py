@@ -18,6 +18,15 @@ def gmt_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_GMT_TIME), text.try_cast("timestamp_ltz"))
 
 
+def gmt_text(epoch_ms: Column) -> Column:
+    """An instant in epoch milliseconds, written the way :func:`gmt_timestamp` reads it."""
+    in_day = F.pmod(epoch_ms, F.lit(MS_PER_DAY))
+    hour, minute, second = (F.floor(in_day / unit_ms) % 60 for unit_ms in (60 * MS_PER_MINUTE, MS_PER_MINUTE, 1000))
+    # Spark's own formatting would go through the session's time zone.
+    clock = F.format_string("T%02d:%02d:%02d.%03dGMT", hour, minute, second, in_day % 1000)
+    return F.concat(utc_day(epoch_ms).cast("string"), clock)
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Seconds between two timestamps, milliseconds kept; null if the end precedes the start."""
     return F.when(end >= start, (F.unix_millis(end) - F.unix_millis(start)) / 1000)

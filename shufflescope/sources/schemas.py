@@ -31,6 +31,12 @@ RUN_MEASURES = {
     "spill": ["spill_memory_mb", "spill_disk_mb"],
 }
 
+# The leading columns of the run tables that a report writes. The archive adds the campaign.
+REPORT_COLUMNS = {
+    table: ["app_id", "name", "manager", "workload", "size_tag", *times, *RUN_MEASURES[table]]
+    for table, times in {"runtime": ["start_time", "end_time"], "shuffle": [], "spill": []}.items()
+}
+
 # The parts of the history server's JSON documents that are read.
 APPLICATION_JSON = """STRUCT<
     id: STRING,

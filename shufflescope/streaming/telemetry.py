@@ -16,7 +16,7 @@ from shufflescope.streaming.live_table import LiveTable
 def runs(log: DataFrame, folder: str) -> LiveTable:
     """State, runtime, shuffle volume and spill of every application."""
     run_events = events.shipped_events(log, RUN_KINDS, *RUN_FIELDS).dropDuplicates(LINE_KEY)
-    return LiveTable(run_totals(run_events), ["app_id"], folder)
+    return LiveTable(run_totals(run_events).drop("start_ms", "end_ms"), ["app_id"], folder)
 
 
 def shuffle_windows(log: DataFrame, folder: str, minutes: int = 10) -> LiveTable:

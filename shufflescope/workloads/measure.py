@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shufflescope.eventlog.runs import tagged_run_report
 from shufflescope.sources.event_files import read_event_log
 from shufflescope.workloads.jobs import Destination
-from shufflescope.workloads.sweep import Run, run_sweep, runs_table
+from shufflescope.workloads.sweep import Run, run_sweep
 from shufflescope.workspace import scratch_folder
 
 _FLUSH_TIMEOUT_MS = 600_000
@@ -42,10 +42,12 @@ def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
 
 
 def measure_sweep(datasets: DataFrame, runs: Sequence[Run], to: Destination, spread_hot_keys: bool = True) -> DataFrame:
-    """Run the cells one after another; return each one's runtime, task count, shuffle volume and spill."""
+    """Run the cells one after another; return each one's labels, runtime, shuffle volume, spill and task times.
+
+    The runs share an application, so none pays for its start-up, but the first warms up its executors.
+    """
     spark = datasets.sparkSession
     log_folder = scratch_folder(spark, "events")
     with recorded_events(spark, log_folder):
         run_sweep(datasets, runs, to, spread_hot_keys=spread_hot_keys)
-    costs = tagged_run_report(read_event_log(spark, log_folder)).drop("app_id")
-    return runs_table(spark, runs).drop("output_label", "folder").join(costs, "run_name", "left")
+    return tagged_run_report(read_event_log(spark, log_folder))

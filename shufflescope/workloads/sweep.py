@@ -79,18 +79,13 @@ def run_sweep(
     run_concurrently(datasets.sparkSession, run_cell, runs, at_once)
 
 
-def runs_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
-    """The runs with their labels, name and folder."""
-    return literal_table(
-        spark,
-        [(run.size_tag, run.manager, run.workload, run.name, run.output_label, run.folder) for run in runs],
-        "dataset STRING, manager STRING, workload STRING, run_name STRING, output_label STRING, folder STRING",
-    )
-
-
 def account_for_outputs(spark: SparkSession, runs: Sequence[Run], to: Destination) -> DataFrame:
     """Per run, the lines it rejected and the lines, bytes and key range it wrote, read from the files."""
-    cells = runs_table(spark, runs)
+    cells = literal_table(
+        spark,
+        [(run.size_tag, run.workload, run.name, run.output_label, run.folder) for run in runs],
+        "dataset STRING, workload STRING, run_name STRING, output_label STRING, folder STRING",
+    )
     line = F.col("line")
     key = F.when(F.col("workload") == "reduce", formatted_key(line))
     for workload in ("sort", "sort-skew"):

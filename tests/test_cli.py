@@ -3,6 +3,7 @@
 import pytest
 
 from shufflescope import catalog, cli
+from shufflescope.archive.queries import workload_summary
 from tests.support.labs import write_text, written_lines
 
 
@@ -44,8 +45,10 @@ def test_from_generation_to_measurements(spark, run, tmp_path):
 
     run("ladder", tmp_path / "record_lines", "--steps", "10:1m", "20:2m")
     run("sweep", tmp_path / "record_lines", tmp_path / "results", "--workloads", "reduce")
-    measured = spark.read.csv(str(tmp_path / "results" / "measurements"), header=True)
-    assert sorted(row.run_name for row in measured.collect()) == ["Bench-sort-reduce-1m", "Bench-sort-reduce-2m"]
+    for _ in range(2):
+        run("archive", tmp_path / "results" / "report", tmp_path, 7)
+    (summary,) = workload_summary(spark, str(tmp_path)).collect()
+    assert summary[:4] == (7, "reduce", "sort", 2) and summary.min_sec > 0
 
     run("ingest", tmp_path / "record_lines", tmp_path / "typed")
     assert spark.read.parquet(str(tmp_path / "typed")).where("status = 'ok'").count() == 30
@@ -66,6 +69,7 @@ def test_pairs_in_batch_and_followed(run, tmp_path, capsys):
     [
         ("report", ["out"], ["out/runtime", "out/shuffle", "out/spill", "out/spill_dropped"]),
         ("log-report", ["out"], ["out/runtime", "out/shuffle", "out/spill"]),
+        ("repair", ["out"], ["out/runtime_runs", "out/shuffle_runs", "out/spill_runs"]),
         ("load-tasks", ["tasks", "bad"], ["tasks", "bad"]),
         ("merge-polls", ["out"], ["out/rows/*1-changes-*", "out/unreadable_polls"]),
         ("merge-runs", ["out"], ["out/*-changes-*"]),

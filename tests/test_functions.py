@@ -62,6 +62,13 @@ def test_times_are_exact_utc_instants(spark):
     assert elapsed == [148.836, 0.0] + [None] * len(others)
 
 
+def test_written_times_read_back(spark):
+    instants = [-1, 0, 1_773_065_131_250, None]
+    written = evaluate(spark, instants, times.gmt_text(F.col("x")), "BIGINT")
+    assert written == ["1969-12-31T23:59:59.999GMT", "1970-01-01T00:00:00.000GMT", "2026-03-09T14:05:31.250GMT", None]
+    assert evaluate(spark, written, F.unix_millis(times.gmt_timestamp(F.col("x")))) == instants
+
+
 def test_days_and_division_go_towards_negative_infinity(spark):
     days = evaluate(spark, [-1, 0, 86_399_999], times.utc_day(F.col("x")), "BIGINT")
     assert days == [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 1)]

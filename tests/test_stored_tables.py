@@ -5,10 +5,12 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
+from shufflescope.archive.curves import runtime_matrix
+from shufflescope.archive.intake import archive_report, read_report_table
 from shufflescope.archive.labels import repair_labels
 from shufflescope.archive.run_table import RunTable
 from shufflescope.archive.sql import MERGE_RUN_TABLES_SQL
-from shufflescope.eventlog.runs import publish_run_tables
+from shufflescope.eventlog.runs import run_report, write_run_tables
 from shufflescope.eventlog.sql import EVENT_LOG_TASKS_SQL, EVENTS
 from shufflescope.eventlog.tables import load_tasks
 from shufflescope.history import queries as history
@@ -17,6 +19,7 @@ from shufflescope.history.publish import Report
 from shufflescope.history.sql import UPSERT_APPLICATIONS_SQL
 from shufflescope.sources.tables import load_table, load_tables
 from tests.support.awkward import UNREADABLE
+from tests.support.labs import write_text
 from tests.support.results import assert_matches_sql, rows_of
 
 
@@ -92,7 +95,7 @@ def test_a_limited_runtime_report_covers_applications_of_any_name(spark, awkward
 
 
 def test_run_tables_from_logs_are_csv_with_a_header(spark, awkward_lab, tmp_path):
-    publish_run_tables(load_table(spark, awkward_lab, "event_log").where("app_id = 'busy'"), str(tmp_path))
+    write_run_tables(run_report(load_table(spark, awkward_lab, "event_log")).where("app_id = 'busy'"), str(tmp_path))
     (runtime,), (shuffle,), (spill,) = (csv_rows(tmp_path / name) for name in ("runtime", "shuffle", "spill"))
     assert (runtime["workload"], runtime["size_tag"], runtime["runtime_sec"]) == ("sort-skew", "2m", "8.0")
     assert (shuffle["app_id"], shuffle["shuffle_write_mb"]) == ("busy", "0.062")
@@ -103,3 +106,28 @@ def test_repairing_labels_twice_changes_nothing(spark, awkward_lab):
     once = repair_labels(load_table(spark, awkward_lab, "runtime_runs"))
     assert not once.where(F.col("repaired")).isEmpty()
     assert rows_of(repair_labels(once).drop("repaired")) == rows_of(once.drop("repaired"))
+
+
+def test_history_reports_enter_the_archive(spark, awkward_lab, tmp_path):
+    applications, lists, details = load_tables(spark, awkward_lab, "applications", "stage_lists", "stage_details")
+    report = Report(str(tmp_path / "report"))
+    written = {
+        "runtime_runs": report.write_runtime(applications),
+        "shuffle_runs": report.write_shuffle(applications, lists),
+        "spill_runs": report.write_spill(applications, lists, details),
+    }
+    archive_report(spark, report.folder, 4, str(tmp_path))
+    for name, table in written.items():
+        archived = load_table(spark, str(tmp_path), name).where("campaign_id = 4")
+        assert rows_of(archived.drop("campaign_id")) == rows_of(table.drop("complete"))
+
+
+def test_a_mislabelled_csv_from_another_tool_pivots_correctly(spark, tmp_path):
+    lines = [
+        "app_id,name,manager,workload,size,start,end,runtime_sec",
+        "a,Trial-hash-sort-skew-16m,hash,sort,skew,,,40.0",
+        "b,Trial-sort-sort-skew-16m,sort,sort,skew,,,43.0",
+        "c,Trial-sort-sort-16m,sort,sort,16m,,,28.5",
+    ]
+    runs = read_report_table(spark, write_text(tmp_path / "runs.csv", lines), "runtime", 1)
+    assert rows_of(runtime_matrix(runs)) == [(1, 16, None, 28.5, 41.5)]

@@ -180,7 +180,7 @@ def test_a_sweep_run_again_replaces_half_written_folders(spark, tmp_path):
 
 def test_measure_workloads_reports_every_run(spark, data_root):
     lab = str(data_root / "sf0.001")
-    result = {(row.dataset, row.workload): row for row in queries.measure_workloads(spark, lab).collect()}
+    result = {(row.size_tag, row.workload): row for row in queries.measure_workloads(spark, lab).collect()}
     tags = {dataset for dataset, *_ in stored_rows(lab, "record_lines")}
     assert result.keys() == {(tag, workload) for tag in tags for workload in jobs.KEY_FIELDS}
     for run in result.values():
@@ -201,4 +201,4 @@ def test_measurements_show_spill(spark, tmp_path):
         costs = measure.measure_sweep(datasets, runs, Destination(str(tmp_path / "out")), spread_hot_keys=False)
     finally:
         executor_settings.remove(threshold)
-    assert {row.dataset: row.spill_disk_mb > 0 for row in costs.collect()} == {"1m": False, "2m": True}
+    assert {row.size_tag: row.spill_disk_mb > 0 for row in costs.collect()} == {"1m": False, "2m": True}
