@@ -23,10 +23,13 @@ _DIALECT = {
 # A bare empty field is always read as null. Naming another null text keeps "" an empty string.
 _UNUSED_NULL_TEXT = "\uffff<null>\uffff"
 
+# A file whose fields may hold line breaks cannot be split, so files are kept small enough for one task.
+_ROWS_PER_FILE = 200_000
+
 
 def write_csv(table: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a table as a folder of CSV files, each with a header."""
-    folder_writer(table, overwrite).options(**_DIALECT).csv(path)
+    folder_writer(table, overwrite).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

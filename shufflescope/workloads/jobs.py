@@ -28,6 +28,9 @@ KEY_FIELDS = {"reduce": "value", "sort": "id", "sort-skew": "skew_key"}
 
 PAIR_OPERATIONS = {"reduce": sum_by_key, "group": group_then_sum}
 
+# Spark numbers output files with five digits; beyond that, name order would no longer be sort order.
+_MAX_SORT_PARTITIONS = 100_000
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -77,7 +80,10 @@ def sort_records(
 def _partitions_for(lines: DataFrame) -> int | None:
     # A sort shuffles all it reads, so an input that outgrows the session's setting keeps its own number of splits.
     splits = lines.rdd.getNumPartitions()
-    return splits if splits > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    configured = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if splits <= configured <= _MAX_SORT_PARTITIONS:
+        return None
+    return min(max(splits, configured), _MAX_SORT_PARTITIONS)
 
 
 def _screen(parsed: DataFrame, fields: Sequence[str], to: Destination) -> DataFrame:

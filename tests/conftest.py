@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shufflescope.session import MAX_GROUP_ROWS, session_settings
+from shufflescope.streaming.live_table import STATE_PARTITIONS
 from tests.support import awkward
 from tests.support.labs import write_lab
 
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +23,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Hundreds of tiny jobs finish sooner without the optimizing compiler and call-site tracking.
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(STATE_PARTITIONS, "2")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and not on the hour, so that any dependence on the zone shows.
