@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shufflescope.eventlog import events
 from shufflescope.functions.columns import or_zero
-from shufflescope.operators.dags import BLOCK_SIZE, longest_paths, reach_totals
+from shufflescope.operators.dags import longest_paths, reach_totals
 from shufflescope.workspace import materialize
 
 # A sort shuffle writes a data file and an index file for each map task.
@@ -43,16 +43,16 @@ def shuffle_files(log: DataFrame) -> DataFrame:
     )
 
 
-def critical_paths(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def critical_paths(log: DataFrame) -> DataFrame:
     """For every completed stage, the longest-running chain of stages that ends in it. Failed attempts take time too."""
     duration = F.greatest(F.col("completed_ms") - F.col("submitted_ms"), F.lit(0))
     stages = _completed_stages(log, ["submitted_ms", "completed_ms"], F.sum(duration).alias("weight"))
-    return longest_paths(stages, block_size).withColumnsRenamed(
+    return longest_paths(stages).withColumnsRenamed(
         {"graph": "app_id", "node": "stage_id", "weight": "stage_ms", "path": "path_ms", "via": "critical_parent"}
     )
 
 
-def failure_impact(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def failure_impact(log: DataFrame) -> DataFrame:
     """For every stage with a failed attempt, the stages and tasks its input depends on and the stages it held up."""
     failed_attempt = F.when(F.col("failure_reason").isNotNull(), F.col("attempt_id"))
     stages = _completed_stages(
@@ -61,7 +61,7 @@ def failure_impact(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         or_zero(F.max("planned_tasks")).alias("weight"),
         F.count_distinct(failed_attempt).alias("failed_attempts"),
     )
-    return reach_totals(stages, F.col("failed_attempts") > 0, block_size).select(
+    return reach_totals(stages, F.col("failed_attempts") > 0).select(
         F.col("graph").alias("app_id"),
         F.col("node").alias("stage_id"),
         "failed_attempts",

@@ -10,6 +10,7 @@ from shufflescope.history import documents
 from shufflescope.history.applications import first_attempt
 from shufflescope.sources.keyed_table import KeyedTable
 from shufflescope.sources.output import append_new_rows
+from shufflescope.streaming.launch import start_stream
 
 _ATTEMPT_FIELDS = ["start_time", "end_time", "completed"]
 
@@ -53,7 +54,7 @@ class ApplicationTable:
     def follow(self, arriving_polls: DataFrame, **trigger) -> StreamingQuery:
         """Merge each batch of a stream of polls, with a trigger such as ``processingTime="1 minute"``."""
         writer = arriving_polls.writeStream.foreachBatch(lambda polls, _batch_id: self.merge(polls))
-        return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
+        return start_stream(self._spark, writer.trigger(**trigger), self._checkpoint)
 
     def read(self) -> DataFrame:
         """The current rows; ``poll_id`` is null where no poll has touched the first listing."""

@@ -5,9 +5,9 @@ Both operators take one row per node with the columns ``graph`` (string), ``node
 with a smaller id, so id order is a topological order.
 
 Following edges with one join per step takes as many jobs as the longest chain has nodes, and solving
-a whole graph in one task fails on a huge one. So graphs are cut into blocks of consecutive ids. A
-task solves a block in memory, and only edges between blocks are followed by joins, until nothing
-changes. Graphs that fit a block take a single pass.
+a whole graph in one task fails on a huge one. So graphs are cut into blocks of consecutive ids, no
+larger than ``spark.shufflescope.maxGroupRows``. A task solves a block in memory, and only edges
+between blocks are followed by joins, until nothing changes. Graphs that fit a block take one pass.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shufflescope.functions.columns import floor_div, sum_where
+from shufflescope.session import max_group_rows
 from shufflescope.workspace import materialize
 
 # The block solvers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Reachability keeps a bit for every pair of nodes in a block: at most 32 MiB per direction.
-BLOCK_SIZE = 16_384
+_MAX_SEARCH_BLOCK = 16_384
 
 _NODE = ["graph", "node"]
 _BLOCK = ["graph", "block"]
@@ -41,17 +42,14 @@ _SEARCH = ["graph", "origin", "upwards"]
 _ROWS_PER_BATCH = 10_000
 
 
-def longest_paths(nodes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def longest_paths(nodes: DataFrame) -> DataFrame:
     """For every node: the heaviest ``path`` ending in it, the parent it comes ``via``, and its ``depth``.
 
     Among equally heavy parents the smallest id is chosen. Weights must not be negative.
     """
+    block_size = max_group_rows(nodes.sparkSession)
     blocks = _in_blocks(nodes, block_size)
-    imports = (
-        blocks.select(*_BLOCK, F.explode("parents").alias("node"))
-        .where(floor_div(F.col("node"), block_size) != F.col("block"))
-        .distinct()
-    )
+    imports = _crossing_edges(blocks, block_size).drop("child").distinct()
     solved = _solve_paths(blocks)
     if imports.isEmpty():
         return solved.drop("block")
@@ -69,12 +67,13 @@ def longest_paths(nodes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         current = materialize(current.join(stale, _BLOCK, "left_anti").unionByName(fresh))
 
 
-def reach_totals(nodes: DataFrame, is_origin: Column, block_size: int = BLOCK_SIZE) -> DataFrame:
+def reach_totals(nodes: DataFrame, is_origin: Column) -> DataFrame:
     """The nodes where ``is_origin`` holds, with ``ancestors``, ``ancestor_weight`` and ``descendants``.
 
     A node reached by several paths counts once. A search is stored only by the nodes at which it
     enters a block, never by all the nodes it reaches.
     """
+    block_size = min(max_group_rows(nodes.sparkSession), _MAX_SEARCH_BLOCK)
     blocks = _in_blocks(nodes, block_size)
     origins = blocks.where(is_origin)
     both_ways = F.explode(F.array(F.lit(True), F.lit(False))).alias("upwards")
@@ -86,7 +85,7 @@ def reach_totals(nodes: DataFrame, is_origin: Column, block_size: int = BLOCK_SI
 
     upwards = F.col("upwards")
     totals = (
-        _search_blocks(blocks.withColumn("is_exit", F.lit(False)), entries, block_size)
+        _search_blocks(blocks.withColumn("has_later_child", F.lit(False)), entries, block_size)
         .groupBy("graph", F.col("origin").alias("node"))
         .agg(
             (sum_where(upwards, "n_nodes") - 1).alias("ancestors"),
@@ -127,35 +126,31 @@ def _paths_in_block(rows: list[dict]) -> Iterator[dict]:
 
 
 def _crossing_edges(blocks: DataFrame, block_size: int) -> DataFrame:
-    """The edges between blocks, once in each direction, as ``node`` and ``target``."""
-    edges = blocks.select(*_BLOCK, F.col("node").alias("child"), F.explode("parents").alias("parent"))
-
-    def step(upwards: bool, source: str, target: str) -> Column:
-        return F.struct(F.lit(upwards).alias("upwards"), F.col(source).alias("node"), F.col(target).alias("target"))
-
-    crossing = edges.where(floor_div(F.col("parent"), block_size) != F.col("block"))
-    return crossing.select("graph", F.inline(F.array(step(True, "child", "parent"), step(False, "parent", "child"))))
+    """The edges between blocks: from the parent ``node`` to a ``child`` in a later ``block``."""
+    edges = blocks.select(*_BLOCK, F.col("node").alias("child"), F.explode("parents").alias("node"))
+    return edges.where(floor_div(F.col("node"), block_size) != F.col("block"))
 
 
 def _follow_crossings(blocks: DataFrame, crossings: DataFrame, entries: DataFrame, block_size: int) -> DataFrame:
-    exits = crossings.select(*_NODE, F.lit(True).alias("is_exit")).distinct()
-    blocks = materialize(blocks.join(exits, "graph", "left_semi").join(exits, _NODE, "left"))
+    exports = crossings.select(*_NODE, F.lit(True).alias("has_later_child")).distinct()
+    blocks = materialize(blocks.join(exports.select("graph").distinct(), "graph").join(exports, _NODE, "left"))
+    downwards = crossings.select(*_NODE, F.lit(False).alias("upwards"), "child")
     frontier = entries
     while True:
         leaving = _search_blocks(blocks, frontier, block_size).select(*_SEARCH, F.explode("exits").alias("node"))
-        arriving = leaving.join(crossings, [*_NODE, "upwards"]).select(*_SEARCH, F.col("target").alias("node"))
-        frontier = materialize(arriving.subtract(entries))
+        arriving = leaving.join(downwards, [*_NODE, "upwards"], "left").withColumn("node", F.coalesce("child", "node"))
+        frontier = materialize(arriving.select(entries.columns).subtract(entries))
         if frontier.isEmpty():
             return entries
         entries = entries.union(frontier)
 
 
 def _search_blocks(blocks: DataFrame, entries: DataFrame, block_size: int) -> DataFrame:
-    # A block is copied for each block that its searches came from, which bounds the searches per copy.
+    # A block is copied for each range of ids that its searches came from, which bounds the searches per copy.
     searches = entries.groupBy(
         *_NODE,
         floor_div(F.col("node"), block_size).alias("block"),
-        floor_div(F.col("origin"), block_size).alias("copy"),
+        floor_div(F.col("origin"), max_group_rows(blocks.sparkSession)).alias("copy"),
     ).agg(F.collect_list(F.struct("origin", "upwards")).alias("searches"))
     copies = blocks.join(searches.select(*_BLOCK, "copy").distinct(), _BLOCK)
     rows = copies.join(searches, [*_BLOCK, "copy", "node"], "left")
@@ -164,7 +159,10 @@ def _search_blocks(blocks: DataFrame, entries: DataFrame, block_size: int) -> Da
 
 
 def _reach_in_block(rows: list[dict]) -> Iterator[dict]:
-    """Sets of nodes are integers with one bit per row."""
+    """What each search reaches in one block. Sets of nodes are integers with one bit per row.
+
+    A search's ``exits`` are the parent ends of the edges by which it leaves the block.
+    """
     above = {row["node"]: 1 << place for place, row in enumerate(rows)}
     below = dict(above)
     edges = [(row["node"], parent) for row in rows for parent in row["parents"] if parent in above]
@@ -179,17 +177,20 @@ def _reach_in_block(rows: list[dict]) -> Iterator[dict]:
             reached[search["origin"], search["upwards"]] |= (above if search["upwards"] else below)[row["node"]]
 
     ids, weights = np.array(list(above)), np.array([row["weight"] for row in rows])
-    is_exit = np.array([bool(row["is_exit"]) for row in rows])
+    has_later_child = np.array([bool(row["has_later_child"]) for row in rows])
+    leaving = [(place, parent) for place, row in enumerate(rows) for parent in row["parents"] if parent not in above]
+    from_place, to_parent = np.array(leaving, dtype=int).reshape(-1, 2).T
     for (origin, upwards), bits in reached.items():
         packed = np.frombuffer(bits.to_bytes(len(rows) // 8 + 1, "little"), np.uint8)
         members = np.unpackbits(packed, count=len(rows), bitorder="little").view(bool)
+        exits = np.unique(to_parent[members[from_place]]) if upwards else ids[members & has_later_child]
         yield {
             "graph": rows[0]["graph"],
             "origin": origin,
             "upwards": upwards,
             "n_nodes": bits.bit_count(),
             "weight": int(weights[members].sum()),
-            "exits": ids[members & is_exit].tolist(),
+            "exits": exits.tolist(),
         }
 
 
@@ -205,4 +206,6 @@ def _map_blocks(
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(solve_partition, schema)
+    # The rows are small for the work they cause, so adaptive execution must not merge their partitions.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "node").mapInArrow(solve_partition, schema)

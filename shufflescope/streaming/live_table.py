@@ -13,27 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shufflescope.session import session_settings
 from shufflescope.sources.keyed_table import KeyedTable
-from shufflescope.workspace import is_mounted
-
-STATE_PARTITIONS = "spark.shufflescope.statePartitions"
-
-# State that never expires outgrows the heap, so it is kept on disk unless the session says otherwise.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# On a mounted file system Spark's default manager starts several processes for each rename.
-_MOUNTED_FOLDER_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
+from shufflescope.streaming.launch import start_stream
 
 
 @dataclass(frozen=True)
@@ -51,25 +32,14 @@ class LiveTable:
     view: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the streams with a trigger such as ``processingTime="1 minute"``.
-
-        The first start fixes the number of state partitions: ``spark.shufflescope.statePartitions``,
-        or else the cluster's number of cores.
-        """
-        spark = self.aggregate.sparkSession
-        defaults = _STATE_STORE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted(spark, self.folder) else {})
-        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-        cores = str(spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS, cores)
-
+        """Start the streams with a trigger such as ``processingTime="1 minute"``."""
         writers = {"table": self.aggregate.writeStream.outputMode("update").foreachBatch(self._store_batch)}
         if self.rejected is not None:
             writers["quarantine"] = self.rejected.writeStream.format("text").option("path", f"{self.folder}/quarantine")
-        with session_settings(spark, settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-                for name, writer in writers.items()
-            ]
+        return [
+            start_stream(self.aggregate.sparkSession, writer.trigger(**trigger), f"{self.folder}/checkpoints/{name}")
+            for name, writer in writers.items()
+        ]
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived, stop, and return the table."""

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shufflescope.session import MAX_GROUP_ROWS, session_settings
-from shufflescope.streaming.live_table import STATE_PARTITIONS
+from shufflescope.streaming.launch import STATE_PARTITIONS
 from tests.support import awkward
 from tests.support.labs import write_lab
 
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+_JVM_OPTIONS = "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -23,8 +23,12 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Hundreds of tiny jobs finish sooner without the optimizing compiler and call-site tracking.
+        # These cut the fixed cost of thousands of tiny jobs.
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(STATE_PARTITIONS, "2")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

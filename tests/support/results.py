@@ -25,14 +25,11 @@ def sql_rows(lab, sql):
 
 def assert_matches_sql(frame, lab, sql):
     names, expected = sql_rows(lab, sql)
-    assert frame.columns == names
-    assert_same_rows(rows_of(frame), expected)
-
-
-def assert_same_rows(actual, expected):
+    assert frame.columns == names, f"{frame.columns} != {names}"
+    actual = rows_of(frame)
     for got, wanted in zip(actual, expected):
-        assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+        assert all(map(_same_value, got, wanted)), f"In {lab}: {got} != {wanted}"
+    assert len(actual) == len(expected), f"In {lab}: {len(actual)} rows instead of {len(expected)}"
 
 
 def physical_plan(frame):

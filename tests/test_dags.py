@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shufflescope.operators.dags import BLOCK_SIZE, longest_paths, reach_totals
+from shufflescope.operators.dags import longest_paths, reach_totals
+from shufflescope.session import MAX_GROUP_ROWS, session_settings
 from shufflescope.sources.literals import literal_table
 
 SCHEMA = "graph STRING, node INT, parents ARRAY<INT>, weight BIGINT"
@@ -37,20 +38,24 @@ def solve_in_python(nodes):
     return solved
 
 
-@pytest.mark.parametrize("block_size", [BLOCK_SIZE, 16])
+@pytest.fixture(params=[1_000_000, 16])
+def block_size(request, spark):
+    with session_settings(spark, {MAX_GROUP_ROWS: str(request.param)}):
+        yield request.param
+
+
 def test_longest_paths(spark, block_size):
     nodes = random_graphs()
-    result = longest_paths(literal_table(spark, nodes, SCHEMA), block_size).collect()
+    result = longest_paths(literal_table(spark, nodes, SCHEMA)).collect()
     assert sorted(((row.graph, row.node), row.path, row.via, row.depth) for row in result) == sorted(
         (key, node["path"], node["via"], node["depth"]) for key, node in solve_in_python(nodes).items()
     )
 
 
-@pytest.mark.parametrize("block_size", [BLOCK_SIZE, 16])
 def test_reach_totals(spark, block_size):
     nodes = random_graphs()
     solved = solve_in_python(nodes)
-    result = reach_totals(literal_table(spark, nodes, SCHEMA), F.col("node") % 3 == 0, block_size).collect()
+    result = reach_totals(literal_table(spark, nodes, SCHEMA), F.col("node") % 3 == 0).collect()
     found = [((row.graph, row.node), row.ancestors, row.ancestor_weight, row.descendants) for row in result]
     assert sorted(found) == sorted(
         (
@@ -64,10 +69,13 @@ def test_reach_totals(spark, block_size):
     )
 
 
-def test_a_chain_longer_than_a_block_is_followed_to_its_end(spark):
-    length, node = 2 * BLOCK_SIZE + 5, F.col("id").cast("int")
+@pytest.mark.parametrize("block_size", [16_384], indirect=True)
+def test_a_chain_longer_than_a_block_is_followed_to_its_end(spark, block_size):
+    length, node = 2 * block_size + 5, F.col("id").cast("int")
+    # Every node also depends on the first, as the stages of a session may on one shared input.
+    parents = F.array(node - 1, F.lit(0))
     chain = spark.range(length).select(
-        F.lit("chain").alias("graph"), node.alias("node"), F.array(node - 1).alias("parents"), F.lit(2).alias("weight")
+        F.lit("chain").alias("graph"), node.alias("node"), parents.alias("parents"), F.lit(2).alias("weight")
     )
     assert longest_paths(chain).where("depth = node + 1 AND path = 2 * depth").count() == length
     reach = reach_totals(chain, F.col("node") % 1000 == 0).collect()

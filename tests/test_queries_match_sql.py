@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from shufflescope import catalog
+from shufflescope.session import MAX_GROUP_ROWS, run_concurrently
 from tests.support.results import assert_matches_sql
 
 PACKAGES_WITH_SQL = [package for package in catalog.PACKAGES if package != "models"]
@@ -15,6 +16,14 @@ def statements(package):
     return {name.removesuffix("_SQL").lower(): sql for name, sql in vars(module).items() if name.endswith("_SQL")}
 
 
+@pytest.fixture(scope="module")
+def sessions_by_lab(spark, stored_lab, awkward_lab, empty_lab):
+    """A session per data folder, so that they can be checked side by side. The awkward one has hot groups."""
+    sessions = {lab: spark.newSession() for lab in (stored_lab, awkward_lab, empty_lab)}
+    sessions[awkward_lab].conf.set(MAX_GROUP_ROWS, "3")
+    return sessions
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -23,5 +32,8 @@ def statements(package):
         for name, sql in statements(package).items()
     ],
 )
-def test_query_matches_sql(spark, lab, query, sql):
-    assert_matches_sql(query(spark, lab), lab, sql)
+def test_query_matches_sql(spark, sessions_by_lab, query, sql):
+    def check(lab):
+        assert_matches_sql(query(sessions_by_lab[lab], lab), lab, sql)
+
+    run_concurrently(spark, check, sessions_by_lab, at_once=len(sessions_by_lab))
