@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shufflescope.archive.labels import repair_labels
+from shufflescope.operators.unions import union_all
 from shufflescope.sources.keyed_table import KeyedTable
 from shufflescope.sources.schemas import RUN_MEASURES
 
@@ -36,7 +37,7 @@ class RunTable:
             for source, runs in sources.items()
         ]
         arrived = (
-            reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+            union_all(parts)
             .groupBy("app_id")
             .agg(*(F.max(source).alias(f"new_{source}") for source in sources))
         )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shufflescope.operators.unions import union_all
 from shufflescope.sources.text import write_records
 
 DEFAULT_SEED = 42
@@ -61,8 +61,9 @@ def ladder(
     tags = [tag for _, tag in steps]
     if len(set(tags)) < len(tags):
         raise ValueError(f"Size tags must be distinct: {tags}")
-    datasets = [records(spark, count, seed).withColumn("dataset", F.lit(tag)) for count, tag in steps or [(0, "")]]
-    return reduce(lambda smaller, larger: smaller.unionByName(larger), datasets)
+    if not steps:
+        return records(spark, 0).withColumn("dataset", F.lit(""))
+    return union_all(records(spark, count, seed).withColumn("dataset", F.lit(tag)) for count, tag in steps)
 
 
 def ladder_like(lines: DataFrame) -> list[tuple[int, str]]:

@@ -113,7 +113,9 @@ def _best_clustering(stages: DataFrame, profiles: int, starts: int) -> KMeansMod
     points = with_features(repeatable_layout(cells, PROFILE_COUNTERS), PROFILE_COUNTERS).persist()
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=profiles, weightCol="count", maxIter=100, tol=step / 10, seed=SEED + start).fit(points)
+        # Only the row solver copes with fewer distinct points than clusters.
+        learner = KMeans(k=profiles, solver="row", weightCol="count", maxIter=100, tol=step / 10, seed=SEED + start)
+        return learner.fit(points)
 
     try:
         fits = run_concurrently(stages.sparkSession, fit, range(starts), at_once=starts)

@@ -28,6 +28,9 @@ TASK_FIELDS = ["stage_id", "attempt_id", "host", "reason", "run_ms", "input_byte
 # A host's slowness is drawn towards 1 as if it had also run this many ordinary tasks.
 _PRIOR_TASKS = 5
 
+# A few runs can be fitted almost exactly. Their runtimes are still taken to vary by this much.
+_MIN_SPREAD = 0.05
+
 
 def slow_runs(log: DataFrame, min_score: float = 1.5) -> DataFrame:
     """The finished runs that are at least ``min_score`` standard deviations slower than expected, slowest first.
@@ -49,7 +52,7 @@ def slow_runs(log: DataFrame, min_score: float = 1.5) -> DataFrame:
         F.stddev_pop(F.ln(runtime / expected)), *(F.avg(F.col(column) / runtime) for column in lost_columns)
     ).first()
 
-    score = F.try_divide(F.ln(runtime / expected), F.lit(spread))
+    score = F.ln(runtime / expected) / max(spread or 0.0, _MIN_SPREAD)
     slow = scored.withColumns({"score": score, "delay_sec": runtime - expected}).where(F.col("score") >= min_score)
     excess = {
         column: F.greatest(F.col(column) - (share or 0.0) * expected, F.lit(0.0))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shufflescope.sources.folders import finished_folders
 from shufflescope.sources.output import folder_writer
-from shufflescope.workspace import finished_folders
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from shufflescope.workspace import path_exists
+from shufflescope.sources.folders import path_exists
 
 
 def folder_writer(frame: DataFrame, overwrite: bool = False) -> DataFrameWriter:

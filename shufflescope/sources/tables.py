@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shufflescope.sources import history_files, text
 from shufflescope.sources.csv_tables import publish_csv, read_csv
 from shufflescope.sources.event_files import read_event_log
+from shufflescope.sources.folders import path_exists
 from shufflescope.sources.output import folder_writer
 from shufflescope.sources.schemas import TABLE_SCHEMAS
-from shufflescope.workspace import path_exists, scratch_folder
+from shufflescope.workspace import scratch_folder
 
 _RAW_READERS = {
     "record_lines": text.read_record_files,

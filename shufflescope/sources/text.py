@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shufflescope.functions.fields import RECORD_FIELDS, format_pair, formatted_key, formatted_value
+from shufflescope.sources.folders import has_partition_folders
 from shufflescope.sources.output import folder_writer
 from shufflescope.sources.positions import file_name, part_number, with_file_position
-from shufflescope.workspace import has_partition_folders
 
 RECORD_SCHEMA = "id BIGINT, value INT, skew_key INT"
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shufflescope.session import session_settings
-from shufflescope.workspace import is_mounted
+from shufflescope.sources.folders import is_mounted
 
 STATE_PARTITIONS = "spark.shufflescope.statePartitions"
 

@@ -20,8 +20,8 @@ from shufflescope.functions.fields import PAIR_FIELDS
 from shufflescope.operators.aggregation import count_by_key, group_then_sum, sum_by_key
 from shufflescope.operators.layout import range_sort
 from shufflescope.operators.parsing import all_present, require_fields, with_pair, with_record_fields
+from shufflescope.sources.folders import path_exists
 from shufflescope.sources.text import write_lines, write_totals
-from shufflescope.workspace import path_exists
 
 # The record field that each workload shuffles on.
 KEY_FIELDS = {"reduce": "value", "sort": "id", "sort-skew": "skew_key"}

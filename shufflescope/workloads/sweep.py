@@ -6,17 +6,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shufflescope.eventlog.events import RUN_PROPERTY
 from shufflescope.functions.fields import RECORD_FIELDS, formatted_key, int_field, stored_bytes
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS
+from shufflescope.operators.unions import union_all
 from shufflescope.session import run_concurrently
+from shufflescope.sources.folders import partition_values
 from shufflescope.sources.literals import literal_table
 from shufflescope.sources.text import read_lines
 from shufflescope.workloads.jobs import KEY_FIELDS, Destination, run_record_workload
-from shufflescope.workspace import partition_values
 
 # Spark has had only the sort shuffle manager since version 2.0, so that is the label of new runs.
 DEFAULT_MANAGER = "sort"
@@ -86,31 +87,33 @@ def account_for_outputs(spark: SparkSession, runs: Sequence[Run], to: Destinatio
         [(run.size_tag, run.workload, run.name, run.output_label, run.folder) for run in runs],
         "dataset STRING, workload STRING, run_name STRING, output_label STRING, folder STRING",
     )
-    line = F.col("line")
-    key = F.when(F.col("workload") == "reduce", formatted_key(line))
-    for workload in ("sort", "sort-skew"):
-        key = key.when(F.col("workload") == workload, int_field(line, RECORD_FIELDS.index(KEY_FIELDS[workload])))
-    written = (
-        _lines_by_folder(spark, to.output, runs)
-        .join(cells, "folder")
-        .groupBy("folder")
+    written = [_written_files(spark, to.output, runs, workload) for workload in KEY_FIELDS]
+    rejected = _lines_by_file(spark, to.quarantine, runs).agg(F.count("*").alias("rejected_lines"))
+    counts = ["rejected_lines", "output_lines", "output_bytes"]
+    folder = F.url_decode(F.substring_index(F.substring_index("file", "/", -2), "/", 1))
+    totals = (
+        union_all([*written, rejected])
+        .groupBy(folder.alias("folder"))
         .agg(
-            F.count("*").alias("output_lines"),
-            F.sum(stored_bytes(line)).alias("output_bytes"),
-            F.min(key).alias("min_key"),
-            F.max(key).alias("max_key"),
+            *(F.sum(count).alias(count) for count in counts),
+            F.min("min_key").alias("min_key"),
+            F.max("max_key").alias("max_key"),
         )
     )
-    rejected = _lines_by_folder(spark, to.quarantine, runs).groupBy("folder").agg(F.count("*").alias("rejected_lines"))
-    counts = ["rejected_lines", "output_lines", "output_bytes"]
-    return (
-        cells.join(rejected, "folder", "left")
-        .join(written, "folder", "left")
-        .fillna(0, counts)
-        .select("dataset", "workload", "run_name", "output_label", *counts, "min_key", "max_key")
+    return cells.join(totals, "folder", "left").fillna(0, counts).drop("folder")
+
+
+def _written_files(spark: SparkSession, parent: str, runs: Sequence[Run], workload: str) -> DataFrame:
+    line = F.col("line")
+    key = formatted_key(line) if workload == "reduce" else int_field(line, RECORD_FIELDS.index(KEY_FIELDS[workload]))
+    return _lines_by_file(spark, parent, [run for run in runs if run.workload == workload]).agg(
+        F.count("*").alias("output_lines"),
+        F.sum(stored_bytes(line)).alias("output_bytes"),
+        F.min(key).alias("min_key"),
+        F.max(key).alias("max_key"),
     )
 
 
-def _lines_by_folder(spark: SparkSession, parent: str | None, runs: Sequence[Run]) -> DataFrame:
-    folder = F.url_decode(F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1))
-    return read_lines(spark, [f"{parent}/{run.folder}" for run in runs if parent]).withColumn("folder", folder)
+def _lines_by_file(spark: SparkSession, parent: str | None, runs: Sequence[Run]) -> GroupedData:
+    lines = read_lines(spark, [f"{parent}/{run.folder}" for run in runs if parent])
+    return lines.groupBy(F.col("_metadata.file_path").alias("file"))

@@ -8,15 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from urllib.parse import unquote
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from shufflescope.sources.folders import resolve
 
-# How Spark names the partition folder of an empty or null value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scratch_tables: WeakSet[DataFrame] = WeakSet()
 
@@ -36,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, uniquely named folder that lives until the application exits."""
     folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -56,39 +54,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     table = spark.read.schema(frame.schema).parquet(folder)
     _scratch_tables.add(table)
     return table
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
-def is_mounted(spark: SparkSession, location: str) -> bool:
-    """Whether a location is reached through the operating system's own file system."""
-    file_system, _ = _resolve(spark, location)
-    return file_system.getUri().getScheme() == "file"
-
-
-def has_partition_folders(spark: SparkSession, parent: str) -> bool:
-    """Whether there is any ``<column>=<value>`` folder directly below ``parent``."""
-    file_system, pattern = _resolve(spark, f"{parent}/*=*")
-    return bool(file_system.globStatus(pattern))
-
-
-def partition_values(spark: SparkSession, parent: str, column: str) -> list[str]:
-    """The values of the ``<column>=<value>`` folders directly below ``parent``, without reading any file."""
-    file_system, pattern = _resolve(spark, f"{parent}/{column}=*")
-    names = [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
-    return [unquote(name.split("=", 1)[1]).replace(_EMPTY_PARTITION, "") for name in names]
-
-
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the folders directly below ``parent`` that hold a success marker."""
-    file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(markers) or [])
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -218,3 +218,14 @@ def test_approx_task_percentiles(spark, lab):
             assert bisect_left(times, estimate) <= (p + 0.005) * len(times) + 1
             assert bisect_right(times, estimate) >= (p - 0.005) * len(times) - 1
     assert not groups
+
+
+def test_a_single_run_is_enough_to_train_on(spark, tmp_path):
+    run = ("only", 1, "Bench-hash-sort-2m", "hash", "sort", "2m")
+    log = numbered("only", [app_start(run[2], 0), task_end(1, run=9, scanned=5), app_end(20)])
+    lab = write_lab(tmp_path, event_log=log, runtime_runs=[(*run, None, None, 7.0)], spill_runs=[(*run, 8.0, 1.0)])
+    assert queries.runtime_model(spark, lab).first().predicted_sec == pytest.approx(7.0)
+    assert queries.spill_risk_model(spark, lab).first().spill_probability > 0.5
+    assert queries.workload_classifier(spark, lab).first().predicted_workload == "sort"
+    assert queries.stage_profile_clusters(spark, lab).first().profile_id == 0
+    assert queries.slow_run_diagnosis(spark, lab).isEmpty()

@@ -202,3 +202,7 @@ def test_measurements_show_spill(spark, tmp_path):
     finally:
         executor_settings.remove(threshold)
     assert {row.size_tag: row.spill_disk_mb > 0 for row in costs.collect()} == {"1m": False, "2m": True}
+
+
+def test_measure_workloads_without_datasets(spark, empty_lab):
+    assert queries.measure_workloads(spark, empty_lab).isEmpty()
