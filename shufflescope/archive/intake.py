@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from shufflescope.sources.csv_tables import read_csv
 from shufflescope.sources.output import append_new_rows
 from shufflescope.sources.schemas import REPORT_COLUMNS, TABLE_SCHEMAS
+from shufflescope.sources.tables import is_raw, load_table
 
 
 def read_report_table(spark: SparkSession, path: str, table: str, campaign_id: int) -> DataFrame:
@@ -21,5 +22,9 @@ def read_report_table(spark: SparkSession, path: str, table: str, campaign_id: i
 def archive_report(spark: SparkSession, report: str, campaign_id: int, data_dir: str) -> None:
     """Append a report folder's three tables to those of a data folder. Runs already archived are passed over."""
     for table in REPORT_COLUMNS:
-        runs = read_report_table(spark, f"{report}/{table}", table, campaign_id)
-        append_new_rows(runs, f"{data_dir}/{table}_runs.parquet", ["app_id"])
+        name = f"{table}_runs"
+        stored = f"{data_dir}/{name}.parquet"
+        if is_raw(spark, data_dir, name):
+            # The Parquet table will hide the CSV files, so it starts with their rows.
+            load_table(spark, data_dir, name).write.parquet(stored)
+        append_new_rows(read_report_table(spark, f"{report}/{table}", table, campaign_id), stored, ["app_id"])

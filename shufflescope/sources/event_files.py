@@ -15,11 +15,15 @@ from shufflescope.sources.text import read_lines
 _LOG_FILE = r"\A(?:events_([0-9]+)_)?(.+?)(?:\.(?:zstd|zst|gz|json|compact|inprogress))*\z"
 
 
-def read_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """The table ``event_log``. A line keeps its ``line_no`` when its log grows or rolls over to a new file."""
+def read_event_log(spark: SparkSession, path: str, allow_cut_files: bool = True) -> DataFrame:
+    """The table ``event_log``. A line keeps its ``line_no`` when its log grows or rolls over to a new file.
+
+    An application that crashes leaves its compressed log cut off. Such a file is read up to the cut,
+    with a warning; turn ``allow_cut_files`` off to fail on it, and on any other read error, instead.
+    """
     roll, app_id = (F.regexp_extract(file_name(), _LOG_FILE, group) for group in (1, 2))
     numbered = with_file_position(
-        read_lines(spark, path),
+        read_lines(spark, path, ignoreCorruptFiles=allow_cut_files),
         "line_no",
         within=["app_id"],
         first=0,

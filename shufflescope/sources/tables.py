@@ -35,9 +35,18 @@ _RAW_READERS = {
 _JSON_TABLE_KEYS = {"event_log": ["app_id", "line_no"], "stage_details": ["app_id", "stage_id", "attempt_id"]}
 
 
+def is_raw(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is read from its raw form. Parquet takes precedence."""
+    return (
+        name in _RAW_READERS
+        and not path_exists(spark, f"{data_dir}/{name}.parquet")
+        and path_exists(spark, f"{data_dir}/{name}")
+    )
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its declared schema."""
-    if _only_raw(spark, data_dir, name):
+    if is_raw(spark, data_dir, name):
         return _RAW_READERS[name](spark, f"{data_dir}/{name}")
     scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     return _use_all_cores(scan, _JSON_TABLE_KEYS[name]) if name in _JSON_TABLE_KEYS else scan
@@ -50,7 +59,7 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def line_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """A folder with all lines of ``record_lines`` or ``pair_lines`` as headerless text files."""
-    if _only_raw(spark, data_dir, name):
+    if is_raw(spark, data_dir, name):
         return f"{data_dir}/{name}"
     folder = f"{scratch_folder(spark, 'export')}/{name}"
     text.write_lines(load_table(spark, data_dir, name), folder)
@@ -59,7 +68,7 @@ def line_files(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def dataset_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the text files of each record dataset in ``dataset=<tag>/``."""
-    if _only_raw(spark, data_dir, "record_lines"):
+    if is_raw(spark, data_dir, "record_lines"):
         return f"{data_dir}/record_lines"
     folder = f"{scratch_folder(spark, 'export')}/record_lines"
     lines = load_table(spark, data_dir, "record_lines").select("dataset", "line")
@@ -70,7 +79,7 @@ def dataset_files(spark: SparkSession, data_dir: str) -> str:
 def load_run_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A run table read from its CSV files, the form in which reports hand it on."""
     table = load_table(spark, data_dir, name)
-    if _only_raw(spark, data_dir, name):
+    if is_raw(spark, data_dir, name):
         return table
     return publish_csv(table, f"{scratch_folder(spark, 'export')}/{name}")
 
@@ -79,7 +88,3 @@ def _use_all_cores(scan: DataFrame, keys: list[str]) -> DataFrame:
     # JSON compresses so well that a table of a few splits can hold far more parsing than a few cores should do.
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 < cores else scan
-
-
-def _only_raw(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return name in _RAW_READERS and not path_exists(spark, f"{data_dir}/{name}.parquet")

@@ -13,9 +13,9 @@ from shufflescope.sources.positions import file_name, part_number, with_file_pos
 RECORD_SCHEMA = "id BIGINT, value INT, skew_key INT"
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The lines of a text file or folder."""
-    return spark.read.schema("line STRING").option("recursiveFileLookup", "true").text(path)
+def read_lines(spark: SparkSession, path: str | list[str], **options: bool | str) -> DataFrame:
+    """The lines of a text file, or of all files below a folder. ``options`` go to Spark's reader."""
+    return spark.read.schema("line STRING").options(recursiveFileLookup=True, **options).text(path)
 
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The commands, from their arguments to the files they leave."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shufflescope import catalog, cli
@@ -22,6 +25,11 @@ def test_list_describes_every_query(capsys):
     assert all(name in listing and query.__doc__ in listing for name, query in catalog.all_queries().items())
 
 
+def test_the_documentation_covers_every_query():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(catalog.all_queries())
+
+
 @pytest.mark.parametrize(
     ("words", "name"),
     [("run in out hash sort-skew 64m", "Bench-hash-sort-skew-64m"), ("pairs in out group", "Bench-group")],

@@ -80,6 +80,17 @@ def test_event_logs_plain_compressed_and_rolling(spark, tmp_path):
     ]
 
 
+def test_a_compressed_log_is_read_up_to_where_it_was_cut(spark, tmp_path):
+    # The log of a crashed application, made up for the test.
+    lines = [f"line {number * 7919}" for number in range(60_000)]
+    compressed = zstandard.compress("\n".join(lines).encode())
+    (tmp_path / "app-1.zstd").write_bytes(compressed[: len(compressed) // 2])
+    salvaged = [row.line for row in sorted(read_event_log(spark, str(tmp_path)).collect())]
+    assert salvaged and salvaged == lines[: len(salvaged)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_event_log(spark, str(tmp_path), allow_cut_files=False)
+
+
 def test_reports_run_on_exported_json_documents(spark, tmp_path):
     # Exports made up for the test, with one cut document.
     attempt = {"startTime": "2026-03-09T14:05:31.250GMT", "endTime": "2026-03-09T14:05:33.000GMT", "sparkUser": "ann"}

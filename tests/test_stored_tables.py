@@ -116,7 +116,9 @@ def test_history_reports_enter_the_archive(spark, awkward_lab, tmp_path):
         "shuffle_runs": report.write_shuffle(applications, lists),
         "spill_runs": report.write_spill(applications, lists, details),
     }
+    write_text(tmp_path / "spill_runs" / "old.csv", ["header", "old,1,Bench-hash-sort-2m,hash,sort,2m,0,0"])
     archive_report(spark, report.folder, 4, str(tmp_path))
+    assert load_table(spark, str(tmp_path), "spill_runs").where("campaign_id = 1").count() == 1
     for name, table in written.items():
         archived = load_table(spark, str(tmp_path), name).where("campaign_id = 4")
         assert rows_of(archived.drop("campaign_id")) == rows_of(table.drop("complete"))
