@@ -48,7 +48,8 @@ def size_axes(runs: DataFrame) -> DataFrame:
 def filled_volumes(shuffle_runs: DataFrame, measure: str, name: str) -> DataFrame:
     """Each series' latest ``measure`` per size, as ``measured_mb`` and, with failed zeros interpolated, as ``name``."""
     latest = (
-        labels.cell_runs(shuffle_runs, measure)
+        labels.with_size(shuffle_runs)
+        .dropna(subset=SERIES)
         .groupBy(*SERIES, "size_num")
         .agg(F.max_by(measure, "app_id").alias("measured_mb"))
     )

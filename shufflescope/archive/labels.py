@@ -41,16 +41,19 @@ def write_repaired(runs: DataFrame, output: str, overwrite: bool = False) -> Dat
     return fixed
 
 
+def with_size(runs: DataFrame) -> DataFrame:
+    """The rows whose size tag is readable, with its millions of records as ``size_num``."""
+    return runs.withColumn("size_num", size_number("size_tag")).where("size_num IS NOT NULL")
+
+
 def sized_runs(runs: DataFrame, *measures: str) -> DataFrame:
     """Each run with a readable size once: its ids, manager, workload, ``size_num`` and the named measures."""
-    size_num = size_number("size_tag").alias("size_num")
-    narrow = runs.select("app_id", "campaign_id", "manager", "workload", size_num, *measures)
-    return narrow.where(F.col("size_num").isNotNull()).distinct()
+    return with_size(runs).select("app_id", "campaign_id", *CELL, *measures).distinct()
 
 
 def cell_runs(runs: DataFrame, *measures: str) -> DataFrame:
     """Like :func:`sized_runs`, for runs that also have a manager and a workload."""
-    return sized_runs(runs, *measures).where(F.col("manager").isNotNull() & F.col("workload").isNotNull())
+    return sized_runs(runs, *measures).where("manager IS NOT NULL AND workload IS NOT NULL")
 
 
 def standard_runs(runs: DataFrame, *measures: str) -> DataFrame:

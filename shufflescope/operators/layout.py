@@ -24,6 +24,16 @@ def range_sort(
     return ranges.sortWithinPartitions(*keys)
 
 
+def sort_scan(scan: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """A :func:`range_sort` for rows that have no id: equal keys are divided by their place in the input.
+
+    The rows must come from files without a shuffle in between. Only then does a task that is run
+    again give each row the same place, and so send it to the same partition.
+    """
+    placed = scan.withColumn("_place", F.monotonically_increasing_id())
+    return range_sort(placed, keys, ["_place"], partitions).drop("_place")
+
+
 def hash_layout(frame: DataFrame, key: str, partitions: int) -> DataFrame:
     """Give equal keys the same ``partition_id`` and bring each partition's rows together, unordered.
 

@@ -14,11 +14,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shufflescope.functions.fields import PAIR_FIELDS
 from shufflescope.operators.aggregation import count_by_key, group_then_sum, sum_by_key
-from shufflescope.operators.layout import range_sort
+from shufflescope.operators.layout import range_sort, sort_scan
 from shufflescope.operators.parsing import all_present, require_fields, with_pair, with_record_fields
 from shufflescope.sources.folders import path_exists
 from shufflescope.sources.text import write_lines, write_totals
@@ -68,12 +67,11 @@ def sort_records(
 ) -> None:
     """Write the lines of a text scan unchanged, in numeric order of ``fields``.
 
-    Equal keys are divided among tasks by their place in the input, which a file scan reproduces when
-    a task is run again. Turn ``spread_hot_keys`` off only to measure what untreated skew costs.
+    Turn ``spread_hot_keys`` off only to measure what untreated skew costs.
     """
     accepted = _screen(with_record_fields(lines, *fields), fields, to)
-    placed = accepted.select("line", *fields, F.monotonically_increasing_id().alias("place"))
-    ordered = range_sort(placed, fields, ["place"] if spread_hot_keys else [], partitions or _partitions_for(lines))
+    sort = sort_scan if spread_hot_keys else range_sort
+    ordered = sort(accepted.select("line", *fields), fields, partitions=partitions or _partitions_for(lines))
     write_lines(ordered, to.output, to.overwrite)
 
 

@@ -45,6 +45,7 @@ def measure_sweep(datasets: DataFrame, runs: Sequence[Run], to: Destination, spr
     """Run the cells one after another; return each one's labels, runtime, shuffle volume, spill and task times.
 
     The runs share an application, so none pays for its start-up, but the first warms up its executors.
+    A run's pass for the quarantine, if there is one, is part of its cost.
     """
     spark = datasets.sparkSession
     log_folder = scratch_folder(spark, "events")

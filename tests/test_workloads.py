@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shufflescope.datasets import generate
+from shufflescope.operators.layout import sort_scan
+from shufflescope.operators.parsing import keyed_lines
 from shufflescope.session import session_settings
 from shufflescope.sources.text import read_datasets, read_lines
 from shufflescope.workloads import jobs, layouts, measure, queries, sweep
@@ -98,6 +100,17 @@ def test_even_identical_lines_are_spread_over_the_sort_tasks(scan, tmp_path, spr
     assert keys == sorted(field_of(line, 2) for line in lines)
 
 
+def test_a_sort_survives_losing_its_shuffle_files_halfway(spark, scan, many_files):
+    lines = [f"{number},0,{1 if number % 5 else number}" for number in range(10_000)]
+    rows = sort_scan(keyed_lines(scan(lines), "skew_key"), ["skew_key"], partitions=8).rdd
+    before = spark.sparkContext.runJob(rows, list, range(4))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    result = before + spark.sparkContext.runJob(rows, list, range(4, 8))
+    assert sorted(row.line for row in result) == sorted(lines)
+    assert [row.skew_key for row in result] == sorted(field_of(line, 2) for line in lines)
+
+
 @pytest.mark.parametrize(
     ("query", "indexes"), [(queries.sort_by_id, [0]), (queries.sort_skewed, [2]), (queries.balanced_range_sort, [2, 0])]
 )
