@@ -96,6 +96,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     measured = command("sweep", _sweep, "datasets", "output")
     measured.add_argument("--manager", default=sweep.DEFAULT_MANAGER, help="the manager label of the runs")
     measured.add_argument("--workloads", nargs="+", choices=WORKLOADS, default=WORKLOADS)
+    measured.add_argument("--cold", action="store_true", help="skip the unrecorded trial on the first dataset")
     for options in (run, pairs, measured):
         options.add_argument("--quarantine", help="write malformed lines to this folder instead of failing")
     for options in (run, measured):
@@ -170,7 +171,7 @@ def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the workloads on a whole ladder, and write their run tables to OUTPUT/report."""
     datasets = text.read_datasets(spark, args.datasets)
     runs = sweep.plan_runs(spark, args.datasets, args.manager, args.workloads)
-    costs = measure.measure_sweep(datasets, runs, _destination(args), not args.untreated_skew)
+    costs = measure.measure_sweep(datasets, runs, _destination(args), not args.untreated_skew, not args.cold)
     report = write_run_tables(costs, f"{args.output}/report", args.overwrite)
     report.orderBy("start_time").drop("app_id", "name", "start_time", "end_time").show(len(runs))
 

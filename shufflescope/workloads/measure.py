@@ -41,13 +41,20 @@ def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
         listener.stop()
 
 
-def measure_sweep(datasets: DataFrame, runs: Sequence[Run], to: Destination, spread_hot_keys: bool = True) -> DataFrame:
+def measure_sweep(
+    datasets: DataFrame, runs: Sequence[Run], to: Destination, spread_hot_keys: bool = True, warm_up: bool = True
+) -> DataFrame:
     """Run the cells one after another; return each one's labels, runtime, shuffle volume, spill and task times.
 
-    The runs share an application, so none pays for its start-up, but the first warms up its executors.
+    The runs share an application, and cold executors would make the first ones look slow. With
+    ``warm_up``, the first dataset's cells are therefore run once unrecorded, into a scratch folder.
     A run's pass for the quarantine, if there is one, is part of its cost.
     """
     spark = datasets.sparkSession
+    if warm_up:
+        trial = scratch_folder(spark, "warm-up")
+        first_cells = [run for run in runs if run.size_tag == runs[0].size_tag]
+        run_sweep(datasets, first_cells, Destination(f"{trial}/output", to.quarantine and f"{trial}/quarantine"))
     log_folder = scratch_folder(spark, "events")
     with recorded_events(spark, log_folder):
         run_sweep(datasets, runs, to, spread_hot_keys=spread_hot_keys)
