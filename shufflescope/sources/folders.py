@@ -1,4 +1,4 @@
-"""Look at folders on any file system that Spark can read, without reading their files."""
+"""Folders and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -23,6 +23,22 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and host, so that it means the same on every machine."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. An existing one is refused."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def is_mounted(spark: SparkSession, location: str) -> bool:
     """Whether a location is reached through the operating system's own file system."""
     file_system, _ = resolve(spark, location)

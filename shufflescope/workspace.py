@@ -6,17 +6,22 @@ executor never loses them.
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
-from weakref import WeakSet
+import zipfile
+from pathlib import Path
+from weakref import WeakKeyDictionary, WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shufflescope.sources.folders import resolve
+from shufflescope.sources.folders import full_uri, resolve, write_file
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_scratch_tables: WeakSet[DataFrame] = WeakSet()
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,5 +57,35 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "table")
     frame.write.mode("append").parquet(folder)
     table = spark.read.schema(frame.schema).parquet(folder)
-    _scratch_tables.add(table)
+    _scratch_tables[table] = folder
     return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that ``materialize`` wrote and that nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            file_system, path = resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, wherever the application found it.
+
+    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    """
+    package = Path(__file__).parent
+    if spark.sparkContext in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    location = f"{scratch_folder(spark, 'library')}/{package.name}-{uuid.uuid4().hex}.zip"
+    write_file(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(full_uri(spark, location))
+    _contexts_with_library.add(spark.sparkContext)
