@@ -6,11 +6,16 @@ and takes a lone object for an array. Each of these would pass damaged telemetry
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
+# No document can know this name, so none can end the envelope early or begin another.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def json_object(column: str, struct_type: str) -> Column:
     """Decode a well-formed JSON object; null for any other text. A field of the wrong type is null."""
@@ -27,12 +32,17 @@ def json_array(column: str, element_type: str) -> Column:
 
 
 def _whole_value(column: str, data_type: str) -> str:
-    """Parse the text inside an envelope, whose last field is reached only if the text is exactly one value."""
+    """Parse the text inside an envelope, which keeps its shape only if the text is exactly one value.
+
+    The envelope is read as a map, so that it shows any entry which the text adds by closing a bracket.
+    """
     envelope = f"""from_json(
-        concat('{{"content":[', {column}, '],"closed":true}}'),
-        'content ARRAY<{data_type}>, closed BOOLEAN, damage STRING',
+        concat('{{"{_SEAL}":{{"content":[', {column}, '],"{_SEAL}":[]}}}}'),
+        '{_SEAL} MAP<STRING, ARRAY<{data_type}>>, damage STRING',
         {_STRICT}
     )"""
-    is_whole = "parsed.damage IS NULL AND parsed.closed AND array_size(parsed.content) = 1"
+    content = f"get(map_values(parsed.{_SEAL}), 0)"
+    is_intact = f"parsed.damage IS NULL AND map_keys(parsed.{_SEAL}) = array('content', '{_SEAL}')"
+    value = f"IF({is_intact} AND array_size({content}) = 1, get({content}, 0), NULL)"
     # Going through a one-element array lets all checks share a single parse.
-    return f"get(transform(array({envelope}), parsed -> IF({is_whole}, get(parsed.content, 0), NULL)), 0)"
+    return f"get(transform(array({envelope}), parsed -> {value}), 0)"

@@ -1,6 +1,7 @@
 """Column functions against plain Python."""
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -102,6 +103,19 @@ def test_only_whole_json_documents_are_read(spark):
         assert kinds == [json_kind(text) is dict, json_kind(text) is list], text
 
 
+def test_text_that_closes_brackets_of_its_own_is_never_read(spark):
+    # Damaged documents made up for the test, aimed at whatever the decoder puts around them.
+    chance = random.Random(1)
+    pieces = ["[", "]", "]", "{", "}", ",", ',"x":', ',"content":', ',"closed":true', '"content":', "[1", "null", "{}"]
+    starts = ['{"a": 1}', '[{"a": 1}]', '{"a": [1', '{"a": "x"}', ""]
+    tails = ['],"x":[1', '],"content":[{}', '],"closed":true}', ']},"x":{"content":[{}', "]}}", ',"x":[']
+    texts = [start + tail for start in starts for tail in tails]
+    texts += [chance.choice(starts) + "".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(8000)]
+    decoded = F.array(json_object("x", "STRUCT<a: INT>").isNotNull(), json_array("x", "STRUCT<a: INT>").isNotNull())
+    for text, kinds in zip(texts, evaluate(spark, texts, decoded)):
+        assert kinds == [json_kind(text) is dict, json_kind(text) is list], text
+
+
 def test_fields_of_the_wrong_type_do_not_make_a_document_unreadable(spark):
     objects = evaluate(spark, ['{"a": "x", "b": 2}', '{"A": 1}'], json_object("x", "STRUCT<a: INT, b: INT>"))
     assert [tuple(row) for row in objects] == [(None, 2), (None, None)]
