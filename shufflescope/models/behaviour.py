@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -22,8 +21,6 @@ PROFILE_COUNTERS = ["input_bytes", "read_bytes", "write_bytes", "disk_spill_byte
 
 _TRAITS = ["shuffled_per_input", "unshuffled_input", "read_imbalance", "top_read_share", "spilled_per_read"]
 
-_CELLS_PER_DEVIATION = 30
-
 
 def application_traits(log: DataFrame, prefix: str = RUN_PREFIX) -> DataFrame:
     """Per application with task ends: ratios that do not depend on its size, and the ``workload`` its name states.
@@ -104,17 +101,12 @@ def stage_profiles(log: DataFrame, profiles: int = 5, starts: int = 8) -> DataFr
 
 
 def _best_clustering(stages: DataFrame, profiles: int, starts: int) -> KMeansModel:
-    # Every stage counts, but the iterations pass over weighted cells of a fine grid instead of all stages.
-    spreads = stages.selectExpr(*(f"stddev_pop({log_mib(counter)})" for counter in PROFILE_COUNTERS)).first()
-    # As a power of two, the step is not disturbed by the order in which the spread was summed.
-    step = 2.0 ** math.floor(math.log2((max(spreads) or 1) / _CELLS_PER_DEVIATION))
-    snapped = [f"rint({log_mib(counter)} / {step}D) * {step}D AS {counter}" for counter in PROFILE_COUNTERS]
-    cells = stages.selectExpr(*snapped).groupBy(*PROFILE_COUNTERS).count()
-    points = with_features(repeatable_layout(cells, PROFILE_COUNTERS), PROFILE_COUNTERS).persist()
+    distinct = repeatable_layout(stages.groupBy(*PROFILE_COUNTERS).count(), PROFILE_COUNTERS)
+    points = with_features(distinct, [log_mib(counter) for counter in PROFILE_COUNTERS]).persist()
 
     def fit(start: int) -> KMeansModel:
         # Only the row solver copes with fewer distinct points than clusters.
-        learner = KMeans(k=profiles, solver="row", weightCol="count", maxIter=100, tol=step / 10, seed=SEED + start)
+        learner = KMeans(k=profiles, solver="row", weightCol="count", maxIter=100, tol=0.0, seed=SEED + start)
         return learner.fit(points)
 
     try:

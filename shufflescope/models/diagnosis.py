@@ -25,9 +25,6 @@ CAUSES = ("skew", "spill", "retries", "slow_hosts")
 
 TASK_FIELDS = ["stage_id", "attempt_id", "host", "reason", "run_ms", "input_bytes", "read_bytes", "disk_spill_bytes"]
 
-# A host's slowness is drawn towards 1 as if it had also run this many ordinary tasks.
-_PRIOR_TASKS = 5
-
 # A few runs can be fitted almost exactly. Their runtimes are still taken to vary by this much.
 _MIN_SPREAD = 0.05
 
@@ -66,11 +63,12 @@ def slow_runs(log: DataFrame, min_score: float = 1.5) -> DataFrame:
 
 
 def host_slowness(tasks: DataFrame) -> DataFrame:
-    """Each host's time per byte against other tasks of the same stage attempts; above 1 is slower.
+    """Each host's time per byte against the other hosts of the same stage attempts; above 1 is slower.
 
+    How many of a stage's tasks a host ran makes no difference, and a stage on one host tells nothing.
     Tasks that spilled are left out, so that a host is not blamed for the data it was given.
     """
-    return _host_slowness(_paced_tasks(tasks))
+    return _host_slowness(_measured_tasks(tasks))
 
 
 def time_lost(tasks: DataFrame) -> DataFrame:
@@ -79,8 +77,9 @@ def time_lost(tasks: DataFrame) -> DataFrame:
     Tasks of a stage overlap, so a stage is charged with the largest loss among its tasks. Stages
     are taken to follow one another.
     """
-    paced = _paced_tasks(tasks)
-    paced = paced.join(materialize(_host_slowness(paced).drop("n_tasks")), "host", "left").fillna(1.0, "slowness")
+    measured = _measured_tasks(tasks)
+    hosts = materialize(_host_slowness(measured).drop("n_tasks"))
+    paced = _paced_tasks(measured).join(hosts, "host", "left").fillna(1.0, "slowness")
     spill_pace = F.when(F.col("spilled"), F.col("relative_pace") - F.ln("slowness"))
     spill_slowness = paced.agg(F.exp(or_zero(F.avg(spill_pace)))).first()[0]
 
@@ -113,30 +112,40 @@ def _finished_runs(logged: DataFrame) -> DataFrame:
     return runs.where((F.col("runtime_sec") > 0) & (F.col("n_tasks") > 0))
 
 
-def _paced_tasks(tasks: DataFrame) -> DataFrame:
-    """Successful tasks with ``relative_pace``: log time per byte, less that of the stage's tasks that did not spill."""
-    measured = (
+def _measured_tasks(tasks: DataFrame) -> DataFrame:
+    """Successful tasks with their ``pace``: the logarithm of their time per byte."""
+    return (
         tasks.where(succeeded())
         .selectExpr("*", "input_bytes + read_bytes AS data_bytes", "disk_spill_bytes > 0 AS spilled")
         .where((F.col("data_bytes") > 0) & (F.col("run_ms") > 0))
         .withColumn("pace", F.ln(F.col("run_ms") / F.col("data_bytes")))
     )
+
+
+def _paced_tasks(measured: DataFrame) -> DataFrame:
+    """Add ``relative_pace``: the task's pace less that of the stage's tasks that did not spill."""
     in_memory = ~F.col("spilled")
     stages = measured.groupBy(*ATTEMPT_KEY).agg(
         F.avg("data_bytes").alias("mean_bytes"),
         F.avg(F.when(in_memory, F.col("pace"))).alias("usual_pace"),
-        F.count_if(in_memory).alias("peers"),
     )
     relative_pace = F.col("pace") - F.col("usual_pace")
     return measured.join(materialize(stages), ATTEMPT_KEY).withColumn("relative_pace", relative_pace)
 
 
 def _host_slowness(paced: DataFrame) -> DataFrame:
-    compared = paced.where(~F.col("spilled") & (F.col("peers") > 1))
-    # A task is part of its own stage's mean, which hides 1/peers of its difference from the others.
-    against_others = F.col("relative_pace") * F.col("peers") / (F.col("peers") - 1)
-    slowness = F.exp(F.sum(against_others) / (F.count("*") + _PRIOR_TASKS))
-    return compared.groupBy("host").agg(F.count("*").alias("n_tasks"), slowness.alias("slowness"))
+    hosts = materialize(
+        paced.where(~F.col("spilled") & F.col("host").isNotNull())
+        .groupBy(*ATTEMPT_KEY, "host")
+        .agg(F.avg("pace").alias("pace"), F.count("*").alias("n_tasks"))
+    )
+    stages = hosts.groupBy(*ATTEMPT_KEY).agg(F.sum("pace").alias("all_paces"), F.count("*").alias("n_hosts"))
+    pace_of_others = (F.col("all_paces") - F.col("pace")) / (F.col("n_hosts") - 1)
+    return (
+        hosts.join(materialize(stages.where(F.col("n_hosts") > 1)), ATTEMPT_KEY)
+        .groupBy("host")
+        .agg(F.sum("n_tasks").alias("n_tasks"), F.exp(F.avg(F.col("pace") - pace_of_others)).alias("slowness"))
+    )
 
 
 def _divide_delay(runs: DataFrame) -> DataFrame:

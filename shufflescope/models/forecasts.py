@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +14,15 @@ from pyspark.sql import functions as F
 from shufflescope.archive.labels import CELL, cell_runs, repair_labels, timed_runs
 from shufflescope.functions.columns import or_zero, sum_where
 from shufflescope.functions.labels import size_number
-from shufflescope.models.training import DurationFit, with_features
+from shufflescope.models.training import DurationFit
 from shufflescope.plans.grid import open_cells
 from shufflescope.workspace import materialize
 
 CLUSTER_SHAPE = ["workers", "worker_cores", "worker_memory_gb"]
 
-# Rarer labels than these share the model's general terms, as labels never seen do.
-_LABELS_WITH_OWN_TERMS = 12
+_INPUTS = [*CLUSTER_SHAPE, "size_num"]
+_CURVE = [*(f"log_{column}" for column in _INPUTS), "size_squared", "load_squared"]
+_LABELS = {"workload": ["workload"], "manager": ["manager"], "pairing": ["workload", "manager"]}
 
 
 def on_clusters(runs: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -42,38 +45,32 @@ def spill_examples(spill_runs: DataFrame, campaigns: DataFrame) -> DataFrame:
 class RunEncoder:
     """Turns a run's cell and cluster into features, with what it saw in training."""
 
-    managers: list[str]
-    workloads: list[str]
-    typical_log_shape: list[float]
+    typical_logs: list[float]
+    terms: PipelineModel
 
     @classmethod
     def fit(cls, runs: DataFrame) -> RunEncoder:
-        """Learn the common labels, and the typical cluster that stands in for an unknown one."""
-
-        def common(label: str) -> list[str]:
-            counts = runs.groupBy(label).count().orderBy(F.desc("count"), label)
-            return [row[label] for row in counts.take(_LABELS_WITH_OWN_TERMS)]
-
-        typical = runs.agg(*(F.avg(F.ln(column)) for column in CLUSTER_SHAPE)).first()
-        return cls(common("manager"), common("workload"), [mean or 0.0 for mean in typical])
+        """Learn all labels, and the typical run: inputs are centred on it, and it stands in for unknown ones."""
+        typical_logs = [mean or 0.0 for mean in runs.agg(*(F.avg(_log_of(column)) for column in _INPUTS)).first()]
+        texts, numbers, indicators = ([f"{name}_{form}" for name in _LABELS] for form in ("text", "no", "is"))
+        stages = [
+            StringIndexer(inputCols=texts, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=numbers, outputCols=indicators),
+            VectorAssembler(inputCols=_CURVE, outputCol="curve"),
+            Interaction(inputCols=["workload_is", "curve"], outputCol="own_curve"),
+            VectorAssembler(inputCols=["curve", "own_curve", *indicators], outputCol="features"),
+        ]
+        # One blank row, because the encoders refuse a table without any label.
+        blank = runs.sparkSession.range(1).drop("id")
+        examples = _with_inputs(runs.unionByName(blank, allowMissingColumns=True), typical_logs)
+        return cls(typical_logs, Pipeline(stages=stages).fit(examples))
 
     def encode(self, runs: DataFrame) -> DataFrame:
-        """Add ``features``. Each workload gets its own curve in the records per core, and its own manager effects."""
-        inputs = {
-            f"log_{column}": F.coalesce(F.ln(column), F.lit(typical))
-            for column, typical in zip(CLUSTER_SHAPE, self.typical_log_shape)
-        }
-        inputs["log_size"] = F.log1p("size_num")
-        general = [*inputs, "pow(log_size, 2)", "pow(log_size - log_workers - log_worker_cores, 2)"]
-        general += _indicators("manager_no", len(self.managers))
-        workloads = _indicators("workload_no", len(self.workloads))
-        specific = [f"{workload} * {term}" for workload in workloads for term in general]
-
-        numbers = {
-            "manager_no": _number_in("manager", self.managers),
-            "workload_no": _number_in("workload", self.workloads),
-        }
-        return with_features(runs.withColumns(inputs | numbers), general + workloads + specific).drop(*inputs, *numbers)
+        """Add sparse ``features``. Every workload has its own curve in the records per core, and its own manager effects.
+
+        Labels that training never saw have only the terms that all runs share.
+        """
+        return self.terms.transform(_with_inputs(runs, self.typical_logs)).select(*runs.columns, "features")
 
 
 @dataclass(frozen=True)
@@ -143,9 +140,12 @@ def remaining_work(campaigns: DataFrame, runtime_runs: DataFrame, spill_runs: Da
     )
 
 
-def _number_in(column: str, labels: list[str]) -> Column:
-    return F.array_position(F.lit(labels).cast("array<string>"), F.col(column))
+def _log_of(column: str) -> Column:
+    return F.log1p(column) if column == "size_num" else F.ln(column)
 
 
-def _indicators(column: str, count: int) -> list[str]:
-    return [f"IF({column} = {number}, 1, 0)" for number in range(1, count + 1)]
+def _with_inputs(runs: DataFrame, typical_logs: list[float]) -> DataFrame:
+    logs = {f"log_{column}": or_zero(_log_of(column) - typical) for column, typical in zip(_INPUTS, typical_logs)}
+    load = logs["log_size_num"] - logs["log_workers"] - logs["log_worker_cores"]
+    labels = {f"{name}_text": F.to_json(F.array(*columns)) for name, columns in _LABELS.items()}
+    return runs.withColumns(logs | {"size_squared": logs["log_size_num"] ** 2, "load_squared": load**2} | labels)

@@ -48,11 +48,11 @@ class DurationFit:
 
     @classmethod
     def fit(cls, rows: DataFrame, duration: str) -> DurationFit:
-        """Learn a positive column from ``features``, in a single pass of the normal equations."""
+        """Learn a positive column from ``features``: in a single pass, or iteratively if there are thousands."""
         shortest, longest = rows.agg(F.min(duration), F.max(duration)).first()
         if shortest is None:
             return cls(None)
-        learner = LinearRegression(solver="normal", regParam=_RIDGE)
+        learner = LinearRegression(solver="auto", regParam=_RIDGE)
         return cls(learner.fit(rows.select("features", F.ln(duration).alias("label"))), shortest, longest)
 
     def predict(self, rows: DataFrame, name: str, reach: float = 100.0) -> DataFrame:

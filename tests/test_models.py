@@ -79,6 +79,25 @@ def test_spill_model_ranks_spilling_runs_higher(spark, large_lab):
     assert np.mean(np.sign(margins) + 1) / 2 >= 0.9
 
 
+def test_both_forecasts_keep_their_accuracy_with_forty_workloads(spark, tmp_path):
+    chance = random.Random(8)
+    # Each made-up workload has its own cost per record, and its own size from which it spills.
+    workloads = {f"job-{number}": (4 ** chance.uniform(-2, 2), 2 ** chance.uniform(0, 5)) for number in range(40)}
+    runs = [
+        ((f"{campaign}-{name}-{size}", campaign, None, "sort", name, f"{size}m"), cost * size, float(size > limit))
+        for campaign in range(1, 21)
+        for name, (cost, limit) in workloads.items()
+        for size in (2, 4, 8, 16)
+    ]
+    lab = write_lab(
+        tmp_path,
+        runtime_runs=[(*run, None, None, seconds) for run, seconds, _ in runs],
+        spill_runs=[(*run, spill, spill) for run, _, spill in runs],
+    )
+    test_runtime_model_halves_the_error_of_the_mean(spark, lab)
+    test_spill_model_ranks_spilling_runs_higher(spark, lab)
+
+
 def test_spill_model_without_any_spill(spark, awkward_lab):
     runs = forecasts.spill_examples(*load_tables(spark, awkward_lab, "spill_runs", "campaigns"))
     assert forecasts.SpillModel.fit(runs.where("NOT spilled")).predict(runs).where("spill_probability > 0.05").isEmpty()
@@ -138,6 +157,11 @@ def test_profiles_are_tight_clusters(spark, large_lab):
     assert np.sum((points - means[profile]) ** 2) <= 0.3 * np.sum((points - points.mean(axis=0)) ** 2)
 
 
+def test_two_tight_groups_of_distinct_points_still_use_all_profiles(spark, tmp_path):
+    tasks = [task_end(stage, stage=stage, scanned=(2**20 + 100 * stage) * 1000 ** (stage % 2)) for stage in range(200)]
+    test_profiles_are_tight_clusters(spark, write_lab(tmp_path, event_log=numbered("app", tasks)))
+
+
 @pytest.mark.parametrize("query", [queries.workload_classifier, queries.stage_profile_clusters])
 def test_seeded_models_do_not_depend_on_row_order(spark, stored_lab, tmp_path, query):
     reversed_lab = write_lab(tmp_path, event_log=stored_rows(stored_lab, "event_log")[::-1])
@@ -183,10 +207,19 @@ def test_slow_runs_are_found_and_blamed_on_their_planted_cause(log_with_faults):
 def test_the_slow_host_stands_out(log_with_faults):
     hosts = diagnosis.host_slowness(events.task_ends(log_with_faults, *diagnosis.TASK_FIELDS))
     slowness = {row.host: row.slowness for row in hosts.collect()}
-    assert slowness.pop("slow") > 1.8
+    assert slowness.pop("slow") == pytest.approx(3, rel=0.05)
     assert list(slowness.values()) == pytest.approx([1] * 8, abs=0.03)
 
 
+@pytest.mark.parametrize("slow_tasks", [1, 4, 7])
+def test_a_slow_host_is_rated_alike_whatever_its_share_of_a_stage(spark, tmp_path, slow_tasks):
+    hosts = [("slow", 300)] * slow_tasks + [("fast", 100)] * (8 - slow_tasks)
+    tasks = [task_end(task, host=host, run=run, scanned=1000) for task, (host, run) in enumerate(hosts)]
+    tasks += [task_end(task, stage=1, host="slow", run=task, scanned=1000) for task in range(10, 14)]
+    rated = sorted(queries.host_speed_factors(spark, write_lab(tmp_path, event_log=numbered("app", tasks))).collect())
+    assert rated == [("fast", 8 - slow_tasks, pytest.approx(1 / 3)), ("slow", slow_tasks, pytest.approx(3))]
+
+
 def test_slow_run_diagnosis_is_ranked_and_adds_up(spark, lab):
     slow = sorted(queries.slow_run_diagnosis(spark, lab).collect())
     assert [run.position for run in slow] == list(range(1, len(slow) + 1))
