@@ -5,41 +5,44 @@ Both operators take one row per node with the columns ``graph`` (string), ``node
 with a smaller id, so id order is a topological order.
 
 Following edges with one join per step takes as many jobs as the longest chain has nodes, and solving
-a whole graph in one task fails on a huge one. So graphs are cut into blocks of consecutive ids, no
-larger than ``spark.shufflescope.maxGroupRows``. A task solves a block in memory, and only edges
-between blocks are followed by joins, until nothing changes. Graphs that fit a block take one pass.
+a whole graph in one task fails on a huge one. So a graph is cut into blocks of consecutive nodes, no
+more than ``spark.shufflescope.maxGroupRows``, and a task solves a block in memory. A graph that fits
+one block takes one pass, however far apart its ids are.
+
+The portals of a larger graph are its nodes with a child in a later block. Each block is condensed to
+its portals, and that skeleton is solved first, in the same way. It is at most half as large, so the
+passes grow with the logarithm of the blocks. Only a graph in which most nodes are portals has no such
+skeleton; there the edges between blocks are followed pass by pass, until nothing changes.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict
+from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from functools import partial
+from itertools import batched, groupby
+from operator import attrgetter
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shufflescope.functions.columns import floor_div, sum_where
+from shufflescope.operators import dag_blocks
+from shufflescope.operators.batches import Batches, Columns, arrow_schema, map_batches
+from shufflescope.operators.ordered import with_row_number
 from shufflescope.session import max_group_rows
-from shufflescope.workspace import materialize
-
-# The block solvers travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shufflescope.workspace import materialize, release
 
 # Reachability keeps a bit for every pair of nodes in a block: at most 32 MiB per direction.
 _MAX_SEARCH_BLOCK = 16_384
+# A block is copied for the searches from each run of so many blocks, which bounds the searches in a copy.
+_BLOCKS_PER_COPY = 16
 
 _NODE = ["graph", "node"]
 _BLOCK = ["graph", "block"]
-_SEARCH = ["graph", "origin", "upwards"]
+_SEARCH = ["graph", "origin", "upwards", "copy"]
 _ROWS_PER_BATCH = 10_000
+_ROWS_PER_TASK = 250_000
 
 
 def longest_paths(nodes: DataFrame) -> DataFrame:
@@ -47,24 +50,7 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
 
     Among equally heavy parents the smallest id is chosen. Weights must not be negative.
     """
-    block_size = max_group_rows(nodes.sparkSession)
-    blocks = _in_blocks(nodes, block_size)
-    imports = _crossing_edges(blocks, block_size).drop("child").distinct()
-    solved = _solve_paths(blocks)
-    if imports.isEmpty():
-        return solved.drop("block")
-
-    imports, solved = materialize(imports), materialize(solved)
-    settled = solved.join(imports, "graph", "left_anti")
-    current = changed = solved.join(imports, "graph", "left_semi")
-    while True:
-        stale = materialize(imports.join(changed, _NODE, "left_semi").select(_BLOCK).distinct())
-        if stale.isEmpty():
-            return settled.unionByName(current).drop("block")
-        known_parents = imports.join(stale, _BLOCK, "left_semi").join(current.select(*_NODE, "path", "depth"), _NODE)
-        fresh = materialize(_solve_paths(blocks.join(stale, _BLOCK, "left_semi"), known_parents))
-        changed = fresh.join(current, [*_NODE, "path", "depth"], "left_anti")
-        current = materialize(current.join(stale, _BLOCK, "left_anti").unionByName(fresh))
+    return _paths(_Blocks(_with_links(nodes), max_group_rows(nodes.sparkSession)))
 
 
 def reach_totals(nodes: DataFrame, is_origin: Column) -> DataFrame:
@@ -73,19 +59,14 @@ def reach_totals(nodes: DataFrame, is_origin: Column) -> DataFrame:
     A node reached by several paths counts once. A search is stored only by the nodes at which it
     enters a block, never by all the nodes it reaches.
     """
-    block_size = min(max_group_rows(nodes.sparkSession), _MAX_SEARCH_BLOCK)
-    blocks = _in_blocks(nodes, block_size)
-    origins = blocks.where(is_origin)
-    both_ways = F.explode(F.array(F.lit(True), F.lit(False))).alias("upwards")
-    entries = origins.select("graph", F.col("node").alias("origin"), both_ways, "node")
-
-    crossings = _crossing_edges(blocks, block_size)
-    if not crossings.isEmpty():
-        entries = _follow_crossings(blocks, materialize(crossings), entries, block_size)
+    blocks = _Blocks(_with_links(nodes), min(max_group_rows(nodes.sparkSession), _MAX_SEARCH_BLOCK))
+    origins = blocks.nodes.where(is_origin)
+    both_ways, copy = F.explode(F.array(F.lit(True), F.lit(False))), floor_div(F.col("block"), _BLOCKS_PER_COPY)
+    starts = origins.select(*_BLOCK, "node", F.col("node").alias("origin"), both_ways.alias("upwards"), copy.alias("copy"))
 
     upwards = F.col("upwards")
     totals = (
-        _search_blocks(blocks.withColumn("has_later_child", F.lit(False)), entries, block_size)
+        _search(blocks, _entries(blocks, starts))
         .groupBy("graph", F.col("origin").alias("node"))
         .agg(
             (sum_where(upwards, "n_nodes") - 1).alias("ancestors"),
@@ -94,118 +75,135 @@ def reach_totals(nodes: DataFrame, is_origin: Column) -> DataFrame:
         )
     )
     without_origin = F.col("ancestor_weight") - F.col("weight")
-    return origins.drop("block").join(totals, _NODE).withColumn("ancestor_weight", without_origin)
+    return origins.select(nodes.columns).join(totals, _NODE).withColumn("ancestor_weight", without_origin)
 
 
-def _in_blocks(nodes: DataFrame, block_size: int) -> DataFrame:
+def _with_links(nodes: DataFrame) -> DataFrame:
+    """Add the links that ``dag_blocks`` describes: one from each parent, and one from nowhere."""
     earlier = F.filter(F.coalesce("parents", F.array()), lambda parent: parent < F.col("node"))
-    return materialize(nodes.withColumns({"parents": earlier, "block": floor_div(F.col("node"), block_size)}))
+    linked = nodes.withColumn("sources", F.array_append(earlier, F.lit(None).cast("int")))
+    count = F.size("sources")
+    return linked.withColumns({"gains": F.array_repeat("weight", count), "steps": F.array_repeat(F.lit(1), count)})
+
 
+class _Blocks:
+    """Graphs cut into blocks.
 
-def _solve_paths(blocks: DataFrame, known_parents: DataFrame | None = None) -> DataFrame:
-    rows = blocks.select(*_BLOCK, "node", "parents", "weight")
+    ``nodes`` has all rows, with ``block`` and ``is_portal``, and ``divided`` those of graphs with several blocks.
+    ``crossings`` has the edges from a portal ``node`` in ``own_block`` to a ``child`` in a later ``block``; it is
+    ``None`` if there are none.
+    """
+
+    def __init__(self, nodes: DataFrame, size: int) -> None:
+        nodes, self.size = materialize(nodes), size
+        sizes, is_large = nodes.groupBy("graph").count(), F.col("count") > size
+        total, self._divided_count = sizes.agg(F.sum("count"), sum_where(is_large, "count")).first()
+        self._tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, (total or 0) // _ROWS_PER_TASK)
+        self.nodes = nodes.withColumns({"block": F.lit(0).cast("long"), "is_portal": F.lit(False)})
+        self.divided = self.crossings = None
+        if self._divided_count:
+            self._divide(nodes, materialize(sizes.where(is_large).select("graph")))
+
+    def _divide(self, nodes: DataFrame, large_graphs: DataFrame) -> None:
+        ranked = with_row_number(nodes.join(large_graphs, "graph", "semi"), ["graph"], ["node"], "block")
+        placed = materialize(ranked.withColumn("block", floor_div(F.col("block") - 1, self.size)))
+        edges = placed.select(*_BLOCK, F.col("node").alias("child"), F.explode("sources").alias("node"))
+        sources = placed.select(*_NODE, F.col("block").alias("own_block"))
+        crossings = materialize(edges.join(sources, _NODE).where(F.col("own_block") != F.col("block")))
+        if not crossings.isEmpty():
+            portals = materialize(crossings.select(*_NODE, F.lit(True).alias("is_portal")).distinct())
+            self.crossings, self.divided = crossings, placed.join(portals, _NODE, "left").fillna(False, "is_portal")
+            self.nodes = self.nodes.join(large_graphs, "graph", "anti").unionByName(self.divided)
+
+    def skeleton(self) -> _Blocks | None:
+        """The divided graphs condensed to their portals, or ``None`` if that would not halve them."""
+        schema = "graph STRING, node INT, weight BIGINT, sources ARRAY<INT>, gains ARRAY<BIGINT>, steps ARRAY<INT>"
+        condensed = materialize(self.solve(self.divided, dag_blocks.condense, schema))
+        return _Blocks(condensed, self.size) if 2 * condensed.count() <= self._divided_count else None
+
+    def solve(self, rows: DataFrame, solver: Callable, schema: str, keys: Sequence[str] = tuple(_BLOCK)) -> DataFrame:
+        """Apply ``solver`` to each block's rows in node order. Most blocks are tiny, so many share an Arrow batch."""
+        # The rows are small for the work they cause, so adaptive execution must not merge their partitions.
+        ordered = rows.repartition(self._tasks, *keys).sortWithinPartitions(*keys, "node")
+        return map_batches(ordered, partial(_solve_blocks, solver, keys, arrow_schema(schema).names), schema)
+
+
+def _solve_blocks(solver: Callable, keys: Sequence[str], names: list[str], batches: Batches) -> Iterator[Columns]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            yield from map(namedtuple("Row", batch.column_names, rename=True), *batch.to_pydict().values())
+
+    results = (result for _, block in groupby(rows(), attrgetter(*keys)) for result in solver(list(block)))
+    return (dict(zip(names, zip(*chunk))) for chunk in batched(results, _ROWS_PER_BATCH))
+
+
+def _paths(blocks: _Blocks) -> DataFrame:
+    if blocks.crossings is None:
+        return _paths_given(blocks, blocks.nodes)
+    imports = materialize(blocks.crossings.select(*_BLOCK, "node").distinct())
+    skeleton = blocks.skeleton()
+    portals = _paths(skeleton) if skeleton else _settled_portals(blocks, imports)
+    return _paths_given(blocks, blocks.nodes, imports.join(portals, _NODE))
+
+
+def _paths_given(blocks: _Blocks, nodes: DataFrame, known_parents: DataFrame | None = None) -> DataFrame:
+    rows = nodes.select(*_BLOCK, "node", "weight", "sources", "gains", "steps")
     if known_parents is not None:
-        rows = rows.unionByName(known_parents, allowMissingColumns=True)
-    schema = "graph STRING, block BIGINT, node INT, weight BIGINT, path BIGINT, via INT, depth INT"
-    return _map_blocks(rows, _BLOCK, _paths_in_block, schema)
-
-
-def _paths_in_block(rows: list[dict]) -> Iterator[dict]:
-    """Rows that already have a path are parents from earlier blocks."""
-    path, depth = {}, {}
-    for row in rows:
-        node = row["node"]
-        if row.get("path") is not None:
-            path[node], depth[node] = row["path"], row["depth"]
-            continue
-        parents = sorted(parent for parent in row["parents"] if parent in path)
-        via = max(parents, key=path.get, default=None)
-        path[node] = row["weight"] + path.get(via, 0)
-        depth[node] = 1 + max((depth[parent] for parent in parents), default=0)
-        yield {**row, "path": path[node], "via": via, "depth": depth[node]}
-
-
-def _crossing_edges(blocks: DataFrame, block_size: int) -> DataFrame:
-    """The edges between blocks: from the parent ``node`` to a ``child`` in a later ``block``."""
-    edges = blocks.select(*_BLOCK, F.col("node").alias("child"), F.explode("parents").alias("node"))
-    return edges.where(floor_div(F.col("node"), block_size) != F.col("block"))
-
-
-def _follow_crossings(blocks: DataFrame, crossings: DataFrame, entries: DataFrame, block_size: int) -> DataFrame:
-    exports = crossings.select(*_NODE, F.lit(True).alias("has_later_child")).distinct()
-    blocks = materialize(blocks.join(exports.select("graph").distinct(), "graph").join(exports, _NODE, "left"))
-    downwards = crossings.select(*_NODE, F.lit(False).alias("upwards"), "child")
-    frontier = entries
+        rows = rows.unionByName(known_parents.select(*_BLOCK, "node", "path", "depth"), allowMissingColumns=True)
+    return blocks.solve(rows, dag_blocks.paths, "graph STRING, node INT, weight BIGINT, path BIGINT, via INT, depth INT")
+
+
+def _settled_portals(blocks: _Blocks, imports: DataFrame) -> DataFrame:
+    """The paths to all portals, by solving again each block whose imported paths have changed."""
+
+    def portals_of(*inputs: DataFrame) -> DataFrame:
+        return materialize(_paths_given(blocks, *inputs).join(imports, _NODE, "semi"))
+
+    known, stale = portals_of(blocks.divided), materialize(imports.select(_BLOCK).distinct())
+    while not stale.isEmpty():
+        nodes, needed = (rows.join(stale, _BLOCK, "semi") for rows in (blocks.divided, imports))
+        fresh = portals_of(nodes, needed.join(known, _NODE))
+        changed, outdated = fresh.join(known, [*_NODE, "path", "depth"], "anti"), (known, stale, fresh)
+        stale = materialize(imports.join(changed, _NODE, "semi").select(_BLOCK).distinct())
+        known = materialize(known.join(fresh, _NODE, "anti").unionByName(fresh))
+        release(*outdated)
+    return known
+
+
+def _entries(blocks: _Blocks, starts: DataFrame) -> DataFrame:
+    """All nodes at which the searches begin or enter a block, with that block."""
+    if blocks.crossings is None:
+        return starts
+    if skeleton := blocks.skeleton():
+        first_portals = materialize(_listed(_search(blocks, starts)).join(skeleton.nodes.select(*_BLOCK, "node"), _NODE))
+        reached = _listed(_search(skeleton, _entries(skeleton, first_portals), list_members=True))
+        return materialize(starts.unionByName(_beyond(blocks, reached)))
+
+    entries, frontier = starts, starts
     while True:
-        leaving = _search_blocks(blocks, frontier, block_size).select(*_SEARCH, F.explode("exits").alias("node"))
-        arriving = leaving.join(downwards, [*_NODE, "upwards"], "left").withColumn("node", F.coalesce("child", "node"))
-        frontier = materialize(arriving.select(entries.columns).subtract(entries))
+        outdated = entries, frontier
+        frontier = materialize(_beyond(blocks, _listed(_search(blocks, frontier))).join(entries, starts.columns, "anti"))
         if frontier.isEmpty():
             return entries
-        entries = entries.union(frontier)
+        entries = materialize(entries.unionByName(frontier))
+        release(*outdated)
 
 
-def _search_blocks(blocks: DataFrame, entries: DataFrame, block_size: int) -> DataFrame:
-    # A block is copied for each range of ids that its searches came from, which bounds the searches per copy.
-    searches = entries.groupBy(
-        *_NODE,
-        floor_div(F.col("node"), block_size).alias("block"),
-        floor_div(F.col("origin"), max_group_rows(blocks.sparkSession)).alias("copy"),
-    ).agg(F.collect_list(F.struct("origin", "upwards")).alias("searches"))
-    copies = blocks.join(searches.select(*_BLOCK, "copy").distinct(), _BLOCK)
-    rows = copies.join(searches, [*_BLOCK, "copy", "node"], "left")
-    schema = "graph STRING, origin INT, upwards BOOLEAN, n_nodes BIGINT, weight BIGINT, exits ARRAY<INT>"
-    return _map_blocks(rows, [*_BLOCK, "copy"], _reach_in_block, schema)
+def _listed(searched: DataFrame) -> DataFrame:
+    return searched.select(*_SEARCH, F.explode("listed").alias("node"))
 
 
-def _reach_in_block(rows: list[dict]) -> Iterator[dict]:
-    """What each search reaches in one block. Sets of nodes are integers with one bit per row.
+def _beyond(blocks: _Blocks, portals: DataFrame) -> DataFrame:
+    """Where searches go on that have come to portals: upwards at the portal, downwards at its later children."""
+    up = blocks.crossings.selectExpr(*_NODE, "true AS upwards", "node AS next", "own_block AS block").distinct()
+    down = blocks.crossings.selectExpr(*_NODE, "false AS upwards", "child AS next", "block")
+    return portals.join(up.union(down), [*_NODE, "upwards"]).selectExpr(*_SEARCH, "next AS node", "block").distinct()
 
-    A search's ``exits`` are the parent ends of the edges by which it leaves the block.
-    """
-    above = {row["node"]: 1 << place for place, row in enumerate(rows)}
-    below = dict(above)
-    edges = [(row["node"], parent) for row in rows for parent in row["parents"] if parent in above]
-    for child, parent in edges:
-        above[child] |= above[parent]
-    for child, parent in reversed(edges):
-        below[parent] |= below[child]
-
-    reached = defaultdict(int)
-    for row in rows:
-        for search in row["searches"] or ():
-            reached[search["origin"], search["upwards"]] |= (above if search["upwards"] else below)[row["node"]]
-
-    ids, weights = np.array(list(above)), np.array([row["weight"] for row in rows])
-    has_later_child = np.array([bool(row["has_later_child"]) for row in rows])
-    leaving = [(place, parent) for place, row in enumerate(rows) for parent in row["parents"] if parent not in above]
-    from_place, to_parent = np.array(leaving, dtype=int).reshape(-1, 2).T
-    for (origin, upwards), bits in reached.items():
-        packed = np.frombuffer(bits.to_bytes(len(rows) // 8 + 1, "little"), np.uint8)
-        members = np.unpackbits(packed, count=len(rows), bitorder="little").view(bool)
-        exits = np.unique(to_parent[members[from_place]]) if upwards else ids[members & has_later_child]
-        yield {
-            "graph": rows[0]["graph"],
-            "origin": origin,
-            "upwards": upwards,
-            "n_nodes": bits.bit_count(),
-            "weight": int(weights[members].sum()),
-            "exits": exits.tolist(),
-        }
-
-
-def _map_blocks(
-    rows: DataFrame, keys: Sequence[str], solve: Callable[[list[dict]], Iterator[dict]], schema: str
-) -> DataFrame:
-    """Apply ``solve`` to each block's rows in node order. Most blocks are tiny, so many share an Arrow batch."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = (row for batch in batches for row in batch.to_pylist())
-        results = (result for _, block in groupby(in_order, itemgetter(*keys)) for result in solve(list(block)))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    # The rows are small for the work they cause, so adaptive execution must not merge their partitions.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "node").mapInArrow(solve_partition, schema)
+
+def _search(blocks: _Blocks, entries: DataFrame, list_members: bool = False) -> DataFrame:
+    keys = [*_BLOCK, "copy"]
+    searches = entries.groupBy(*keys, "node").agg(F.collect_list(F.struct("origin", "upwards")).alias("searches"))
+    nodes = blocks.nodes.select(*_BLOCK, "node", "weight", "sources", "is_portal")
+    rows = nodes.join(entries.select(keys).distinct(), _BLOCK).join(searches, [*keys, "node"], "left")
+    schema = "graph STRING, origin INT, upwards BOOLEAN, copy BIGINT, n_nodes BIGINT, weight BIGINT, listed ARRAY<INT>"
+    return blocks.solve(rows, partial(dag_blocks.reach, list_members), schema, keys)

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shufflescope.operators import dags
 from shufflescope.operators.dags import longest_paths, reach_totals
 from shufflescope.session import MAX_GROUP_ROWS, session_settings
 from shufflescope.sources.literals import literal_table
@@ -23,6 +24,19 @@ def random_graphs():
     ]
 
 
+def wide_graph():
+    """Most parents lie in an earlier block, so that no skeleton is much smaller than the graph."""
+    chance = random.Random(4)
+    return [("wide", node, [node - 16, node - chance.randint(1, 20)], chance.randint(0, 3)) for node in range(60)]
+
+
+def deep_graph():
+    """A braid with sparse ids, whose skeleton spans several blocks itself."""
+    chance = random.Random(5)
+    parents = [[node - chance.choice([1, 1, 2, 3]) for _ in range(2 if node % 50 else 0)] for node in range(300)]
+    return [("deep", 999 * node, [999 * p for p in parents[node]], chance.randint(0, 9)) for node in range(300)]
+
+
 def solve_in_python(nodes):
     solved = {}
     for graph, node, listed, weight in sorted(nodes, key=lambda row: row[1]):
@@ -38,22 +52,46 @@ def solve_in_python(nodes):
     return solved
 
 
-@pytest.fixture(params=[1_000_000, 16])
+@pytest.fixture
 def block_size(request, spark):
     with session_settings(spark, {MAX_GROUP_ROWS: str(request.param)}):
         yield request.param
 
 
-def test_longest_paths(spark, block_size):
-    nodes = random_graphs()
+every_graph = pytest.mark.parametrize(
+    ("nodes", "block_size"),
+    [(random_graphs(), 1_000_000), (random_graphs(), 16), (wide_graph(), 16), (deep_graph(), 16)],
+    indirect=["block_size"],
+)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Counts the passes over blocks."""
+    made, solve = [], dags._Blocks.solve
+    monkeypatch.setattr(dags._Blocks, "solve", lambda *arguments: made.append(1) or solve(*arguments))
+    return made
+
+
+def chain(spark, length, step=1):
+    """Every node also depends on the first, as the stages of a session may on one shared input."""
+    node = (F.col("id") * step).cast("int")
+    parents = F.array(node - step, F.lit(0))
+    return spark.range(length).select(
+        F.lit("chain").alias("graph"), node.alias("node"), parents.alias("parents"), F.lit(2).alias("weight")
+    )
+
+
+@every_graph
+def test_longest_paths(spark, nodes, block_size):
     result = longest_paths(literal_table(spark, nodes, SCHEMA)).collect()
     assert sorted(((row.graph, row.node), row.path, row.via, row.depth) for row in result) == sorted(
         (key, node["path"], node["via"], node["depth"]) for key, node in solve_in_python(nodes).items()
     )
 
 
-def test_reach_totals(spark, block_size):
-    nodes = random_graphs()
+@every_graph
+def test_reach_totals(spark, nodes, block_size):
     solved = solve_in_python(nodes)
     result = reach_totals(literal_table(spark, nodes, SCHEMA), F.col("node") % 3 == 0).collect()
     found = [((row.graph, row.node), row.ancestors, row.ancestor_weight, row.descendants) for row in result]
@@ -69,16 +107,19 @@ def test_reach_totals(spark, block_size):
     )
 
 
-@pytest.mark.parametrize("block_size", [16_384], indirect=True)
-def test_a_chain_longer_than_a_block_is_followed_to_its_end(spark, block_size):
-    length, node = 2 * block_size + 5, F.col("id").cast("int")
-    # Every node also depends on the first, as the stages of a session may on one shared input.
-    parents = F.array(node - 1, F.lit(0))
-    chain = spark.range(length).select(
-        F.lit("chain").alias("graph"), node.alias("node"), parents.alias("parents"), F.lit(2).alias("weight")
-    )
-    assert longest_paths(chain).where("depth = node + 1 AND path = 2 * depth").count() == length
-    reach = reach_totals(chain, F.col("node") % 1000 == 0).collect()
+def test_a_short_chain_with_distant_ids_takes_one_pass(spark, passes):
+    nodes = chain(spark, 12, step=300_000)
+    assert sorted(row.depth for row in longest_paths(nodes).collect()) == list(range(1, 13))
+    assert sorted(row.ancestors for row in reach_totals(nodes, F.lit(True)).collect()) == list(range(12))
+    assert len(passes) == 2
+
+
+@pytest.mark.parametrize(("block_size", "n_blocks"), [(16_384, 2), (200, 150)], indirect=["block_size"])
+def test_a_chain_longer_than_a_block_is_followed_to_its_end_in_few_passes(spark, block_size, n_blocks, passes):
+    length = n_blocks * block_size + 5
+    assert longest_paths(chain(spark, length)).where("depth = node + 1 AND path = 2 * depth").count() == length
+    reach = reach_totals(chain(spark, length), F.col("node") % 1000 == 0).collect()
     assert sorted((row.ancestors, row.ancestor_weight, row.descendants) for row in reach) == [
         (origin, 2 * origin, length - 1 - origin) for origin in range(0, length, 1000)
     ]
+    assert len(passes) == 3 + 4
