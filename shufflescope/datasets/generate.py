@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shufflescope.operators.unions import union_all
+from shufflescope.sources.literals import literal_table
 from shufflescope.sources.text import write_records
+from shufflescope.workspace import materialize
 
 DEFAULT_SEED = 42
 
@@ -27,7 +28,7 @@ MAX_SKEW_KEY = 1_000_000
 
 _MAX_RECORDS_PER_TASK = 8_000_000
 _MIN_RECORDS_PER_TASK = 50_000
-_MAX_STEPS = 10_000
+_IDS_AT_ONCE = 4096
 
 
 def records(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -38,20 +39,7 @@ def records(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFr
     """
     if count < 0:
         raise ValueError(f"The record count must not be negative: {count}")
-    busy_cores = min(spark.sparkContext.defaultParallelism, count // _MIN_RECORDS_PER_TASK)
-    tasks = max(1, busy_cores, math.ceil(count / _MAX_RECORDS_PER_TASK))
-
-    def draw(stream: int, choices: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.lit(stream), "id"), F.lit(choices)).cast("int")
-
-    percentile = draw(1, 100)
-    skew_key = (
-        F.when(percentile < HOT_PERCENT, HOT_KEY)
-        .when(percentile < HOT_PERCENT + WARM_PERCENT, 1 + draw(2, MAX_WARM_KEY))
-        .otherwise(1 + draw(2, MAX_SKEW_KEY))
-    )
-    ids = spark.range(count, numPartitions=tasks)
-    return ids.select("id", draw(0, MAX_VALUE + 1).alias("value"), skew_key.alias("skew_key"))
+    return spark.range(count, numPartitions=_tasks_for(spark, count)).select("id", *_draws(seed))
 
 
 def ladder(
@@ -61,17 +49,20 @@ def ladder(
     tags = [tag for _, tag in steps]
     if len(set(tags)) < len(tags):
         raise ValueError(f"Size tags must be distinct: {tags}")
-    if not steps:
-        return records(spark, 0).withColumn("dataset", F.lit(""))
-    return union_all(records(spark, count, seed).withColumn("dataset", F.lit(tag)) for count, tag in steps)
+    return ladder_of(literal_table(spark, steps, "count BIGINT, dataset STRING"), seed)
 
 
-def ladder_like(lines: DataFrame) -> list[tuple[int, str]]:
-    """The steps of a ladder with the same tags and line counts as the datasets in ``lines``."""
-    sizes = lines.groupBy("dataset").count().take(_MAX_STEPS + 1)
-    if len(sizes) > _MAX_STEPS:
-        raise ValueError(f"More than {_MAX_STEPS} datasets; is `dataset` really a size tag?")
-    return sorted((count, tag) for tag, count in sizes)
+def ladder_of(steps: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like :func:`ladder`, for a table with any number of steps: one ``count`` for each ``dataset``."""
+    steps = materialize(steps)
+    least, total = (value or 0 for value in steps.agg(F.min("count"), F.sum("count")).first())
+    if least < 0:
+        raise ValueError(f"The record count must not be negative: {least}")
+    tasks = _tasks_for(steps.sparkSession, total)
+    whole = steps.where(F.col("count") > 0).selectExpr("dataset", "0L AS first", "count - 1 AS last")
+    pieces = _divided(whole, math.ceil(total / tasks) or 1).repartitionByRange(2 * tasks, "dataset", "first")
+    ranges = _divided(pieces.sortWithinPartitions("dataset", "first"), _IDS_AT_ONCE)
+    return ranges.withColumn("id", F.explode(F.sequence("first", "last"))).select("id", *_draws(seed), "dataset")
 
 
 def write_dataset(
@@ -90,3 +81,29 @@ def write_ladder(
 ) -> None:
     """Generate the whole ladder in one job, each dataset into ``<output>/dataset=<tag>/``."""
     write_records(ladder(spark, steps, seed), output, overwrite)
+
+
+def _tasks_for(spark: SparkSession, count: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // _MIN_RECORDS_PER_TASK)
+    return max(1, busy_cores, math.ceil(count / _MAX_RECORDS_PER_TASK))
+
+
+def _divided(ranges: DataFrame, size: int) -> DataFrame:
+    """The ranges of ids from ``first`` to ``last`` in pieces of ``size``."""
+    pieces = ranges.withColumn("first", F.explode(F.sequence("first", "last", F.lit(size))))
+    return pieces.withColumn("last", F.least("last", F.col("first") + (size - 1)))
+
+
+def _draws(seed: int) -> list[Column]:
+    """``value`` and ``skew_key`` of the record ``id``."""
+
+    def draw(stream: int, choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.lit(stream), "id"), F.lit(choices)).cast("int")
+
+    percentile = draw(1, 100)
+    skew_key = (
+        F.when(percentile < HOT_PERCENT, HOT_KEY)
+        .when(percentile < HOT_PERCENT + WARM_PERCENT, 1 + draw(2, MAX_WARM_KEY))
+        .otherwise(1 + draw(2, MAX_SKEW_KEY))
+    )
+    return [draw(0, MAX_VALUE + 1).alias("value"), skew_key.alias("skew_key")]

@@ -22,7 +22,8 @@ def generate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_scale_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate a clean ladder with the stored datasets' tags and sizes, each a prefix of the larger ones."""
     output = f"{scratch_folder(spark, 'generate')}/ladder"
-    generate.write_ladder(spark, output, generate.ladder_like(load_table(spark, data_dir, "record_lines")))
+    steps = load_table(spark, data_dir, "record_lines").groupBy("dataset").count()
+    text.write_records(generate.ladder_of(steps), output)
     return text.read_ladder(spark, output).withColumnRenamed("dataset", "size_tag")
 
 

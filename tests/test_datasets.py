@@ -68,6 +68,14 @@ def test_generated_files_are_headerless_csv_in_a_folder_per_dataset(spark, tmp_p
     assert written_lines(tmp_path / "ladder" / "dataset=2m") == expected[:2]
 
 
+def test_a_ladder_may_have_any_number_of_datasets(spark):
+    steps = spark.range(12_000).selectExpr("string(id) AS dataset", "IF(id = 7, 120000, id % 3) AS count")
+    records = generate.ladder_of(steps)
+    assert sorted(records.groupBy("dataset").count().collect()) == sorted(steps.where("count > 0").collect())
+    assert records.drop("dataset").distinct().exceptAll(generate.records(spark, 120_000)).isEmpty()
+    assert records.where("dataset = '7'").select("id").distinct().count() == 120_000
+
+
 def test_impossible_ladders_are_refused(spark):
     with pytest.raises(ValueError, match="distinct"):
         generate.ladder(spark, [(1, "2m"), (2, "2m")])
