@@ -13,7 +13,7 @@ from shufflescope.functions.columns import array_total, evaluated_once, or_zero
 from shufflescope.functions.documents import json_array, json_object
 from shufflescope.functions.times import gmt_timestamp
 from shufflescope.sources.csv_tables import write_csv
-from shufflescope.sources.schemas import APPLICATION_JSON, STAGE_DETAIL_JSON, STAGE_JSON
+from shufflescope.sources.schemas import APPLICATION_JSON, STAGE_DETAIL_JSON, STAGE_JSON, STAGE_SPILL_JSON
 from shufflescope.workspace import materialize
 
 ATTEMPT_KEY = ["app_id", "stage_id", "attempt_id"]
@@ -34,6 +34,11 @@ def decode_stage_details(stage_details: DataFrame) -> DataFrame:
     return _decode(stage_details, json_object("body", STAGE_DETAIL_JSON))
 
 
+def decode_stage_spills(stage_details: DataFrame) -> DataFrame:
+    """Like :func:`decode_stage_details`, with only the two counters that :func:`task_spills` needs."""
+    return _decode(stage_details, json_object("body", STAGE_SPILL_JSON))
+
+
 def unreadable(decoded: DataFrame) -> DataFrame:
     """The keys of the documents that could not be decoded."""
     return decoded.where(F.col("content").isNull()).drop("content").distinct()
@@ -112,24 +117,31 @@ def task_rows(stage_details: DataFrame) -> DataFrame:
 
 
 def task_totals(stage_details: DataFrame) -> DataFrame:
-    """One row per readable stage detail with the sums over its tasks.
+    """One row per readable stage detail with the number of its tasks and their shuffle bytes.
 
     The sums are taken inside each document, so no task row is ever produced or shuffled.
     """
-
-    def total(metric: str) -> Column:
-        return array_total(f"map_values(content.tasks).taskMetrics.{metric}")
-
-    read_bytes = total("shuffleReadMetrics.remoteBytesRead") + total("shuffleReadMetrics.localBytesRead")
+    read_bytes = _total("shuffleReadMetrics.remoteBytesRead") + _total("shuffleReadMetrics.localBytesRead")
     return stage_details.where("content IS NOT NULL").select(
         *ATTEMPT_KEY,
         or_zero(F.array_size(F.map_keys("content.tasks"))).cast("long").alias("n_tasks"),
         read_bytes.alias("task_read_bytes"),
-        total("shuffleWriteMetrics.bytesWritten").alias("task_write_bytes"),
-        total("memoryBytesSpilled").alias("memory_spill_bytes"),
-        total("diskBytesSpilled").alias("disk_spill_bytes"),
+        _total("shuffleWriteMetrics.bytesWritten").alias("task_write_bytes"),
     )
 
 
+def task_spills(stage_details: DataFrame) -> DataFrame:
+    """Like :func:`task_totals`, for the spill counters."""
+    return stage_details.where("content IS NOT NULL").select(
+        *ATTEMPT_KEY,
+        _total("memoryBytesSpilled").alias("memory_spill_bytes"),
+        _total("diskBytesSpilled").alias("disk_spill_bytes"),
+    )
+
+
+def _total(metric: str) -> Column:
+    return array_total(f"map_values(content.tasks).taskMetrics.{metric}")
+
+
 def _decode(documents: DataFrame, content: Column) -> DataFrame:
     return documents.select("*", evaluated_once(content).alias("content")).drop("body")

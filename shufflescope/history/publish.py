@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from shufflescope.functions.labels import RUN_PREFIX
 from shufflescope.history import reports
 from shufflescope.history.applications import benchmark_runs, newest
-from shufflescope.history.documents import decode_stage_details, decode_stage_lists
+from shufflescope.history.documents import decode_stage_lists, decode_stage_spills
 from shufflescope.sources.csv_tables import publish_csv
+from shufflescope.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Report:
     def write_spill(self, applications: DataFrame, stage_lists: DataFrame, stage_details: DataFrame) -> DataFrame:
         """Write ``spill/``, for benchmark runs, and the runs it had to leave out to ``spill_dropped/``."""
         runs = self._limited(benchmark_runs(applications, self.prefix))
-        lists = decode_stage_lists(self._documents_of(runs, stage_lists))
-        details = decode_stage_details(self._documents_of(runs, stage_details))
+        lists = materialize(decode_stage_lists(self._documents_of(runs, stage_lists)))
+        details = decode_stage_spills(self._documents_of(runs, stage_details))
         self._write("spill_dropped", reports.runs_without_stages(runs, lists))
         return self._write("spill", reports.spill_table(runs, lists, details))
 

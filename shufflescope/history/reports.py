@@ -14,7 +14,7 @@ from shufflescope.functions.labels import run_labels
 from shufflescope.functions.times import elapsed_seconds, gmt_timestamp
 from shufflescope.functions.units import SHUFFLE_DECIMALS, to_mib
 from shufflescope.history.applications import first_attempt
-from shufflescope.history.documents import ATTEMPT_KEY, stage_rows, task_rows, task_totals
+from shufflescope.history.documents import ATTEMPT_KEY, stage_rows, task_rows, task_spills
 
 
 def runtime_table(applications: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def shuffle_table(applications: DataFrame, stage_lists: DataFrame) -> DataFrame:
 
 def spill_totals(stage_lists: DataFrame, stage_details: DataFrame) -> DataFrame:
     """Bytes spilled by the listed stage attempts of each readable list; ``complete`` if all their details were read."""
-    accounted_for = (F.col("position") == 0) | F.col("n_tasks").isNotNull()
+    accounted_for = (F.col("position") == 0) | F.col("disk_spill_bytes").isNotNull()
     return (
         stage_rows(stage_lists)
         .where("readable")
-        .join(task_totals(stage_details), ATTEMPT_KEY, "left")
+        .join(task_spills(stage_details), ATTEMPT_KEY, "left")
         .groupBy("app_id")
         .agg(
             F.sum(or_zero("memory_spill_bytes")).alias("memory_spill_bytes"),

@@ -58,3 +58,7 @@ STAGE_DETAIL_JSON = """STRUCT<tasks: MAP<STRING, STRUCT<
         shuffleWriteMetrics: STRUCT<bytesWritten: BIGINT>
     >
 >>>"""
+
+STAGE_SPILL_JSON = """STRUCT<tasks: MAP<STRING, STRUCT<
+    taskMetrics: STRUCT<memoryBytesSpilled: BIGINT, diskBytesSpilled: BIGINT>
+>>>"""
