@@ -12,6 +12,7 @@ from shufflescope.archive.intake import archive_report
 from shufflescope.archive.labels import write_repaired
 from shufflescope.archive.run_table import RunTable
 from shufflescope.datasets import generate, ingest
+from shufflescope.eventlog.archive import load_archive
 from shufflescope.eventlog.runs import run_report, write_run_tables
 from shufflescope.eventlog.tables import load_tasks
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS
@@ -109,6 +110,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         options.add_argument("--prefix", default=RUN_PREFIX, help="what the names of benchmark runs start with")
     command("archive", _archive, "report", "data_dir", overwrites=False).add_argument("campaign_id", type=int)
     command("repair", _repair, "data_dir", "output")
+    command("load-logs", _load_logs, "logs", "table", "report")
     command("load-tasks", _load_tasks, "data_dir", "table", "quarantine", overwrites=False)
     command("merge-polls", _merge_polls, "data_dir", "table", overwrites=False)
     command("merge-runs", _merge_runs, "data_dir", "table", overwrites=False)
@@ -207,6 +209,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
         write_repaired(load_table(spark, args.data_dir, name), f"{args.output}/{name}", args.overwrite)
 
 
+def _load_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the new lines of a folder of event logs to a table, and write a CSV report on each file."""
+    write_csv(load_archive(spark, args.logs, args.table), args.report, args.overwrite)
+
+
 def _load_tasks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the task ends of event logs to a task table."""
     load_tasks(load_table(spark, args.data_dir, "event_log"), args.table, args.quarantine)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shufflescope.history import documents
 from shufflescope.history.documents import ATTEMPT_KEY
+from shufflescope.operators.unions import union_all
 from shufflescope.workspace import materialize
 
 
@@ -25,16 +28,18 @@ def documents_to_refetch(applications: DataFrame, stage_lists: DataFrame, stage_
     )
 
 
-def unreadable_documents(polls: DataFrame, stage_lists: DataFrame, stage_details: DataFrame) -> DataFrame:
-    """Every saved document that cannot be decoded, needed or not: its ``source`` table and its ``document`` path."""
-
-    def report(source: str, decoded: DataFrame, path: Column) -> DataFrame:
-        return documents.unreadable(decoded).select(F.lit(source).alias("source"), path.alias("document"))
+def unreadable_documents(pages: Mapping[str, DataFrame], stage_lists: DataFrame, stage_details: DataFrame) -> DataFrame:
+    """Every saved document that cannot be decoded, needed or not: its ``source`` table and its ``document`` path.
 
-    return (
-        report("app_polls", polls, F.concat(F.lit("polls/"), "poll_id"))
-        .union(report("stage_lists", stage_lists, F.concat("app_id", F.lit("/stages"))))
-        .union(report("stage_details", stage_details, F.concat_ws("/", "app_id", _stage_path())))
+    ``pages`` has the decoded pages of the application list, by the name of the table they belong to.
+    """
+    sources = [(name, decoded, F.concat(F.lit("polls/"), "poll_id")) for name, decoded in pages.items()] + [
+        ("stage_lists", stage_lists, F.concat("app_id", F.lit("/stages"))),
+        ("stage_details", stage_details, F.concat_ws("/", "app_id", _stage_path())),
+    ]
+    return union_all(
+        documents.unreadable(decoded).select(F.lit(name).alias("source"), path.alias("document"))
+        for name, decoded, path in sources
     )
 
 

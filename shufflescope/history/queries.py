@@ -11,7 +11,8 @@ from shufflescope.functions.units import SHUFFLE_DECIMALS, to_mib
 from shufflescope.history import applications, audits, documents, reports
 from shufflescope.history.application_table import ApplicationTable
 from shufflescope.history.publish import Report
-from shufflescope.sources.tables import load_table, load_tables
+from shufflescope.sources.history_files import read_app_polls
+from shufflescope.sources.tables import is_raw, load_table, load_tables
 from shufflescope.streaming.arrivals import backfill
 from shufflescope.workspace import scratch_folder
 
@@ -54,7 +55,10 @@ def scan_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the saved pages, stage lists and stage details that the scans could not read."""
-    return audits.unreadable_documents(_polls(spark, data_dir), _lists(spark, data_dir), _details(spark, data_dir))
+    pages = {"app_polls": _polls(spark, data_dir)}
+    if is_raw(spark, data_dir, "applications"):
+        pages["applications"] = documents.decode_polls(read_app_polls(spark, f"{data_dir}/applications"))
+    return audits.unreadable_documents(pages, _lists(spark, data_dir), _details(spark, data_dir))
 
 
 def filter_name_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,183 @@
 """Folders of Spark event logs, as ``spark.eventLog.dir`` holds them.
 
 A log is either one file named after its application, or a rolling log
-``eventlog_v2_<app id>/events_<n>_<app id>``. Files may be plain, or compressed with zstd or gzip.
+``eventlog_v2_<app id>/events_<roll>_<app id>``. Files may be plain, or compressed with any of Spark's four
+codecs or with gzip. A line is identified by its application, its roll (0 for a single file) and its place in
+the file, so it stays the same line while the log grows and older rolls expire.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shufflescope.operators.batches import Batches, Columns, map_batches
+from shufflescope.operators.unions import union_all
+from shufflescope.sources import log_codecs
+from shufflescope.sources.file_lists import empty_files, listed_files, whole_files
+from shufflescope.sources.folders import full_uri, path_exists, resolve
 from shufflescope.sources.positions import file_name, with_file_position
 from shufflescope.sources.text import read_lines
+from shufflescope.workspace import materialize
+
+UNCOMPRESSED = "none"
+FILE_KEY = ["app_id", "roll"]
+PLACE_BITS = 32
+
+_COMPRESSED = "lz4|snappy|lzf|zstd|zst|gz"
+_LOG_FILE = rf"(?s)\A(?:events_([0-9]{{1,9}})_)?(.*?)(?:\.json)?(?:\.({_COMPRESSED}))?(?:\.compact|\.inprogress)*\z"
+_STATUS_PREFIX = "appstatus_"
+_UNFINISHED = ".inprogress"
+_BATCH_BYTES = 4 << 20
+
 
-_LOG_FILE = r"\A(?:events_([0-9]+)_)?(.+?)(?:\.(?:zstd|zst|gz|json|compact|inprogress))*\z"
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """The table ``event_log``. A damaged file ends in one more line that says so, which is not well-formed JSON."""
+    line = F.coalesce("line", F.concat(F.lit("<damaged file: "), "damage", F.lit(">")))
+    return read_log_lines(spark, path).select("app_id", "line_no", line.alias("line"))
 
 
-def read_event_log(spark: SparkSession, path: str, allow_cut_files: bool = True) -> DataFrame:
-    """The table ``event_log``. A line keeps its ``line_no`` when its log grows or rolls over to a new file.
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(app_id, roll, place, line_no, codec, file_bytes, line, damage)`` for the lines of all logs below a folder.
 
-    An application that crashes leaves its compressed log cut off. Such a file is read up to the cut,
-    with a warning; turn ``allow_cut_files`` off to fail on it, and on any other read error, instead.
+    A file that is empty or cannot be decompressed to its end gives its whole lines up to there, and then a row
+    with ``damage`` in place of a line. Any failure to read a file fails the job. An in-progress file is passed
+    over if its finished form is there, and so are the rolls that a compacted file has replaced.
     """
-    roll, app_id = (F.regexp_extract(file_name(), _LOG_FILE, group) for group in (1, 2))
-    numbered = with_file_position(
-        read_lines(spark, path, ignoreCorruptFiles=allow_cut_files),
-        "line_no",
-        within=["app_id"],
-        first=0,
-        file_order=[roll.try_cast("long")],
-        file_columns={"app_id": app_id},
-    )
-    return numbered.select("app_id", "line_no", "line")
+    stored = whole_files(spark, path)
+    files = materialize(_with_superseded(listed_files(stored)))
+    is_plain = _is_log() & (F.col("codec") == UNCOMPRESSED)
+    any_plain, may_grow = files.agg(F.bool_or(is_plain), F.bool_or(F.col("name").endswith(_UNFINISHED))).first()
+
+    empty = empty_files(stored).withColumns(_file_columns()).where(_is_log())
+    parts = [_compressed_lines(stored), empty.withColumns({"place": F.lit(0), "damage": F.lit("empty")})]
+    if any_plain:
+        parts.append(_plain_lines(spark, path, may_grow))
+    lines = union_all(parts).join(materialize(files.where("superseded").select("name")), "name", "anti")
+    line_no = F.shiftleft(F.col("roll").cast("long"), PLACE_BITS) + F.col("place")
+    return lines.select(*FILE_KEY, "place", line_no.alias("line_no"), "codec", "file_bytes", "line", "damage")
+
+
+def write_rolling_logs(lines: DataFrame, folder: str) -> None:
+    """Store ``(app_id, roll, codec, place, line)`` in a new folder, as rolling logs that a history server can replay."""
+    spark = lines.sparkSession
+    if path_exists(spark, folder):
+        raise FileExistsError(f"The output folder {folder} already exists.")
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
+    ordered = lines.repartition(*FILE_KEY).sortWithinPartitions(*FILE_KEY, "place").select(*FILE_KEY, "codec", "line")
+    written = map_batches(ordered, partial(_write_rolls, full_uri(spark, folder)), "files BIGINT")
+    written.write.format("noop").mode("append").save()
+
+
+def store_roll(folder_uri: str, app_id: str, roll: int, codec: str, content: bytes) -> None:
+    """Write one file of a rolling log from a task. It appears whole or not at all, and a retry replaces it."""
+    file_system, root = FileSystem.from_uri(folder_uri)
+    name = quote(app_id, safe="").replace(".", "%2E")
+    log = f"{root}/eventlog_v2_{name}"
+    file_system.create_dir(log)
+    file_system.open_output_stream(f"{log}/{_STATUS_PREFIX}{name}").close()
+    with file_system.open_output_stream(hidden := f"{log}/.{uuid.uuid4().hex}") as file:
+        file.write(content)
+    file_system.move(hidden, f"{log}/events_{roll}_{name}.{codec}")
+
+
+def _write_rolls(folder_uri: str, batches: Batches) -> Iterator[Columns]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    files = 0
+    for (app_id, roll, codec), lines in groupby(rows, lambda row: row[:-1]):
+        text = "".join(f"{row[-1]}\n" for row in lines).encode()
+        store_roll(folder_uri, app_id, roll, codec, log_codecs.compress(codec, text))
+        files += 1
+    yield {"files": [files]}
+
+
+def _file_columns() -> dict[str, Column]:
+    """What the path in ``_file`` says about a file."""
+    roll, app_id, ending = (F.regexp_extract(file_name(), _LOG_FILE, group) for group in (1, 2, 3))
+    return {
+        "name": file_name(),
+        "app_id": F.coalesce(F.try_url_decode(F.replace(app_id, F.lit("+"), F.lit("%2B"))), app_id),
+        "roll": F.coalesce(roll.try_cast("int"), F.lit(0)),
+        "codec": F.when(ending == "", UNCOMPRESSED).when(ending == "zst", "zstd").otherwise(ending),
+    }
+
+
+def _is_log() -> Column:
+    return ~F.col("name").startswith(_STATUS_PREFIX)
+
+
+def _is_compressed() -> Column:
+    """A condition on a file scan that Spark checks before it opens a file."""
+    return F.regexp_extract("_metadata.file_name", _LOG_FILE, 3) != ""
+
+
+def _with_superseded(files: DataFrame) -> DataFrame:
+    is_compacted = F.col("name").endswith(".compact")
+    preferred_first = Window.partitionBy(*FILE_KEY).orderBy(F.col("name").endswith(_UNFINISHED), ~is_compacted, "name")
+    compacted_through = F.max(F.when(is_compacted, F.col("roll")).otherwise(0)).over(Window.partitionBy("app_id"))
+    superseded = (F.rank().over(preferred_first) > 1) | (F.col("roll") < compacted_through)
+    return files.withColumns(_file_columns()).withColumn("superseded", superseded)
+
+
+def _plain_lines(spark: SparkSession, path: str, may_grow: bool) -> DataFrame:
+    scan = read_lines(spark, path, ignoreCorruptFiles=False, ignoreMissingFiles=False).where(~_is_compressed())
+    columns = _file_columns() | {"path": F.col("_file")}
+    sized = scan.withColumn("file_bytes", F.col("_metadata.file_size"))
+    return with_file_position(sized, "place", ["path"], first=0, file_columns=columns, may_grow=may_grow)
+
+
+def _compressed_lines(stored: DataFrame) -> DataFrame:
+    files = stored.where(_is_compressed()).withColumn("_file", F.col("_metadata.file_path"))
+    named = files.withColumns(_file_columns()).selectExpr("name", *FILE_KEY, "codec", "length AS file_bytes", "content")
+    schema = f"{named.drop('content').schema.toDDL()}, place BIGINT, line BINARY, damage STRING"
+    return map_batches(named, _decompress_files, schema).withColumn("line", F.col("line").cast("string"))
+
+
+def _decompress_files(batches: Batches) -> Iterator[Columns]:
+    for file in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows)):
+        content, done = file.pop("content"), 0
+        try:
+            for lines in _whole_lines(file["codec"], content):
+                yield _line_rows(file, done, lines, None)
+                done += len(lines)
+            damage = None if done else "empty"
+        except log_codecs.DamagedFile as error:
+            damage = str(error)
+        if damage:
+            yield _line_rows(file, done, [None], damage)
+
+
+def _line_rows(file: dict, first: int, lines: list[bytes | None], damage: str | None) -> Columns:
+    repeated = {name: pa.repeat(value, len(lines)) for name, value in (file | {"damage": damage}).items()}
+    return repeated | {"place": np.arange(first, first + len(lines)), "line": lines}
+
+
+def _whole_lines(codec: str, content: bytes) -> Iterator[list[bytes]]:
+    """A compressed file's lines in batches. The start of a line that the damage cut is left out."""
+    lines, unfinished, size = [], [], 0
+    try:
+        for piece in log_codecs.decompress(codec, content):
+            finished, line_end, rest = piece.rpartition(b"\n")
+            if line_end:
+                lines += b"".join([*unfinished, finished, line_end]).splitlines()
+                unfinished = []
+            unfinished.append(rest)
+            if (size := size + len(piece)) >= _BATCH_BYTES:
+                yield lines
+                lines, size = [], 0
+        if any(unfinished) and codec in log_codecs.CODECS_WITHOUT_END_MARK:
+            raise log_codecs.DamagedFile("cut off")
+    except log_codecs.DamagedFile:
+        yield lines
+        raise
+    yield lines + b"".join(unfinished).splitlines()

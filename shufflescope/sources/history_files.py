@@ -6,49 +6,60 @@ its application, so the ids are carried by the folders::
     <lists>/app_id=<id>/<any name>
     <details>/app_id=<id>/stage_id=<n>/attempt_id=<n>/<any name>
 
-Spark passes over files of zero bytes, which therefore count as missing rather than unreadable.
+A file of zero bytes has an empty body, and so counts as unreadable like any other cut document.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shufflescope.functions.documents import json_array
+from shufflescope.sources.file_lists import empty_files, whole_files
+from shufflescope.sources.positions import file_name, file_path
 from shufflescope.sources.schemas import APPLICATION_JSON, TABLE_SCHEMAS
 from shufflescope.sources.text import read_partitioned_text
+from shufflescope.workspace import materialize
+
+_log = logging.getLogger(__name__)
 
 
 def read_stage_lists(spark: SparkSession, path: str) -> DataFrame:
     """The table ``stage_lists``: each application's list of stage attempts."""
-    return read_partitioned_text(spark, path, TABLE_SCHEMAS["stage_lists"], whole_files=True).select("app_id", "body")
+    return _read_documents(spark, path, TABLE_SCHEMAS["stage_lists"])
 
 
 def read_stage_details(spark: SparkSession, path: str) -> DataFrame:
     """The table ``stage_details``: each stage attempt's map of tasks."""
-    documents = read_partitioned_text(spark, path, TABLE_SCHEMAS["stage_details"], whole_files=True)
-    return documents.select("app_id", "stage_id", "attempt_id", "body")
+    return _read_documents(spark, path, TABLE_SCHEMAS["stage_details"])
 
 
 def read_app_polls(spark: SparkSession, path: str) -> DataFrame:
     """The table ``app_polls`` from saved pages of the application list.
 
     A page's id is the last number in its file name, or a hash of its path if there is none. Its
-    fetch time is the file's modification time.
+    fetch time is the file's modification time, and the epoch for an empty file.
     """
-    number = F.regexp_extract(F.col("_metadata.file_name"), r"([0-9]+)[^0-9]*\z", 1).try_cast("long")
-    pages = spark.read.schema("body STRING").text(path, wholetext=True)
-    return pages.select(
-        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("poll_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        "body",
-    )
+    pages = spark.read.schema("body STRING").text(path, wholetext=True, recursiveFileLookup=True)
+    filled = pages.selectExpr("_metadata.file_path AS _file", "_metadata.file_modification_time AS fetched_at", "body")
+    empty = empty_files(whole_files(spark, path)).selectExpr("_file", "timestamp_seconds(0)", "''")
+    number = F.regexp_extract(file_name(), r"([0-9]+)[^0-9]*\z", 1).try_cast("long")
+    return filled.union(empty).select(F.coalesce(number, F.xxhash64("_file")).alias("poll_id"), "fetched_at", "body")
 
 
 def read_applications(spark: SparkSession, path: str) -> DataFrame:
-    """The table ``applications`` from the pages of one listing. Where pages overlap, the latest one stands."""
-    pages = read_app_polls(spark, path)
-    listed = pages.select("fetched_at", "poll_id", F.inline(json_array("body", APPLICATION_JSON)))
+    """The table ``applications`` from the pages of one listing. Where pages overlap, the latest one stands.
+
+    Unreadable pages cause a warning, and the query ``unreadable_documents`` names them.
+    """
+    entries = json_array("body", APPLICATION_JSON).alias("entries")
+    pages = materialize(read_app_polls(spark, path).select("fetched_at", "poll_id", entries))
+    if unreadable := pages.where(F.col("entries").isNull()).count():
+        _log.warning("Unreadable pages in %s: %d. The applications on them are missing.", path, unreadable)
+    listed = pages.select("fetched_at", "poll_id", F.inline("entries"))
     row = F.struct("name", F.transform("attempts", _stored_attempt).alias("attempts"))
     return (
         listed.where(F.col("id").isNotNull())
@@ -58,6 +69,17 @@ def read_applications(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    def folder_value(name: str) -> Column:
+        escaped = F.regexp_extract(file_path(), f"(?s).*/{name}=([^/]*)/", 1)
+        return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), escaped)
+
+    ids = [field for field in StructType.fromDDL(schema) if field.name != "body"]
+    filled = read_partitioned_text(spark, path, schema, whole_files=True).select(*(field.name for field in ids), "body")
+    empty = empty_files(whole_files(spark, path))
+    return filled.union(empty.select(*(folder_value(field.name).try_cast(field.dataType) for field in ids), F.lit("")))
+
+
 def _stored_attempt(attempt: Column) -> Column:
     return F.struct(
         attempt["startTime"].alias("start_time"),

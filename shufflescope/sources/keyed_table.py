@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shufflescope.sources.folders import finished_folders
+from shufflescope.sources.folders import finished_folders, path_exists, write_file
 from shufflescope.sources.output import folder_writer
 
 _CHANGES = "changes"
@@ -23,7 +24,8 @@ class KeyedTable:
 
     Every write goes to a new folder, which counts only once it has its success marker. So a stopped
     write is never seen and nothing is overwritten. After ``compact_after`` batches of changes a
-    snapshot is written, from which reading then starts. There must be one writer at a time.
+    snapshot begins a new epoch, in a folder of its own. Only the latest epoch is ever listed, so a
+    batch costs the same however old the table is. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -34,42 +36,75 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """The number of the latest finished upsert, -1 for a new table."""
-        folders = finished_folders(self.spark, self.path)
-        return int(folders[-1].split("-")[0]) if folders else -1
+        return _last_version(self._live_folders(self._latest_epoch()))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = [f"{self.path}/{name}" for name in self._live_folders()]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if len(folders) <= 1:
-            return rows
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        version = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "-", 1).cast("long")
-        ranked = rows.withColumn("_version", version).withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).select(rows.columns)
+        return self._merged(self._live_folders(self._latest_epoch()))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace ``rows``, one per key. Return False, and do nothing, if ``version`` is already stored."""
-        last_version = self.last_version()
+        epoch = self._latest_epoch()
+        live = self._live_folders(epoch)
         if version is None:
-            version = last_version + 1
-        elif version <= last_version:
+            version = _last_version(live) + 1
+        elif version <= _last_version(live):
             return False
-        self._write(rows, version, _CHANGES)
-        if len(self._live_folders()) > self.compact_after:
-            self._write(self.read(), version, _SNAPSHOT)
+        live.append(self._write(rows, epoch, version, _CHANGES))
+        if len(live) > self.compact_after:
+            self._write(self._merged(live), epoch + 1, version, _SNAPSHOT)
+            write_file(self.spark, self._marker(epoch + 1), b"")
         return True
 
     def superseded_folders(self) -> list[str]:
         """The folders that the latest snapshot has replaced, for a retention job to clear."""
-        live = set(self._live_folders())
-        return [f"{self.path}/{name}" for name in finished_folders(self.spark, self.path) if name < min(live)]
+        return [folder for epoch in range(self._latest_epoch()) for folder in self._finished_folders(epoch)]
+
+    def _latest_epoch(self) -> int:
+        """The epochs have markers without gaps, so the last is found by probing a few names, not by listing."""
+
+        def is_absent(epoch: int) -> bool:
+            return not path_exists(self.spark, self._marker(epoch))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+    def _marker(self, epoch: int) -> str:
+        return f"{self.path}/_epochs/{epoch}"
+
+    def _epoch_folder(self, epoch: int) -> str:
+        return f"{self.path}/epoch-{epoch}" if epoch else self.path
+
+    def _finished_folders(self, epoch: int) -> list[str]:
+        parent = self._epoch_folder(epoch)
+        return [f"{parent}/{name}" for name in finished_folders(self.spark, parent)]
 
-    def _live_folders(self) -> list[str]:
-        folders = finished_folders(self.spark, self.path)
-        snapshots = [place for place, name in enumerate(folders) if name.split("-")[1] == _SNAPSHOT]
+    def _live_folders(self, epoch: int) -> list[str]:
+        folders = self._finished_folders(epoch)
+        snapshots = [place for place, folder in enumerate(folders) if _name_parts(folder)[1] == _SNAPSHOT]
         return folders[max(snapshots, default=0) :]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _merged(self, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if len(folders) <= 1:
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        version = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "-", 1).cast("long")
+        ranked = rows.withColumn("_version", version).withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where(F.col("_age") == 1).select(rows.columns)
+
+    def _write(self, rows: DataFrame, epoch: int, version: int, kind: str) -> str:
         # Names sort by version, and a version's snapshot sorts after its changes.
-        folder_writer(rows).parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        folder = f"{self._epoch_folder(epoch)}/{version:012d}-{kind}-{uuid.uuid4().hex}"
+        folder_writer(rows).parquet(folder)
+        return folder
+
+
+def _name_parts(folder: str) -> list[str]:
+    return folder.rpartition("/")[2].split("-")
+
+
+def _last_version(folders: list[str]) -> int:
+    return int(_name_parts(folders[-1])[0]) if folders else -1

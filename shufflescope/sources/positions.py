@@ -1,4 +1,4 @@
-"""The places of rows in a sequence of files, found without sorting the rows."""
+"""The places of rows in a sequence of files, found without sorting, shuffling or copying the rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shufflescope.sources.file_lists import count_files
 from shufflescope.workspace import materialize
 
+# With splits of 128 MiB, this many offsets serve 120 TiB.
+_MAX_BROADCAST_SPLITS = 1_000_000
+# Spark numbers the rows of a task in the lower bits of an increasing id.
+ROW_BITS = 33
 
-def file_name() -> Column:
-    """The file's name, for the ``file_columns`` and ``file_order`` of :func:`with_file_position`."""
+
+def file_path() -> Column:
+    """The file's unescaped path, for the ``file_columns`` and ``file_order`` of :func:`with_file_position`."""
     # A path is escaped like a URL, except that a plus sign stands for itself.
-    return F.expr("url_decode(replace(substring_index(_file, '/', -1), '+', '%2B'))")
+    return F.expr("url_decode(replace(_file, '+', '%2B'))")
+
+
+def file_name() -> Column:
+    """Like :func:`file_path`, its last segment."""
+    return F.substring_index(file_path(), "/", -1)
 
 
 def part_number() -> Column:
@@ -28,24 +39,20 @@ def with_file_position(
     first: int = 1,
     file_order: Sequence[Column] = (),
     file_columns: Mapping[str, Column] | None = None,
+    may_grow: bool = False,
 ) -> DataFrame:
     """Add ``name``, which counts a file scan's rows from ``first`` in stored order, and any ``file_columns``.
 
     Files are taken in ``file_order`` and then by path. Counting starts again for each value of the
-    ``within`` columns, which must be constant in a file. Each split of a file numbers its own rows;
-    only one summary row per split is brought together to find the offsets.
+    ``within`` columns, which must be constant in a file. One scan counts the rows of each split, and a
+    second adds the splits' offsets. Files that ``may_grow`` in between are read once, into a scratch table.
     """
     file_columns = file_columns or {}
-    # How files are split depends on the cluster's size at the time, so the row ids are stored once.
-    rows = materialize(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _split",
-            "spark_partition_id() AS _task",
-            "monotonically_increasing_id() AS _row",
-        )
+    marked = scan.selectExpr(
+        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _row"
     )
+    pinned, tasks = _with_pinned_splits(marked)
+    rows = (materialize(pinned) if may_grow else pinned).withColumn("_task", F.shiftright("_row", ROW_BITS))
     splits = (
         rows.groupBy("_file", "_split", "_task", *(column for column in within if column not in file_columns))
         .agg(F.min("_row").alias("_first_row"), F.max("_row").alias("_last_row"))
@@ -54,6 +61,19 @@ def with_file_position(
     stored_order = Window.partitionBy(*within).orderBy(*file_order, "_file", "_split")
     rows_through = F.expr("sum(_last_row - _first_row + 1)").over(stored_order).alias("_rows_through")
     offsets = materialize(splits.select("_task", "_first_row", "_last_row", *file_columns, rows_through))
+    # Only a file's last split can share its task, which bounds the splits by the tasks plus the files.
+    if tasks + count_files(scan) <= _MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     position = F.expr(f"_rows_through - (_last_row - _row) - 1 + {first}").alias(name)
     placed = rows.join(offsets, "_task").where("_row BETWEEN _first_row AND _last_row")
     return placed.select(*scan.columns, *file_columns, position)
+
+
+def _with_pinned_splits(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The scan, planned once and for all, and its number of tasks.
+
+    Spark divides files by the cluster's size at the time of each query, so row ids would differ between two.
+    """
+    spark, planned = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    pinned = spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False)
+    return DataFrame(pinned, spark), planned.getNumPartitions()

@@ -15,7 +15,6 @@ from shufflescope.sources import history_files, text
 from shufflescope.sources.csv_tables import publish_csv, read_csv
 from shufflescope.sources.event_files import read_event_log
 from shufflescope.sources.folders import path_exists
-from shufflescope.sources.output import folder_writer
 from shufflescope.sources.schemas import TABLE_SCHEMAS
 from shufflescope.workspace import scratch_folder
 
@@ -62,7 +61,7 @@ def line_files(spark: SparkSession, data_dir: str, name: str) -> str:
     if is_raw(spark, data_dir, name):
         return f"{data_dir}/{name}"
     folder = f"{scratch_folder(spark, 'export')}/{name}"
-    text.write_lines(load_table(spark, data_dir, name), folder)
+    text.export_lines(load_table(spark, data_dir, name), folder)
     return folder
 
 
@@ -71,8 +70,7 @@ def dataset_files(spark: SparkSession, data_dir: str) -> str:
     if is_raw(spark, data_dir, "record_lines"):
         return f"{data_dir}/record_lines"
     folder = f"{scratch_folder(spark, 'export')}/record_lines"
-    lines = load_table(spark, data_dir, "record_lines").select("dataset", "line")
-    folder_writer(lines).partitionBy("dataset").text(folder)
+    text.export_lines(load_table(spark, data_dir, "record_lines"), folder, ["dataset"])
     return folder
 
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shufflescope.functions.fields import RECORD_FIELDS, format_pair, formatted_key, formatted_value
-from shufflescope.sources.folders import has_partition_folders
+from shufflescope.sources.folders import full_uri, has_partition_folders
 from shufflescope.sources.output import folder_writer
-from shufflescope.sources.positions import file_name, part_number, with_file_position
+from shufflescope.sources.positions import ROW_BITS, file_path, part_number, with_file_position
 
 RECORD_SCHEMA = "id BIGINT, value INT, skew_key INT"
 
+# Readers drop one of these from the start of a file.
+_BYTE_ORDER_MARK = "\ufeff"
+_MARKED_LINES_PER_FILE = 10_000
+
 
 def read_lines(spark: SparkSession, path: str | list[str], **options: bool | str) -> DataFrame:
     """The lines of a text file, or of all files below a folder. ``options`` go to Spark's reader."""
@@ -53,8 +60,9 @@ def read_record_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
-    """The table ``pair_lines`` from a folder of pair files."""
-    named = {"file_name": file_name()}
+    """The table ``pair_lines`` from a folder of pair files, each named by its path below the folder."""
+    depth = urlsplit(full_uri(spark, path)).path.rstrip("/").count("/")
+    named = {"file_name": F.regexp_replace(file_path(), rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{depth}}}", "")}
     lines = with_file_position(read_lines(spark, path), "line_no", ["file_name"], first=0, file_columns=named)
     return lines.select("file_name", "line_no", "line")
 
@@ -77,8 +85,28 @@ def read_totals(spark: SparkSession, path: str, key: str, value: str) -> DataFra
 
 
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write the ``line`` column unchanged. Sorted rows give files that are sorted when read in name order."""
-    folder_writer(lines.select("line"), overwrite).text(path)
+    """Write the ``line`` column unchanged. Sorted rows give files that are sorted when read in name order.
+
+    A file whose first line begins with a byte-order mark gets one of its own, so that the line keeps it.
+    """
+    line = F.col("line")
+    opens_file = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1) == 0
+    guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    writer = folder_writer(lines.select(guarded.otherwise(line).alias("line")), overwrite)
+    writer.option("maxRecordsPerFile", 0).text(path)
+
+
+def export_lines(lines: DataFrame, path: str, folders: Sequence[str] = (), lines_per_file: int = 0) -> None:
+    """Write a table's lines to a new folder in no set order, so that reading them back gives exactly the same."""
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    ordinary, marked = (lines.where(condition).select(*folders, "line") for condition in (~is_marked, is_marked))
+    folder_writer(ordinary).option("maxRecordsPerFile", lines_per_file).partitionBy(*folders).text(path)
+    if not marked.isEmpty():
+        # These lines go to files that open with a byte-order mark of their own, each written as a single row.
+        numbered = marked.withColumn("file", F.expr(f"monotonically_increasing_id() div {_MARKED_LINES_PER_FILE}"))
+        content = F.concat(F.lit(_BYTE_ORDER_MARK), F.array_join(F.collect_list("line"), "\n"))
+        files = numbered.groupBy(*folders, "file").agg(content.alias("line")).drop("file")
+        files.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*folders).text(path)
 
 
 def write_totals(totals: DataFrame, path: str, key: str, value: str, overwrite: bool = False) -> None:

@@ -6,8 +6,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shufflescope.sources.file_lists import count_files, whole_files
 from shufflescope.sources.schemas import TABLE_SCHEMAS
 from shufflescope.sources.tables import load_table
+from shufflescope.sources.text import export_lines
 from shufflescope.workspace import scratch_folder
 
 BACKFILL_BATCHES = 3
@@ -28,9 +30,10 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """A stream of all stored rows of a table, delivered as files in about ``batches`` batches."""
-    rows = load_table(spark, data_dir, table)
-    rows, file_format = (rows.select("line"), "text") if table in _TEXT_TABLES else (rows, "parquet")
-    folder = f"{scratch_folder(spark, 'backfill')}/{table}"
-    rows.write.format(file_format).option("maxRecordsPerFile", math.ceil(rows.count() / batches)).save(folder)
-    n_files = len(spark.read.schema(rows.schema).format(file_format).load(folder).inputFiles())
-    return arriving(spark, folder, table, math.ceil(n_files / batches))
+    rows, folder = load_table(spark, data_dir, table), f"{scratch_folder(spark, 'backfill')}/{table}"
+    rows_per_file = math.ceil(rows.count() / batches)
+    if table in _TEXT_TABLES:
+        export_lines(rows, folder, lines_per_file=rows_per_file)
+    else:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return arriving(spark, folder, table, math.ceil(count_files(whole_files(spark, folder)) / batches))

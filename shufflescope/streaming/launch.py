@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shufflescope.session import session_settings
+from shufflescope.session import session_settings, shuffle_partitions
 from shufflescope.sources.folders import is_mounted
 
 STATE_PARTITIONS = "spark.shufflescope.statePartitions"
@@ -31,11 +31,10 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str)
     """Start or resume a stream. The session's own settings win over the defaults, and are left as they were.
 
     The first start fixes the number of state partitions: ``spark.shufflescope.statePartitions``, or
-    else the cluster's number of cores.
+    else the session's ``spark.sql.shuffle.partitions``.
     """
     defaults = _STATE_STORE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted(spark, checkpoint) else {})
     settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS, cores)
+    settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS, str(shuffle_partitions(spark)))
     with session_settings(spark, settings):
         return writer.start(checkpointLocation=checkpoint)

@@ -11,17 +11,20 @@ import pytest
 import zstandard
 
 from shufflescope import workspace
+from shufflescope.datasets import queries as datasets
 from shufflescope.history import queries as history
 from shufflescope.plans.grid import output_folders
 from shufflescope.session import session_settings
-from shufflescope.sources import csv_tables, history_files, text
+from shufflescope.sources import csv_tables, history_files, keyed_table, text
 from shufflescope.sources.event_files import read_event_log
 from shufflescope.sources.keyed_table import KeyedTable
 from shufflescope.sources.listings import list_result_files
 from shufflescope.sources.literals import literal_table
 from shufflescope.sources.tables import load_table
-from tests.support.labs import write_text
-from tests.support.results import rows_of
+from shufflescope.streaming import queries as streaming
+from shufflescope.workloads import queries as workloads
+from tests.support.labs import numbered, write_lab, write_text
+from tests.support.results import physical_plan, rows_of
 
 
 def test_csv_keeps_every_kind_of_name(spark, tmp_path):
@@ -59,6 +62,33 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert sorted((row.line_no, row.line) for row in pairs if row.file_name == "pairs.txt") == list(enumerate(lines))
 
 
+def test_positions_need_no_copy_and_survive_a_change_of_the_split_size(spark, tmp_path):
+    write_text(tmp_path / "part-00000", range(1, 3001))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = text.read_lines_in_order(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert lines.where("position = int(line)").count() == 3000
+        assert "hashpartitioning" not in physical_plan(lines)
+    assert "line" not in spark.read.parquet(*lines.inputFiles()).columns
+
+
+def test_pair_files_are_named_by_their_relative_path(spark, tmp_path):
+    folder, names = tmp_path / "my lab+" / "pair_lines", ["a/part-00000", "b c/part-00000", "top"]
+    for name in names:
+        write_text(folder / name, ["1,1"])
+    assert rows_of(text.read_pair_files(spark, f"{folder}/")) == [(name, 0, "1,1") for name in names]
+    assert rows_of(text.read_pair_files(spark, str(folder / "top"))) == [("top", 0, "1,1")]
+
+
+def test_byte_order_marks_survive_the_text_files(spark, tmp_path):
+    records, pairs = ["\ufeff1,5,0", "2,5,3", "\ufeff\ufeff3,5,1"], ["\ufeff1,2", "1,5", "\ufeff1,2"]
+    lab = write_lab(tmp_path, record_lines=numbered("2m", records), pair_lines=numbered("pairs", pairs))
+    assert sorted(row.line for row in datasets.scan_lines(spark, lab).collect()) == sorted(records)
+    assert [row.line for row in sorted(workloads.sort_skewed(spark, lab).collect())] == [*records[::2], records[1]]
+    assert [row.line for row in workloads.sort_by_id(spark, lab).collect()] == records[1:2]
+    assert [query(spark, lab).first().total for query in (workloads.sum_by_key, streaming.stream_sum_by_key)] == [5, 5]
+
+
 def test_datasets_outside_their_folders_are_refused(spark, tmp_path):
     write_text(tmp_path / "data.csv", ["1,2,3"])
     with pytest.raises(ValueError, match="folders"):
@@ -74,8 +104,8 @@ def test_event_logs_plain_compressed_and_rolling(spark, tmp_path):
         (rolling / f"events_{roll}_app-3.zstd").write_bytes(zstandard.compress(f"roll {roll}\n".encode()))
     assert rows_of(read_event_log(spark, str(tmp_path))) == [
         *(("app-1", number, line) for number, line in enumerate(["a", "", "b"])),
-        ("app-3", 0, "roll 2"),
-        ("app-3", 1, "roll 10"),
+        ("app-3", 10 << 32, "roll 10"),
+        ("app-3", 2 << 32, "roll 2"),
         ("application_2_0001", 0, "c"),
     ]
 
@@ -85,10 +115,9 @@ def test_a_compressed_log_is_read_up_to_where_it_was_cut(spark, tmp_path):
     lines = [f"line {number * 7919}" for number in range(60_000)]
     compressed = zstandard.compress("\n".join(lines).encode())
     (tmp_path / "app-1.zstd").write_bytes(compressed[: len(compressed) // 2])
-    salvaged = [row.line for row in sorted(read_event_log(spark, str(tmp_path)).collect())]
+    *salvaged, notice = [row.line for row in sorted(read_event_log(spark, str(tmp_path)).collect())]
     assert salvaged and salvaged == lines[: len(salvaged)]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_event_log(spark, str(tmp_path), allow_cut_files=False)
+    assert notice == "<damaged file: cut off>"
 
 
 def test_reports_run_on_exported_json_documents(spark, tmp_path):
@@ -115,6 +144,21 @@ def test_reports_run_on_exported_json_documents(spark, tmp_path):
     assert rows_of(history.unreadable_documents(spark, lab)) == [("stage_lists", "cut/stages")]
 
 
+def test_cut_pages_and_empty_documents_are_reported(spark, tmp_path, caplog):
+    # Damaged exports made up for the test.
+    write_text(tmp_path / "applications/page-1.json", ['[{"id": "a"}]'])
+    write_text(tmp_path / "applications/page-2.json", ['[{"id": "b"'])
+    for path in ("app_polls/7.json", "stage_lists/app_id=a%3Ab/list", "stage_details/app_id=a/stage_id=3/attempt_id=1/d"):
+        write_text(tmp_path / path, [])
+    assert rows_of(history.unreadable_documents(spark, str(tmp_path))) == [
+        ("app_polls", "polls/7"),
+        ("applications", "polls/2"),
+        ("stage_details", "a/stages/3/1"),
+        ("stage_lists", "a:b/stages"),
+    ]
+    assert load_table(spark, str(tmp_path), "applications").count() == 1 and "Unreadable pages" in caplog.text
+
+
 def test_the_latest_page_of_a_listing_stands(spark, tmp_path):
     for name, fetched_at in [("new", 2_000), ("old", 1_000)]:
         path = write_text(tmp_path / f"{name}.json", [json.dumps([{"id": "a", "name": name}, {"name": "no id"}])])
@@ -145,6 +189,37 @@ def test_keyed_table_upserts_compacts_and_ignores_stopped_writes(spark, tmp_path
     assert len(table.superseded_folders()) == 3
 
 
+def test_an_upsert_lists_no_more_folders_in_an_old_table(spark, tmp_path, monkeypatch):
+    listed, list_folders = [], keyed_table.finished_folders
+
+    def counting(*arguments):
+        listed.extend(names := list_folders(*arguments))
+        return names
+
+    monkeypatch.setattr(keyed_table, "finished_folders", counting)
+    counts = []
+    for epochs in (1, 250):
+        # The folders of 20 versions per epoch, made up for the test.
+        folder = tmp_path / str(epochs)
+        for version in range(20 * epochs):
+            write_text(folder / f"epoch-{version // 20 + 1}/{version:012d}-changes-0/_SUCCESS", [])
+            write_text(folder / f"_epochs/{version // 20 + 1}", [])
+        table = KeyedTable(spark, str(folder), "k INT", ["k"])
+        listed.clear()
+        table.upsert(literal_table(spark, [(1,)], "k INT"))
+        counts.append(len(listed))
+        assert table.last_version() == 20 * epochs and table.read().collect() == [(1,)]
+    assert counts == [20, 20]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "kept"))
+    tables = workspace.materialize(spark.range(5)), spark.read.parquet(str(tmp_path / "kept"))
+    paths = [table.inputFiles()[0].removeprefix("file://") for table in tables]
+    workspace.release(*tables)
+    assert list(map(os.path.exists, paths)) == [False, True]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(5))
     assert stored.count() == 5
