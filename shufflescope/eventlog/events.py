@@ -28,6 +28,8 @@ TASK_END = "SparkListenerTaskEnd"
 
 # The job property that names the benchmark run when several runs share one application.
 RUN_PROPERTY = "shufflescope.run"
+# The job property that marks the pass in which a run sets its malformed lines aside.
+QUARANTINE_PROPERTY = "shufflescope.quarantine"
 
 LINE_KEY = ["app_id", "line_no"]
 ATTEMPT_KEY = ["app_id", "stage_id", "attempt_id"]
@@ -62,8 +64,10 @@ FIELDS = {
     "spark_user": _value("STRING", "User"),
     "timestamp_ms": _value("BIGINT", "Timestamp"),
     "run_name": _value("STRING", f"Properties/{RUN_PROPERTY}"),
+    "quarantine": _value("STRING", f"Properties/{QUARANTINE_PROPERTY}"),
     "job_id": _value("INT", "Job ID"),
     "job_time_ms": _value("BIGINT", "Submission Time", "Completion Time"),
+    "job_stage_ids": _value("ARRAY<INT>", "Stage IDs"),
     "stage_id": _value("INT", "Stage ID", "Stage Info/Stage ID"),
     "attempt_id": _value("INT", "Stage Attempt ID", "Stage Info/Stage Attempt ID"),
     "planned_tasks": _value("BIGINT", "Stage Info/Number of Tasks"),
@@ -85,6 +89,7 @@ FIELDS = {
     "remote_bytes": _task_metric("Shuffle Read Metrics/Remote Bytes Read"),
     "local_bytes": _task_metric("Shuffle Read Metrics/Local Bytes Read"),
     "read_bytes": _task_metric("Shuffle Read Metrics/Remote Bytes Read", "Shuffle Read Metrics/Local Bytes Read"),
+    "read_records": _task_metric("Shuffle Read Metrics/Total Records Read"),
     "write_bytes": _task_metric("Shuffle Write Metrics/Shuffle Bytes Written"),
     "memory_spill_bytes": _task_metric("Memory Bytes Spilled"),
     "disk_spill_bytes": _task_metric("Disk Bytes Spilled"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shufflescope.eventlog import events
-from shufflescope.eventlog.events import ATTEMPT_KEY, VOLUME_COUNTERS, first_event, is_kind
-from shufflescope.functions.columns import sum_where
+from shufflescope.eventlog.events import ATTEMPT_KEY, VOLUME_COUNTERS, first_event, is_kind, succeeded
+from shufflescope.functions.columns import or_zero, sum_where
 from shufflescope.functions.labels import RUN_PREFIX, run_labels
 from shufflescope.functions.times import gmt_text
 from shufflescope.functions.units import SHUFFLE_DECIMALS, to_mib
@@ -54,41 +54,53 @@ def write_run_tables(report: DataFrame, folder: str, overwrite: bool = False) ->
     return stored
 
 
-def tagged_run_report(log: DataFrame) -> DataFrame:
-    """The same report for runs that share an application and are told apart by the run property on their jobs.
+def tagged_run_totals(log: DataFrame) -> DataFrame:
+    """Times and counters of runs that share an application and are told apart by the run property on their jobs.
 
-    A run lasts from the submission of its first job to the end of its last, and other jobs are
-    ignored. Its ``app_id`` is extended to one of its own, which sorts by start like any other.
+    A run lasts from the submission of its first job to the end of its last, and other jobs are ignored. Its
+    pass for the quarantine counts only in ``quarantine_ms``. ``shuffled_records`` and ``max_task_records`` are
+    what its successful tasks received, in all and at most.
     """
-    job_kinds = [events.JOB_START, events.JOB_END]
-    fields = ["run_name", "job_id", "job_time_ms", "stage_id", "attempt_id", "run_ms", *VOLUME_COUNTERS]
-    logged = materialize(events.read_events(log, [events.TASK_END, events.STAGE_SUBMITTED, *job_kinds], *fields))
-    run_key, is_job = ["app_id", "name"], F.col("kind").isin(job_kinds)
-    # Only a job's start and a stage's submission carry the name; grouping hands it to their other events.
-    run_name = F.max("run_name").alias("name")
-
-    jobs = logged.where(is_job).groupBy("app_id", "job_id")
+    job_kinds, counters = [events.JOB_START, events.JOB_END], ["run_ms", *VOLUME_COUNTERS]
+    fields = ["run_name", "quarantine", "job_id", "job_time_ms", "stage_id", "attempt_id", "reason", "read_records"]
+    logged = materialize(events.read_events(log, [events.TASK_END, events.STAGE_SUBMITTED, *job_kinds], *fields, *counters))
+    run_key, is_job, is_work = ["app_id", "name"], F.col("kind").isin(job_kinds), F.col("is_work")
+    # Only a job's start and a stage's submission carry the properties; grouping hands them to their other events.
+    tags = F.max("run_name").alias("name"), F.max("quarantine").isNull().alias("is_work")
+
     spans = (
-        jobs.agg(run_name, F.min("job_time_ms").alias("start"), F.max("job_time_ms").alias("end"))
+        logged.where(is_job)
+        .groupBy("app_id", "job_id")
+        .agg(*tags, F.min("job_time_ms").alias("start"), F.max("job_time_ms").alias("end"))
         .groupBy(*run_key)
-        .agg(F.min("start").alias("start_ms"), F.max("end").alias("end_ms"))
-    )
-    sums = [F.sum(counter).alias(counter) for counter in ["run_ms", *VOLUME_COUNTERS]]
-    work = (
-        logged.where(~is_job)
-        .groupBy(*ATTEMPT_KEY)
         .agg(
-            run_name,
-            F.count_if(is_kind(events.TASK_END)).alias("task_ends"),
-            F.max("run_ms").alias("longest_ms"),
-            *sums,
+            F.min(F.when(is_work, F.col("start"))).alias("start_ms"),
+            F.max(F.when(is_work, F.col("end"))).alias("end_ms"),
+            or_zero(F.sum(F.when(~is_work, F.col("end") - F.col("start")))).alias("quarantine_ms"),
         )
-        .groupBy(*run_key)
-        .agg(F.sum("task_ends").alias("task_ends"), F.max("longest_ms").alias("longest_ms"), *sums)
     )
-    runs = spans.join(work, run_key).withColumn("app_id", F.concat_ws("-", "app_id", "start_ms", "name"))
-    task_times = [(F.col("run_ms") / 1000).alias("task_sec"), (F.col("longest_ms") / 1000).alias("longest_task_sec")]
-    return runs.select(*_report_columns(), "task_ends", *task_times)
+    received = F.when(succeeded(), F.col("read_records")).otherwise(0)
+    largest = {"longest_ms": F.col("run_ms"), "max_task_records": received}
+    summed = {"task_ends": is_kind(events.TASK_END).cast("long"), "shuffled_records": received}
+    totals = [F.max(name).alias(name) for name in largest] + [F.sum(name).alias(name) for name in [*summed, *counters]]
+    stages = logged.where(~is_job).withColumns(largest | summed).groupBy(*ATTEMPT_KEY).agg(*tags, *totals)
+    return spans.join(stages.where(is_work).groupBy(*run_key).agg(*totals), run_key)
+
+
+def tagged_run_report(log: DataFrame) -> DataFrame:
+    """The columns of :func:`run_report` for :func:`tagged_run_totals`, and how the work fell on the tasks.
+
+    A run's ``app_id`` is extended to one of its own, which sorts by start like any other.
+    """
+    runs = tagged_run_totals(log).withColumn("app_id", F.concat_ws("-", "app_id", "start_ms", "name"))
+    return runs.select(
+        *_report_columns(),
+        "task_ends",
+        (F.col("run_ms") / 1000).alias("task_sec"),
+        (F.col("longest_ms") / 1000).alias("longest_task_sec"),
+        F.try_divide("max_task_records", "shuffled_records").alias("max_task_share"),
+        (F.col("quarantine_ms") / 1000).alias("quarantine_sec"),
+    )
 
 
 def _report_columns() -> list[Column | str]:

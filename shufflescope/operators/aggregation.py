@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shufflescope.session import shuffle_partitions
+
+_SHARES_PER_PARTITION = 16
+
 
 def count_by_key(frame: DataFrame, key: str) -> DataFrame:
     """Rows per key as ``n``, combined in each task before the shuffle."""
@@ -21,12 +25,14 @@ def sum_by_key(frame: DataFrame, key: str, value: str) -> DataFrame:
 def group_then_sum(frame: DataFrame, key: str, value: str) -> DataFrame:
     """The same totals as :func:`sum_by_key`, but every value crosses the shuffle uncombined.
 
-    The shuffle is a rebalance by key, so adaptive execution lets several tasks share the partition
-    of a hot key. No group is ever held in memory.
+    Each key's values are dealt into shares that spread over all partitions, and only the shares' sums
+    meet, so no task receives a hot key whole. The rows must come from files without a shuffle in between:
+    only then does a task that is run again deal each row into the same share.
     """
-    pairs = frame.select(key, value)
-    is_adaptive = frame.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return sum_by_key(pairs.hint("rebalance", key) if is_adaptive else pairs.repartition(key), key, value)
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    dealt = frame.select(key, value, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shares)).alias("_share"))
+    subtotals = dealt.repartition(key, "_share").groupBy(key, "_share").agg(F.sum(value).alias("subtotal"))
+    return sum_by_key(subtotals, key, "subtotal")
 
 
 def salted_totals(frame: DataFrame, key: str, value: str, row_id: Sequence[str], buckets: int = 64) -> DataFrame:

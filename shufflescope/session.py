@@ -51,6 +51,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def job_property(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Attach a property to the Spark jobs of the block. It appears in their events."""
+    spark.sparkContext.setLocalProperty(key, value)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(key, None)
+
+
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int) -> list:
     """Call ``action`` on each item, letting the Spark jobs of ``at_once`` calls share the cluster.
 

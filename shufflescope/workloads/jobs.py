@@ -15,10 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shufflescope.eventlog.events import QUARANTINE_PROPERTY
 from shufflescope.functions.fields import PAIR_FIELDS
 from shufflescope.operators.aggregation import count_by_key, group_then_sum, sum_by_key
 from shufflescope.operators.layout import range_sort, sort_scan
 from shufflescope.operators.parsing import all_present, require_fields, with_pair, with_record_fields
+from shufflescope.session import job_property, shuffle_partitions
 from shufflescope.sources.folders import path_exists
 from shufflescope.sources.text import write_lines, write_totals
 
@@ -40,15 +42,17 @@ class Destination:
     overwrite: bool = False
 
 
-def run_record_workload(lines: DataFrame, workload: str, to: Destination, spread_hot_keys: bool = True) -> None:
-    """Run 'reduce', 'sort' or 'sort-skew' on the lines of a text scan."""
+def run_record_workload(
+    lines: DataFrame, workload: str, to: Destination, spread_hot_keys: bool = True, partitions: int | None = None
+) -> None:
+    """Run 'reduce', 'sort' or 'sort-skew' on the lines of a text scan. The last two arguments are for the sorts."""
     _require_known("workload", workload, KEY_FIELDS)
     key = KEY_FIELDS[workload]
     if workload == "reduce":
         accepted = _screen(with_record_fields(lines, key), [key], to)
         write_totals(count_by_key(accepted, key), to.output, key, "n", to.overwrite)
     else:
-        sort_records(lines, [key], to, spread_hot_keys=spread_hot_keys)
+        sort_records(lines, [key], to, partitions, spread_hot_keys)
 
 
 def run_pair_workload(lines: DataFrame, operation: str, to: Destination) -> None:
@@ -78,7 +82,7 @@ def sort_records(
 def _partitions_for(lines: DataFrame) -> int | None:
     # A sort shuffles all it reads, so an input that outgrows the session's setting keeps its own number of splits.
     splits = lines.rdd.getNumPartitions()
-    configured = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = shuffle_partitions(lines.sparkSession)
     if splits <= configured <= _MAX_SORT_PARTITIONS:
         return None
     return min(max(splits, configured), _MAX_SORT_PARTITIONS)
@@ -90,7 +94,8 @@ def _screen(parsed: DataFrame, fields: Sequence[str], to: Destination) -> DataFr
     if to.quarantine is None:
         return require_fields(parsed, *fields)
     # The quarantine comes first, so that the output's success marker stands for the whole job.
-    write_lines(parsed.where(~all_present(*fields)), to.quarantine, to.overwrite)
+    with job_property(parsed.sparkSession, QUARANTINE_PROPERTY, "true"):
+        write_lines(parsed.where(~all_present(*fields)), to.quarantine, to.overwrite)
     return parsed.where(all_present(*fields))
 
 

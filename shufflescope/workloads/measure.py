@@ -6,12 +6,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shufflescope.eventlog.runs import tagged_run_report
+from shufflescope.eventlog import events
+from shufflescope.eventlog.events import is_kind, succeeded
+from shufflescope.eventlog.runs import tagged_run_report, tagged_run_totals
+from shufflescope.functions.units import to_mib
+from shufflescope.operators.parsing import with_record_fields
 from shufflescope.sources.event_files import read_event_log
-from shufflescope.workloads.jobs import Destination
+from shufflescope.sources.literals import literal_table
+from shufflescope.workloads.jobs import KEY_FIELDS, Destination
 from shufflescope.workloads.sweep import Run, run_sweep
-from shufflescope.workspace import scratch_folder
+from shufflescope.workspace import materialize, release, scratch_folder
 
 _FLUSH_TIMEOUT_MS = 600_000
 
@@ -21,7 +27,8 @@ def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
     """Write an ordinary Spark event log of the block's jobs into an existing folder.
 
     ``spark.eventLog.enabled`` is read only when an application starts, and that log is complete
-    only when it ends. So Spark's log writer is attached as a listener for just this block.
+    only when it ends. So Spark's log writer is attached as a listener for just this block,
+    on the queue that Spark keeps for it, where other listeners cannot crowd out its events.
     """
     jvm, context = spark._jvm, spark._jsc.sc()
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -32,7 +39,7 @@ def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
         context.hadoopConfiguration(),
     )
     listener.start()
-    context.addSparkListener(listener)
+    context.listenerBus().addToEventLogQueue(listener)
     try:
         yield
         context.listenerBus().waitUntilEmpty(_FLUSH_TIMEOUT_MS)
@@ -41,14 +48,49 @@ def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
         listener.stop()
 
 
-def measure_sweep(
+def require_complete_log(log: DataFrame) -> None:
+    """Fail if one application's log has lost anything of its tagged runs, as happens when events come too fast.
+
+    Other jobs of the application may reach into the log from before it began or beyond its end.
+    """
+    fields = ["run_name", "job_id", "job_stage_ids", "stage_id", "attempt_id", "planned_tasks", "failure_reason", "reason"]
+    logged = materialize(events.decode_lines(log, *fields).drop("line"))
+    first_kind, first_job, first_stage = (
+        logged.dropna(subset="run_name")
+        .agg(F.min_by("kind", "line_no"), F.min("job_id"), F.min(F.array_min("job_stage_ids")))
+        .first()
+    )
+    opens, closes = (
+        F.bool_or(F.col("kind").isin(kinds))
+        for kinds in ([events.JOB_START, events.STAGE_SUBMITTED], [events.JOB_END, events.STAGE_COMPLETED])
+    )
+    has_all_tasks = (F.count_if(is_kind(events.TASK_START)) == F.count_if(is_kind(events.TASK_END))) & (
+        (F.count_if(succeeded()) >= F.coalesce(F.max("planned_tasks"), F.lit(0))) | (F.count("failure_reason") > 0)
+    )
+    is_whole = opens & ((F.count("run_name") == 0) | closes & has_all_tasks)
+    incomplete = (
+        logged.where((F.col("job_id") >= F.lit(first_job)) | (F.col("stage_id") >= F.lit(first_stage)))
+        .groupBy("job_id", "stage_id", "attempt_id")
+        .agg(is_whole.alias("is_whole"))
+        .where("NOT is_whole")
+        .count()
+    ) + (first_kind not in (None, events.JOB_START))
+    damaged = logged.where("damaged").count()
+    release(logged)
+    if incomplete or damaged:
+        raise RuntimeError(
+            f"The event log is incomplete: {incomplete} jobs or stages lack events, and {damaged} lines are damaged."
+            " A larger spark.scheduler.listenerbus.eventqueue.eventLog.capacity keeps events from being dropped."
+        )
+
+
+def record_sweep(
     datasets: DataFrame, runs: Sequence[Run], to: Destination, spread_hot_keys: bool = True, warm_up: bool = True
 ) -> DataFrame:
-    """Run the cells one after another; return each one's labels, runtime, shuffle volume, spill and task times.
+    """Run the cells one after another, and return the event log of that time once it is known to be complete.
 
     The runs share an application, and cold executors would make the first ones look slow. With
     ``warm_up``, the first dataset's cells are therefore run once unrecorded, into a scratch folder.
-    A run's pass for the quarantine, if there is one, is part of its cost.
     """
     spark = datasets.sparkSession
     if warm_up:
@@ -58,4 +100,52 @@ def measure_sweep(
     log_folder = scratch_folder(spark, "events")
     with recorded_events(spark, log_folder):
         run_sweep(datasets, runs, to, spread_hot_keys=spread_hot_keys)
-    return tagged_run_report(read_event_log(spark, log_folder))
+    log = materialize(read_event_log(spark, log_folder))
+    require_complete_log(log)
+    return log
+
+
+def measure_sweep(
+    datasets: DataFrame, runs: Sequence[Run], to: Destination, spread_hot_keys: bool = True, warm_up: bool = True
+) -> DataFrame:
+    """Each run of :func:`record_sweep` with its labels, runtime, shuffle volume, spill and task times."""
+    return tagged_run_report(record_sweep(datasets, runs, to, spread_hot_keys, warm_up))
+
+
+def measure_skew(datasets: DataFrame, sorts: Sequence[Run], to: Destination) -> DataFrame:
+    """Measure each dataset's 'plain' sort and its 'untreated' and 'treated' skewed sorts, unrounded.
+
+    ``top_key_lines`` is the least that the largest task of an untreated sort can receive, and ``penalty`` is
+    the runtime over that of the plain sort. A run that had no lines to sort gives no row.
+    """
+
+    def variant(run: Run) -> str:
+        return "plain" if run.workload == "sort" else "untreated" if run.untreated else "treated"
+
+    cells = literal_table(
+        datasets.sparkSession,
+        [(run.name, run.size_tag, variant(run), KEY_FIELDS[run.workload]) for run in sorts],
+        "name STRING, dataset STRING, variant STRING, field STRING",
+    )
+    costs = materialize(
+        cells.join(tagged_run_totals(record_sweep(datasets, sorts, to)), "name")
+        .join(_key_counts(datasets, {KEY_FIELDS["sort"], KEY_FIELDS["sort-skew"]}), ["dataset", "field"])
+        .withColumn("runtime_sec", (F.col("end_ms") - F.col("start_ms")) / 1000)
+    )
+    plain = costs.where(F.col("variant") == "plain").select("dataset", F.col("runtime_sec").alias("plain_sec"))
+    return costs.join(plain, "dataset", "left").select(
+        *("dataset", "variant", "n_lines", "top_key_lines", "shuffled_records", "max_task_records"),
+        (F.col("max_task_records") / F.col("n_lines")).alias("max_task_share"),
+        "runtime_sec",
+        to_mib(F.col("write_bytes")).alias("shuffle_write_mb"),
+        to_mib(F.col("memory_spill_bytes")).alias("spill_memory_mb"),
+        to_mib(F.col("disk_spill_bytes")).alias("spill_disk_mb"),
+        F.try_divide("runtime_sec", "plain_sec").alias("penalty"),
+    )
+
+
+def _key_counts(datasets: DataFrame, fields: set[str]) -> DataFrame:
+    """Per dataset and ``field``: the lines that have an integer there, and those with the commonest one."""
+    keys = with_record_fields(datasets, *fields).unpivot("dataset", sorted(fields), "field", "key").dropna(subset="key")
+    per_key = keys.groupBy("dataset", "field", "key").count()
+    return per_key.groupBy("dataset", "field").agg(F.sum("count").alias("n_lines"), F.max("count").alias("top_key_lines"))

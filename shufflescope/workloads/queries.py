@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shufflescope.operators import aggregation, parsing
 from shufflescope.operators.layout import range_sort
+from shufflescope.session import shuffle_partitions
 from shufflescope.sources import text
 from shufflescope.sources.tables import dataset_files, line_files, load_table
 from shufflescope.workloads import jobs, layouts, measure, sweep
@@ -48,9 +49,17 @@ def workload_sweep(spark: SparkSession, data_dir: str, at_once: int = 6) -> Data
 
 
 def measure_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each workload on each dataset, and report runtime, shuffle volume and spill from their own event log."""
+    """Run each workload on each dataset, the skewed sort also untreated, and report their cost from their own log."""
     datasets, to = dataset_files(spark, data_dir), _scratch_destination(spark)
-    return measure.measure_sweep(text.read_datasets(spark, datasets), sweep.plan_runs(spark, datasets), to)
+    runs = sweep.with_untreated_sorts(sweep.plan_runs(spark, datasets), shuffle_partitions(spark))
+    return measure.measure_sweep(text.read_datasets(spark, datasets), runs, to)
+
+
+def measure_skew_penalty(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Sort each dataset by id and by the skewed key, untreated and treated, and measure what the skew costs."""
+    datasets, to = dataset_files(spark, data_dir), _scratch_destination(spark)
+    sorts = sweep.with_untreated_sorts(sweep.plan_runs(spark, datasets, workloads=["sort", "sort-skew"]), partitions)
+    return measure.measure_skew(text.read_datasets(spark, datasets), sorts, to)
 
 
 def balanced_range_sort(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:

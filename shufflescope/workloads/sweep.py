@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -13,7 +13,7 @@ from shufflescope.eventlog.events import RUN_PROPERTY
 from shufflescope.functions.fields import RECORD_FIELDS, formatted_key, int_field, stored_bytes
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS
 from shufflescope.operators.unions import union_all
-from shufflescope.session import run_concurrently
+from shufflescope.session import job_property, run_concurrently
 from shufflescope.sources.folders import partition_values
 from shufflescope.sources.literals import literal_table
 from shufflescope.sources.text import read_lines
@@ -25,19 +25,29 @@ DEFAULT_MANAGER = "sort"
 
 @dataclass(frozen=True)
 class Run:
-    """One cell of a sweep. The manager only labels the run; the session decides how it shuffles."""
+    """One cell of a sweep. The manager only labels the run; the session decides how it shuffles.
+
+    An ``untreated`` sort leaves each key to one task, and says so in its name. Without a number of
+    ``partitions``, adaptive execution chooses that of a sort.
+    """
 
     manager: str
     workload: str
     size_tag: str
+    untreated: bool = False
+    partitions: int | None = None
 
     @property
     def name(self) -> str:
-        return "-".join([RUN_PREFIX, self.manager, self.workload, self.size_tag])
+        return "-".join([RUN_PREFIX, *self._labels])
 
     @property
     def output_label(self) -> str:
-        return "_".join([self.manager, self.workload, self.size_tag])
+        return "_".join(self._labels)
+
+    @property
+    def _labels(self) -> list[str]:
+        return [self.manager, f"{self.workload}-untreated" if self.untreated else self.workload, self.size_tag]
 
     @property
     def folder(self) -> str:
@@ -53,16 +63,21 @@ def plan_runs(
     return [Run(manager, workload, tag) for tag in tags for workload in workloads]
 
 
+def with_untreated_sorts(runs: Sequence[Run], partitions: int) -> list[Run]:
+    """The runs with an untreated twin after each skewed sort, and all sorts in the same number of partitions."""
+    return [
+        replace(run, untreated=untreated, partitions=partitions)
+        for run in runs
+        for untreated in ((False, True) if run.workload == "sort-skew" else (False,))
+    ]
+
+
 def run_benchmark(lines: DataFrame, run: Run, to: Destination, spread_hot_keys: bool = True) -> None:
     """Run one cell into its own folder below the destination's, and name the run on all its Spark jobs."""
     quarantine = to.quarantine and f"{to.quarantine}/{run.folder}"
     own_folders = Destination(f"{to.output}/{run.folder}", quarantine, to.overwrite)
-    context = lines.sparkSession.sparkContext
-    context.setLocalProperty(RUN_PROPERTY, run.name)
-    try:
-        run_record_workload(lines, run.workload, own_folders, spread_hot_keys)
-    finally:
-        context.setLocalProperty(RUN_PROPERTY, None)
+    with job_property(lines.sparkSession, RUN_PROPERTY, run.name):
+        run_record_workload(lines, run.workload, own_folders, spread_hot_keys and not run.untreated, run.partitions)
 
 
 def run_sweep(

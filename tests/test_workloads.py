@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shufflescope.datasets import generate
+from shufflescope.eventlog import events
 from shufflescope.operators.layout import sort_scan
 from shufflescope.operators.parsing import keyed_lines
 from shufflescope.session import session_settings
+from shufflescope.sources.event_files import read_event_log
 from shufflescope.sources.text import read_datasets, read_lines
 from shufflescope.workloads import jobs, layouts, measure, queries, sweep
 from shufflescope.workloads.jobs import Destination
-from tests.support.labs import field_of, lines_by_file, pair_of, stored_rows, write_text, written_lines
+from tests.support.labs import field_of, lines_by_file, numbered, pair_of, stored_rows, write_lab, write_text, written_lines
 from tests.support.results import rows_of
 
 # Text order and numeric order differ in both sort keys.
@@ -195,12 +197,60 @@ def test_measure_workloads_reports_every_run(spark, data_root):
     lab = str(data_root / "sf0.001")
     result = {(row.size_tag, row.workload): row for row in queries.measure_workloads(spark, lab).collect()}
     tags = {dataset for dataset, *_ in stored_rows(lab, "record_lines")}
-    assert result.keys() == {(tag, workload) for tag in tags for workload in jobs.KEY_FIELDS}
+    assert result.keys() == {(tag, workload) for tag in tags for workload in [*jobs.KEY_FIELDS, "sort-skew-untreated"]}
     for run in result.values():
+        assert run.quarantine_sec > 0
         assert run.runtime_sec >= run.longest_task_sec > 0 and run.task_ends >= 2
         assert run.shuffle_read_mb == run.shuffle_write_mb and run.spill_disk_mb == 0
     assert result["64m", "sort"].shuffle_write_mb > result["64m", "reduce"].shuffle_write_mb
     assert result["64m", "sort"].shuffle_write_mb > result["2m", "sort"].shuffle_write_mb
+    assert result["64m", "sort-skew-untreated"].max_task_share > 0.75 > 0.2 > result["64m", "sort-skew"].max_task_share
+
+
+def test_measure_skew_penalty_agrees_with_the_input(spark, stored_lab, tmp_path):
+    rows = [row for row in stored_rows(stored_lab, "record_lines") if row[0] == "64m"]
+    rows += numbered("no ids", ["x,1,+01", "x,1,1", "x,1,2"]) + numbered("no keys", ["x"])
+    result = {row[:2]: row for row in queries.measure_skew_penalty(spark, write_lab(tmp_path, record_lines=rows)).collect()}
+    skewed = ("untreated", "treated")
+    assert result.keys() == {("64m", "plain"), *((tag, variant) for tag in ("64m", "no ids") for variant in skewed)}
+    for (tag, variant), run in result.items():
+        keys = Counter(field_of(line, 2 if variant in skewed else 0) for dataset, _, line in rows if dataset == tag)
+        del keys[None]
+        assert (run.n_lines, run.shuffled_records, run.top_key_lines) == (keys.total(), keys.total(), max(keys.values()))
+        undivided = 1 if variant == "treated" else run.top_key_lines
+        assert undivided <= run.max_task_records <= 1.5 * run.n_lines / 8 + undivided
+        assert run.max_task_share == run.max_task_records / run.n_lines and run.runtime_sec * run.shuffle_write_mb > 0
+        assert run.penalty == (run.runtime_sec / result[tag, "plain"].runtime_sec if tag == "64m" else None)
+
+
+def test_a_lost_event_fails_the_measurement(spark, tmp_path):
+    write_text(tmp_path / "ladder" / "dataset=2m" / "data.csv", RECORDS)
+    datasets, run = read_datasets(spark, str(tmp_path / "ladder")), sweep.Run("sort", "sort", "2m", partitions=2)
+    log = measure.record_sweep(datasets, [run], Destination(str(tmp_path / "out")), warm_up=False)
+    logged = sorted(events.decode_lines(log, "task_id").collect())
+
+    def first(kind):
+        return next(event.line_no for event in logged if event.kind == kind)
+
+    kinds = [events.JOB_START, events.JOB_END, events.STAGE_SUBMITTED, events.STAGE_COMPLETED, events.TASK_END]
+    last_task = max(event.task_id or 0 for event in logged)
+    for lost in [*([first(kind)] for kind in kinds), [event.line_no for event in logged if event.task_id == last_task]]:
+        with pytest.raises(RuntimeError, match="incomplete"):
+            measure.require_complete_log(log.where(~F.col("line_no").isin(lost)))
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_grouping_shuffles_every_pair_but_gives_no_task_the_hot_key(spark, tmp_path, adaptive):
+    count, key = 1_000_000, "IF(id % 5 = 0, id % 1000, 1)"
+    spark.range(count).selectExpr(f"concat({key}, ',', hash(id))").write.text(str(tmp_path / "pairs"))
+    (tmp_path / "log").mkdir()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        with measure.recorded_events(spark, str(tmp_path / "log")):
+            jobs.run_pair_workload(read_lines(spark, str(tmp_path / "pairs")), "group", Destination(f"{tmp_path}/out"))
+    tasks = events.task_ends(read_event_log(spark, str(tmp_path / "log")), "stage_id", "read_records").collect()
+    first_shuffle = min(task.stage_id for task in tasks if task.read_records)
+    assert sum(task.read_records for task in tasks if task.stage_id == first_shuffle) == count
+    assert max(task.read_records for task in tasks) <= count / 3
 
 
 def test_measurements_show_spill(spark, tmp_path):
@@ -219,3 +269,4 @@ def test_measurements_show_spill(spark, tmp_path):
 
 def test_measure_workloads_without_datasets(spark, empty_lab):
     assert queries.measure_workloads(spark, empty_lab).isEmpty()
+    assert queries.measure_skew_penalty(spark, empty_lab).isEmpty()
