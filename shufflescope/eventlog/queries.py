@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shufflescope.eventlog import events, hosts, runs, stage_graph, tables, tasks
+from shufflescope.eventlog import events, hosts, jobs, runs, stage_graph, tables, tasks
 from shufflescope.sources.tables import load_table
 from shufflescope.workspace import scratch_folder
 
@@ -86,5 +86,10 @@ def failed_stage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_graph.failure_impact(_log(spark, data_dir))
 
 
+def session_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the jobs of each application apart by their stage dependencies, and report what each one cost."""
+    return jobs.job_report(_log(spark, data_dir))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "event_log")

@@ -229,3 +229,38 @@ SELECT app_id, stage_id, failed_attempts, coalesce(u.n, 0) AS upstream_stages,
 FROM stages LEFT JOIN upstream u USING (app_id, stage_id) LEFT JOIN downstream d USING (app_id, stage_id)
 WHERE failed_attempts > 0
 """
+
+SESSION_JOB_REPORT_SQL = f"""
+WITH RECURSIVE {EVENTS},
+stage_events AS (
+    SELECT app_id, stage_id, kind, e -> '/Stage Info' AS info FROM events
+    WHERE kind IN ('SparkListenerStageSubmitted', 'SparkListenerStageCompleted', 'SparkListenerTaskEnd')
+      AND stage_id IS NOT NULL
+),
+stages AS (
+    SELECT app_id, stage_id,
+           bool_or(kind = 'SparkListenerStageCompleted' AND (info ->> '/Failure Reason') IS NULL) AS completed,
+           min((info ->> '/Submission Time')::BIGINT) AS submitted_ms,
+           max((info ->> '/Completion Time')::BIGINT) AS completed_ms
+    FROM stage_events GROUP BY ALL
+),
+links AS (
+    SELECT DISTINCT c.app_id, unnest([c.stage_id, c.parent]) AS here, unnest([c.parent, c.stage_id]) AS there
+    FROM (SELECT app_id, stage_id, unnest((info -> '/Parent IDs')::INT[]) AS parent FROM stage_events) c
+    JOIN stages p ON p.app_id = c.app_id AND p.stage_id = c.parent
+),
+reached(app_id, origin, stage_id) AS (
+    SELECT s.app_id, s.stage_id, s.stage_id
+    FROM stages s ANTI JOIN links l ON l.app_id = s.app_id AND l.here = s.stage_id AND l.there < l.here
+    UNION
+    SELECT r.app_id, r.origin, l.there
+    FROM reached r JOIN links l ON l.app_id = r.app_id AND l.here = r.stage_id AND l.there > r.origin
+),
+jobs AS (SELECT app_id, stage_id, min(origin) AS first_stage_id FROM reached GROUP BY ALL)
+SELECT app_id, first_stage_id, count(DISTINCT stage_id) AS n_stages, bool_and(completed) AS finished,
+       min(submitted_ms) AS start_ms, max(completed_ms) - min(submitted_ms) AS runtime_ms, count(line_no) AS task_ends,
+       coalesce(sum(read_bytes), 0)::BIGINT AS read_bytes, coalesce(sum(write_bytes), 0)::BIGINT AS write_bytes,
+       coalesce(sum(disk_spill_bytes), 0)::BIGINT AS disk_spill_bytes
+FROM stages JOIN jobs USING (app_id, stage_id) LEFT JOIN ends USING (app_id, stage_id)
+GROUP BY ALL
+"""
