@@ -53,7 +53,7 @@ def top_k(
     Both inputs are sparse rows ``(vec_id, terms, weights)`` of integers. Every candidate is scored, so scores
     may be zero or negative, and ties go to the smaller id. An absent term weighs 0, which also covers empty
     vectors and vectors of different lengths. Rows with a null anywhere or with unpaired terms take no part; of
-    rows that share an id, the least does. Other columns are ignored. Scores beyond 64 bits fail the job.
+    rows that share an id, the least does. Other columns are ignored. A best score beyond 64 bits fails the job.
     """
     if min(k, query_block, candidate_block) < 1:
         raise ValueError("k and the block sizes must be positive.")
@@ -108,10 +108,9 @@ def _invert(candidates: pa.Table, heaviest_query: float) -> tuple[Postings, type
     terms, places, weights = terms[order], owners_of(bounds)[order], weights[order]
     repeats = run_bounds(terms, places)
     largest = list_sums(np.abs(weights.astype(np.float64)), repeats, np.float64).max(initial=1) * heaviest_query
-    if largest >= 2.0**63:
-        raise OverflowError("The weights are too large for 64-bit scores; quantize with a smaller scale.")
-    score_type = np.int32 if largest < 2.0**31 else np.int64
-    terms, places, weights = terms[repeats[:-1]], places[repeats[:-1]], list_sums(weights, repeats).astype(score_type)
+    score_type = np.int32 if largest < 2.0**31 else np.int64 if largest < 2.0**62 else object
+    terms, places = terms[repeats[:-1]], places[repeats[:-1]]
+    weights = list_sums(weights.astype(score_type), repeats, score_type)
 
     postings: Postings = {}
     for start, end in pairwise(run_bounds(terms).tolist()):
@@ -141,7 +140,7 @@ def _block_winners(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[
                 scores[places] += weight * values
         best = _highest(scores, k + 1)
         best = best[ids[best] != query_id]
-        yield np.stack([np.full(len(best), query_id), ids[best], scores[best]])
+        yield np.stack([np.full(len(best), query_id), ids[best], scores[best].astype(np.int64)])
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:

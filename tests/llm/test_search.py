@@ -13,7 +13,8 @@ from tests.support.results import assert_matches_sql, physical_plan
 
 
 def sparse(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, "vec_id BIGINT, terms ARRAY<BIGINT>, weights ARRAY<BIGINT>"))
+    schema = "vec_id BIGINT, terms ARRAY<BIGINT>, weights ARRAY<BIGINT>"
+    return with_clashing_columns(literal_table(spark, rows, schema))
 
 
 def top_k_in_python(some, candidates, k):
@@ -55,5 +56,6 @@ def test_the_query_matches_sql_on_stored_odd_and_empty_tables(spark, stored_lab,
 
 def test_scores_never_wrap_around(spark):
     vectors = sparse(spark, [(1, [0], [2**32]), (2, [0], [2**32])])
-    with pytest.raises(Exception, match="too large for 64-bit scores"):
+    assert search.top_k(vectors.limit(1), sparse(spark, [(1, [0], [2**32]), (3, [0], [1])]), 1).first().score == 2**32
+    with pytest.raises(Exception, match="OverflowError"):
         search.top_k(vectors, vectors, 1).collect()
