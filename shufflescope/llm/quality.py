@@ -134,7 +134,7 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _fit_scorer(sample: DataFrame, labellers: Sequence[Labeller], label_model: LabelModel) -> np.ndarray:
-    """Fit one regression per shard and average them (Mann et al., "Efficient Large-Scale Distributed Training", 2009)."""
+    """Fit one regression per shard and average their weights, which takes a single pass over the sample."""
     shards = map_batches(sample, partial(_fit_shards, labellers, label_model), "texts BIGINT, weights ARRAY<DOUBLE>")
     fitted = shards.toArrow()
     texts, weights = fitted["texts"].to_numpy(), pc.list_flatten(fitted["weights"]).to_numpy()

@@ -70,7 +70,8 @@ def test_overlaps_match_brute_force(spark, family):
 def test_the_query_matches_brute_force(spark, data_root):
     lab = str(data_root / "sf0.001")
     docs = [row[:2] for row in stored_rows(lab, "documents")]
-    report, expected = queries.benchmark_contamination(spark, lab), spans_by_brute_force(docs, stored_rows(lab, "benchmark"))
+    report = queries.benchmark_contamination(spark, lab)
+    expected = spans_by_brute_force(docs, stored_rows(lab, "benchmark"))
     assert expected and spans_of(report) == expected and report.count() == len(docs)
 
 

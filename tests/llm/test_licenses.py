@@ -60,14 +60,15 @@ def test_matches_equal_brute_force(spark, threshold):
 
 def test_each_notice_is_closest_to_its_own_licence_wherever_it_stands(spark):
     cases = [(template, before) for template in TEMPLATES for before in range(100, 130)]
-    docs = [(number, f"{'word ' * before}{notice.text} {'word ' * 70}") for number, (notice, before) in enumerate(cases)]
-    found = sorted(scan_licenses(documents(spark, docs)).collect())
+    texts = [f"{'word ' * before}{notice.text} {'word ' * 70}" for notice, before in cases]
+    found = sorted(scan_licenses(documents(spark, list(enumerate(texts)))).collect())
     assert [{match.label for match in row.matches if match.closest} for row in found] == [{t.label} for t, _ in cases]
 
 
 def test_the_query_counts_phrases_like_plain_python(spark, stored_lab):
     result = sorted(queries.license_findings(spark, stored_lab).collect())
-    assert [row[:6] for row in result] == sorted(phrase_summary(*row[:2]) for row in stored_rows(stored_lab, "documents"))
+    expected = sorted(phrase_summary(*row[:2]) for row in stored_rows(stored_lab, "documents"))
+    assert [row[:6] for row in result] == expected
     assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in result)
     assert all(0 <= row.score <= 1 for row in result) and any(row.labels != row.base_labels for row in result)
 

@@ -47,9 +47,11 @@ def assert_is_a_packing(rows, lengths, max_length, token_budget):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 4) | st.integers(1, 10**12), min_size=1, max_size=10), st.data())
-def test_boundaries_are_optimal(histogram, data):
-    n_buckets = data.draw(st.integers(1, 6))
+@given(
+    histogram=st.dictionaries(st.integers(1, 40), st.integers(1, 4) | st.integers(1, 10**12), min_size=1, max_size=10),
+    n_buckets=st.integers(1, 6),
+)
+def test_boundaries_are_optimal(histogram, n_buckets):
     boundaries = optimal_boundaries(histogram, n_buckets)
     assert boundaries == sorted(set(boundaries)) and len(boundaries) <= n_buckets
     assert padding(histogram, boundaries) == least_padding(histogram, n_buckets)

@@ -13,7 +13,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     # Junk, copies and a leak, all made up for the test.
     junk = {doc_id: "### ".join(prose(doc_id).split()) for doc_id in range(100, 112)} | {112: None, 113: ""}
     planted = {200: prose(1), 300: prose(2).replace("\n", " "), 400: f"{prose(400)} {question}"}
-    rows = [(doc_id, text, None, "made-up", text and len(text) or 0) for doc_id, text in (clean | junk | planted).items()]
+    rows = [(doc_id, text, None, "made-up", len(text or "")) for doc_id, text in (clean | junk | planted).items()]
     lab = write_corpus(tmp_path, documents=[*rows, rows[5], (None, prose(500), *[None] * 3)], benchmark=[(1, question)])
 
     docs = with_clashing_columns(load_corpus_table(spark, lab, "documents"))

@@ -90,7 +90,7 @@ def test_the_query_matches_brute_force(spark, stored_lab):
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     long = prose(1, 3000)
-    rows = [(5, long), (3, long.upper().replace("É", "é").replace("Ö", "ö") + " end"), (9, None), (8, ""), (None, "x")]
+    rows = [(5, long), (3, long.replace("a", "A") + " end"), (9, None), (8, ""), (None, "x")]
     docs = documents(spark, [*rows, (7, prose(2)), (7, prose(2))])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
