@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shufflescope.sources.literals import literal_table
-from shufflescope.workspace import materialize
+from shufflescope.workspace import materialize, release
 
 # The direct system has this many rows and columns at most: 8 MB.
 MAX_DIRECT_ITEMS = 1_000
@@ -115,11 +115,13 @@ def _solve_iteratively(links: DataFrame) -> DataFrame:
         return items.agg(F.sum(residual * mean_residual), F.max(F.abs(mean_residual))).first()
 
     start = _deviations_by_item(links, "mean").withColumnRenamed("image", "residual")
-    items = materialize(start.withColumns({"item_effect": F.lit(0.0), "direction": mean_residual}))
+    items = stored = materialize(start.withColumns({"item_effect": F.lit(0.0), "direction": mean_residual}))
     norm, largest = progress(items)
     while largest > _TOLERANCE:
         images = _deviations_by_item(links.join(items.select("item", direction), "item"), "direction")
         items = materialize(items.join(images.drop("n"), "item"))
+        release(stored)
+        stored = items
         step = norm / items.agg(F.sum(direction * image)).first()[0]
         items = items.withColumns(
             {"item_effect": F.col("item_effect") + step * direction, "residual": residual - step * image}
@@ -147,4 +149,5 @@ def _item_components(links: DataFrame) -> DataFrame:
         updated = materialize(of_item.join(shortcuts, "nearby").select("item", "component"))
         if updated.join(labels, ["item", "component"], "left_anti").isEmpty():
             return updated
+        release(labels)
         labels = updated
