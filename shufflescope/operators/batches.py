@@ -23,13 +23,17 @@ def arrow_schema(schema: StructType | str) -> pa.Schema:
 def map_batches(
     frame: DataFrame, process: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Call ``process`` with the batches of each task. It yields the result in pieces, as arrays by column name."""
+    """Call ``process`` with the batches of each task.
+
+    It yields the result in pieces, as arrays by column name. A column that a piece lacks is null there.
+    """
     ship_library(frame.sparkSession)
     declared = arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in process(batches):
-            yield from pa.Table.from_pydict(columns, declared).to_batches()
+            absent = dict.fromkeys(declared.names, pa.nulls(len(next(iter(columns.values())))))
+            yield from pa.Table.from_pydict({**absent, **columns}, declared).to_batches()
 
     # Plans and task metrics show the step under this name.
     run.__name__ = getattr(process, "func", process).__name__
