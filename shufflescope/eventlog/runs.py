@@ -63,7 +63,8 @@ def tagged_run_totals(log: DataFrame) -> DataFrame:
     """
     job_kinds, counters = [events.JOB_START, events.JOB_END], ["run_ms", *VOLUME_COUNTERS]
     fields = ["run_name", "quarantine", "job_id", "job_time_ms", "stage_id", "attempt_id", "reason", "read_records"]
-    logged = materialize(events.read_events(log, [events.TASK_END, events.STAGE_SUBMITTED, *job_kinds], *fields, *counters))
+    kinds = [events.TASK_END, events.STAGE_SUBMITTED, *job_kinds]
+    logged = materialize(events.read_events(log, kinds, *fields, *counters))
     run_key, is_job, is_work = ["app_id", "name"], F.col("kind").isin(job_kinds), F.col("is_work")
     # Only a job's start and a stage's submission carry the properties; grouping hands them to their other events.
     tags = F.max("run_name").alias("name"), F.max("quarantine").isNull().alias("is_work")

@@ -66,7 +66,7 @@ class RunEncoder:
         return cls(typical_logs, Pipeline(stages=stages).fit(examples))
 
     def encode(self, runs: DataFrame) -> DataFrame:
-        """Add sparse ``features``. Every workload has its own curve in the records per core, and its own manager effects.
+        """Add sparse ``features``. Every workload has its own curve and its own manager effects.
 
         Labels that training never saw have only the terms that all runs share.
         """

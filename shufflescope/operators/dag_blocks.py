@@ -52,7 +52,7 @@ def reach(list_members: bool, rows: Sequence) -> Iterator[tuple]:
     """
     above = {row.node: 1 << place for place, row in enumerate(rows)}
     below = dict(above)
-    edges = [(place, row.node, parent) for place, row in enumerate(rows) for parent in row.sources if parent is not None]
+    edges = [(place, row.node, parent) for place, row in enumerate(rows) for parent in row.sources]
     inner = [(child, parent) for _, child, parent in edges if parent in above]
     for child, parent in inner:
         above[child] |= above[parent]
@@ -66,7 +66,7 @@ def reach(list_members: bool, rows: Sequence) -> Iterator[tuple]:
 
     ids, weights = np.array(list(above)), np.array([row.weight for row in rows])
     portals = np.flatnonzero([row.is_portal for row in rows])
-    leaving = sorted((parent, place) for place, _, parent in edges if parent not in above)
+    leaving = sorted((parent, place) for place, _, parent in edges if parent is not None and parent not in above)
     to_parent, from_place = np.array(leaving, dtype=int).reshape(-1, 2).T
     outer_parents, first_edges = np.unique(to_parent, return_index=True)
     for (origin, upwards), bits in reached.items():

@@ -61,8 +61,9 @@ def reach_totals(nodes: DataFrame, is_origin: Column) -> DataFrame:
     """
     blocks = _Blocks(_with_links(nodes), min(max_group_rows(nodes.sparkSession), _MAX_SEARCH_BLOCK))
     origins = blocks.nodes.where(is_origin)
-    both_ways, copy = F.explode(F.array(F.lit(True), F.lit(False))), floor_div(F.col("block"), _BLOCKS_PER_COPY)
-    starts = origins.select(*_BLOCK, "node", F.col("node").alias("origin"), both_ways.alias("upwards"), copy.alias("copy"))
+    both_ways = F.explode(F.array(F.lit(True), F.lit(False))).alias("upwards")
+    copy = floor_div(F.col("block"), _BLOCKS_PER_COPY).alias("copy")
+    starts = origins.select(*_BLOCK, "node", F.col("node").alias("origin"), both_ways, copy)
 
     upwards = F.col("upwards")
     totals = (
@@ -150,7 +151,8 @@ def _paths_given(blocks: _Blocks, nodes: DataFrame, known_parents: DataFrame | N
     rows = nodes.select(*_BLOCK, "node", "weight", "sources", "gains", "steps")
     if known_parents is not None:
         rows = rows.unionByName(known_parents.select(*_BLOCK, "node", "path", "depth"), allowMissingColumns=True)
-    return blocks.solve(rows, dag_blocks.paths, "graph STRING, node INT, weight BIGINT, path BIGINT, via INT, depth INT")
+    schema = "graph STRING, node INT, weight BIGINT, path BIGINT, via INT, depth INT"
+    return blocks.solve(rows, dag_blocks.paths, schema)
 
 
 def _settled_portals(blocks: _Blocks, imports: DataFrame) -> DataFrame:
@@ -175,14 +177,15 @@ def _entries(blocks: _Blocks, starts: DataFrame) -> DataFrame:
     if blocks.crossings is None:
         return starts
     if skeleton := blocks.skeleton():
-        first_portals = materialize(_listed(_search(blocks, starts)).join(skeleton.nodes.select(*_BLOCK, "node"), _NODE))
+        exits = _listed(_search(blocks, starts))
+        first_portals = materialize(exits.join(skeleton.nodes.select(*_BLOCK, "node"), _NODE))
         reached = _listed(_search(skeleton, _entries(skeleton, first_portals), list_members=True))
         return materialize(starts.unionByName(_beyond(blocks, reached)))
 
     entries, frontier = starts, starts
     while True:
-        outdated = entries, frontier
-        frontier = materialize(_beyond(blocks, _listed(_search(blocks, frontier))).join(entries, starts.columns, "anti"))
+        outdated, arrivals = (entries, frontier), _beyond(blocks, _listed(_search(blocks, frontier)))
+        frontier = materialize(arrivals.join(entries, starts.columns, "anti"))
         if frontier.isEmpty():
             return entries
         entries = materialize(entries.unionByName(frontier))

@@ -68,7 +68,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_rolling_logs(lines: DataFrame, folder: str) -> None:
-    """Store ``(app_id, roll, codec, place, line)`` in a new folder, as rolling logs that a history server can replay."""
+    """Store ``(app_id, roll, codec, place, line)`` in a new folder, as rolling logs in Spark's own formats."""
     spark = lines.sparkSession
     if path_exists(spark, folder):
         raise FileExistsError(f"The output folder {folder} already exists.")

@@ -53,8 +53,8 @@ def require_complete_log(log: DataFrame) -> None:
 
     Other jobs of the application may reach into the log from before it began or beyond its end.
     """
-    fields = ["run_name", "job_id", "job_stage_ids", "stage_id", "attempt_id", "planned_tasks", "failure_reason", "reason"]
-    logged = materialize(events.decode_lines(log, *fields).drop("line"))
+    stage_fields = ["stage_id", "attempt_id", "planned_tasks", "failure_reason", "reason"]
+    logged = materialize(events.decode_lines(log, "run_name", "job_id", "job_stage_ids", *stage_fields).drop("line"))
     first_kind, first_job, first_stage = (
         logged.dropna(subset="run_name")
         .agg(F.min_by("kind", "line_no"), F.min("job_id"), F.min(F.array_min("job_stage_ids")))
@@ -147,5 +147,5 @@ def measure_skew(datasets: DataFrame, sorts: Sequence[Run], to: Destination) ->
 def _key_counts(datasets: DataFrame, fields: set[str]) -> DataFrame:
     """Per dataset and ``field``: the lines that have an integer there, and those with the commonest one."""
     keys = with_record_fields(datasets, *fields).unpivot("dataset", sorted(fields), "field", "key").dropna(subset="key")
-    per_key = keys.groupBy("dataset", "field", "key").count()
-    return per_key.groupBy("dataset", "field").agg(F.sum("count").alias("n_lines"), F.max("count").alias("top_key_lines"))
+    counts = keys.groupBy("dataset", "field", "key").count().groupBy("dataset", "field")
+    return counts.agg(F.sum("count").alias("n_lines"), F.max("count").alias("top_key_lines"))

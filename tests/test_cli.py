@@ -87,3 +87,11 @@ def test_pairs_in_batch_and_followed(run, tmp_path, capsys):
 def test_jobs_on_a_data_folder(run, awkward_lab, tmp_path, command, folders, expected):
     run(command, awkward_lab, *(tmp_path / folder for folder in folders))
     assert all(list(tmp_path.glob(f"{folder}/_SUCCESS")) for folder in expected)
+
+
+def test_loaded_logs_serve_as_the_event_log_table(run, tmp_path, capsys):
+    write_text(tmp_path / "logs" / "app-7", ['{"Event": "SparkListenerApplicationStart", "App Name": "nightly"}'])
+    run("load-logs", tmp_path / "logs", tmp_path / "lab" / "event_log.parquet", tmp_path / "report")
+    assert written_lines(tmp_path / "report")[-1] == "app-7,0,none,false,1,65,0,0,0"
+    run("query", "event_log_applications", tmp_path / "lab")
+    assert "nightly" in capsys.readouterr().out

@@ -146,7 +146,7 @@ def test_written_logs_are_read_back_exactly(spark, tmp_path):
         (app_id, roll, codec, place, line)
         for app_id, codec in zip(["a/../b c+%41", "é.zstd", "", "_events_3_x.inprogress"], SPARK_CODECS)
         for roll in (1, 12)
-        for place, line in enumerate(["﻿{}", "", " \x0b\x85字", " "])
+        for place, line in enumerate(["\ufeff{}", "", "\u2028\x0b\x85字", " "])
     ]
     lines = literal_table(spark, rows, "app_id STRING, roll INT, codec STRING, place BIGINT, line STRING")
     write_rolling_logs(lines, str(tmp_path / "new logs"))

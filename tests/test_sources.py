@@ -148,8 +148,9 @@ def test_cut_pages_and_empty_documents_are_reported(spark, tmp_path, caplog):
     # Damaged exports made up for the test.
     write_text(tmp_path / "applications/page-1.json", ['[{"id": "a"}]'])
     write_text(tmp_path / "applications/page-2.json", ['[{"id": "b"'])
-    for path in ("app_polls/7.json", "stage_lists/app_id=a%3Ab/list", "stage_details/app_id=a/stage_id=3/attempt_id=1/d"):
-        write_text(tmp_path / path, [])
+    write_text(tmp_path / "app_polls/7.json", [])
+    write_text(tmp_path / "stage_lists/app_id=a%3Ab/list", [])
+    write_text(tmp_path / "stage_details/app_id=a/stage_id=3/attempt_id=1/detail", [])
     assert rows_of(history.unreadable_documents(spark, str(tmp_path))) == [
         ("app_polls", "polls/7"),
         ("applications", "polls/2"),

@@ -8,6 +8,7 @@ import pytest
 from shufflescope.sources.tables import load_table
 from shufflescope.streaming import progress, sql, telemetry, totals
 from shufflescope.streaming.arrivals import arriving, backfill
+from shufflescope.streaming.launch import STATE_PARTITIONS
 from tests.support.labs import arrow_table, field_of, pair_of, stored_rows, write_lab, write_text
 from tests.support.results import assert_matches_sql
 
@@ -83,3 +84,12 @@ def test_a_running_stream_stores_only_the_keys_that_a_file_touches(spark, tmp_pa
 def test_a_backfill_arrives_in_several_batches(spark, awkward_lab, tmp_path):
     totals.pair_sums(backfill(spark, awkward_lab, "pair_lines"), str(tmp_path)).catch_up()
     assert len(list((tmp_path / "table").iterdir())) == 3
+
+
+def test_state_partitions_follow_the_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(STATE_PARTITIONS)
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    write_text(tmp_path / "inbox" / "first", ["1,5"])
+    totals.pair_sums(arriving(session, str(tmp_path / "inbox"), "pair_lines"), str(tmp_path / "live")).catch_up()
+    assert len(list(tmp_path.glob("live/checkpoints/table/state/0/[0-9]*"))) == 3

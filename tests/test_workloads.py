@@ -15,7 +15,16 @@ from shufflescope.sources.event_files import read_event_log
 from shufflescope.sources.text import read_datasets, read_lines
 from shufflescope.workloads import jobs, layouts, measure, queries, sweep
 from shufflescope.workloads.jobs import Destination
-from tests.support.labs import field_of, lines_by_file, numbered, pair_of, stored_rows, write_lab, write_text, written_lines
+from tests.support.labs import (
+    field_of,
+    lines_by_file,
+    numbered,
+    pair_of,
+    stored_rows,
+    write_lab,
+    write_text,
+    written_lines,
+)
 from tests.support.results import rows_of
 
 # Text order and numeric order differ in both sort keys.
@@ -210,13 +219,14 @@ def test_measure_workloads_reports_every_run(spark, data_root):
 def test_measure_skew_penalty_agrees_with_the_input(spark, stored_lab, tmp_path):
     rows = [row for row in stored_rows(stored_lab, "record_lines") if row[0] == "64m"]
     rows += numbered("no ids", ["x,1,+01", "x,1,1", "x,1,2"]) + numbered("no keys", ["x"])
-    result = {row[:2]: row for row in queries.measure_skew_penalty(spark, write_lab(tmp_path, record_lines=rows)).collect()}
+    lab = write_lab(tmp_path, record_lines=rows)
+    result = {row[:2]: row for row in queries.measure_skew_penalty(spark, lab).collect()}
     skewed = ("untreated", "treated")
     assert result.keys() == {("64m", "plain"), *((tag, variant) for tag in ("64m", "no ids") for variant in skewed)}
     for (tag, variant), run in result.items():
         keys = Counter(field_of(line, 2 if variant in skewed else 0) for dataset, _, line in rows if dataset == tag)
         del keys[None]
-        assert (run.n_lines, run.shuffled_records, run.top_key_lines) == (keys.total(), keys.total(), max(keys.values()))
+        assert run.n_lines == run.shuffled_records == keys.total() and run.top_key_lines == max(keys.values())
         undivided = 1 if variant == "treated" else run.top_key_lines
         assert undivided <= run.max_task_records <= 1.5 * run.n_lines / 8 + undivided
         assert run.max_task_share == run.max_task_records / run.n_lines and run.runtime_sec * run.shuffle_write_mb > 0
