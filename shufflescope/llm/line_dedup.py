@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shufflescope.llm.chunks import map_text_chunks
 from shufflescope.llm.line_join import LineJoin
-from shufflescope.llm.line_sets import digest_rows
+from shufflescope.llm.line_sets import CENSUS, census_rows
+from shufflescope.llm.sketches import HashCounts
 from shufflescope.llm.tables import document_texts, unused_name, whole_text
+from shufflescope.operators.batches import map_batches
 from shufflescope.workspace import materialize, release
 
 DEFAULT_JOIN = LineJoin()
@@ -51,14 +52,9 @@ def remove_repeated_lines(docs: DataFrame, join: LineJoin = DEFAULT_JOIN) -> Dat
 
 def _removals(texts: DataFrame, join: LineJoin) -> DataFrame:
     """One row per text that loses lines. ``version`` tells apart different texts under one id."""
-    similar = join.later_matches(texts)
-    lines = materialize(
-        map_text_chunks(
-            texts.withColumn("version", F.xxhash64("text")),
-            digest_rows,
-            "doc_id BIGINT, version BIGINT, worded_lines INT, line_no INT, digest BIGINT",
-        )
-    )
+    census = materialize(map_batches(texts.withColumn("version", F.xxhash64("text")), census_rows, CENSUS))
+    lines, tallies = census.dropna(subset="digest"), census.select("page", "counts").dropna()
+    similar = join.later_matches(texts, HashCounts.of(tallies))
     place = F.struct("doc_id", "line_no")
     # Stored, so that adaptive execution can divide the lines of one very common set in the join below.
     repeated = materialize(
@@ -79,7 +75,7 @@ def _removals(texts: DataFrame, join: LineJoin) -> DataFrame:
             (F.size(numbers) == F.max("worded_lines")).alias("emptied"),
         )
     )
-    release(similar, lines, repeated)
+    release(census, similar, repeated)
     return removals
 
 

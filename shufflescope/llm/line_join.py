@@ -55,11 +55,14 @@ class LineJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
-    def later_matches(self, texts: DataFrame) -> DataFrame:
-        """The ``digest`` of each set whose first line in ``(doc_id, text)`` comes after that of a similar set."""
+    def later_matches(self, texts: DataFrame, counts: HashCounts) -> DataFrame:
+        """The ``digest`` of each set whose first line in ``(doc_id, text)`` comes after that of a similar set.
+
+        ``counts`` has the number of lines that hold each token.
+        """
         spark = texts.sparkSession
         with session_settings(spark, _DROP_FINISHED_SHUFFLES):
-            proposals = materialize(self._propose(self._postings(texts)))
+            proposals = materialize(self._propose(self._postings(texts, counts)))
         wanted = spark.sparkContext.broadcast(HashFilter.of(proposals, "place"))
         fetched = map_text_chunks(texts, partial(line_sets.token_rows, wanted), "digest BIGINT, tokens ARRAY<BIGINT>")
         sets = materialize(fetched.dropDuplicates(["digest"]))
@@ -81,8 +84,7 @@ class LineJoin:
         release(proposals, sets, probes, *matches)
         return result
 
-    def _postings(self, texts: DataFrame) -> DataFrame:
-        counts = HashCounts.of(texts, line_sets.word_hashes)
+    def _postings(self, texts: DataFrame, counts: HashCounts) -> DataFrame:
         shards = self._shards(texts, int(counts.slots.sum(dtype=np.int64)) * (1 - self._ratio))
         frequencies = texts.sparkSession.sparkContext.broadcast(counts)
         rows = partial(line_sets.posting_rows, frequencies, self._ratio, shards, self.shard_postings)

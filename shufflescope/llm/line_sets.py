@@ -14,10 +14,12 @@ from pyspark import Broadcast
 from shufflescope.llm.arrays import bounds_of, list_sums, mix, owners_of, run_bounds, sorted_distinct
 from shufflescope.llm.chunks import text_chunks
 from shufflescope.llm.prefix_filter import prefix_postings, prefix_sizes
-from shufflescope.llm.sketches import HashCounts, HashFilter
+from shufflescope.llm.sketches import COUNT_PAGES, HashCounts, HashFilter, Tally
 from shufflescope.llm.words import normalized_words
 from shufflescope.operators.batches import Batches, Columns
 
+CENSUS = f"doc_id BIGINT, version BIGINT, worded_lines INT, line_no INT, digest BIGINT, {COUNT_PAGES}"
+
 _POSTINGS_PER_FLUSH = 1 << 18
 _REMEMBERED_LINES = 1 << 18
 
@@ -72,29 +74,28 @@ class TokenSets:
         return list_sums(self.tokens, self.bounds, np.uint64).view(np.int64)
 
 
-def word_hashes(texts: pa.Array) -> np.ndarray:
-    """The token of every word of the texts."""
-    return normalized_words(texts).hashes()
-
-
 def place_hashes(doc_ids: np.ndarray, line_numbers: np.ndarray) -> np.ndarray:
     """An unsigned hash of where each line stands."""
     return mix(mix(doc_ids) + line_numbers.astype(np.uint64))
 
 
-def digest_rows(chunk: pa.RecordBatch) -> Columns:
-    """``(doc_id, version, worded_lines, line_no, digest)`` of the lines that have words."""
-    lines = Lines.of(chunk)
-    sets = TokenSets.of(lines.texts)
-    worded = sets.sizes > 0
-    rows = lines.rows[worded]
-    return {
-        "doc_id": lines.doc_ids[worded],
-        "version": chunk["version"].take(rows),
-        "worded_lines": np.bincount(rows)[rows],
-        "line_no": lines.numbers[worded],
-        "digest": sets.digests()[worded],
-    }
+def census_rows(batches: Batches) -> Iterator[Columns]:
+    """Two kinds of row from one scan: the digest of each line that has words, and pages of the lines per token."""
+    tally = Tally()
+    for chunk in text_chunks(batches):
+        lines = Lines.of(chunk)
+        sets = TokenSets.of(lines.texts)
+        tally.add(sets.tokens)
+        worded = sets.sizes > 0
+        rows = lines.rows[worded]
+        yield {
+            "doc_id": lines.doc_ids[worded],
+            "version": chunk["version"].take(rows),
+            "worded_lines": np.bincount(rows)[rows],
+            "line_no": lines.numbers[worded],
+            "digest": sets.digests()[worded],
+        }
+    yield tally.pages()
 
 
 def token_rows(wanted: Broadcast[HashFilter], chunk: pa.RecordBatch) -> Columns:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shufflescope.llm.arrays import joined_bytes, run_bounds
-from shufflescope.llm.chunks import text_chunks
 from shufflescope.operators.batches import Batches, Columns, map_batches
 
+COUNT_PAGES = "page INT, counts BINARY"
+
 _MIN_FILTER_WORD_BITS, _MAX_FILTER_WORD_BITS = 10, 22
 _BITS_PER_MEMBER = 4
 
@@ -53,6 +52,25 @@ class HashFilter:
         return places
 
 
+class Tally:
+    """One task's part of a :class:`HashCounts`."""
+
+    def __init__(self) -> None:
+        self._totals = np.zeros(1 << _SLOT_BITS, np.int64)
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Count unsigned hashes."""
+        np.add.at(self._totals, _slots_of(hashes), 1)
+
+    def pages(self) -> Columns:
+        """The counts that are not zero, as rows of ``COUNT_PAGES``."""
+        used = np.flatnonzero(self._totals > 0)
+        counts = np.rec.fromarrays([used, np.minimum(self._totals[used], _LARGEST_COUNT)], _SLOT_COUNT)
+        starts = run_bounds(used >> _PAGE_BITS)[:-1]
+        packed = [page.tobytes() for page in np.split(counts.view(np.ndarray), starts)[1:]]
+        return {"page": used[starts] >> _PAGE_BITS, "counts": packed}
+
+
 @dataclass(frozen=True)
 class HashCounts:
     """How often hashes occur in a corpus, in 16 MiB. Hashes with the same leading bits share one count."""
@@ -60,10 +78,9 @@ class HashCounts:
     slots: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -> HashCounts:
-        """Count what ``hashes_of`` finds in every ``text``. Tasks add up their own counts before the shuffle."""
-        parts = map_batches(texts.select("text"), partial(_count_slots, hashes_of), "page INT, counts BINARY")
-        pages = map_batches(parts.repartition("page"), _add_pages, "page INT, counts BINARY").toArrow()
+    def of(cls, tallies: DataFrame) -> HashCounts:
+        """Add up the pages of any number of tallies, each page in one task."""
+        pages = map_batches(tallies.repartition("page"), _add_pages, COUNT_PAGES).toArrow()
         slots = np.zeros((1 << _SLOT_BITS - _PAGE_BITS, 1 << _PAGE_BITS), np.uint32)
         counts = np.frombuffer(joined_bytes(pages["counts"]), "<u4")
         slots[pages["page"].to_numpy()] = counts.reshape(-1, slots.shape[1])
@@ -78,16 +95,6 @@ def _slots_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
 
 
-def _count_slots(hashes_of: Callable[[pa.Array], np.ndarray], batches: Batches) -> Iterator[Columns]:
-    totals = np.zeros(1 << _SLOT_BITS, np.int64)
-    for chunk in text_chunks(batches):
-        np.add.at(totals, _slots_of(hashes_of(chunk["text"])), 1)
-    used = np.flatnonzero(totals > 0)
-    counts = np.rec.fromarrays([used, np.minimum(totals[used], _LARGEST_COUNT)], _SLOT_COUNT).view(np.ndarray)
-    starts = run_bounds(used >> _PAGE_BITS)[:-1]
-    yield {"page": used[starts] >> _PAGE_BITS, "counts": [page.tobytes() for page in np.split(counts, starts)[1:]]}
-
-
 def _add_pages(batches: Batches) -> Iterator[Columns]:
     totals, pages = np.zeros(1 << _SLOT_BITS, np.int64), set()
     for batch in batches:

@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shufflescope.llm.line_sets import word_hashes
+from shufflescope.llm.line_sets import CENSUS, census_rows
 from shufflescope.llm.sketches import HashCounts, HashFilter
 from shufflescope.llm.tables import document_texts
 from shufflescope.llm.words import ALPHANUMERIC_LOWER, NON_BLANK_LOWER, normalized_words, split_words
+from shufflescope.operators.batches import map_batches
 from tests.llm.corpora import ascii_lower, documents, plain_words, prose
 
 
@@ -53,7 +54,8 @@ def test_a_filter_passes_all_members_and_few_others(spark):
 
 def test_counts_cover_all_tasks(spark):
     texts = [prose(number % 7) for number in range(40)]
-    counts = HashCounts.of(document_texts(documents(spark, list(enumerate(texts)))), word_hashes)
-    expected = Counter(word for text in texts for word in plain_words(text))
+    versions = document_texts(documents(spark, list(enumerate(texts)))).withColumn("version", F.xxhash64("text"))
+    counts = HashCounts.of(map_batches(versions, census_rows, CENSUS).select("page", "counts").dropna())
+    expected = Counter(word for text in texts for line in text.split("\n") for word in set(plain_words(line)))
     assert counts.slots.sum() == expected.total()
-    assert (counts.at_most(word_hashes(pa.array(list(expected)))) >= list(expected.values())).all()
+    assert (counts.at_most(normalized_words(pa.array(list(expected))).hashes()) >= list(expected.values())).all()
