@@ -129,12 +129,15 @@ class LineJoin:
         ratio, schema = self._ratio, arrow_schema(_PAIRS)
         is_probe = F.col("is_probe")
         both = probes.withColumn("is_probe", F.lit(True)).unionByName(partners.withColumn("is_probe", F.lit(False)))
-        block_rows = math.isqrt(self.shard_postings * self.reach)
+        longest = math.isqrt(self.shard_postings * self.reach)
+        # Few probes are cheap to copy, so their partners are dealt into shorter blocks.
+        partners_per_block = F.least(F.greatest(F.col("probes"), F.lit(self.reach // 2)), F.lit(longest))
         grids = materialize(
             both.groupBy("token")
             .agg(F.count_if(is_probe).alias("probes"), F.count_if(~is_probe).alias("partners"))
             .where(F.col("probes") > 0)
-            .withColumns({"rows": F.ceil(F.col("probes") / block_rows), "columns": F.ceil(F.col("partners") / block_rows)})
+            .withColumn("rows", F.ceil(F.col("probes") / longest))
+            .withColumn("columns", F.ceil(F.col("partners") / partners_per_block))
         )
         copies = grids.agg(F.sum(F.expr("probes * columns + partners * rows"))).first()[0] or 0
         own = _block(F.when(is_probe, F.col("rows")).otherwise(F.col("columns")))
