@@ -10,6 +10,7 @@ from typing import BinaryIO, NamedTuple
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
 _HOST_AND_PATH = re.compile(r"[a-z]+://(?:[^/?#]*@)?(?:www\.)?([^/?#]*)/?([^#]*)")
+_METADATA_MARKS = (b"!", b"@")
 
 
 class Record(NamedTuple):
@@ -58,11 +59,13 @@ def format_index_line(url: str, timestamp: str, **fields: object) -> str:
     """A CDXJ line. It begins with the URL's host reversed, so that sorting brings a site's pages together."""
     parts = _HOST_AND_PATH.match(url.lower())
     key = f"{','.join(reversed(parts[1].split('.')))})/{parts[2]}" if parts else url
+    if key.encode().startswith(_METADATA_MARKS):
+        key = f"%{ord(key[0]):02X}{key[1:]}"
     return f"{key} {timestamp} {json.dumps({'url': url, **fields})}\n"
 
 
 def parse_index_line(line: bytes) -> dict | None:
     """The fields of a CDXJ line; ``None`` for a blank line or one with metadata."""
-    if not line.strip() or line.startswith((b"!", b"@")):
+    if not line.strip() or line.startswith(_METADATA_MARKS):
         return None
     return json.loads(line.split(b" ", 2)[-1])

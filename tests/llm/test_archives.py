@@ -29,6 +29,8 @@ ODD_PAGES = [
     (3, "http://a.example/", "x" * 999),
     (4, "http://c.example/ü", None),
     (-6, "not a url", ""),
+    (10, "@looks-like-metadata", "a"),
+    (11, "http://!too/", "b"),
     (7, "http://c.example/nested", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nPK\x05\x06\x00"),
     (8, "http://c.example/long", random.Random(1).randbytes(3_000_000).hex()),
 ]
