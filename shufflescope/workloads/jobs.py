@@ -75,11 +75,13 @@ def sort_records(
     """
     accepted = _screen(with_record_fields(lines, *fields), fields, to)
     sort = sort_scan if spread_hot_keys else range_sort
-    ordered = sort(accepted.select("line", *fields), fields, partitions=partitions or _partitions_for(lines))
+    ordered = sort(accepted.select("line", *fields), fields, partitions=_partitions_for(lines, partitions))
     write_lines(ordered, to.output, to.overwrite)
 
 
-def _partitions_for(lines: DataFrame) -> int | None:
+def _partitions_for(lines: DataFrame, wanted: int | None) -> int | None:
+    if wanted:
+        return min(wanted, _MAX_SORT_PARTITIONS)
     # A sort shuffles all it reads, so an input that outgrows the session's setting keeps its own number of splits.
     splits = lines.rdd.getNumPartitions()
     configured = shuffle_partitions(lines.sparkSession)

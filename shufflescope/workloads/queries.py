@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shufflescope.operators import aggregation, parsing
 from shufflescope.operators.layout import range_sort
-from shufflescope.session import shuffle_partitions
 from shufflescope.sources import text
 from shufflescope.sources.tables import dataset_files, line_files, load_table
 from shufflescope.workloads import jobs, layouts, measure, sweep
@@ -48,11 +47,13 @@ def workload_sweep(spark: SparkSession, data_dir: str, at_once: int = 6) -> Data
     return sweep.account_for_outputs(spark, runs, to)
 
 
-def measure_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_workloads(spark: SparkSession, data_dir: str, min_partitions: int = 8) -> DataFrame:
     """Run each workload on each dataset, the skewed sort also untreated, and report their cost from their own log."""
     datasets, to = dataset_files(spark, data_dir), _scratch_destination(spark)
-    runs = sweep.with_untreated_sorts(sweep.plan_runs(spark, datasets), shuffle_partitions(spark))
-    return measure.measure_sweep(text.read_datasets(spark, datasets), runs, to)
+    lines = text.read_datasets(spark, datasets)
+    # Left to itself, adaptive execution would sort a small dataset in one task, where no skew can show.
+    partitions = max(min_partitions, lines.rdd.getNumPartitions())
+    return measure.measure_sweep(lines, sweep.with_untreated_sorts(sweep.plan_runs(spark, datasets), partitions), to)
 
 
 def measure_skew_penalty(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
