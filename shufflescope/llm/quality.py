@@ -92,8 +92,11 @@ def train_quality_model(
         .toArrow()
     )
     votes = pc.list_flatten(patterns["votes"]).to_numpy().reshape(-1, len(labellers))
-    label_model = LabelModel.fit(votes, patterns["texts"].to_numpy())
-    return QualityModel(label_model, _fit_scorer(_sample(texts, sample_size), labellers, label_model))
+    counts = patterns["texts"].to_numpy()
+    label_model = LabelModel.fit(votes, counts)
+    worded = max(int(counts.sum()), 1)
+    limit = min(sample_size, worded)
+    return QualityModel(label_model, _fit_scorer(_draw(texts, limit / worded), limit, labellers, label_model))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -126,25 +129,28 @@ def _count_votes(labellers: Sequence[Labeller], chunk: pa.RecordBatch) -> Column
     return {"votes": votes.tolist(), "texts": texts}
 
 
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """The texts with the ``size`` lowest lots, each once, in random shards. Only their lots pass through one task."""
-    last, count = texts.select("lot").distinct().orderBy("lot").limit(size).agg(F.max("lot"), F.count("*")).first()
-    drawn = texts.where(F.col("lot") <= F.lit(last)).repartition(count // _DOCUMENTS_PER_TASK + 1, "lot")
-    return drawn.dropDuplicates(["lot"]).sortWithinPartitions("lot").select("text")
+def _draw(texts: DataFrame, share: float) -> DataFrame:
+    """About that share of the texts, each once, by their lots."""
+    return texts.where(F.shiftrightunsigned("lot", 11) < share * 2**53).dropDuplicates(["lot"])
 
 
-def _fit_scorer(sample: DataFrame, labellers: Sequence[Labeller], label_model: LabelModel) -> np.ndarray:
-    """Fit one regression per shard and average their weights, which takes a single pass over the sample."""
-    shards = map_batches(sample, partial(_fit_shards, labellers, label_model), "texts BIGINT, weights ARRAY<DOUBLE>")
-    fitted = shards.toArrow()
+def _fit_scorer(drawn: DataFrame, limit: int, labellers: Sequence[Labeller], label_model: LabelModel) -> np.ndarray:
+    """Fit one regression per random shard of up to ``limit`` texts in all, and average their weights."""
+    tasks = -(-limit // _DOCUMENTS_PER_TASK)
+    shards = drawn.repartition(tasks, "lot").sortWithinPartitions("lot").select("text")
+    fit = partial(_fit_shards, labellers, label_model, limit // tasks)
+    fitted = map_batches(shards, fit, "texts BIGINT, weights ARRAY<DOUBLE>").toArrow()
     texts, weights = fitted["texts"].to_numpy(), pc.list_flatten(fitted["weights"]).to_numpy()
     return texts @ weights.reshape(-1, 1 << FEATURE_BITS) / max(texts.sum(), 1)
 
 
-def _fit_shards(labellers: Sequence[Labeller], label_model: LabelModel, batches: Batches) -> Iterator[Columns]:
+def _fit_shards(
+    labellers: Sequence[Labeller], label_model: LabelModel, room: int, batches: Batches
+) -> Iterator[Columns]:
     examples = Examples(FEATURE_BITS)
     for chunk in text_chunks(batches):
-        signals = TextSignals(chunk["text"].filter(pc.match_substring_regex(chunk["text"], r"[^ \t-\r]")))
+        worded = chunk["text"].filter(pc.match_substring_regex(chunk["text"], r"[^ \t-\r]"))[:room]
+        signals, room = TextSignals(worded), room - len(worded)
         examples.add(*signals.features(), label_model.posterior(cast_votes(signals, labellers)))
         if examples.entries >= _ENTRIES_PER_SHARD:
             yield {"texts": [examples.count], "weights": [examples.fit()]}

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shufflescope.llm import quality, queries
@@ -71,6 +72,11 @@ def test_odd_rows_each_get_a_score(spark, model):
     assert [row.doc_id for row in found if row.keep] == [4, None, 5, 5]
 
 
+def test_a_task_trains_on_no_more_texts_than_it_has_room_for(model):
+    batches = [pa.record_batch({"text": ["", prose(seed), prose(seed + 1)]}) for seed in range(0, 8, 2)]
+    assert [shard["texts"] for shard in quality._fit_shards(quality.LABELLERS, model.label_model, 3, batches)] == [[3]]
+
+
 def test_a_corpus_without_junk_is_left_alone(spark):
     docs = documents(spark, [row[:2] for row in labelled_texts(range(100), junk_share=0)] + [(-1, "Yes.")])
     assert quality.drop_low_quality(docs, quality.train_quality_model(docs)).count() == 101
