@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shufflescope.history import documents
 from shufflescope.history.applications import first_attempt
 from shufflescope.sources.keyed_table import KeyedTable
-from shufflescope.sources.output import append_new_rows
 from shufflescope.streaming.launch import start_stream
 
 _ATTEMPT_FIELDS = ["start_time", "end_time", "completed"]
@@ -17,6 +16,7 @@ _ATTEMPT_FIELDS = ["start_time", "end_time", "completed"]
 # Where a row came from. The greatest wins: latest fetch, then highest poll, then first on its page.
 _RECENCY = "STRUCT<fetched_at: TIMESTAMP_LTZ, poll_id: BIGINT, priority: INT>"
 _SCHEMA = f"app_id STRING, name STRING, start_time STRING, end_time STRING, completed BOOLEAN, recency {_RECENCY}"
+_POLL_SCHEMA = "poll_id BIGINT, fetched_at TIMESTAMP_LTZ"
 
 
 class ApplicationTable:
@@ -25,7 +25,7 @@ class ApplicationTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._rows = KeyedTable(spark, f"{folder}/rows", _SCHEMA, ["app_id"])
-        self._unreadable = f"{folder}/unreadable_polls"
+        self._unreadable = KeyedTable(spark, f"{folder}/unreadable_polls", _POLL_SCHEMA, ["poll_id"])
         self._checkpoint = f"{folder}/checkpoint"
 
     def start_from(self, applications: DataFrame) -> None:
@@ -37,7 +37,7 @@ class ApplicationTable:
     def merge(self, polls: DataFrame) -> None:
         """Apply a batch of polls, writing only rows that are newer than the stored ones."""
         pages = documents.decode_polls(polls)
-        append_new_rows(documents.unreadable(pages), self._unreadable, ["poll_id"])
+        self._unreadable.upsert(documents.unreadable(pages))
 
         recency = F.struct("fetched_at", "poll_id", (-F.col("position")).alias("priority"))
         change = F.struct("name", *_ATTEMPT_FIELDS, recency.alias("recency"))
@@ -62,4 +62,4 @@ class ApplicationTable:
 
     def unreadable_polls(self) -> DataFrame:
         """The merged polls whose page could not be read."""
-        return self._spark.read.schema("poll_id BIGINT, fetched_at TIMESTAMP_LTZ").parquet(self._unreadable)
+        return self._unreadable.read()

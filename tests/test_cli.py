@@ -79,7 +79,7 @@ def test_pairs_in_batch_and_followed(run, tmp_path, capsys):
         ("log-report", ["out"], ["out/runtime", "out/shuffle", "out/spill"]),
         ("repair", ["out"], ["out/runtime_runs", "out/shuffle_runs", "out/spill_runs"]),
         ("load-tasks", ["tasks", "bad"], ["tasks", "bad"]),
-        ("merge-polls", ["out"], ["out/rows/*1-changes-*", "out/unreadable_polls"]),
+        ("merge-polls", ["out"], ["out/rows/*1-changes-*", "out/unreadable_polls/*-changes-*"]),
         ("merge-runs", ["out"], ["out/*-changes-*"]),
         ("list-results", ["results", "out"], ["out"]),
     ],
