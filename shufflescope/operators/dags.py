@@ -10,8 +10,8 @@ more than ``spark.shufflescope.maxGroupRows``, and a task solves a block in memo
 one block takes one pass, however far apart its ids are.
 
 The portals of a larger graph are its nodes with a child in a later block. Each block is condensed to
-its portals, and that skeleton is solved first, in the same way. It is at most half as large, so the
-passes grow with the logarithm of the blocks. Only a graph in which most nodes are portals has no such
+its portals, and that skeleton is solved first, in the same way. It is at least a quarter smaller, so the
+passes grow with the logarithm of the blocks. Only a graph in which nearly all nodes are portals has no such
 skeleton; there the edges between blocks are followed pass by pass, until nothing changes.
 """
 
@@ -117,10 +117,10 @@ class _Blocks:
             self.nodes = self.nodes.join(large_graphs, "graph", "anti").unionByName(self.divided)
 
     def skeleton(self) -> _Blocks | None:
-        """The divided graphs condensed to their portals, or ``None`` if that would not halve them."""
+        """The divided graphs condensed to their portals, or ``None`` if that would not save a quarter of the nodes."""
         schema = "graph STRING, node INT, weight BIGINT, sources ARRAY<INT>, gains ARRAY<BIGINT>, steps ARRAY<INT>"
         condensed = materialize(self.solve(self.divided, dag_blocks.condense, schema))
-        return _Blocks(condensed, self.size) if 2 * condensed.count() <= self._divided_count else None
+        return _Blocks(condensed, self.size) if 4 * condensed.count() <= 3 * self._divided_count else None
 
     def solve(self, rows: DataFrame, solver: Callable, schema: str, keys: Sequence[str] = tuple(_BLOCK)) -> DataFrame:
         """Apply ``solver`` to each block's rows in node order. Most blocks are tiny, so many share an Arrow batch."""

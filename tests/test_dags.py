@@ -27,7 +27,7 @@ def random_graphs():
 def wide_graph():
     """Most parents lie in an earlier block, so that no skeleton is much smaller than the graph."""
     chance = random.Random(4)
-    return [("wide", node, [node - 16, node - chance.randint(1, 20)], chance.randint(0, 3)) for node in range(60)]
+    return [("wide", node, [node - 16, node - chance.randint(1, 20)], chance.randint(0, 3)) for node in range(80)]
 
 
 def deep_graph():
