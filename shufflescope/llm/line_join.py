@@ -31,8 +31,7 @@ from shufflescope.workspace import materialize, release
 _PROPOSALS = "token INT, digest BIGINT, place BIGINT, partner BIGINT, postings BINARY"
 _PAIRS = "digest BIGINT, partner BIGINT"
 _SHARDS_PER_PARTITION = 4
-# The postings are by far the largest shuffle. Spark may drop its files as soon as the result is stored.
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_POSTING_PARTITIONS_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,12 @@ class LineJoin:
         ``counts`` has the number of lines that hold each token.
         """
         spark = texts.sparkSession
-        with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+        # The postings outweigh the texts. Their shuffle gets more partitions, and its files go once it is read.
+        for_postings = {
+            "spark.sql.shuffle.partitions": str(_POSTING_PARTITIONS_FACTOR * shuffle_partitions(spark)),
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        }
+        with session_settings(spark, for_postings):
             proposals = materialize(self._propose(self._postings(texts, counts)))
         wanted = spark.sparkContext.broadcast(HashFilter.of(proposals, "place"))
         fetched = map_text_chunks(texts, partial(line_sets.token_rows, wanted), "digest BIGINT, tokens ARRAY<BIGINT>")
