@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from shufflescope.llm.arrays import bounds_of, list_sums, mix, owners_of, run_bounds, sorted_distinct
+from shufflescope.llm.arrays import bounds_of, list_sums, mix, owners_of, run_bounds, run_starts
 from shufflescope.llm.chunks import text_chunks
 from shufflescope.llm.prefix_filter import prefix_postings, prefix_sizes
 from shufflescope.llm.sketches import COUNT_PAGES, HashCounts, HashFilter, Tally
@@ -51,18 +51,13 @@ class TokenSets:
 
     @classmethod
     def of(cls, lines: pa.Array, frequencies: HashCounts | None = None) -> TokenSets:
-        """With ``frequencies``, each set runs from its rarest token to its commonest, with ties by hash."""
+        """With ``frequencies``, each set runs from its rarest token to its commonest, with near ties by hash."""
         words = normalized_words(lines)
-        encoded = pa.array(words.hashes()).dictionary_encode()
-        vocabulary, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        if frequencies is not None:
-            order = np.argsort(vocabulary)
-            order = order[np.argsort(frequencies.at_most(vocabulary[order]), kind="stable")]
-            ranks = np.empty_like(order)
-            ranks[order] = np.arange(len(order))
-            vocabulary, codes = vocabulary[order], ranks[codes]
-        members = sorted_distinct(owners_of(words.bounds) << 32 | codes)
-        return cls(vocabulary[members & 0xFFFFFFFF], np.searchsorted(members, np.arange(len(lines) + 1) << 32))
+        hashes, owners = words.hashes(), owners_of(words.bounds)
+        levels = np.zeros(len(hashes), np.uint8) if frequencies is None else _levels(frequencies.at_most(hashes))
+        ordered = _in_line_order(hashes, levels, owners, words.bounds)
+        firsts = np.flatnonzero(run_starts(owners, ordered))
+        return cls(ordered[firsts], np.searchsorted(firsts, words.bounds))
 
     @property
     def sizes(self) -> np.ndarray:
@@ -133,6 +128,30 @@ def posting_rows(
         yield _packed(waiting)
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Counts on a scale of four steps per doubling. It is read off a float's bits, so all machines agree on it."""
+    bits = (counts.astype(np.float32) + 1).view(np.uint32)
+    return ((bits - np.float32(1).view(np.uint32)) >> 21).astype(np.uint8)
+
+
+def _in_line_order(hashes: np.ndarray, levels: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The hashes by line, level and hash.
+
+    Sorting plain integers is many times faster than sorting by three keys. So line, level, the leading bits of
+    the hash and the word's place are packed into one, unless those bits fail to tell a line's hashes apart.
+    """
+    place_bits = int(np.diff(bounds).max(initial=0)).bit_length()
+    hash_bits = 55 - len(bounds).bit_length() - place_bits
+    if hash_bits > 0:
+        line_starts = bounds[owners]
+        keys = (owners << 8 | levels) << hash_bits | (hashes >> 64 - hash_bits).view(np.int64)
+        keys = np.sort(keys << place_bits | np.arange(len(hashes)) - line_starts)
+        ordered = hashes[line_starts + (keys & (1 << place_bits) - 1)]
+        if not (run_starts(ordered) & ~run_starts(keys >> place_bits)).any():
+            return ordered
+    return hashes[np.lexsort((hashes, levels, owners))]
+
+
 def _is_earliest_so_far(lines: Lines, digests: np.ndarray, earliest: dict[int, tuple[int, int]]) -> np.ndarray:
     """False for lines of which this task has seen an earlier copy, so that boilerplate is not shuffled."""
     if len(earliest) > _REMEMBERED_LINES:

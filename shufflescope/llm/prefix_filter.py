@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from shufflescope.llm.arrays import expand_ranges, expand_ranges_in_pieces, run_bounds, run_starts
+from shufflescope.llm.arrays import expand_ranges, expand_ranges_in_pieces, run_bounds
 
 POSTING = np.dtype(
     [
@@ -55,9 +55,14 @@ def prefix_postings(tokens: np.ndarray, bounds: np.ndarray, prefixes: np.ndarray
 def posting_lists(postings: np.ndarray) -> np.ndarray:
     """The postings by token and size. Of lines with the same set of tokens, only the earliest stays."""
     identity = postings["digest"] + postings["position"]
-    keys = _keys(postings, postings["size"])
-    order = np.lexsort((postings["line_no"], postings["doc_id"], identity, keys))
-    return postings.take(order[run_starts(keys[order], identity[order])])
+    order = np.argsort(identity)
+    bounds = run_bounds(identity[order])
+    # Most lines have no copy here, so only the others are sorted by their place.
+    copied = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
+    copies = order[copied]
+    order[copied] = copies[np.lexsort((postings["line_no"][copies], postings["doc_id"][copies], identity[copies]))]
+    earliest = order[bounds[:-1]]
+    return postings.take(earliest[np.argsort(_keys(postings, postings["size"])[earliest])])
 
 
 def nearest_earlier(lists: np.ndarray, threshold: Fraction, reach: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,8 +22,8 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column in which null is empty, and bytes that are not UTF-8 are replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    """A text column in which null is empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def document_texts(docs: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def token_count(spark: SparkSession, vocabulary: str | None = None) -> Column:
     kind, content = path.suffix, spark.sparkContext.broadcast(path.read_bytes())
 
     def count_tokens(texts: pa.Array) -> np.ndarray:
-        return np.fromiter(map(_counter(kind, content.value), texts.to_pylist()), np.int64, len(texts))
+        decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+        return np.fromiter(map(_counter(kind, content.value), decoded), np.int64, len(texts))
 
     return text_measure(spark, count_tokens, "BIGINT")
 

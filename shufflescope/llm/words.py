@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
@@ -23,7 +26,6 @@ NON_BLANK = _blanking(b"\t\n\v\f\r")
 NON_BLANK_LOWER = NON_BLANK.lower()
 ALPHANUMERIC_LOWER = _blanking(bytes(code for code in range(128) if not chr(code).isalnum())).lower()
 
-_OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
@@ -44,7 +46,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of every word, the same in every process."""
-        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        eight_bytes = _eight_bytes_from_each(self.data)
         lengths = self.ends - self.starts
         hashes = mix((eight_bytes[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + _spread(lengths))
         longer = np.flatnonzero(lengths > 8)
@@ -59,18 +61,52 @@ class Words:
 
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     """The words of non-null texts, as the runs of bytes that ``alphabet`` does not turn into spaces."""
-    encoded = texts.cast(pa.large_binary())
-    # The padding lets a word be read eight bytes at a time.
-    data = b" ".join([b"", *encoded.to_numpy(zero_copy_only=False), b" " * 8]).translate(alphabet)
-    in_word = np.frombuffer(data, np.uint8) != SPACE
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, ends = edges[0::2] + 1, edges[1::2] + 1
-    return Words(data, starts, ends, np.searchsorted(starts, bounds_of(pc.binary_length(encoded).to_numpy() + 1)))
+    return _words_in(_joined(texts).translate(alphabet), texts)
 
 
 def normalized_words(texts: pa.Array) -> Words:
     """The lower-cased runs of letters and digits of any script. Case, spacing and punctuation do not count."""
-    return split_words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " ")), ALPHANUMERIC_LOWER)
+    return _words_in(_fold_beyond_ascii(_joined(texts).translate(ALPHANUMERIC_LOWER)), texts)
+
+
+def _joined(texts: pa.Array) -> bytes:
+    # The padding lets a word be read eight bytes at a time.
+    return b" ".join([b"", *texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b" " * 8])
+
+
+def _eight_bytes_from_each(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+
+def _words_in(data: bytes, texts: pa.Array) -> Words:
+    in_word = np.frombuffer(data, np.uint8) != SPACE
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, ends = edges[0::2] + 1, edges[1::2] + 1
+    return Words(data, starts, ends, np.searchsorted(starts, bounds_of(pc.binary_length(texts).to_numpy() + 1)))
+
+
+def _fold_beyond_ascii(data: bytes) -> bytes:
+    """Lower-case the letters beyond ASCII and blank the separators, looking at each distinct character once."""
+    folded = np.frombuffer(data, np.uint8).copy()
+    starts = np.flatnonzero(folded >= 0xC0)
+    widths = 2 + (folded[starts] >= 0xE0) + (folded[starts] >= 0xF0)
+    numbers, characters = pd.factorize(_eight_bytes_from_each(data)[starts] & _FIRST_BYTES[widths])
+    flips = np.array([_folding_flips(character) for character in characters.tolist()], "<u4")[numbers]
+    changed = np.flatnonzero(flips > 0)
+    for byte, bits in enumerate(flips[changed].view(np.uint8).reshape(-1, 4).T):
+        folded[starts[changed] + byte] ^= bits
+    return folded.tobytes()
+
+
+@lru_cache(maxsize=1 << 16)
+def _folding_flips(encoded: int) -> int:
+    """The bits of a character's UTF-8 that folding changes; none if it is not valid or would change its length."""
+    raw = encoded.to_bytes(4, "little").rstrip(b"\0")
+    character = raw.decode(errors="ignore")
+    if character.encode() != raw:
+        return 0
+    folded = character.lower().encode() if unicodedata.category(character)[0] in "LMN" else b" " * len(raw)
+    return encoded ^ int.from_bytes(folded, "little") if len(folded) == len(raw) else 0
 
 
 def _spread(lengths: np.ndarray) -> np.ndarray:

@@ -3,11 +3,15 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shufflescope.llm import queries
 from shufflescope.llm.line_dedup import remove_repeated_lines
 from shufflescope.llm.line_join import LineJoin
+from shufflescope.llm.line_sets import TokenSets
+from shufflescope.llm.sketches import HashCounts
 from tests.llm.corpora import documents, made_up_words, plain_words
 from tests.support.labs import stored_rows
 
@@ -55,6 +59,15 @@ def test_removals_match_brute_force_however_the_work_is_divided(spark, join):
     assert any(row.near_copies for row in result) == (join.threshold < 1)
 
 
+@pytest.mark.parametrize("blank_lines", [0, 500_000])
+def test_tokens_run_from_rare_to_common_also_where_sort_keys_have_few_bits_left(blank_lines):
+    counts = HashCounts(np.random.default_rng(1).choice(np.array([0, 1, 9, 2**32 - 1], np.uint32), 1 << 22))
+    line = " ".join(f"w{number % 3000}" for number in range(70_000))
+    tokens = TokenSets.of(pa.array([""] * blank_lines + [line]), counts).tokens
+    order = list(zip(counts.at_most(tokens).tolist(), tokens.tolist()))
+    assert len(order) == 3000 and order == sorted(set(order))
+
+
 def test_the_query_matches_brute_force(spark, data_root):
     lab = str(data_root / "sf0.001")
     expected = cleaned_by_brute_force(row[:2] for row in stored_rows(lab, "documents"))

@@ -1,6 +1,7 @@
 """Word splitting, hashing and the fixed-size sketches."""
 
 import re
+import unicodedata
 from collections import Counter
 from itertools import pairwise
 
@@ -10,9 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shufflescope.llm.licenses import scan_licenses
+from shufflescope.llm.line_dedup import remove_repeated_lines
 from shufflescope.llm.line_sets import CENSUS, census_rows
+from shufflescope.llm.quality import score_quality, train_quality_model
 from shufflescope.llm.sketches import HashCounts, HashFilter
 from shufflescope.llm.tables import document_texts
+from shufflescope.llm.token_counts import with_token_counts
 from shufflescope.llm.words import ALPHANUMERIC_LOWER, NON_BLANK_LOWER, normalized_words, split_words
 from shufflescope.operators.batches import map_batches
 from tests.llm.corpora import ascii_lower, documents, plain_words, prose
@@ -37,6 +42,25 @@ def test_normalized_words_ignore_case_and_punctuation_of_any_script():
     assert spelled(normalized_words(pa.array(texts))) == [["école"] * 3, [], ["привет", "мир"]]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text(max_size=12), max_size=5))
+def test_normalized_words_match_plain_python(texts):
+    def folded(character):
+        lower = character.lower() if len(character.lower().encode()) == len(character.encode()) else character
+        return lower if unicodedata.category(character)[0] in "LMN" else " "
+
+    assert spelled(normalized_words(pa.array(texts, pa.string()))) == ["".join(map(folded, t)).split() for t in texts]
+
+
+def test_text_that_is_not_utf_8_fails_no_operator(spark):
+    # Corrupted bytes, made up for the test.
+    docs = spark.range(2).selectExpr("id AS doc_id", "string(x'6F6E6520FFC320E282200A74776F20F0') AS text")
+    assert [row.n_words for row in scan_licenses(docs).collect()] == [5, 5]
+    assert sorted(remove_repeated_lines(docs).select("doc_id", "emptied").collect()) == [(0, False), (1, True)]
+    assert with_token_counts(docs).where("n_tokens > 4").count() == 2
+    assert score_quality(docs, train_quality_model(docs)).where("quality_score > 0").count() == 2
+
+
 def test_every_byte_of_a_word_counts_and_its_neighbours_do_not():
     words = {"a" * place + odd + "a" * rest for place in range(40) for rest in range(40) for odd in "ab\x00"}
     alone, followed = (split_words(pa.array([w + end for w in words]), NON_BLANK_LOWER).hashes() for end in ("", " z"))
