@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shufflescope.llm.arrays import joined_bytes, mix, owners_of
 from shufflescope.llm.chunks import text_chunks
 from shufflescope.llm.sketches import HashFilter
-from shufflescope.llm.tables import document_texts, filter_by_id, whole_text
+from shufflescope.llm.tables import document_texts, whole_text, without_ids
 from shufflescope.llm.words import normalized_words
 from shufflescope.operators.batches import Batches, Columns, map_batches
 from shufflescope.workspace import materialize
@@ -93,18 +93,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
         partial(_verify_hits, family),
         "doc_id BIGINT, item_id BIGINT, first_word BIGINT, last_word BIGINT",
     )
-    return verified.groupBy("doc_id", "item_id").agg(
-        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
-    )
+    return verified.groupBy("doc_id", "item_id").agg(*_whole_span())
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = DEFAULT_SEEDS) -> DataFrame:
     """``(doc_id, contaminated, n_items, first_word, last_word)`` once for every id; the span is null if it is clean."""
-    found = (
-        benchmark_overlaps(docs, benchmark, family)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("items"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
-    )
+    overlaps = benchmark_overlaps(docs, benchmark, family)
+    found = overlaps.groupBy("doc_id").agg(F.count("*").alias("items"), *_whole_span())
     return (
         document_texts(docs)
         .select("doc_id")
@@ -123,7 +118,11 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, family: SeedFami
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = DEFAULT_SEEDS) -> DataFrame:
     """The documents without any overlap, with all their columns. Rows that share an id stay or go together."""
     contaminated = materialize(benchmark_overlaps(docs, benchmark, family).select("doc_id").distinct())
-    return filter_by_id(docs, contaminated, keep=False)
+    return without_ids(docs, contaminated)
+
+
+def _whole_span() -> list[Column]:
+    return [F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")]
 
 
 class _SpacedTexts:

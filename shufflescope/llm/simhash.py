@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from shufflescope.llm import golay
 from shufflescope.llm.arrays import bounds_of, expand_ranges, expand_ranges_in_pieces, mix, run_bounds
 from shufflescope.llm.chunks import map_text_chunks
-from shufflescope.llm.tables import document_texts, filter_by_id
+from shufflescope.llm.tables import document_texts, without_ids
 from shufflescope.llm.words import NON_BLANK_LOWER, SPACE, split_words
 from shufflescope.operators.batches import Batches, Columns, map_batches, tables_of
 from shufflescope.operators.components import connected_components, merge_roots
@@ -92,9 +92,15 @@ def drop_near_duplicates(
     Rows that repeat both id and text stay once, and rows without an id go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = materialize(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count())
-    kept = filter_by_id(docs, firsts, keep=True)
-    return kept if firsts.where(F.col("count") > 1).isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    first_rows = F.col("first_rows")
+    # Only the exceptions are stored. Where they are few, Spark broadcasts them and no text is shuffled.
+    exceptions = materialize(
+        groups.groupBy("doc_id")
+        .agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("first_rows"))
+        .where(first_rows != 1)
+    )
+    kept = without_ids(docs, exceptions.where(first_rows == 0))
+    return kept if exceptions.where(first_rows > 1).isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def fingerprint_groups(members: DataFrame, max_distance: int, block_rows: int) -> DataFrame:

@@ -37,9 +37,9 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
-    """The rows of ``docs`` that have an id which is (or, without ``keep``, is not) in ``ids``; columns unchanged."""
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have an id, and not one of ``ids``, with their columns unchanged."""
     listed = unused_name()
     return docs.where(F.col("doc_id").isNotNull()).join(
-        ids.select(F.col("doc_id").alias(listed)), F.col("doc_id") == F.col(listed), "semi" if keep else "anti"
+        ids.select(F.col("doc_id").alias(listed)), F.col("doc_id") == F.col(listed), "anti"
     )
