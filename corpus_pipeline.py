@@ -26,7 +26,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out repeated lines and correct ``n_chars``. Documents that lose all their words, or have no id, go."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # Inside a struct, no column of the documents can clash with those that the operator adds.
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     n_chars = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.where(~F.col("emptied")).select(row.alias("row")).select("row.*")
