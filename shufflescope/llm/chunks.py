@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,18 @@ from pyspark.sql.types import StructType
 from shufflescope.llm.arrays import budget_slices
 from shufflescope.llm.tables import whole_text
 from shufflescope.operators.batches import Batches, Columns, arrow_schema, map_batches
+from shufflescope.session import session_settings
 from shufflescope.workspace import ship_library
 
 _CHUNK_BYTES = 1 << 20
 _BYTES_PER_ROW = 256
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs that work through texts chunk by chunk: larger Arrow batches would only wait in memory."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _CHUNK_BYTES)})
+
+
 def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The rows of the batches, in chunks sized by their ``text`` column."""
     for batch in batches:

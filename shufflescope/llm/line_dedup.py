@@ -10,19 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shufflescope.llm.chunks import small_batches
 from shufflescope.llm.line_join import LineJoin
 from shufflescope.llm.line_sets import CENSUS, census_rows
 from shufflescope.llm.sketches import HashCounts
 from shufflescope.llm.tables import document_texts, unused_name, whole_text
 from shufflescope.operators.batches import map_batches
-from shufflescope.session import session_settings
 from shufflescope.workspace import materialize, release
 
 DEFAULT_JOIN = LineJoin()
 
-# Tasks work through a megabyte of text at a time, so larger batches would only wait in the executor's memory.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
 
 def remove_repeated_lines(docs: DataFrame, join: LineJoin = DEFAULT_JOIN) -> DataFrame:
     """The documents with their repeated lines taken out of ``text``, and three more columns.
@@ -36,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, join: LineJoin = DEFAULT_JOIN) -> Dat
     lines. Rows without an id are left out.
     """
     found = unused_name()
-    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+    with small_batches(docs.sparkSession):
         removals = _removals(document_texts(docs), join).select(F.struct("*").alias(found))
     removal = F.col(found)
     is_same_text = (F.col("doc_id") == removal["doc_id"]) & (F.xxhash64(whole_text()) == removal["version"])

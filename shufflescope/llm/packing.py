@@ -8,19 +8,68 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shufflescope.llm.arrays import bounds_of
+from shufflescope.llm.chunks import map_text_chunks, small_batches
+from shufflescope.llm.tables import document_texts
+from shufflescope.llm.tokenizer import Encoder
+from shufflescope.operators.batches import Columns
 from shufflescope.session import max_group_rows
 from shufflescope.workspace import materialize
 
 _MIN_SLICE_BITS = 8
+# The version is a hash of the text. It tells apart different texts under one id.
+_TEXT_KEYS = ["doc_id", "version"]
+
+
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, **layout: int) -> DataFrame:
+    """The rows of :func:`pack_batches`, to which ``layout`` is passed on, with each sequence's ``input_ids``.
+
+    A document's pieces together are its whole encoded text; a null or empty text has one row without tokens.
+    Repeated rows count once, different texts under one id are all packed, rows without an id are left out, and
+    other columns are ignored. Texts are smaller than their tokens, so they cross the one wide shuffle and are
+    encoded a second time behind it.
+    """
+    encoder = Encoder(docs.sparkSession, vocabulary)
+    texts = document_texts(docs).withColumn("version", F.xxhash64("text"))
+    lengths = map_text_chunks(texts, partial(_length_rows, encoder), "doc_id BIGINT, version BIGINT, n_tokens BIGINT")
+    with small_batches(docs.sparkSession):
+        placed = pack_batches(lengths, keys=_TEXT_KEYS, **layout)
+    sequence = placed.drop("version").schema.toNullable()
+    # A sequence begins with its id and piece, so sorting puts a document's pieces in the order of its tokens.
+    pieces = F.sort_array(F.collect_list(F.struct(*sequence.names))).alias("sequences")
+    by_text = materialize(placed.groupBy(_TEXT_KEYS).agg(pieces))
+    joined = texts.repartition(*_TEXT_KEYS).dropDuplicates(_TEXT_KEYS).join(by_text, _TEXT_KEYS)
+    schema = f"{sequence.toDDL()}, input_ids ARRAY<INT>"
+    return map_text_chunks(joined.select("text", "sequences"), partial(_sequence_rows, encoder), schema)
+
+
+def padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
+    """``(batch_id, doc_ids, lengths, input_ids)``: the rows of :func:`pack_documents` as one rectangle per batch.
+
+    The arrays are in slot order, and each sequence is padded at its end. The token budget bounds a row. Documents
+    without tokens are in no batch.
+    """
+    padded = F.concat("input_ids", F.array_repeat(F.lit(pad_id), F.col("padding").cast("int"))).alias("input_ids")
+    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded))).alias("slots")
+    batches = sequences.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(slots)
+    return batches.selectExpr("batch_id", "slots.doc_id AS doc_ids", "slots.n_tokens AS lengths", "slots.input_ids")
 
 
 def pack_batches(
-    lengths: DataFrame, max_length: int = 8192, n_buckets: int = 16, token_budget: int = 131_072, seed: int = 0
+    lengths: DataFrame,
+    max_length: int = 8192,
+    n_buckets: int = 16,
+    token_budget: int = 131_072,
+    seed: int = 0,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Place every token of the documents ``(doc_id, n_tokens)`` in a batch; one row per sequence.
 
@@ -32,11 +81,12 @@ def pack_batches(
 
     A bucket is filled in a pseudo-random order that depends on ``seed`` and not on the partitioning, which
     also settles ties. A document with a null length or no tokens gets one row without bucket or batch.
-    Repeated rows count once, rows without an id are left out, and other columns are ignored.
+    Repeated rows count once, rows without an id are left out, and other columns are ignored. ``keys`` may name
+    other columns to identify a document by.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("At least one bucket is needed, and a sequence of max_length must fit the token budget.")
-    sequences = _cut_into_sequences(lengths, max_length)
+    sequences = _cut_into_sequences(lengths, keys, max_length)
     filled = sequences.where(F.col("n_tokens") > 0)
     histogram = dict(filled.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, n_buckets)
@@ -53,7 +103,7 @@ def pack_batches(
 
     bucketed = filled.withColumn("bucket", F.size(F.filter(boundary_list, lambda limit: limit < F.col("n_tokens"))))
     boundary, capacity = F.get(boundary_list, "bucket"), F.get(capacity_list, "bucket")
-    packed = _with_place_in_bucket(bucketed, max(sizes, default=0), seed).select(
+    packed = _with_place_in_bucket(bucketed, keys, max(sizes, default=0), seed).select(
         *sequences.columns,
         "bucket",
         boundary.alias("padded_length"),
@@ -110,25 +160,36 @@ def _allow_another_bucket(
     return best, splits
 
 
-def _cut_into_sequences(lengths: DataFrame, max_length: int) -> DataFrame:
+def _length_rows(encoder: Encoder, chunk: pa.RecordBatch) -> Columns:
+    return {key: chunk[key] for key in _TEXT_KEYS} | {"n_tokens": encoder.lengths(chunk["text"])}
+
+
+def _sequence_rows(encoder: Encoder, chunk: pa.RecordBatch) -> Columns:
+    sequences = pa.RecordBatch.from_struct_array(chunk["sequences"].flatten())
+    tokens = np.concatenate([np.array(ids, np.int32) for ids in encoder.encode(chunk["text"])])
+    input_ids = pa.ListArray.from_arrays(bounds_of(sequences["n_tokens"].to_numpy()).astype(np.int32), tokens)
+    return dict(zip(sequences.column_names, sequences.columns), input_ids=input_ids)
+
+
+def _cut_into_sequences(lengths: DataFrame, keys: Sequence[str], max_length: int) -> DataFrame:
     length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
-    documents = materialize(lengths.where(F.col("doc_id").isNotNull()).select("doc_id", length).distinct())
+    documents = materialize(lengths.select(*keys, length).dropna().distinct())
     last_piece = F.expr(f"greatest(length - 1, 0) div {max_length}")
     start = F.col("piece") * max_length
     return documents.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
-        "doc_id",
+        *keys,
         "piece",
         start.alias("token_start"),
         F.least(F.col("length") - start, F.lit(max_length)).alias("n_tokens"),
     )
 
 
-def _with_place_in_bucket(sequences: DataFrame, largest_bucket: int, seed: int) -> DataFrame:
+def _with_place_in_bucket(sequences: DataFrame, keys: Sequence[str], largest_bucket: int, seed: int) -> DataFrame:
     """Number each bucket's sequences from 0. A task orders one range of hashes and is told how many come before."""
     slice_bits = max((largest_bucket // max_group_rows(sequences.sparkSession)).bit_length(), _MIN_SLICE_BITS)
-    order = F.xxhash64("doc_id", "piece", F.lit(seed))
+    order = F.xxhash64(*keys, "piece", F.lit(seed))
     sliced = sequences.withColumn("slice", F.shiftright(order, 64 - slice_bits))
     up_to_here = F.sum("count").over(Window.partitionBy("bucket").orderBy("slice"))
     offsets = sliced.groupBy("bucket", "slice").count().withColumn("before", up_to_here - F.col("count"))
-    in_slice = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy(order, "doc_id", "piece", "n_tokens"))
+    in_slice = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy(order, *keys, "piece", "n_tokens"))
     return sliced.join(offsets, ["bucket", "slice"]).withColumn("place", F.col("before") + in_slice - 1)

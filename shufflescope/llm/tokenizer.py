@@ -1,11 +1,12 @@
-"""Encoded lengths under a published vocabulary: tiktoken ranks, a tokenizers file or a SentencePiece model."""
+"""Encode texts under a published vocabulary: tiktoken ranks, a tokenizers file or a SentencePiece model."""
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,27 +25,37 @@ _PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$
 _END_OF_LONG_BLANKS = regex.compile(r"(?=\p{White_Space}\P{White_Space})(?<=\p{White_Space}{1000})")
 _LONG_TEXT_CHARS = 200_000
 
-Counter = Callable[[str], int]
+Encode = Callable[[str], list[int]]
 
 
-def token_count(spark: SparkSession, vocabulary: str | None = None) -> Column:
-    """The number of tokens in the whole ``text`` column; 0 for null. Special tokens count as ordinary text.
+class Encoder:
+    """A vocabulary that tasks can encode with. Special tokens count as ordinary text.
 
     ``vocabulary`` is a file that the application can open, by default ``DEFAULT_VOCABULARY`` in the folder
     named by ``TOKENIZER_DIR``. It is broadcast, so the executors need no copy.
     """
-    path = Path(vocabulary) if vocabulary else _default_vocabulary()
-    if path.suffix not in _LOADERS:
-        raise ValueError(f"A vocabulary file ends in one of {', '.join(_LOADERS)}: {path}")
-    if path.stat().st_size > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"Too large for a vocabulary: {path}")
-    kind, content = path.suffix, spark.sparkContext.broadcast(path.read_bytes())
-
-    def count_tokens(texts: pa.Array) -> np.ndarray:
+
+    def __init__(self, spark: SparkSession, vocabulary: str | None = None) -> None:
+        path = Path(vocabulary) if vocabulary else _default_vocabulary()
+        if path.suffix not in _LOADERS:
+            raise ValueError(f"A vocabulary file ends in one of {', '.join(_LOADERS)}: {path}")
+        if path.stat().st_size > MAX_VOCABULARY_BYTES:
+            raise ValueError(f"Too large for a vocabulary: {path}")
+        self._kind, self._content = path.suffix, spark.sparkContext.broadcast(path.read_bytes())
+
+    def encode(self, texts: pa.Array) -> Iterator[list[int]]:
+        """The token ids of each of some non-null texts."""
         decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
-        return np.fromiter(map(_counter(kind, content.value), decoded), np.int64, len(texts))
+        return map(_loaded(self._kind, self._content.value), decoded)
 
-    return text_measure(spark, count_tokens, "BIGINT")
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        return np.fromiter(map(len, self.encode(texts)), np.int64, len(texts))
+
+
+def token_count(spark: SparkSession, vocabulary: str | None = None) -> Column:
+    """The number of tokens that an :class:`Encoder` makes of the whole ``text`` column; 0 for null."""
+    return text_measure(spark, Encoder(spark, vocabulary).lengths, "BIGINT")
 
 
 def _default_vocabulary() -> Path:
@@ -54,38 +65,38 @@ def _default_vocabulary() -> Path:
 
 
 @lru_cache(maxsize=1)
-def _counter(kind: str, content: bytes) -> Counter:
+def _loaded(kind: str, content: bytes) -> Encode:
     return _LOADERS[kind](content)
 
 
-def _load_ranks(content: bytes) -> Counter:
+def _load_ranks(content: bytes) -> Encode:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encode = tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def count(text: str) -> int:
-        parts = _END_OF_LONG_BLANKS.split(text) if len(text) > _LONG_TEXT_CHARS else [text]
-        return sum(len(encode(part)) for part in parts)
+    def encode_any_length(text: str) -> list[int]:
+        if len(text) <= _LONG_TEXT_CHARS:
+            return encode(text)
+        return list(chain.from_iterable(map(encode, _END_OF_LONG_BLANKS.split(text))))
 
-    return count
+    return encode_any_length
 
 
-def _load_tokenizers_file(content: bytes) -> Counter:
+def _load_tokenizers_file(content: bytes) -> Encode:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
-    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _load_sentencepiece(content: bytes) -> Counter:
+def _load_sentencepiece(content: bytes) -> Encode:
     from sentencepiece import SentencePieceProcessor
 
-    processor = SentencePieceProcessor(model_proto=content)
-    return lambda text: len(processor.encode(text))
+    return SentencePieceProcessor(model_proto=content).encode
 
 
 _LOADERS = {".tiktoken": _load_ranks, ".json": _load_tokenizers_file, ".model": _load_sentencepiece}

@@ -1,5 +1,6 @@
 """Bucket boundaries against exhaustive search, and what holds for every packing."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -7,13 +8,14 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from shufflescope.llm import queries
-from shufflescope.llm.packing import optimal_boundaries, pack_batches
+from shufflescope.llm.packing import optimal_boundaries, pack_batches, pack_documents, padded_batches
 from shufflescope.llm.tables import load_corpus_table
 from shufflescope.llm.token_counts import with_token_counts
 from shufflescope.sources.literals import literal_table
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns
 
 SCHEMA = "doc_id BIGINT, n_tokens BIGINT"
 
@@ -70,6 +72,37 @@ def test_odd_and_skewed_lengths_are_packed_whole_with_the_least_padding(spark):
     assert set(pack_batches(lengths.repartition(5), 16, 4, 50).collect()) == set(packed)
 
 
+def test_padded_batches_hold_exactly_the_tokens_of_odd_texts(spark):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    tokenizer.encode_special_tokens = True
+    texts = {doc_id: prose(doc_id, doc_id + 1) for doc_id in range(40)}
+    texts |= {-1: None, -2: "", -3: "<|endoftext|> 🙂", -4: prose(4, 30_000), -5: texts[7]}
+    expected = {doc_id: tokenizer.encode(text or "", add_special_tokens=False).ids for doc_id, text in texts.items()}
+    docs = documents(spark, [*texts.items(), (7, texts[7]), (None, "no id")])
+    sequences = pack_documents(docs, max_length=64, n_buckets=3, token_budget=200)
+    rows = sequences.collect()
+
+    assert_is_a_packing(rows, {doc_id: len(ids) for doc_id, ids in expected.items()}, 64, 200)
+    assert all(row.input_ids == expected[row.doc_id][row.token_start : row.token_start + 64] for row in rows)
+    assert {
+        (batch.batch_id, slot): filling
+        for batch in padded_batches(sequences, pad_id=-1).collect()
+        for slot, filling in enumerate(zip(batch.doc_ids, batch.lengths, batch.input_ids))
+    } == {
+        (row.batch_id, row.slot): (row.doc_id, row.n_tokens, row.input_ids + [-1] * row.padding)
+        for row in rows
+        if row.n_tokens
+    }
+
+
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_texts_of_equal_length_under_one_id_are_both_packed(spark, vocabulary):
+    docs = documents(spark, [(1, "say one two"), (1, "say two one"), (1, "say two one")])
+    first, second = pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/{vocabulary}").collect()
+    say, one, other = first.input_ids
+    assert one != other and second.input_ids == [say, other, one] and {first.slot, second.slot} == {0, 1}
+
+
 def test_the_query_packs_every_token(spark, stored_lab):
     lengths = with_token_counts(load_corpus_table(spark, stored_lab, "documents")).select("doc_id", "n_tokens")
     packed = queries.length_bucket_batches(spark, stored_lab).collect()
