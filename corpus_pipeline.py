@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from shufflescope.llm.decontamination import drop_contaminated
 from shufflescope.llm.line_dedup import remove_repeated_lines
-from shufflescope.llm.packing import pack_batches
+from shufflescope.llm.packing import pack_documents
 from shufflescope.llm.quality import drop_low_quality, train_quality_model
 from shufflescope.llm.simhash import drop_near_duplicates
 from shufflescope.llm.tables import load_corpus_table
-from shufflescope.llm.token_counts import with_token_counts
 from shufflescope.workspace import materialize, release
 
 
@@ -45,8 +44,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a batch: one row per sequence, and one without a batch for a text that has no tokens."""
-    return pack_batches(with_token_counts(docs.select("doc_id", "text")))
+    """One row per sequence, with its batch and its token ids. A text without tokens has one row without a batch."""
+    return pack_documents(docs)
 
 
 STAGES = [
