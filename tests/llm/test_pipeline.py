@@ -1,5 +1,9 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
+import os
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from shufflescope.llm.tables import load_corpus_table
 from shufflescope.workspace import materialize
@@ -28,6 +32,11 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, lab).collect()
     assert {row.doc_id for row in packed if row.batch_id is not None} == set(clean) and len(packed) > len(clean)
+    tokens = {doc_id: [] for doc_id in clean}
+    for row in sorted(packed):
+        tokens[row.doc_id] += row.input_ids
+    decode = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").decode
+    assert {doc_id: decode(ids) for doc_id, ids in tokens.items()} == {row.doc_id: row.text for row in kept}
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
