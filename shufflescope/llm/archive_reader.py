@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -32,6 +32,7 @@ _RECORDS = """
     archive STRING, member STRING, record_id STRING, record_type STRING, url STRING, refers_to STRING,
     headers MAP<STRING, STRING>, http_status INT, payload BINARY
 """
+_INDEX_ENDING = r"\.cdxj?(\.gz)?$"
 _GZIP_SIGNATURE = b"\x1f\x8b"
 _READ_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
@@ -50,15 +51,18 @@ def list_members(archives: DataFrame) -> DataFrame:
     return _map_rows(_spread(named, "archive").distinct(), _directory_rows, _MEMBERS)
 
 
-def locate_records(archives: DataFrame) -> DataFrame:
+def locate_records(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     """``(archive, member, url, offset, length)``: the range of the ZIP file that holds each indexed record.
 
+    A stored index is shared among tasks in pieces of about ``split_bytes``: a plain one is cut at line ends, and a
+    gzipped one between the blocks that its ``.idx`` summary lists. A single compressed stream cannot be cut.
+
     A WARC member that no index mentions gives one range without a URL, so that it is still read. The job fails
     if a WARC member is not stored as it is, or if an index points outside the WARC members of its archive.
     """
     members = materialize(list_members(archives))
-    indexes = _spread(members.where(F.col("member").rlike(r"\.cdxj?(\.gz)?$")), "archive", "member")
-    entries = materialize(_map_rows(indexes, _index_rows, _INDEX_ENTRIES))
+    pieces = _map_rows(_indexes_with_summaries(members), partial(_index_pieces, split_bytes), _MEMBERS)
+    entries = materialize(_map_rows(_spread(pieces, "archive", "offset"), _index_rows, _INDEX_ENTRIES))
 
     not_stored = F.raise_error(F.format_string("%s in %s is compressed, not stored.", "member", "archive"))
     warcs = members.where(F.col("member").rlike(r"\.warc(\.gz)?$")).select(
@@ -107,6 +111,17 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return records.where(~is_revisit).unionByName(revisits)
 
 
+def _indexes_with_summaries(members: DataFrame) -> DataFrame:
+    """The index members, each with the member of the same stem that ends in ``.idx`` as its ``summary``, or null."""
+    named = members.withColumn("stem", F.regexp_replace("member", rf"{_INDEX_ENDING}|\.idx$", ""))
+    summaries = (
+        named.where(F.col("member").endswith(".idx"))
+        .groupBy("archive", "stem")
+        .agg(F.max(F.struct("offset", "length", "method", "member")).alias("summary"))
+    )
+    return named.where(F.col("member").rlike(_INDEX_ENDING)).join(summaries, ["archive", "stem"], "left")
+
+
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     # Each row stands for reading that is far larger than itself, so adaptive execution must not merge partitions.
     return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
@@ -176,14 +191,39 @@ def _directory_rows(file: pa.NativeFile, _rows: Iterable[dict]) -> Iterator[tupl
     return zip_directory.list_members(file)
 
 
+def _index_entries(file: pa.NativeFile, index: dict) -> Iterator[dict]:
+    stream = _open_range(file, index["offset"], index["length"])
+    if index["method"] == zip_directory.DEFLATED:
+        stream = io.BufferedReader(_Inflated(stream))
+    elif index["method"] != zip_directory.STORED:
+        raise ValueError(f"Index {index['member']} is neither stored nor deflated.")
+    return filter(None, map(warc.parse_index_line, _unzipped(stream)))
+
+
+def _index_pieces(split_bytes: int, file: pa.NativeFile, indexes: Iterable[dict]) -> Iterator[tuple]:
+    for index in indexes:
+        for start, end in pairwise(chain([0], _index_cuts(file, index, split_bytes), [index["length"]])):
+            yield index["member"], index["method"], index["offset"] + start, end - start
+
+
+def _index_cuts(file: pa.NativeFile, index: dict, split_bytes: int) -> Iterator[int]:
+    """Ascending places inside an index, at least ``split_bytes`` apart, from which it can be read."""
+    offset, length, cut = index["offset"], index["length"], 0
+    if index["method"] != zip_directory.STORED or length <= split_bytes:
+        return
+    if file.read_at(len(_GZIP_SIGNATURE), offset) != _GZIP_SIGNATURE:
+        while (cut := cut + split_bytes) < length:
+            cut += len(io.BufferedReader(file.get_stream(offset + cut, length - cut)).readline())
+            yield cut
+    elif index["summary"]:
+        for block in _index_entries(file, index["summary"]):
+            if cut + split_bytes <= int(block["offset"]) < length:
+                yield (cut := int(block["offset"]))
+
+
 def _index_rows(file: pa.NativeFile, indexes: Iterable[dict]) -> Iterator[tuple]:
     for index in indexes:
-        stream = _open_range(file, index["offset"], index["length"])
-        if index["method"] == zip_directory.DEFLATED:
-            stream = io.BufferedReader(_Inflated(stream))
-        elif index["method"] != zip_directory.STORED:
-            raise ValueError(f"Index {index['member']} is neither stored nor deflated.")
-        for entry in filter(None, map(warc.parse_index_line, _unzipped(stream))):
+        for entry in _index_entries(file, index):
             file_name = entry["filename"].removeprefix("archive/")
             yield file_name, entry.get("url"), int(entry["offset"]), int(entry["length"])
 

@@ -9,6 +9,8 @@ from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
+_CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _HOST_AND_PATH = re.compile(r"[a-z]+://(?:[^/?#]*@)?(?:www\.)?([^/?#]*)/?([^#]*)")
 _METADATA_MARKS = (b"!", b"@")
 
@@ -20,11 +22,23 @@ class Record(NamedTuple):
     block: bytes
 
     def status_and_payload(self) -> tuple[int | None, bytes]:
-        """The HTTP status and body, as they were sent. Any other block is all payload."""
+        """The HTTP status and the body, without the framing of a chunked transfer. Any other block is all payload."""
         if not self.headers.get("content-type", "").startswith("application/http"):
             return None, self.block
         status, blank = _STATUS_LINE.match(self.block), _BLANK_LINE.search(self.block)
-        return int(status[1]) if status else None, self.block[blank.end() :] if blank else b""
+        head, body = (self.block[: blank.start()], self.block[blank.end() :]) if blank else (self.block, b"")
+        return int(status[1]) if status else None, _unchunked(body) if _CHUNKED.search(head) else body
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The joined chunks. A body that is not wholly framed stays as it is: some crawlers unchunk but keep the header."""
+    chunks, place = [], 0
+    while size_line := _CHUNK_SIZE.match(body, place):
+        if not (size := int(size_line[1], 16)):
+            return b"".join(chunks)
+        place = size_line.end() + size
+        chunks.append(body[size_line.end() : place])
+    return body
 
 
 def format_record(headers: Mapping[str, str], block: bytes) -> bytes:

@@ -6,6 +6,7 @@ import json
 import random
 import zipfile
 from datetime import UTC, datetime
+from itertools import accumulate, batched
 
 import pyarrow as pa
 import pytest
@@ -83,6 +84,21 @@ def test_a_cut_record_is_refused():
         list(warc.parse_records(io.BytesIO(resource("urn:a", b"a whole body")[:-8])))
 
 
+@pytest.mark.parametrize(
+    ("header", "body", "payload"),
+    [
+        (b"Transfer-Encoding: chunked", b"3\r\nabc\r\nA;note=1\r\n\r\n0\r\nvwxyz\r\n0\r\n\r\n", b"abc\r\n0\r\nvwxyz"),
+        (b"transfer-encoding:Chunked", b"0\r\n\r\n", b""),
+        (b"Transfer-Encoding: chunked", b"<p>already joined</p>", b"<p>already joined</p>"),
+        (b"Transfer-Encoding: chunked", b"ff\r\ncut off", b"ff\r\ncut off"),
+        (b"X-Transfer-Encoding: chunked", b"1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+    ],
+)
+def test_the_framing_of_a_chunked_transfer_is_no_part_of_the_payload(header, body, payload):
+    record = warc.Record({"content-type": "application/http"}, b"HTTP/1.1 200 OK\r\n%b\r\n\r\n%b" % (header, body))
+    assert record.status_and_payload() == (200, payload)
+
+
 def test_pages_survive_a_round_trip_and_other_tools_can_read_them(spark, tmp_path):
     folder, rows = tmp_path / "new folder", [*ODD_PAGES, ODD_PAGES[0], ODD_PAGES[1]]
     pages = literal_table(spark, [*rows, (None, "http://a.example/", "no id")], CORPUS_SCHEMAS["pages"])
@@ -126,6 +142,29 @@ def test_only_the_wanted_ranges_of_a_foreign_archive_are_read(spark, tmp_path):
         read_folder(spark, tmp_path).collect()
 
 
+@pytest.mark.parametrize(("gzipped", "split_bytes"), [(False, 1), (False, 700), (True, 200)])
+def test_a_large_index_is_read_in_pieces_that_list_each_record_once(spark, tmp_path, gzipped, split_bytes):
+    urls = [f"urn:page:{number}" for number in range(60)]
+    records = [resource(url, url.encode()) for url in urls]
+    places = zip(urls, accumulate(map(len, records), initial=0), map(len, records))
+    lines = [index_line(url, "a.warc", *place).encode() for url, *place in places]
+    members = {"indexes/index.cdxj": b"".join(lines)}
+    if gzipped:
+        blocks = [gzip.compress(b"".join(block)) for block in batched(lines, 4)]
+        starts = accumulate(map(len, blocks), initial=0)
+        summary = "".join(index_line("", "index.cdx.gz", *block) for block in zip(starts, map(len, blocks)))
+        members = {"indexes/index.cdx.gz": b"".join(blocks), "indexes/index.idx": "!meta 0 {}\n" + summary}
+    members["archive/a.warc"] = b"".join(records)
+    content = zipped((name, data, zipfile.ZIP_STORED) for name, data in members.items())
+    (tmp_path / "crawl.wacz").write_bytes(content)
+
+    archives = archive_reader.find_archives(spark, str(tmp_path))
+    located = archive_reader.locate_records(archives, split_bytes).orderBy("offset").collect()
+    assert [(row.url, content[row.offset : row.offset + row.length]) for row in located] == list(zip(urls, records))
+    index = archive_reader._indexes_with_summaries(archive_reader.list_members(archives)).first().asDict(True)
+    assert len(list(archive_reader._index_cuts(pa.BufferReader(content), index, split_bytes))) >= 5
+
+
 @pytest.mark.parametrize(
     ("method", "length", "complaint"), [(zipfile.ZIP_DEFLATED, 10, "not stored"), (zipfile.ZIP_STORED, 9999, "outside")]
 )
