@@ -1,9 +1,10 @@
 """Find licence notices in documents by an exact containment join of text blocks with templates.
 
 A token is a pair of adjacent words. A block matches a template if it holds at least the threshold's share of the
-template's distinct tokens. Blocks overlap by half, so that every notice lies whole in one. Tokens are ordered by
-the number of blocks of the whole corpus that hold them, and only a template's rarest ones are indexed: a block
-that has none of these, or too few tokens in all or after the shared one, cannot match. The rest is verified.
+template's distinct tokens. A template meets blocks of at least twice its own length, which overlap by half, so that
+a notice of one line and a whole licence each lie in a block of fitting size. Tokens are ordered by the number of
+blocks of the whole corpus that hold them, and only a template's rarest ones are indexed: a block that has none of
+these, or too few tokens in all or after the shared one, cannot match. The rest is verified.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from shufflescope.operators.batches import Columns
 
 # This bounds the index that is broadcast and the token counts that are collected.
 MAX_TEMPLATE_WORDS = 1_000_000
+BLOCK_WORDS = tuple(128 << doublings for doublings in range(15))
 
 _FINDINGS = """
     doc_id BIGINT,
@@ -35,6 +37,9 @@ _FINDINGS = """
     phrases ARRAY<STRUCT<word: BIGINT, label: STRING>>,
     matches ARRAY<STRUCT<block_start: BIGINT, template: INT, label: STRING, containment: DOUBLE, closest: BOOLEAN>>
 """
+_MATCH = np.dtype(
+    [("text", "i8"), ("block_start", "i8"), ("template", "i8"), ("containment", "f8"), ("family_best", "f8")]
+)
 
 
 def scan_licenses(
@@ -42,11 +47,12 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.8,
-    block_words: int = 128,
+    block_words: int | Sequence[int] = BLOCK_WORDS,
 ) -> DataFrame:
     """``(doc_id, n_words, phrases, matches)`` for each document, in two scans and without shuffling any text.
 
     Words are the runs of ASCII letters and digits and of other than ASCII, with A-Z in lower case, counted from 0.
+    Of the sizes in ``block_words``, each template takes the smallest that holds it twice.
 
     - ``phrases``: ``(word, label)`` for every place at which the words of a phrase begin, in order.
     - ``matches``: ``(block_start, template, label, containment, closest)`` for every block and template that meet
@@ -88,13 +94,14 @@ class _Texts:
 class _Catalogue:
     """The templates as sets. Here and below, a member of a set is ``set number << 32 | token number``."""
 
-    def __init__(self, templates: Sequence[Template], threshold: float, block_words: int) -> None:
+    def __init__(self, templates: Sequence[Template], threshold: float, block_words: int | Sequence[int]) -> None:
         texts = _Texts(pa.array([template.text for template in templates], pa.string()))
-        self.stride = block_words // 2
+        strides = np.unique(block_words) // 2
         if not 0 < threshold <= 1 or texts.bounds[-1] > MAX_TEMPLATE_WORDS:
             raise ValueError(f"The threshold lies above 0 and up to 1, for up to {MAX_TEMPLATE_WORDS} template words.")
-        if self.stride < 2 or not all(2 <= count <= self.stride for count in texts.counts):
-            raise ValueError("A template has at least two words, and at most half as many as a block.")
+        if strides[0] < 2 or not all(2 <= count <= strides[-1] for count in texts.counts):
+            raise ValueError("A template has at least two words, and at most half as many as the largest block.")
+        self.least_stride, self.strides = strides[0], strides[np.searchsorted(strides, texts.counts)]
         starts, owners, _ = texts.locate(np.arange(len(texts.tokens)), 2)
         self.vocabulary, numbers = np.unique(texts.tokens[starts], return_inverse=True)
         self.members = arrays.sorted_distinct(owners << 32 | numbers)
@@ -104,13 +111,13 @@ class _Catalogue:
         self.labels = pa.array([template.label for template in templates], pa.string())
         self.families = np.unique([template.family for template in templates], return_inverse=True)[1]
 
-    def block_members(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The template tokens in each block, as members, and the bounds of each text's blocks."""
-        block_bounds = arrays.bounds_of(np.maximum(-(-texts.counts // self.stride) - 1, 1))
+    def block_members(self, texts: _Texts, stride: int) -> tuple[np.ndarray, np.ndarray]:
+        """The template tokens in each block of two strides, as members, and the bounds of each text's blocks."""
+        block_bounds = arrays.bounds_of(np.maximum(-(-texts.counts // stride) - 1, 1))
         numbers = pc.index_in(pa.array(texts.tokens), pa.array(self.vocabulary)).fill_null(-1).to_numpy()
         starts, owners, places = texts.locate(np.flatnonzero(numbers >= 0), 2)
-        first = np.maximum((places + 1) // self.stride - 1, 0)
-        last = np.minimum(places // self.stride, np.diff(block_bounds)[owners] - 1)
+        first = np.maximum((places + 1) // stride - 1, 0)
+        last = np.minimum(places // stride, np.diff(block_bounds)[owners] - 1)
         members = [block_bounds[owners] + block << 32 | numbers[starts] for block in (first, last)]
         return arrays.sorted_distinct(np.concatenate(members)), block_bounds
 
@@ -127,11 +134,11 @@ class _PrefixIndex:
         postings = np.sort((self.members << 32 | templates)[in_prefix])
         self.posted_tokens, self.posted_templates = postings >> 32, postings & 0xFFFFFFFF
 
-    def join(self, block_members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(block, template, containment)`` of all matches, in order."""
+    def join(self, block_members: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(block, template, containment)`` of all matches with the templates of that stride."""
         ranked = self._ranked(block_members)
         blocks, tokens = ranked >> 32, ranked & 0xFFFFFFFF
-        candidates = self._candidates(blocks, tokens)
+        candidates = self._candidates(blocks, tokens, self.catalogue.strides == stride)
         candidate_blocks, templates = candidates >> 32, candidates & 0xFFFFFFFF
         overlaps = np.zeros(len(candidates), np.int64)
         for pairs, places in arrays.expand_ranges_in_pieces(*_stretches(blocks, candidate_blocks)):
@@ -139,14 +146,15 @@ class _PrefixIndex:
         real = overlaps >= self.catalogue.needed[templates]
         return candidate_blocks[real], templates[real], (overlaps / self.catalogue.sizes[templates])[real]
 
-    def _candidates(self, blocks: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def _candidates(self, blocks: np.ndarray, tokens: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """``block << 32 | template`` for the pairs that pass the length, prefix and positional filters."""
         needed, remaining = self.catalogue.needed, _tokens_from_here(blocks)
-        probes = np.flatnonzero(_stretches(blocks, blocks)[1] >= needed.min(initial=MAX_TEMPLATE_WORDS))
+        probes = np.flatnonzero(_stretches(blocks, blocks)[1] >= needed[wanted].min())
         found = [np.empty(0, np.int64)]
         for hits, postings in arrays.expand_ranges_in_pieces(*_stretches(self.posted_tokens, tokens[probes])):
             places, templates = probes[hits], self.posted_templates[postings]
-            found.append((blocks[places] << 32 | templates)[remaining[places] >= needed[templates]])
+            passing = wanted[templates] & (remaining[places] >= needed[templates])
+            found.append((blocks[places] << 32 | templates)[passing])
         return arrays.sorted_distinct(np.concatenate(found))
 
     def _ranked(self, members: np.ndarray) -> np.ndarray:
@@ -164,7 +172,7 @@ def _tokens_from_here(sets: np.ndarray) -> np.ndarray:
 
 
 def _count_tokens(catalogue: Broadcast[_Catalogue], chunk: pa.RecordBatch) -> Columns:
-    members, _ = catalogue.value.block_members(_Texts(chunk["text"]))
+    members, _ = catalogue.value.block_members(_Texts(chunk["text"]), catalogue.value.least_stride)
     tokens, blocks = np.unique(members & 0xFFFFFFFF, return_counts=True)
     return {"token": tokens, "blocks": blocks}
 
@@ -194,19 +202,25 @@ def _phrase_lists(texts: _Texts, phrases: dict[str, str]) -> pa.ListArray:
 
 
 def _match_lists(texts: _Texts, index: _PrefixIndex) -> pa.ListArray:
-    catalogue = index.catalogue
-    members, block_bounds = catalogue.block_members(texts)
-    blocks, templates, containments = index.join(members)
-    owners = np.searchsorted(block_bounds, blocks, "right") - 1
-    rivals = np.unique(blocks << 32 | catalogue.families[templates], return_inverse=True)[1]
-    best = np.zeros(len(blocks))
-    np.maximum.at(best, rivals, containments)
+    by_stride = [_matches(texts, index, stride) for stride in np.unique(index.catalogue.strides)]
+    matches = np.sort(np.concatenate([np.empty(0, _MATCH), *by_stride]))
     return arrays.struct_lists(
-        owners,
+        matches["text"],
         len(texts.counts),
-        block_start=(blocks - block_bounds[owners]) * catalogue.stride,
-        template=templates,
-        label=catalogue.labels.take(templates),
-        containment=containments,
-        closest=containments == best[rivals],
+        block_start=matches["block_start"],
+        template=matches["template"],
+        label=index.catalogue.labels.take(matches["template"]),
+        containment=matches["containment"],
+        closest=matches["containment"] == matches["family_best"],
     )
+
+
+def _matches(texts: _Texts, index: _PrefixIndex, stride: int) -> np.ndarray:
+    members, block_bounds = index.catalogue.block_members(texts, stride)
+    blocks, templates, containments = index.join(members, stride)
+    owners = np.searchsorted(block_bounds, blocks, "right") - 1
+    rivals = np.unique(blocks << 32 | index.catalogue.families[templates], return_inverse=True)[1]
+    best = np.zeros(len(blocks))
+    np.maximum.at(best, rivals, containments)
+    starts = (blocks - block_bounds[owners]) * stride
+    return np.rec.fromarrays([owners, starts, templates, containments, best[rivals]], _MATCH)

@@ -3,7 +3,7 @@
 import random
 import re
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -58,6 +58,29 @@ def test_matches_equal_brute_force(spark, threshold):
     }
 
 
+def test_short_and_long_templates_each_meet_blocks_of_their_own_size(spark):
+    chance = random.Random(5)
+    block_words = {8: 128, 64: 128, 65: 256, 300: 1024, 6000: 16_384}
+    licences = [made_up_words(chance, length) for length in block_words]
+    templates = [Template(f"label-{len(words)}", "family", " ".join(words)) for words in licences]
+    texts = []
+    for words, rate in product(licences, [0, 0.05, 0.1, 0.3]):
+        quoted = ["changed" if chance.random() < rate else word for word in words]
+        texts.append(" ".join(made_up_words(chance, chance.randint(0, 3 * len(words))) + quoted + licences[0]))
+    scattered = " ".join(f"{first} {second} {'filler ' * 100}" for first, second in pairwise(licences[0]))
+
+    def expected(text):
+        return sorted(
+            (start, number, label, containment)
+            for number, (template, size) in enumerate(zip(templates, block_words.values()))
+            for start, _, label, containment in matches_by_brute_force(text, [template], 0.8, size)
+        )
+
+    found = sorted(scan_licenses(documents(spark, list(enumerate([*texts, scattered]))), templates).collect())
+    assert [[match[:4] for match in row.matches] for row in found] == [*map(expected, texts), []]
+    assert {match.label for row in found for match in row.matches} == {template.label for template in templates}
+
+
 def test_each_notice_is_closest_to_its_own_licence_wherever_it_stands(spark):
     cases = [(template, before) for template in TEMPLATES for before in range(100, 130)]
     texts = [f"{'word ' * before}{notice.text} {'word ' * 70}" for notice, before in cases]
