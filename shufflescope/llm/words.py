@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from shufflescope.llm.arrays import bounds_of, mix
+from shufflescope.llm.arrays import bounds_of, mix, sorted_distinct
 
 SPACE = ord(" ")
 
@@ -28,6 +28,8 @@ ALPHANUMERIC_LOWER = _blanking(bytes(code for code in range(128) if not chr(code
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
+_IDEOGRAPH_NAMES = ("CJK UNIFIED IDEOGRAPH", "CJK COMPATIBILITY IDEOGRAPH")
+_NO_CUTS = np.empty(0, np.int64)
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,12 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
 
 
 def normalized_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and digits of any script. Case, spacing and punctuation do not count."""
-    return _words_in(_fold_beyond_ascii(_joined(texts).translate(ALPHANUMERIC_LOWER)), texts)
+    """The lower-cased runs of letters and digits of any script. Case, spacing and punctuation do not count.
+
+    Chinese and Japanese put no blanks between words, so each ideograph is a word of its own.
+    """
+    data, cuts = _fold_beyond_ascii(_joined(texts).translate(ALPHANUMERIC_LOWER))
+    return _words_in(data, texts, cuts)
 
 
 def _joined(texts: pa.Array) -> bytes:
@@ -78,15 +84,20 @@ def _eight_bytes_from_each(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
-def _words_in(data: bytes, texts: pa.Array) -> Words:
+def _words_in(data: bytes, texts: pa.Array, cuts: np.ndarray = _NO_CUTS) -> Words:
     in_word = np.frombuffer(data, np.uint8) != SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[0::2] + 1, edges[1::2] + 1
+    if len(cuts := cuts[in_word[cuts - 1] & in_word[cuts]]):
+        starts, ends = (sorted_distinct(np.append(places, cuts)) for places in (starts, ends))
     return Words(data, starts, ends, np.searchsorted(starts, bounds_of(pc.binary_length(texts).to_numpy() + 1)))
 
 
-def _fold_beyond_ascii(data: bytes) -> bytes:
-    """Lower-case the letters beyond ASCII and blank the separators, looking at each distinct character once."""
+def _fold_beyond_ascii(data: bytes) -> tuple[bytes, np.ndarray]:
+    """Lower-case the letters beyond ASCII and blank the separators, looking at each distinct character once.
+
+    The second result has the places at which ideographs begin and end.
+    """
     folded = np.frombuffer(data, np.uint8).copy()
     starts = np.flatnonzero(folded >= 0xC0)
     widths = 2 + (folded[starts] >= 0xE0) + (folded[starts] >= 0xF0)
@@ -95,7 +106,14 @@ def _fold_beyond_ascii(data: bytes) -> bytes:
     changed = np.flatnonzero(flips > 0)
     for byte, bits in enumerate(flips[changed].view(np.uint8).reshape(-1, 4).T):
         folded[starts[changed] + byte] ^= bits
-    return folded.tobytes()
+    alone = np.array([_is_ideograph(character) for character in characters.tolist()], bool)[numbers]
+    return folded.tobytes(), np.append(starts[alone], starts[alone] + widths[alone])
+
+
+@lru_cache(maxsize=1 << 16)
+def _is_ideograph(encoded: int) -> bool:
+    character = encoded.to_bytes(4, "little").decode(errors="replace")[0]
+    return unicodedata.name(character, "").startswith(_IDEOGRAPH_NAMES)
 
 
 @lru_cache(maxsize=1 << 16)

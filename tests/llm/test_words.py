@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shufflescope.llm.decontamination import benchmark_overlaps
 from shufflescope.llm.licenses import scan_licenses
 from shufflescope.llm.line_dedup import remove_repeated_lines
 from shufflescope.llm.line_sets import CENSUS, census_rows
@@ -43,15 +44,27 @@ def test_normalized_words_ignore_case_and_punctuation_of_any_script():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(max_size=12), max_size=5))
+@given(st.lists(st.text(max_size=12) | st.text("a É漢字𠀀のカ。", max_size=12), max_size=5))
 def test_normalized_words_match_plain_python(texts):
     def folded(character):
+        if re.match(r"CJK \w+ IDEOGRAPH-", unicodedata.name(character, "")):
+            return f" {character} "
         lower = character.lower() if len(character.lower().encode()) == len(character.encode()) else character
         return lower if unicodedata.category(character)[0] in "LMN" else " "
 
     assert spelled(normalized_words(pa.array(texts, pa.string()))) == ["".join(map(folded, t)).split() for t in texts]
 
 
+def test_a_changed_ideograph_hides_neither_a_repeated_line_nor_a_benchmark_passage(spark):
+    # A question made up for the test.
+    question = "一列火车从北京出发每小时行驶八十公里请问它需要多久才能到达上海"
+    docs = documents(spark, [(1, question), (2, question.replace("八", "九")), (3, "今天的天气很好我们去公园散步吧")])
+    cleaned = remove_repeated_lines(docs).select("doc_id", "near_copies")
+    assert sorted(cleaned.collect()) == [(1, 0), (2, 1), (3, 0)]
+    benchmark = spark.range(1).select(F.col("id").alias("item_id"), F.lit(question).alias("text"))
+    assert sorted(benchmark_overlaps(docs, benchmark).collect()) == [(doc, 0, 0, len(question) - 1) for doc in (1, 2)]
+
+
 def test_text_that_is_not_utf_8_fails_no_operator(spark):
     # Corrupted bytes, made up for the test.
     docs = spark.range(2).selectExpr("id AS doc_id", "string(x'6F6E6520FFC320E282200A74776F20F0') AS text")
