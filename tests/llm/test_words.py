@@ -58,11 +58,13 @@ def test_normalized_words_match_plain_python(texts):
 def test_a_changed_ideograph_hides_neither_a_repeated_line_nor_a_benchmark_passage(spark):
     # A question made up for the test.
     question = "一列火车从北京出发每小时行驶八十公里请问它需要多久才能到达上海"
-    docs = documents(spark, [(1, question), (2, question.replace("八", "九")), (3, "今天的天气很好我们去公园散步吧")])
+    unrelated = "今天的天气很好我们去公园散步吧"
+    docs = documents(spark, [(1, question), (2, question.replace("八", "九")), (3, unrelated)])
     cleaned = remove_repeated_lines(docs).select("doc_id", "near_copies")
     assert sorted(cleaned.collect()) == [(1, 0), (2, 1), (3, 0)]
     benchmark = spark.range(1).select(F.col("id").alias("item_id"), F.lit(question).alias("text"))
-    assert sorted(benchmark_overlaps(docs, benchmark).collect()) == [(doc, 0, 0, len(question) - 1) for doc in (1, 2)]
+    overlaps = benchmark_overlaps(docs, benchmark)
+    assert sorted(overlaps.collect()) == [(doc_id, 0, 0, len(question) - 1) for doc_id in (1, 2)]
 
 
 def test_text_that_is_not_utf_8_fails_no_operator(spark):
