@@ -8,8 +8,9 @@ the file, so it stays the same line while the log grows and older rolls expire.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from urllib.parse import quote
@@ -22,22 +23,28 @@ from pyspark.sql import functions as F
 
 from shufflescope.operators.batches import Batches, Columns, map_batches
 from shufflescope.operators.unions import union_all
+from shufflescope.session import split_bytes
 from shufflescope.sources import log_codecs
 from shufflescope.sources.file_lists import empty_files, listed_files, whole_files
+from shufflescope.sources.file_trees import list_tree, scan_path, tasks_can_list, with_content
 from shufflescope.sources.folders import full_uri, path_exists, resolve
+from shufflescope.sources.log_codecs import UNCOMPRESSED
 from shufflescope.sources.positions import file_name, with_file_position
 from shufflescope.sources.text import read_lines
 from shufflescope.workspace import materialize
 
-UNCOMPRESSED = "none"
 FILE_KEY = ["app_id", "roll"]
 PLACE_BITS = 32
 
 _COMPRESSED = "lz4|snappy|lzf|zstd|zst|gz"
 _LOG_FILE = rf"(?s)\A(?:events_([0-9]{{1,9}})_)?(.*?)(?:\.json)?(?:\.({_COMPRESSED}))?(?:\.compact|\.inprogress)*\z"
+# Spark writes no logs in these formats, but its text reader opens them.
+_HADOOP_COMPRESSED = r"\.(?:bz2|deflate|gzip)\z"
 _STATUS_PREFIX = "appstatus_"
 _UNFINISHED = ".inprogress"
 _BATCH_BYTES = 4 << 20
+# When files are shared among tasks, opening one counts as reading this much.
+_OPENING_BYTES = 32 << 10
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
@@ -52,17 +59,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     A file that is empty or cannot be decompressed to its end gives its whole lines up to there, and then a row
     with ``damage`` in place of a line. Any failure to read a file fails the job. An in-progress file is passed
     over if its finished form is there, and so are the rolls that a compacted file has replaced.
-    """
-    stored = whole_files(spark, path)
-    files = materialize(_with_superseded(listed_files(stored)))
-    is_plain = _is_log() & (F.col("codec") == UNCOMPRESSED)
-    any_plain, may_grow = files.agg(F.bool_or(is_plain), F.bool_or(F.col("name").endswith(_UNFINISHED))).first()
 
-    empty = empty_files(stored).withColumns(_file_columns()).where(_is_log())
-    parts = [_compressed_lines(stored), empty.withColumns({"place": F.lit(0), "damage": F.lit("empty")})]
-    if any_plain:
-        parts.append(_plain_lines(spark, path, may_grow))
-    lines = union_all(parts).join(materialize(files.where("superseded").select("name")), "name", "anti")
+    Tasks list and open the files of a folder. A single file, a pattern, or a folder in a store that only Hadoop
+    can reach is left to Spark's file sources, which keep their listing on the driver.
+    """
+    lines = _lines_of_tree(spark, path) if tasks_can_list(spark, path) else _lines_of_scan(spark, path)
     line_no = F.shiftleft(F.col("roll").cast("long"), PLACE_BITS) + F.col("place")
     return lines.select(*FILE_KEY, "place", line_no.alias("line_no"), "codec", "file_bytes", "line", "damage")
 
@@ -129,7 +130,44 @@ def _with_superseded(files: DataFrame) -> DataFrame:
     return files.withColumns(_file_columns()).withColumn("superseded", superseded)
 
 
-def _plain_lines(spark: SparkSession, path: str, may_grow: bool) -> DataFrame:
+def _lines_of_tree(spark: SparkSession, path: str) -> DataFrame:
+    logs = list_tree(spark, path).withColumn("name", file_name()).where(_is_log())
+    files = materialize(_with_superseded(logs).where(~F.col("superseded")))
+    is_empty = F.col("file_bytes") == 0
+    # Spark's text reader shares a long file among tasks, so the driver holds fewer of these names than tasks.
+    is_long = (F.col("codec") == UNCOMPRESSED) & (F.col("file_bytes") > split_bytes(spark))
+    needs_scan = is_long | (~is_empty & F.col("name").rlike(_HADOOP_COMPRESSED))
+    whole = files.where(~is_empty & ~needs_scan).select(*FILE_KEY, "codec", "file_bytes", "_file")
+    work = whole.agg(F.sum(F.col("file_bytes") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / split_bytes(spark)))
+
+    parts = [
+        _decoded_lines(whole.repartition(tasks), partial(with_content, full_uri(spark, path))),
+        _empty_file_rows(files.where(is_empty).drop("file_bytes")),
+    ]
+    if scanned := [scan_path(path, file) for (file,) in files.where(needs_scan).select("_file").collect()]:
+        parts.append(_plain_lines(spark, scanned, any(file.endswith(_UNFINISHED) for file in scanned)))
+    return union_all(parts)
+
+
+def _lines_of_scan(spark: SparkSession, path: str) -> DataFrame:
+    stored = whole_files(spark, path)
+    files = materialize(_with_superseded(listed_files(stored)))
+    is_plain = _is_log() & (F.col("codec") == UNCOMPRESSED)
+    any_plain, may_grow = files.agg(F.bool_or(is_plain), F.bool_or(F.col("name").endswith(_UNFINISHED))).first()
+
+    empty = empty_files(stored).withColumns(_file_columns()).where(_is_log())
+    parts = [_compressed_lines(stored), _empty_file_rows(empty)]
+    if any_plain:
+        parts.append(_plain_lines(spark, path, may_grow))
+    return union_all(parts).join(materialize(files.where("superseded").select("name")), "name", "anti")
+
+
+def _empty_file_rows(files: DataFrame) -> DataFrame:
+    return files.withColumns({"place": F.lit(0), "damage": F.lit("empty")})
+
+
+def _plain_lines(spark: SparkSession, path: str | list[str], may_grow: bool) -> DataFrame:
     scan = read_lines(spark, path, ignoreCorruptFiles=False, ignoreMissingFiles=False).where(~_is_compressed())
     columns = _file_columns() | {"path": F.col("_file")}
     sized = scan.withColumn("file_bytes", F.col("_metadata.file_size"))
@@ -139,12 +177,22 @@ def _plain_lines(spark: SparkSession, path: str, may_grow: bool) -> DataFrame:
 def _compressed_lines(stored: DataFrame) -> DataFrame:
     files = stored.where(_is_compressed()).withColumn("_file", F.col("_metadata.file_path"))
     named = files.withColumns(_file_columns()).selectExpr("name", *FILE_KEY, "codec", "length AS file_bytes", "content")
-    schema = f"{named.drop('content').schema.toDDL()}, place BIGINT, line BINARY, damage STRING"
-    return map_batches(named, _decompress_files, schema).withColumn("line", F.col("line").cast("string"))
+    return _decoded_lines(named, _one_by_one)
+
+
+def _one_by_one(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+
+
+def _decoded_lines(files: DataFrame, fetch: Callable[[Batches], Iterator[dict]]) -> DataFrame:
+    """The lines of ``files``, whose rows ``fetch`` hands out with their ``content``."""
+    schema = f"{files.drop('_file', 'content').schema.toDDL()}, place BIGINT, line BINARY, damage STRING"
+    lines = map_batches(files, partial(_decompress_files, fetch), schema)
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def _decompress_files(batches: Batches) -> Iterator[Columns]:
-    for file in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows)):
+def _decompress_files(fetch: Callable[[Batches], Iterator[dict]], batches: Batches) -> Iterator[Columns]:
+    for file in fetch(batches):
         content, done = file.pop("content"), 0
         try:
             for lines in _whole_lines(file["codec"], content):
@@ -163,7 +211,7 @@ def _line_rows(file: dict, first: int, lines: list[bytes | None], damage: str |
 
 
 def _whole_lines(codec: str, content: bytes) -> Iterator[list[bytes]]:
-    """A compressed file's lines in batches. The start of a line that the damage cut is left out."""
+    """A file's lines in batches. The start of a line that the damage cut is left out."""
     lines, unfinished, size = [], [], 0
     try:
         for piece in log_codecs.decompress(codec, content):

@@ -1,5 +1,6 @@
 """Folders of event logs: all codecs, damage, and the identity of lines. Damaged files are made up for the tests."""
 
+import bz2
 import gzip
 import json
 import random
@@ -151,3 +152,37 @@ def test_written_logs_are_read_back_exactly(spark, tmp_path):
     lines = literal_table(spark, rows, "app_id STRING, roll INT, codec STRING, place BIGINT, line STRING")
     write_rolling_logs(lines, str(tmp_path / "new logs"))
     assert sorted(read_log_lines(spark, str(tmp_path / "new logs")).select(lines.columns).collect()) == sorted(rows)
+
+
+def test_the_driver_holds_no_listing_of_an_archive(spark, tmp_path):
+    text, logs = as_text([task_end(1, written=3)]), tmp_path / "logs"
+    for number in range(600):
+        codec = SPARK_CODECS[number % len(SPARK_CODECS)]
+        store(logs / f"eventlog_v2_a{number}/events_1_a{number}.{codec}", compress(codec, text))
+        store(logs / f"plain{number}", text)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    report = load_archive(spark, str(logs), str(tmp_path / "table")).collect()
+    assert [(row.damaged, row.n_lines, row.write_bytes) for row in report] == [(False, 1, 3)] * 1200
+    assert listed.getCount() - before < 600
+
+
+@pytest.mark.parametrize("split", ["1k", "128m"])
+def test_a_folder_gives_the_same_lines_in_a_store_that_only_hadoop_reaches(spark, tmp_path, split):
+    text, logs = as_text(map(task_end, range(40))), tmp_path / "all logs"
+    files = {
+        "long [1]*+%41.inprogress": text,
+        "deep/er/_day=1/marked": b"\xef\xbb\xbfa\r\nb\rc\n\n\xff\xfe\nunended",
+        "eventlog_v2_r/events_1_r.lzf": compress("lzf", text),
+        "eventlog_v2_r/events_2_r.lzf": b"",
+        "eventlog_v2_r/appstatus_r": b"",
+        "repacked.bz2": bz2.compress(text),
+    }
+    for name, content in (files | dict.fromkeys([".a", "_b", "_c/d", "e._COPYING_"], text)).items():
+        store(logs / name, content)
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.logs{split}.link./in", tmp_path.as_uri())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        here, there = (read_log_lines(spark, path) for path in (str(logs), f"viewfs://logs{split}/in/all logs"))
+        assert here.dtypes == there.dtypes
+        assert here.count() == there.count() == 127
+        assert here.exceptAll(there).count() == 0
