@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from shufflescope.eventlog import events
 from shufflescope.eventlog.events import ATTEMPT_KEY, first_event, is_kind, succeeded
 from shufflescope.functions.columns import or_zero, sum_where
 from shufflescope.functions.labels import RUN_PREFIX, WORKLOADS, run_labels
+from shufflescope.models.clustering import best_centres, nearest_centre
 from shufflescope.models.training import SEED, log_mib, repeatable_layout, with_features
-from shufflescope.session import run_concurrently
 from shufflescope.workspace import materialize
 
 PROFILE_COUNTERS = ["input_bytes", "read_bytes", "write_bytes", "disk_spill_bytes"]
@@ -93,24 +92,8 @@ def stage_profiles(log: DataFrame, profiles: int = 5, starts: int = 8) -> DataFr
     if stages.isEmpty():
         return stages.withColumn("profile_id", F.lit(0))
 
-    model = _best_clustering(stages, profiles, starts)
-    weights = [(centre.sum(), *centre) for centre in model.clusterCenters()]
-    profile_id = F.get(F.lit([sorted(weights).index(weight) for weight in weights]), "prediction")
-    points = with_features(stages, [log_mib(counter) for counter in PROFILE_COUNTERS])
-    return model.transform(points).select(*stages.columns, profile_id.alias("profile_id"))
-
-
-def _best_clustering(stages: DataFrame, profiles: int, starts: int) -> KMeansModel:
+    coordinates = {counter: F.expr(log_mib(counter)) for counter in PROFILE_COUNTERS}
     distinct = repeatable_layout(stages.groupBy(*PROFILE_COUNTERS).count(), PROFILE_COUNTERS)
-    points = with_features(distinct, [log_mib(counter) for counter in PROFILE_COUNTERS]).persist()
-
-    def fit(start: int) -> KMeansModel:
-        # Only the row solver copes with fewer distinct points than clusters.
-        learner = KMeans(k=profiles, solver="row", weightCol="count", maxIter=100, tol=0.0, seed=SEED + start)
-        return learner.fit(points)
-
-    try:
-        fits = run_concurrently(stages.sparkSession, fit, range(starts), at_once=starts)
-        return min(fits, key=lambda model: model.summary.trainingCost)
-    finally:
-        points.unpersist()
+    centres = best_centres(distinct.withColumns(coordinates), PROFILE_COUNTERS, "count", profiles, starts)
+    lightest_first = sorted(centres, key=lambda centre: (centre.sum(), *centre))
+    return stages.withColumn("profile_id", nearest_centre(list(coordinates.values()), lightest_first))

@@ -6,13 +6,16 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from shufflescope.archive.sql import repaired
 from shufflescope.eventlog import events
 from shufflescope.eventlog.queries import approx_task_percentiles
 from shufflescope.eventlog.sql import EVENTS
-from shufflescope.models import behaviour, diagnosis, forecasts, queries
+from shufflescope.models import behaviour, diagnosis, forecasts, queries, training
+from shufflescope.models.clustering import best_centres
 from shufflescope.plans.sql import MISSING_RUNS_SQL
+from shufflescope.session import job_property
 from shufflescope.sources.literals import literal_table
 from shufflescope.sources.tables import load_tables
 from tests.support.labs import numbered, stored_rows, table, write_lab
@@ -162,6 +165,28 @@ def test_two_tight_groups_of_distinct_points_still_use_all_profiles(spark, tmp_p
     test_profiles_are_tight_clusters(spark, write_lab(tmp_path, event_log=numbered("app", tasks)))
 
 
+def test_profile_iterations_send_the_driver_no_result_per_start_and_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_ROWS_PER_TRAINING_TASK", 101)
+    partitions, starts, iterations = 10, 8, 100
+    # Evenly spread points take many iterations to settle.
+    tasks = [task_end(stage, stage=stage, scanned=int(2**20 * 1.01**stage)) for stage in range(1000)]
+    with job_property(spark, "spark.jobGroup.id", "profiles"):
+        queries.stage_profile_clusters(spark, write_lab(tmp_path, event_log=numbered("app", tasks)))
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("profiles") for stage in tracker.getJobInfo(job).stageIds}
+    results = sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+    assert 0 < results < partitions * (10 * starts + iterations)
+
+
+def test_shared_passes_find_the_centres_of_separate_fits(spark):
+    points = spark.range(300, numPartitions=2).selectExpr("rand(1) AS x", "rand(7) AS y", "1 + id % 7 AS n")
+    learner = KMeans(k=5, solver="row", weightCol="n", maxIter=100, tol=0.0)
+    examples = training.with_features(points, ["x", "y"])
+    fits = [learner.setSeed(training.SEED + start).fit(examples) for start in range(3)]
+    expected = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    assert best_centres(points, ["x", "y"], "n", 5, 3) == pytest.approx(np.array(expected), abs=1e-12)
+
+
 @pytest.mark.parametrize("query", [queries.workload_classifier, queries.stage_profile_clusters])
 def test_seeded_models_do_not_depend_on_row_order(spark, stored_lab, tmp_path, query):
     reversed_lab = write_lab(tmp_path, event_log=stored_rows(stored_lab, "event_log")[::-1])
