ingest_log_archive: summarize each log file in one pass

Symptom: Loading an archive scanned its scratch copy of the lines four times, and every use of the report repeated two of those scans.
Evidence: Cut last lines, damage and totals each grouped the lines by file on their own. On 1.5 million log lines the query read 12,101,660 rows in 38 stages.
Fix: One aggregation stores a row per file, from which both the cut lines and the report are taken. Lines are joined to the cut ones only if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2150 -> 2107 s, shuffle 6.35 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 6.41 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 12181 -> 8743 s, shuffle 41.22 -> 27.58 GB, spill 4.37 -> 4.36 GB, read 45.84 -> 41.59 GB, longest task 40 -> 57 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 2487 -> 1174 s, shuffle 6.35 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 6.41 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shufflescope.eventlog import events
 from shufflescope.eventlog.events import LINE_KEY, is_kind
-from shufflescope.functions.columns import sum_where
-from shufflescope.functions.documents import json_object
+from shufflescope.functions.columns import or_zero, sum_where
 from shufflescope.functions.fields import stored_bytes
-from shufflescope.sources.event_files import FILE_KEY, PLACE_BITS, UNCOMPRESSED, read_log_lines
+from shufflescope.sources.event_files import FILE_KEY, UNCOMPRESSED, read_log_lines
 from shufflescope.sources.output import append_new_rows
 from shufflescope.workspace import materialize
 
@@ -22,33 +21,49 @@ def load_archive(spark: SparkSession, logs: str, table: str) -> DataFrame:
     if it is empty, cut or undecodable. Its whole lines are stored; a cut one is not, so a later load can add it.
     """
     read = materialize(read_log_lines(spark, logs).dropDuplicates(LINE_KEY))
-    cut = materialize(_cut_last_lines(read.where((F.col("codec") == UNCOMPRESSED) & F.col("damage").isNull())))
-    checked = read.join(cut, LINE_KEY, "left").withColumn("damage", F.coalesce("damage", "cut"))
-    lines = checked.where(F.col("damage").isNull()).select(*FILE_KEY, "place", "line_no", "line")
+    files = materialize(_summarize_files(read))
+    (any_cut,) = files.agg(F.bool_or("cut")).first()
+    if any_cut:
+        cut = materialize(files.where("cut").select("app_id", F.col("last_line_no").alias("line_no")))
+        read = read.join(cut, LINE_KEY, "anti")
+    lines = read.where(F.col("damage").isNull()).select(*FILE_KEY, "place", "line_no", "line")
     append_new_rows(lines, table, LINE_KEY)
+    return files.select(*FILE_KEY, "codec", "damaged", "n_lines", "text_bytes", "bad_lines", "task_ends", "write_bytes")
 
+
+def _summarize_files(read: DataFrame) -> DataFrame:
+    """One row per file, with all that the load and its report need to know, from a single pass over the lines."""
     is_task = is_kind(events.TASK_END)
-    contents = (
-        events.decode_lines(lines, "write_bytes")
-        .groupBy("app_id", F.shiftright("line_no", PLACE_BITS).cast("int").alias("roll"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum(F.octet_length("line")).alias("text_bytes"),
-            F.count_if("damaged").alias("bad_lines"),
-            F.count_if(is_task).alias("task_ends"),
-            sum_where(is_task, "write_bytes").alias("write_bytes"),
-        )
+    is_bad = F.col("damaged") & F.col("damage").isNull()
+    decoded = events.decode_lines(read, "write_bytes", keep=["roll", "codec", "file_bytes", "damage"])
+    files = decoded.groupBy(*FILE_KEY, "codec").agg(
+        (F.count("damage") > 0).alias("damaged"),
+        F.count("line").alias("n_lines"),
+        or_zero(F.sum(F.octet_length("line"))).alias("text_bytes"),
+        F.count_if(is_bad).alias("bad_lines"),
+        F.count_if(is_task).alias("task_ends"),
+        sum_where(is_task, "write_bytes").alias("write_bytes"),
+        F.max("line_no").alias("last_line_no"),
+        F.max_by(F.octet_length("line"), "line_no").alias("last_bytes"),
+        F.max_by(is_bad, "line_no").alias("last_is_bad"),
+        (F.sum(stored_bytes(F.col("line"))) > F.max("file_bytes")).alias("lacks_line_end"),
     )
-    files = checked.groupBy(*FILE_KEY, "codec").agg((F.count("damage") > 0).alias("damaged"))
-    return files.join(contents, FILE_KEY, "left").fillna(0)
+    return _cut_last_lines(files)
 
 
-def _cut_last_lines(plain: DataFrame) -> DataFrame:
-    """The last lines of uncompressed files that have neither a line end nor a whole event."""
-    files = plain.groupBy(*FILE_KEY).agg(
-        F.max("line_no").alias("line_no"),
-        F.max_by("line", "line_no").alias("last"),
-        (F.sum(stored_bytes(F.col("line"))) > F.max("file_bytes")).alias("lacks_line_end"),
+def _cut_last_lines(files: DataFrame) -> DataFrame:
+    """Mark uncompressed files as ``cut`` if their last line has neither a line end nor a whole event.
+
+    That line is taken out of the file's totals. It is no event, so it added nothing to those of the tasks.
+    """
+    is_cut = (F.col("codec") == UNCOMPRESSED) & F.col("last_is_bad") & F.col("lacks_line_end")
+    cut_lines = is_cut.cast("int")
+    return files.withColumns(
+        {
+            "cut": is_cut,
+            "damaged": F.col("damaged") | is_cut,
+            "n_lines": F.col("n_lines") - cut_lines,
+            "text_bytes": F.col("text_bytes") - cut_lines * or_zero("last_bytes"),
+            "bad_lines": F.col("bad_lines") - cut_lines,
+        }
     )
-    is_cut = F.col("lacks_line_end") & json_object("last", "STRUCT<>").isNull()
-    return files.where(is_cut).select(*LINE_KEY, F.lit("cut off").alias("cut"))

@@ -98,12 +98,15 @@ FIELDS = {
 VOLUME_COUNTERS = ["read_bytes", "write_bytes", "memory_spill_bytes", "disk_spill_bytes"]
 
 
-def decode_lines(log: DataFrame, *fields: str) -> DataFrame:
-    """Every line with its ``kind``, the named fields, and ``damaged`` if it is not a well-formed JSON object."""
+def decode_lines(log: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line with its ``kind``, the named fields, and ``damaged`` if it is not a well-formed JSON object.
+
+    ``keep`` names further columns of ``log`` to carry along.
+    """
     wanted = {name: FIELDS[name] for name in ("kind", *fields)}
     decoded = log.withColumn("event", evaluated_once(json_object("line", _json_type(list(wanted.values())))))
     columns = [f"{field.sql()} AS {name}" for name, field in wanted.items()]
-    return decoded.selectExpr(*LINE_KEY, "line", "event IS NULL AS damaged", *columns)
+    return decoded.selectExpr(*LINE_KEY, "line", *keep, "event IS NULL AS damaged", *columns)
 
 
 def shipped_events(log: DataFrame, kinds: Sequence[str], *fields: str) -> DataFrame:

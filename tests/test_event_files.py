@@ -15,7 +15,7 @@ from shufflescope.sources.event_files import read_event_log, read_log_lines, wri
 from shufflescope.sources.literals import literal_table
 from shufflescope.sources.log_codecs import SPARK_CODECS, DamagedFile, compress, decompress
 from tests.support.listener_events import app_end, app_start, task_end
-from tests.support.results import rows_of
+from tests.support.results import physical_plan, rows_of
 
 
 def as_text(events):
@@ -142,6 +142,46 @@ def test_a_half_written_line_is_stored_once_it_is_whole(spark, tmp_path):
     assert [row.line for row in sorted(spark.read.parquet(table).collect())] == text.decode().splitlines()
 
 
+def test_the_report_of_a_load_takes_no_further_pass_over_the_lines(spark, tmp_path):
+    store(tmp_path / "logs/a", as_text(map(task_end, range(50))))
+    report = load_archive(spark, str(tmp_path / "logs"), str(tmp_path / "table"))
+    assert spark.read.parquet(*report.inputFiles()).count() == 1
+    assert "Exchange" not in physical_plan(report)
+
+
+@pytest.mark.parametrize("logs", ["logs", "logs/*"])
+def test_only_an_unended_last_line_that_is_no_event_counts_as_cut(spark, tmp_path, logs):
+    event, table = json.dumps(task_end(1, written=3)).encode(), str(tmp_path / "table")
+    files = {
+        "bad": b"[]\nnull\n",
+        "blank": b"\n\n",
+        "cut": b"bad\n" + event + '\n{"字'.encode(),
+        "empty": b"",
+        "garbled.lz4": b"????",
+        "only-cut": event[:-1],
+        "packed.zstd": compress("zstd", b"bad"),
+        "unended": b"bad\n" + event,
+    }
+    for name, content in files.items():
+        store(tmp_path / "logs" / name, content)
+    report = load_archive(spark, str(tmp_path / logs), table)
+    assert rows_of(report) == [
+        ("bad", 0, "none", False, 2, 6, 2, 0, 0),
+        ("blank", 0, "none", False, 2, 0, 2, 0, 0),
+        ("cut", 0, "none", True, 2, 3 + len(event), 1, 1, 3),
+        ("empty", 0, "none", True, 0, 0, 0, 0, 0),
+        ("garbled", 0, "lz4", True, 0, 0, 0, 0, 0),
+        ("only-cut", 0, "none", True, 0, 0, 0, 0, 0),
+        ("packed", 0, "zstd", False, 1, 3, 1, 0, 0),
+        ("unended", 0, "none", False, 2, 3 + len(event), 1, 1, 3),
+    ]
+    stored = spark.read.parquet(table)
+    assert stored.columns == ["app_id", "roll", "place", "line_no", "line"]
+    assert rows_of(stored.select("app_id", "place")) == sorted(
+        (row.app_id, place) for row in report.collect() for place in range(row.n_lines)
+    )
+
+
 def test_written_logs_are_read_back_exactly(spark, tmp_path):
     rows = [
         (app_id, roll, codec, place, line)
