ingest_log_archive: deduplicate only the lines of copied files

Symptom: Loading an archive sorted and shuffled the text of every line to drop repeats, though lines repeat only where several folders hold a file of the same name.
Evidence: On 1.5 million log lines that shuffle wrote 156 MB and took 71 MB in a task. It also scattered each file over the tasks, so the summary shuffled 360,052 rows for 36,315 files.
Fix: The per-file summary shows which files have copies. Only their lines are deduplicated and summarized again, which is extra work for an archive that is mostly copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2150 -> 2107 s, shuffle 6.35 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 6.41 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 12181 -> 8743 s, shuffle 41.22 -> 27.58 GB, spill 4.37 -> 4.36 GB, read 45.84 -> 41.59 GB, longest task 40 -> 57 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 2487 -> 1174 s, shuffle 6.35 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 6.41 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -20,10 +20,13 @@ def load_archive(spark: SparkSession, logs: str, table: str) -> DataFrame:
     The table has ``(app_id, roll, place, line_no, line)`` and can serve as ``event_log``. A file is ``damaged``
     if it is empty, cut or undecodable. Its whole lines are stored; a cut one is not, so a later load can add it.
     """
-    read = materialize(read_log_lines(spark, logs).dropDuplicates(LINE_KEY))
+    read = materialize(read_log_lines(spark, logs))
     files = materialize(_summarize_files(read))
-    (any_cut,) = files.agg(F.bool_or("cut")).first()
-    if any_cut:
+    any_copied, any_cut = files.agg(F.bool_or("copied"), F.bool_or("cut")).first()
+    if any_copied:
+        read, files = _merge_copies(read, files)
+    # Whether a copied file is cut shows only once its copies are merged.
+    if any_cut or any_copied:
         cut = materialize(files.where("cut").select("app_id", F.col("last_line_no").alias("line_no")))
         read = read.join(cut, LINE_KEY, "anti")
     lines = read.where(F.col("damage").isNull()).select(*FILE_KEY, "place", "line_no", "line")
@@ -43,6 +46,8 @@ def _summarize_files(read: DataFrame) -> DataFrame:
         F.count_if(is_bad).alias("bad_lines"),
         F.count_if(is_task).alias("task_ends"),
         sum_where(is_task, "write_bytes").alias("write_bytes"),
+        # A file's rows are numbered without gaps, so any surplus comes from a copy of it.
+        (F.count("*") > F.max("line_no") - F.min("line_no") + 1).alias("copied"),
         F.max("line_no").alias("last_line_no"),
         F.max_by(F.octet_length("line"), "line_no").alias("last_bytes"),
         F.max_by(is_bad, "line_no").alias("last_is_bad"),
@@ -51,6 +56,17 @@ def _summarize_files(read: DataFrame) -> DataFrame:
     return _cut_last_lines(files)
 
 
+def _merge_copies(read: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines and their summary, with each line of a ``copied`` file once.
+
+    Lines repeat only where several folders hold a file of the same name, so no others need to be compared.
+    """
+    copied = materialize(files.where("copied").select(*FILE_KEY))
+    merged = materialize(read.join(copied, FILE_KEY, "semi").dropDuplicates(LINE_KEY))
+    lines = read.join(copied, FILE_KEY, "anti").unionByName(merged)
+    return lines, materialize(files.where(~F.col("copied")).unionByName(_summarize_files(merged)))
+
+
 def _cut_last_lines(files: DataFrame) -> DataFrame:
     """Mark uncompressed files as ``cut`` if their last line has neither a line end nor a whole event.
 

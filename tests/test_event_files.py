@@ -9,11 +9,13 @@ import pytest
 
 from shufflescope.eventlog import queries
 from shufflescope.eventlog.archive import load_archive
+from shufflescope.eventlog.events import task_ends
 from shufflescope.eventlog.tables import load_tasks
 from shufflescope.session import session_settings
 from shufflescope.sources.event_files import read_event_log, read_log_lines, write_rolling_logs
 from shufflescope.sources.literals import literal_table
 from shufflescope.sources.log_codecs import SPARK_CODECS, DamagedFile, compress, decompress
+from shufflescope.workloads.measure import recorded_events
 from tests.support.listener_events import app_end, app_start, task_end
 from tests.support.results import physical_plan, rows_of
 
@@ -37,6 +39,11 @@ def jvm_codec(spark, name):
     return spark._jvm.org.apache.spark.io.CompressionCodec.createCodec(spark._jsc.sc().getConf(), name)
 
 
+def shuffled_rows(spark, recording):
+    tasks = task_ends(read_event_log(spark, str(recording)), "read_records")
+    return sum(task.read_records for task in tasks.collect())
+
+
 @pytest.mark.parametrize("codec", SPARK_CODECS)
 def test_files_are_exchanged_with_sparks_own_codecs(spark, codec):
     content, java_io = mixed_content(), spark._jvm.java.io
@@ -182,6 +189,52 @@ def test_only_an_unended_last_line_that_is_no_event_counts_as_cut(spark, tmp_pat
     )
 
 
+@pytest.mark.parametrize("folders", [["logs"], ["logs", "logs/backup"]])
+def test_a_load_does_not_shuffle_the_lines_of_files_without_copies(spark, tmp_path, folders):
+    store(tmp_path / "logs/long.zstd", compress("zstd", as_text(map(task_end, range(2000)))))
+    for folder in folders:
+        store(tmp_path / folder / "short", as_text([task_end(1)]))
+    (recording := tmp_path / "recording").mkdir()
+    with recorded_events(spark, str(recording)):
+        report = load_archive(spark, str(tmp_path / "logs"), str(tmp_path / "table"))
+        assert rows_of(report.select("app_id", "n_lines")) == [("long", 2000), ("short", 1)]
+    assert 0 < shuffled_rows(spark, recording) < 100
+
+
+@pytest.mark.parametrize("logs", ["logs", "logs/*"])
+def test_a_file_in_several_folders_gives_each_line_once(spark, tmp_path, logs):
+    line, table = as_text([task_end(1, written=3)]), str(tmp_path / "table")
+    copies = {
+        "alone": [2 * line],
+        "cut": [line + line[:-9]] * 2,
+        "empty": [b""] * 2,
+        "events_1_rolled.lz4": [compress("lz4", 2 * line)] * 3,
+        "events_2_rolled.lz4": [compress("lz4", line)],
+        "garbled.lzf": [b"????"] * 2,
+        "grown": [line, 3 * line],
+        "odd-end": [line + b"bad\n"] * 2,
+    }
+    for name, contents in copies.items():
+        for folder, content in enumerate(contents):
+            store(tmp_path / f"logs/{folder}/{name}", content)
+    size = len(line) - 1
+    for _ in range(2):
+        report = load_archive(spark, str(tmp_path / logs), table)
+        assert rows_of(report) == [
+            ("alone", 0, "none", False, 2, 2 * size, 0, 2, 6),
+            ("cut", 0, "none", True, 1, size, 0, 1, 3),
+            ("empty", 0, "none", True, 0, 0, 0, 0, 0),
+            ("garbled", 0, "lzf", True, 0, 0, 0, 0, 0),
+            ("grown", 0, "none", False, 3, 3 * size, 0, 3, 9),
+            ("odd-end", 0, "none", False, 2, size + 3, 1, 1, 3),
+            ("rolled", 1, "lz4", False, 2, 2 * size, 0, 2, 6),
+            ("rolled", 2, "lz4", False, 1, size, 0, 1, 3),
+        ]
+        assert rows_of(spark.read.parquet(table).select("app_id", "roll", "place")) == sorted(
+            (row.app_id, row.roll, place) for row in report.collect() for place in range(row.n_lines)
+        )
+
+
 def test_written_logs_are_read_back_exactly(spark, tmp_path):
     rows = [
         (app_id, roll, codec, place, line)
